@@ -1,0 +1,190 @@
+"""The command line: `python -m larder <command>`, or `spark-submit larder/__main__.py <command>`."""
+
+import argparse
+import inspect
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from larder.errors import MartError
+from larder.jobs import cycle, prepare, publish, score, train, upkeep
+from larder.operators.history import histogram
+from larder.plans import (
+    clusters,
+    history,
+    preparation,
+    publishing,
+    quality,
+    scoring,
+    steps,
+    streams,
+    training,
+)
+from larder.settings import MartSettings, load_settings
+from larder.sources.files import read_snapshot, replace_snapshot, require_apart
+from larder.sources.history import ParquetHistory
+from larder.training import kmeans
+
+_PLAN_MODULES = (steps, preparation, scoring, publishing, history, quality, clusters, training, streams)
+_LOG_LEVELS = ("DEBUG", "INFO", "WARN", "WARNING", "ERROR")
+_SHOWN_ROWS = 100
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command in a session of its own and return the exit status."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("larder").setLevel(logging.INFO)
+    with SparkSession.builder.appName(f"larder {options.command}").getOrCreate() as spark:
+        try:
+            _execute(spark, options)
+        except MartError as error:
+            print(f"error: {error}", file=sys.stderr)
+            return 1
+    return 0
+
+
+def run(spark: SparkSession, arguments: Sequence[str]) -> None:
+    """Run one command in the caller's session. Errors are raised."""
+    _execute(spark, build_parser().parse_args(arguments))
+
+
+def available_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of `larder.plans`, by name."""
+    return {
+        name: function
+        for module in _PLAN_MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The commands and their options."""
+    parser = argparse.ArgumentParser(prog="larder", description="Run a job of the cluster mart.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, action: Callable, timed: bool = False) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        options.set_defaults(action=action)
+        options.add_argument("--settings", metavar="FILE", help="TOML file with the mart's settings")
+        options.add_argument("--root", metavar="PATH", help="folder for the settings' relative paths")
+        options.add_argument("--log-level", type=str.upper, choices=_LOG_LEVELS)
+        if timed:
+            options.add_argument(
+                "--at", type=datetime.fromisoformat, help="run time, UTC unless it has an offset"
+            )
+        return options
+
+    command("extract", _extract)
+    command("prepare", _prepare).add_argument(
+        "--quarantine", action="store_true", help="also list the rejected products"
+    )
+    scorer = command("score", _score)
+    scorer.add_argument("--input", metavar="PATH", help="Parquet or CSV dataset to score")
+    scorer.add_argument("--output", metavar="PATH", help="folder to replace; CSV if named *.csv")
+    scorer.add_argument("--model", metavar="PATH", help="folder of the saved model")
+    command("publish", _publish, timed=True).add_argument(
+        "--changes-only", action="store_true", help="skip assignments that have not changed"
+    )
+    command("refresh", _refresh, timed=True)
+    command("cycle", _cycle, timed=True)
+    command("check", _check)
+    trainer = command("train", _train)
+    trainer.add_argument("--clusters", type=int, default=8)
+    trainer.add_argument("--fast", action="store_true", help="train the fast model, on a sample")
+    command("sweep", _sweep).add_argument("--clusters", type=int, nargs="+", default=train.SWEEP_COUNTS)
+    command("archive", _archive).add_argument("--keep-days", type=int, default=upkeep.KEEP_LIVE.days)
+    planner = command("plan", _plan)
+    planner.add_argument("name", choices=sorted(available_plans()), metavar="NAME", help="%(choices)s")
+    planner.add_argument("--data", metavar="PATH", required=True, help="folder of the tables")
+    planner.add_argument("--output", metavar="PATH", help="store the result instead of showing it")
+    return parser
+
+
+def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
+    log = logging.getLogger("larder")
+    usual_level = log.level
+    log.setLevel(options.log_level or usual_level)
+    try:
+        options.action(spark, load_settings(options.settings, options.root), options)
+    finally:
+        log.setLevel(usual_level)
+
+
+def _extract(spark: SparkSession, settings: MartSettings, _: argparse.Namespace) -> None:
+    """Copy the database's product table to the landing folder."""
+    prepare.extract(spark, settings)
+
+
+def _prepare(spark: SparkSession, settings: MartSettings, options: argparse.Namespace) -> None:
+    """Replace the feature snapshot with the valid raw products."""
+    prepare.prepare(spark, settings)
+    if options.quarantine:
+        prepare.quarantine_rejected(spark, settings)
+
+
+def _score(spark: SparkSession, settings: MartSettings, options: argparse.Namespace) -> None:
+    """Assign clusters with a saved model and replace the predictions snapshot."""
+    score.score(spark, settings, dataset=options.input, model=options.model, output=options.output)
+
+
+def _publish(spark: SparkSession, settings: MartSettings, options: argparse.Namespace) -> None:
+    """Append the predictions snapshot to the history table."""
+    if options.changes_only:
+        snapshot = read_snapshot(spark, settings.predictions)
+        publish.publish_changes(snapshot, publish.open_history(spark, settings), options.at)
+    else:
+        publish.publish(spark, settings, options.at)
+
+
+def _refresh(spark: SparkSession, settings: MartSettings, options: argparse.Namespace) -> None:
+    """Prepare, then publish any waiting predictions."""
+    cycle.refresh(spark, settings, options.at)
+
+
+def _cycle(spark: SparkSession, settings: MartSettings, options: argparse.Namespace) -> None:
+    """Prepare, score and publish; repeat with the same --at to resume."""
+    cycle.run_cycle(spark, settings, options.at)
+
+
+def _check(spark: SparkSession, settings: MartSettings, _: argparse.Namespace) -> None:
+    """Show the history table's rows per cluster and in total."""
+    histogram(publish.open_history(spark, settings).read()).show(_SHOWN_ROWS)
+
+
+def _train(spark: SparkSession, settings: MartSettings, options: argparse.Namespace) -> None:
+    """Train the full or the fast model on the feature snapshot."""
+    features = read_snapshot(spark, settings.features)
+    if options.fast:
+        model, path = kmeans.train_on_sample(features, options.clusters)[0], settings.fast_model
+    else:
+        model, path = kmeans.train_on_measures(features, options.clusters), settings.full_model
+    train.save_and_reload(spark, model, path)
+
+
+def _sweep(spark: SparkSession, settings: MartSettings, options: argparse.Namespace) -> None:
+    """Train one model per number of clusters and record the best separated."""
+    train.sweep(read_snapshot(spark, settings.features), settings.artifacts, options.clusters)
+
+
+def _archive(spark: SparkSession, settings: MartSettings, options: argparse.Namespace) -> None:
+    """Move old rows of a history kept in files to the monthly archive."""
+    if settings.database:
+        raise MartError("the history is in a database, which has to archive it itself")
+    live = ParquetHistory(spark, settings.history)
+    upkeep.archive_old_rows(live, settings.archive, timedelta(days=options.keep_days))
+
+
+def _plan(spark: SparkSession, _: MartSettings, options: argparse.Namespace) -> None:
+    """Run a ready-made query over a folder of tables."""
+    if options.output:
+        require_apart(spark, options.data, options.output)
+    result = available_plans()[options.name](spark, options.data)
+    if options.output:
+        replace_snapshot(result, options.output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=False)
