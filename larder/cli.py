@@ -26,7 +26,7 @@ from larder.plans import (
 from larder.settings import MartSettings, load_settings
 from larder.sources.files import read_snapshot, replace_snapshot, require_apart
 from larder.sources.history import ParquetHistory
-from larder.training import kmeans
+from larder.training import recipes
 
 _PLAN_MODULES = (steps, preparation, scoring, publishing, history, quality, clusters, training, streams)
 _LOG_LEVELS = ("DEBUG", "INFO", "WARN", "WARNING", "ERROR")
@@ -160,9 +160,9 @@ def _train(spark: SparkSession, settings: MartSettings, options: argparse.Namesp
     """Train the full or the fast model on the feature snapshot."""
     features = read_snapshot(spark, settings.features)
     if options.fast:
-        model, path = kmeans.train_on_sample(features, options.clusters)[0], settings.fast_model
+        model, path = recipes.train_on_sample(features, options.clusters)[0], settings.fast_model
     else:
-        model, path = kmeans.train_on_measures(features, options.clusters), settings.full_model
+        model, path = recipes.train_on_measures(features, options.clusters), settings.full_model
     train.save_and_reload(spark, model, path)
 
 

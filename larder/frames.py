@@ -1,6 +1,6 @@
 """Small DataFrame helpers shared by operators and jobs."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -28,7 +28,9 @@ def require_field(rows: DataFrame, *alternatives: str) -> StructField:
     raise MissingColumnError(f"expected a column {' or '.join(alternatives)}, found {rows.columns}")
 
 
-def compute_once(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+def compute_once(
+    rows: DataFrame, expressions: Mapping[str, str], drop: Collection[str] = ()
+) -> DataFrame:
     """Add or replace columns, given as SQL, so that later filters do not evaluate them again.
 
     Catalyst pushes a filter below a projection by pasting the projected expression into every
@@ -36,13 +38,14 @@ def compute_once(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     pass a generator, so the values are handed on through a generator of one row.
     """
     drafts = {name: f"_draft_{position}" for position, name in enumerate(expressions)}
-    others = [quoted(name) for name in rows.columns if name not in expressions]
+    kept = [name for name in rows.columns if name not in drop]
+    others = [quoted(name) for name in kept if name not in expressions]
     fields = ", ".join(f"{draft} AS {quoted(name)}" for name, draft in drafts.items())
-    return (
-        rows.selectExpr(*others, *(f"{expressions[name]} AS {drafts[name]}" for name in drafts))
-        .selectExpr(*others, f"inline(array(struct({fields})))")
-        .selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *expressions])))
-    )
+    drafted = rows.selectExpr(*others, *(f"{expressions[name]} {drafts[name]}" for name in drafts))
+    computed = drafted.selectExpr(*others, f"inline(array(struct({fields})))")
+    if len(others) == len(kept):
+        return computed
+    return computed.selectExpr(*map(quoted, dict.fromkeys([*kept, *expressions])))
 
 
 def one_row_each(

@@ -1,17 +1,27 @@
-"""Random draws that depend only on a key and a seed, so retried tasks draw the same again."""
+"""Random draws that depend only on a key and a seed, so retried tasks draw the same again.
 
-import math
-from itertools import accumulate
+Draws for different purposes are independent of each other even under the same seed.
+"""
 
+from larder.functions.text import string_literal
 
-def random_long(key: str, seed: int) -> str:
+
+def random_long(key: str, purpose: str, seed: int) -> str:
     """A number spread evenly over all 64-bit integers."""
-    return f"xxhash64({seed}L, {key})"
+    return f"xxhash64({string_literal(purpose)}, {seed}L, {key})"
+
+
+def random_share(key: str, purpose: str, seed: int) -> str:
+    """A number spread evenly from 0 up to, but not including, 1."""
+    return f"(shiftrightunsigned({random_long(key, purpose, seed)}, 11) / {2**53}D)"
+
 
+def bootstrap_weight(key: str, resample: int, seed: int) -> str:
+    """How often a row is drawn when a table is resampled with replacement.
 
-def bootstrap_weight(key: str, seed: int) -> str:
-    """How often a row is drawn when a table is resampled with replacement: Poisson with mean 1."""
-    chances = accumulate(math.exp(-1) / math.factorial(count) for count in range(8))
-    draw = random_long(key, seed)
-    steps = " + ".join(f"int({draw} > {int((chance - 0.5) * 2**64)}L)" for chance in chances)
-    return f"tinyint({steps})"
+    Sixteen trials with a chance of 1/16 each, taken from the bits of one hash, have mean 1 and come
+    close to the Poisson distribution that a very large table would give.
+    """
+    draw = random_long(key, f"resample {resample}", seed)
+    quarters = (f"shiftrightunsigned({draw}, {bits})" for bits in (0, 16, 32, 48))
+    return f"tinyint(bit_count({' & '.join(quarters)}))"

@@ -41,13 +41,18 @@ def smallest(values: Sequence[str]) -> str:
     return f"least({', '.join(values)})" if len(values) > 1 else values[0]
 
 
-def position_of_smallest(values: Sequence[str]) -> str:
-    """The position, from 0, of the least value; the lowest position on ties.
+def listed_and_least(values: Sequence[str], listed: str, least: str) -> tuple[str, str]:
+    """Two columns for one projection: the values as an array, and the least of them.
 
     Each value is written twice on purpose. Spark then computes it once in a method of its own,
     which keeps every generated method small enough for the JVM to compile.
     """
-    return f"int(array_position(array({', '.join(values)}), {smallest(values)})) - 1"
+    return f"array({', '.join(values)}) AS {listed}", f"{smallest(values)} AS {least}"
+
+
+def first_position(array: str, value: str) -> str:
+    """The lowest position, from 0, at which an array holds a value."""
+    return f"(int(array_position({array}, {value})) - 1)"
 
 
 def is_finite_vector(vector: str, length: int) -> str:

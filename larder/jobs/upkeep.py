@@ -5,11 +5,11 @@ from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.frames import cached, small_frame
-from larder.functions.times import from_micros, instant, run_time, utc_month
+from larder.functions.times import from_micros, instant, run_time, to_micros, utc_month
 from larder.models.centroid import CentroidModel
 from larder.operators.edits import restate_runs
 from larder.operators.history import intervals
@@ -86,11 +86,20 @@ def backfill(edits: DataFrame, model: CentroidModel, runs: Iterable[datetime], p
 
     Only the folders of the given runs are replaced. Each pass over the edits serves many runs.
     """
+    storage = Storage(edits.sparkSession)
     for some_runs in batched(runs, RUNS_PER_PASS):
-        restated = restate_runs(edits, model, sorted(set(map(run_time, some_runs))))
-        writer = restated.selectExpr("*", "unix_micros(processed_at) AS run").write
+        times, written = sorted(set(map(run_time, some_runs))), Observation()
+        restated = restate_runs(edits, model, times)
+        filed = restated.selectExpr("*", "unix_micros(processed_at) AS run")
+        writer = filed.observe(written, F.expr("min(run) AS first_run")).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "run")
-        log.info("restated %d runs in %s", len(some_runs), path)
+        # Runs from before the first edit have no rows, so Spark has left their folders as they were.
+        for run in map(to_micros, times):
+            if run == written.get["first_run"]:
+                break
+            if storage.exists(folder := join(path, f"run={run}")):
+                replace_snapshot(restated.limit(0), folder)
+        log.info("restated %d runs in %s", len(times), path)
 
 
 def read_backfill(spark: SparkSession, path: str) -> DataFrame:

@@ -42,6 +42,8 @@ def with_points(rows: DataFrame, inputs: Sequence[ModelInput]) -> DataFrame:
 def with_double_vectors(rows: DataFrame, column: str) -> DataFrame:
     """Make a column of MLlib vectors or of numeric arrays an `array<double>`."""
     data_type = require_field(rows, column).dataType
+    if data_type.simpleString() == "array<double>":
+        return rows
     if isinstance(data_type, UserDefinedType):
         vector = F.col(quoted(column))
         return rows.withColumn(column, F.when(vector.isNotNull(), vector_to_array(vector)))
@@ -100,33 +102,36 @@ def with_nearest(
     """`assign` for rows that have their coordinates already."""
     point = axes(model.dimensions)
     if model.k > MAX_INLINE_CENTRES or model.dimensions > MAX_INLINE_DIMENSIONS:
-        points = points.withColumn("_nearest", _nearest_in_batches(model, point))
-        position, gap = "_nearest.position", "_nearest.gap"
+        points = points.withColumn("_found", _nearest_in_batches(model, point))
+        position, gap = "_found.position", "_found.gap"
     else:
         gaps = [_gap(point, centre, model.metric) for centre in model.centres]
-        position, gap = geometry.position_of_smallest(gaps), geometry.smallest(gaps)
-    return compute_once(points, {label: position, **({cost: gap} if cost else {})}).drop("_nearest")
+        points = points.selectExpr("*", *geometry.listed_and_least(gaps, "_gaps", "_found"))
+        position, gap = geometry.first_position("_gaps", "_found"), "_found"
+    results = {label: position, cost: gap} if cost else {label: position}
+    return compute_once(points, results, drop=("_gaps", "_found"))
 
 
 def margins(features: DataFrame, model: CentroidModel) -> DataFrame:
     """Per `id` the nearest and second-nearest centre and the Euclidean distance to each."""
     require_euclidean(model)
     point = axes(model.dimensions)
-    gaps = ", ".join(geometry.squared_distance(point, centre) for centre in model.centres)
-    ranked = (
-        _with_model_points(features, model)
-        .selectExpr("id", f"array({gaps}) AS gaps")
-        .selectExpr("*", "sort_array(gaps) AS ascending")
-        .selectExpr("id", "gaps", "ascending[0] AS best", "get(ascending, 1) AS next_best")
-        .selectExpr("*", "int(array_position(gaps, best)) AS winner")
+    gaps = [geometry.squared_distance(point, centre) for centre in model.centres]
+    measured = _with_model_points(features, model).selectExpr(
+        "id", *geometry.listed_and_least(gaps, "gaps", "best")
     )
-    tied_runner_up = f"winner + array_position(slice(gaps, winner + 1, {model.k}), best)"
-    runner_up = f"if(next_best = best, {tied_runner_up}, array_position(gaps, next_best))"
+    ranked = measured.selectExpr(
+        "*",
+        f"{geometry.first_position('gaps', 'best')} AS cluster",
+        "get(sort_array(gaps), 1) AS next_best",
+    )
+    later_tie = geometry.first_position(f"slice(gaps, cluster + 2, {model.k})", "best")
+    runner_up = geometry.first_position("gaps", "next_best")
     return ranked.selectExpr(
         "id",
-        "winner - 1 AS cluster",
+        "cluster",
         "sqrt(best) AS distance",
-        f"int({runner_up}) - 1 AS second_cluster",
+        f"if(next_best = best, cluster + 1 + {later_tie}, {runner_up}) AS second_cluster",
         "sqrt(next_best) AS second_distance",
     )
 
@@ -144,10 +149,11 @@ def _with_model_points(rows: DataFrame, model: CentroidModel) -> DataFrame:
     # Only the direction counts under cosine, and this scaling keeps products from overflowing.
     divisor = geometry.largest_magnitude(vector) if model.metric == COSINE else "1D"
     coordinates = (
-        f"coalesce(try_divide(get({vector}, {position}), {divisor}), 0D) AS {axis}"
+        f"coalesce(try_divide(get({vector}, {position}), _divisor), 0D) AS {axis}"
         for position, axis in enumerate(axes(model.dimensions))
     )
-    return with_double_vectors(rows, model.vector_column).selectExpr("*", *coordinates)
+    vectors = with_double_vectors(rows, model.vector_column).selectExpr("*", f"{divisor} AS _divisor")
+    return vectors.selectExpr("* EXCEPT (_divisor)", *coordinates)
 
 
 def _gap(point: Sequence[str], centre: Sequence[float], metric: str) -> str:

@@ -123,13 +123,14 @@ def principal_map(features: DataFrame, model: CentroidModel) -> DataFrame:
     """Each product's `cluster` and its place, `pc1` and `pc2`, on the points' two principal axes."""
     point = axes(model.dimensions)
     rows, columns = np.tril_indices(model.dimensions)
-    covariances = (f"covar_pop({point[i]}, {point[j]})" for i, j in zip(rows, columns, strict=True))
-    mean, triangle = with_points(features, model.inputs).selectExpr(
-        f"array({', '.join(f'avg({axis})' for axis in point)})", f"array({', '.join(covariances)})"
-    ).first()
+    terms = [*point, *(f"{point[i]} * {point[j]}" for i, j in zip(rows, columns, strict=True))]
+    sums = ", ".join(f"coalesce(sum({term}), 0)" for term in terms)
+    points = with_points(features, model.inputs)
+    count, totals = points.selectExpr("count(*)", f"array({sums})").first()
+    mean, products = np.split(np.array(totals) / max(count, 1), [model.dimensions])
     covariance = np.zeros((model.dimensions, model.dimensions))
-    covariance[rows, columns] = [value or 0.0 for value in triangle]
-    centred = [f"({x} - {double_literal(m or 0.0)})" for x, m in zip(point, mean, strict=True)]
+    covariance[rows, columns] = products - mean[rows] * mean[columns]
+    centred = [f"({x} - {double_literal(m)})" for x, m in zip(point, mean, strict=True)]
     first, second = (dot_product(centred, axis) for axis in _two_leading_axes(covariance))
     return locate(features, model).selectExpr("id", "cluster", f"{first} pc1", f"{second} pc2")
 

@@ -11,7 +11,14 @@ from larder.frames import compute_once, one_row_each, small_frame
 from larder.functions.geometry import smallest, squared_distance
 from larder.functions.text import double_literal, pick, string_literal
 from larder.models.centroid import CentroidModel
-from larder.operators.assignment import assign, assign_each, axes, locate
+from larder.operators.assignment import (
+    assign,
+    assign_each,
+    axes,
+    require_euclidean,
+    with_nearest,
+    with_points,
+)
 
 
 class Members(NamedTuple):
@@ -22,11 +29,20 @@ class Members(NamedTuple):
     cost: float
 
 
-def cluster_members(located: DataFrame, dimensions: int) -> dict[int, Members]:
-    """`Members` of each non-empty cluster, from rows with coordinates, `cluster` and `cost`."""
-    mean = f"array({', '.join(f'avg({axis})' for axis in axes(dimensions))})"
-    figures = located.groupBy("cluster").agg(F.expr("count(*)"), F.expr(mean), F.expr("sum(cost)"))
-    return {cluster: Members(*rest) for cluster, *rest in figures.collect()}
+def cluster_members(points: DataFrame, models: Sequence[CentroidModel]) -> list[dict[int, Members]]:
+    """The `Members` of each non-empty cluster, for models that share the points' coordinates."""
+    point, results = axes(models[0].dimensions), []
+    for number, model in enumerate(models):
+        require_euclidean(model)
+        points = with_nearest(points, model, f"_cluster{number}", f"_cost{number}")
+        results.append(f"struct({number} model, _cluster{number} cluster, _cost{number} cost)")
+    located = points.selectExpr(*point, f"inline(array({', '.join(results)}))")
+    figures = ("count(*)", f"array({', '.join(f'avg({axis})' for axis in point)})", "sum(cost)")
+    clusters = located.groupBy("model", "cluster").agg(*map(F.expr, figures))
+    members = [{} for _ in models]
+    for number, cluster, *rest in sorted(clusters.collect()):
+        members[number][cluster] = Members(*rest)
+    return members
 
 
 def costs(features: DataFrame, models: Mapping[str, CentroidModel]) -> DataFrame:
@@ -49,8 +65,9 @@ def costs(features: DataFrame, models: Mapping[str, CentroidModel]) -> DataFrame
 
 def silhouette(features: DataFrame, model: CentroidModel) -> DataFrame:
     """Per non-empty cluster its `products` and mean `silhouette`, with the `overall` mean."""
-    located = locate(features, model)
-    scored = with_silhouette(located, model, cluster_members(located, model.dimensions))
+    points = with_points(features, model.inputs)
+    (members,) = cluster_members(points, [model])
+    scored = with_silhouette(with_nearest(points, model, "cluster"), model, members)
     clusters = scored.groupBy("cluster").agg(
         F.expr("count(*) AS products"), F.expr("avg(silhouette) AS silhouette")
     )
@@ -79,12 +96,12 @@ def with_silhouette(
         gaps[cluster] = f"({squared_distance(point, mean)} + {double_literal(spread)})"
         # Leaves the point itself out of its own cluster's mean; 0 marks a lone member.
         corrections[cluster] = size / (size - 1) if size > 1 else 0.0
-    measured = compute_once(located, {"_gaps": f"array({', '.join(gaps)})", "_any": smallest(gaps)})
     correction = pick(corrections, "cluster")
-    others = smallest([f"if(cluster = {cluster}, NULL, _gaps[{cluster}])" for cluster in members])
-    sides = measured.selectExpr("*", f"_gaps[cluster] * {correction} AS _a", f"{others} AS _b")
+    own = f"array({', '.join(gaps)})[cluster] * {correction}"
+    others = [f"if(cluster = {other}, double('inf'), 0D) + {gaps[other]}" for other in members]
+    sides = compute_once(located, {"_a": own, "_b": smallest(others)})
     score = f"if({correction} = 0, 0D, coalesce(try_divide(_b - _a, greatest(_a, _b)), 0D))"
-    return sides.withColumn(column, F.expr(score)).drop("_gaps", "_any", "_a", "_b")
+    return sides.selectExpr("* EXCEPT (_a, _b)", f"{score} AS {column}")
 
 
 def agreement(features: DataFrame, models: Mapping[str, CentroidModel]) -> DataFrame:

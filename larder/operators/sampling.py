@@ -15,7 +15,7 @@ def sample_each_cluster(scored: DataFrame, one_in: int = 10, seed: int = 0) -> D
     a cluster, its draws are counted in 16,384 bands: the low bands are taken whole, and only the
     band in which the quota runs out is ranked.
     """
-    drawn = scored.selectExpr("*", f"{random_long('id', seed)} AS _draw").selectExpr(
+    drawn = scored.selectExpr("*", f"{random_long('id', 'cluster sample', seed)} AS _draw").selectExpr(
         "*", f"shiftright(_draw, {64 - _BAND_BITS}) AS _band"
     )
     quota = f"(sum(count) OVER (PARTITION BY cluster) + {one_in - 1}) div {one_in}"

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import clusters, evaluation
+from larder.operators.edits import category_totals
 from larder.operators.neighbours import nearest_neighbours
-from larder.plans.trial import features_and_model, staged_models
+from larder.plans.trial import FULL_MODEL, features_and_model, saved_model, staged_models
 from larder.sources.catalog import read_table
 
 
@@ -29,6 +30,12 @@ def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.outliers(*features_and_model(spark, data_dir))
 
 
+def category_cluster_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products by the food category and the cluster of their latest valid edit, with subtotals."""
+    edits = read_table(spark, data_dir, "product_edits")
+    return category_totals(edits, saved_model(spark, data_dir, FULL_MODEL))
+
+
 def missing_measure_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which combinations of measures are unknown, and where the model's fill values send them."""
     return clusters.missing_patterns(*features_and_model(spark, data_dir))

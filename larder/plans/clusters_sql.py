@@ -1,6 +1,13 @@
 """The results of `clusters` in DuckDB's SQL."""
 
-from larder.plans.common_sql import MEASURE_LIST, SCORED_FEATURES, long_form, scored, scored_where
+from larder.plans.common_sql import (
+    LATEST_EDITS,
+    MEASURE_LIST,
+    SCORED_FEATURES,
+    long_form,
+    scored,
+    scored_where,
+)
 from larder.schema import MEASURE_NAMES, RAW_MEASURE_NAMES
 
 _ALL_STAGED = scored_where("product_features", "true")
@@ -32,6 +39,13 @@ FROM (SELECT id, cluster, sqrt(cost) AS distance FROM {SCORED_FEATURES})
 WINDOW members AS (PARTITION BY cluster)
 QUALIFY distance > threshold AND distance > min(distance) OVER members"""
 
+CATEGORY_TOTALS = f"""
+WITH latest AS (SELECT category, cluster FROM {scored(LATEST_EDITS, "kmeans_model")})
+SELECT 'both' AS grain, category, cluster, count(*) AS products FROM latest GROUP BY ALL
+UNION ALL SELECT 'category', category, NULL, count(*) FROM latest GROUP BY category
+UNION ALL SELECT 'cluster', NULL, cluster, count(*) FROM latest GROUP BY cluster
+UNION ALL SELECT 'total', NULL, NULL, count(*) FROM latest HAVING count(*) > 0"""
+
 MISSING_PATTERNS = f"""
 SELECT known_mask, cluster, count(*) AS products,
        count(*) / sum(count(*)) OVER (PARTITION BY known_mask) AS share

@@ -11,7 +11,7 @@ from larder.schema import FEATURE_SCHEMA, MEASURE_NAMES, VECTOR_COLUMN, VECTOR_S
 from larder.sources.catalog import read_table
 from larder.sources.files import read_snapshot
 from larder.sources.storage import scratch_folder
-from larder.training import kmeans
+from larder.training import recipes
 from larder.training.refitting import COUNTED_MODEL_SCHEMA, refit
 from larder.training.selection import best_separated
 from larder.training.stability import bootstrap_stability
@@ -22,14 +22,14 @@ def train_staged_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's cluster under a newly trained, saved and reloaded model of eight clusters."""
     features = read_table(spark, data_dir, "product_features")
     path = scratch_mart(spark, data_dir).full_model
-    model = train.save_and_reload(spark, kmeans.train_on_measures(features), path)
+    model = train.save_and_reload(spark, recipes.train_on_measures(features), path)
     return assign(features, model).select("id", "cluster")
 
 
 def train_fast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's cluster under a model trained on a random tenth, and whether it was in that."""
     features = read_table(spark, data_dir, "product_features")
-    trained, in_sample = kmeans.train_on_sample(features)
+    trained, in_sample = recipes.train_on_sample(features)
     model = train.save_and_reload(spark, trained, scratch_mart(spark, data_dir).fast_model)
     return assign(features, model).selectExpr("id", "cluster", f"{in_sample} AS in_sample")
 
@@ -38,7 +38,7 @@ def train_vector_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable vector with its cluster under a newly trained bare model of twelve clusters."""
     vectors = read_table(spark, data_dir, "product_vectors")
     path = model_folder(scratch_mart(spark, data_dir), VECTOR_MODEL)
-    model = train.save_and_reload(spark, kmeans.train_on_vectors(vectors), path)
+    model = train.save_and_reload(spark, recipes.train_on_vectors(vectors), path)
     usable, _ = split_usable(vectors, model)
     return assign(usable, model)
 

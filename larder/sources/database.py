@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType
 
 from larder.frames import find_fields
 
-_SLICES_PER_PROBE = 64
+_SLICES_PER_PROBE = 32
 
 
 class KeyRange(NamedTuple):
@@ -27,7 +27,7 @@ class Database:
     """A JDBC connection and how hard it may be used.
 
     `options` are handed to Spark's JDBC source as they are. `connections` bounds the number of
-    tasks that use the database at once, and a read is divided into tasks of about `rows_per_task`.
+    tasks that use the database at once, and a read gets one of them for every `rows_per_task` rows.
     """
 
     url: str = field(repr=False)
@@ -59,22 +59,24 @@ class Database:
         rows.write.jdbc(self.url, table, "append", properties)
 
     def _read_in_parts(self, spark: SparkSession, table: str, key: str) -> DataFrame:
-        whole = spark.read.jdbc(self.url, table, properties=self._properties())
-        column = find_fields(whole, [key]).get(key)
+        undivided = spark.read.jdbc(self.url, table, properties=self._properties())
+        column = find_fields(undivided, [key]).get(key)
         if column is None or not isinstance(column.dataType, IntegralType):
-            return whole
-        cuts = self._balanced_cuts(spark, table, key)
+            return undivided
+        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        key = dialects.get(self.url).quoteIdentifier(column.name)
+        whole = self._key_ranges(spark, _range_of(table, key))
+        if not whole:
+            return undivided.where("false")
+        cuts = self._balanced_cuts(spark, table, key, whole[0])
         if not cuts:
-            return whole
+            return undivided
         predicates = [
             f"{key} < {cuts[0]} OR {key} IS NULL",
             *(f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts)),
             f"{key} >= {cuts[-1]}",
         ]
-        parts = spark.read.jdbc(
-            self.url, table, predicates=predicates, properties=self._properties()
-        )
-        return parts.coalesce(self.connections)
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=self._properties())
 
     def _properties(self) -> dict[str, str]:
         properties = {
@@ -86,13 +88,14 @@ class Database:
         }
         return {name: str(value) for name, value in properties.items() if value is not None}
 
-    def _balanced_cuts(self, spark: SparkSession, table: str, key: str) -> list[int]:
+    def _balanced_cuts(
+        self, spark: SparkSession, table: str, key: str, whole: KeyRange
+    ) -> list[int]:
         """Ascending key values that divide the table into parts of similar size.
 
         The database counts the keys per slice of a range, using its index. Slices with too many
         rows are sliced again, and the number of slices depends on `connections`, not on the rows.
         """
-        (whole,) = self._key_ranges(spark, f"SELECT {_range_figures(key)} FROM {table}")
         parts = min(self.connections, math.ceil(whole.rows / self.rows_per_task))
         if parts <= 1:
             return []
@@ -101,30 +104,28 @@ class Database:
         while waiting:
             stretch = waiting.pop()
             if stretch.rows > share / 2 and stretch.lowest < stretch.highest:
-                waiting += self._key_ranges(spark, _slice_counts(table, key, stretch))
+                waiting += self._key_ranges(spark, _slices_of(table, key, stretch))
             else:
                 settled.append(stretch)
         return _cut_by_share(sorted(settled), share)
 
     def _key_ranges(self, spark: SparkSession, sql: str) -> list[KeyRange]:
+        """The ranges that a probe reports, without the empty ones."""
         answer = self.query(spark, sql).collect()
-        return [KeyRange(*(int(figure or 0) for figure in row)) for row in answer]
+        return [KeyRange(low or 0, high or 0, int(rows)) for low, high, rows in answer if rows]
 
 
-def _range_figures(key: str) -> str:
-    return f"MIN({key}) AS lowest, MAX({key}) AS highest, COUNT({key}) AS total"
+def _range_of(table: str, key: str) -> str:
+    return f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest, COUNT(*) AS total FROM {table}"
 
 
-def _slice_counts(table: str, key: str, stretch: KeyRange) -> str:
-    """SQL for the key ranges of equally wide slices. CASE is the division all dialects agree on."""
+def _slices_of(table: str, key: str, stretch: KeyRange) -> str:
+    """SQL for the key ranges of equally wide slices: one index range scan each, in any dialect."""
     width = (stretch.highest - stretch.lowest) // _SLICES_PER_PROBE + 1
-    ends = range(stretch.lowest + width, stretch.highest + 1, width)
-    branches = " ".join(f"WHEN {key} < {end} THEN {number}" for number, end in enumerate(ends))
-    return (
-        f"SELECT {_range_figures('key_value')} FROM ("
-        f"SELECT {key} AS key_value, CASE {branches} ELSE -1 END AS slice_number FROM {table} "
-        f"WHERE {key} >= {stretch.lowest} AND {key} <= {stretch.highest}"
-        ") sliced GROUP BY slice_number"
+    return " UNION ALL ".join(
+        f"{_range_of(table, key)} "
+        f"WHERE {key} BETWEEN {start} AND {min(start + width - 1, stretch.highest)}"
+        for start in range(stretch.lowest, stretch.highest + 1, width)
     )
 
 

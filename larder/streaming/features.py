@@ -1,6 +1,7 @@
 """Continuous jobs on arriving feature files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.times import from_micros
@@ -27,7 +28,7 @@ def score_and_publish(
         if first := batch.selectExpr("unix_micros(processed_at)").first():
             publish_rows(batch, history, from_micros(first[0]), quarantine)
 
-    stamped = score(features, model).predictions.selectExpr("*", "now() AS processed_at")
+    stamped = score(features, model).predictions.withColumn("processed_at", F.current_timestamp())
     writer = stamped.writeStream.foreachBatch(publish_batch)
     return [schedule.start(features.sparkSession, writer, "publish")]
 

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from larder.sources.storage import join
 
 # State that grows with the data belongs on the executors' disks rather than in their heaps.
+# Counting its rows for the progress report would cost a second look-up per key.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from larder.models.centroid import CentroidModel
-from larder.operators.assignment import locate
+from larder.operators.assignment import with_points
 from larder.operators.evaluation import cluster_members
 
 # Sums taken in another order differ in their last digits, which is no movement.
@@ -49,8 +49,8 @@ def refit(features: DataFrame, model: CentroidModel, max_iterations: int = 10) -
 def absorb(state: CountedModel, features: DataFrame) -> CountedModel:
     """Let more points join their nearest centre, which becomes the mean of all that ever joined it."""
     centres, members = np.array(state.model.centres), list(state.members)
-    located = locate(features, state.model)
-    for cluster, joined in cluster_members(located, state.model.dimensions).items():
+    (newcomers,) = cluster_members(with_points(features, state.model.inputs), [state.model])
+    for cluster, joined in newcomers.items():
         members[cluster] += joined.size
         weight = joined.size / members[cluster]
         centres[cluster] = (1 - weight) * centres[cluster] + weight * np.array(joined.mean)

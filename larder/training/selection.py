@@ -4,14 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from larder.errors import NothingToLearnError
-from larder.frames import one_row_each
 from larder.models.centroid import CentroidModel
 from larder.operators.assignment import axes, with_nearest, with_points
-from larder.operators.evaluation import Members, with_silhouette
-from larder.training.batched import Fit, fit_together
+from larder.operators.evaluation import cluster_members, with_silhouette
+from larder.training.kmeans import Fit, fit_together
 from larder.training.scaling import fit_scaling
 
 
@@ -36,7 +34,7 @@ def train_candidates(features: DataFrame, counts: Sequence[int], seed: int = 0)
     models = [CentroidModel(centres, scaling.inputs) for centres in centre_sets]
 
     points = points.select(*axes(len(scaling.inputs)))
-    members = _members_of_each(points, models)
+    members = cluster_members(points, models)
     for number, model in enumerate(models):
         located = with_nearest(points, model, "cluster")
         points = with_silhouette(located, model, members[number], f"silhouette{number}")
@@ -50,16 +48,3 @@ def train_candidates(features: DataFrame, counts: Sequence[int], seed: int = 0)
 def best_separated(candidates: Sequence[Candidate]) -> Candidate:
     """The candidate with the greatest silhouette, the fewest clusters on ties."""
     return max(candidates, key=lambda candidate: (candidate.silhouette, -candidate.k))
-
-
-def _members_of_each(points: DataFrame, models: Sequence[CentroidModel]) -> list[dict[int, Members]]:
-    point, results = axes(models[0].dimensions), {}
-    for number, model in enumerate(models):
-        points = with_nearest(points, model, f"cluster{number}", f"cost{number}")
-        results[str(number)] = f"cluster{number} AS cluster, cost{number} AS cost"
-    mean = f"array({', '.join(f'avg({axis})' for axis in point)})"
-    clusters = one_row_each(points, point, "model", results).groupBy("model", "cluster")
-    members = [{} for _ in models]
-    for number, cluster, *rest in clusters.agg(*map(F.expr, ("count(*)", mean, "sum(cost)"))).collect():
-        members[int(number)][cluster] = Members(*rest)
-    return members

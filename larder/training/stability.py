@@ -7,7 +7,7 @@ from larder.frames import small_frame
 from larder.functions.draws import bootstrap_weight
 from larder.models.centroid import CentroidModel
 from larder.operators.assignment import locate, with_points
-from larder.training.batched import Fit, fit_together, label_together
+from larder.training.kmeans import Fit, fit_together, label_together
 
 RECOVERED_FROM = 0.75
 DISSOLVED_UP_TO = 0.5
@@ -23,8 +23,7 @@ def bootstrap_stability(
     the result has its `products`, the `resamples` rated, `mean_jaccard` and `lowest_jaccard`, and the
     shares of resamples in which it was recovered or dissolved. These are null for an empty cluster.
     """
-    weights = (bootstrap_weight("id", seed + number + 1) for number in range(resamples))
-    fits = [Fit(model.k, weight) for weight in weights]
+    fits = [Fit(model.k, bootstrap_weight("id", number, seed)) for number in range(resamples)]
     learned = fit_together(with_points(features, model.inputs), model.dimensions, fits, seed)
     centre_sets = [centres for centres in learned if len(centres)]
 

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from larder.functions.geometry import position_of_smallest
+from larder.functions.geometry import first_position, listed_and_least
 from larder.functions.text import pick
 from larder.models.centroid import CentroidModel
 from larder.operators.assignment import axes, locate
-from larder.training.batched import Fit, fit_together
+from larder.training.kmeans import Fit, fit_together
 
 
 def learn_subclusters(
@@ -39,5 +39,5 @@ def assign_subclusters(
             for axis, values in zip(axes(model.dimensions), zip(*centres, strict=True), strict=True)
         )
         gaps.append(" + ".join(terms))
-    subcluster = f"{position_of_smallest(gaps)} AS subcluster"
-    return locate(features, model).selectExpr("id", "cluster", subcluster)
+    measured = locate(features, model).selectExpr("*", *listed_and_least(gaps, "gaps", "best"))
+    return measured.selectExpr("id", "cluster", f"{first_position('gaps', 'best')} AS subcluster")
