@@ -1,3 +1,10 @@
 """A Spark data mart that cleans nutrition values, clusters products and keeps the assignments."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python tasks travel with their job, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from larder.frames import cached
+from larder.frames import cached, find_fields
 from larder.functions.times import run_label, run_time
 from larder.operators.history import changed_assignments
 from larder.operators.predictions import (
@@ -16,10 +16,12 @@ from larder.operators.predictions import (
     publishable,
     unpublishable,
 )
+from larder.schema import PREDICTION_SCHEMA
 from larder.settings import MartSettings
 from larder.sources.files import materialize, read_snapshot, replace_snapshot
 from larder.sources.history import DatabaseHistory, History, ParquetHistory
 from larder.sources.storage import Storage, join
+from larder.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +58,8 @@ def publish(
         return None
     at, history = run_time(at), open_history(spark, settings)
     snapshot = read_snapshot(spark, settings.predictions)
+    if not find_fields(snapshot, ["id"]):
+        snapshot = _numbered_once(snapshot, join(settings.runs, f"{run_label(at)}-numbered"))
     report = publish_rows(snapshot, history, at, settings.quarantine)
     preview = tuple(history.read_run(at).take(PREVIEW_ROWS))
     for row in preview:
@@ -92,3 +96,11 @@ def publish_changes(snapshot: DataFrame, history: History, at: datetime | None =
     changes = materialize(changed_assignments(publishable(snapshot), history.read(), at), "changes")
     log.info("appended %d changed assignments", history.append_run(changes.select("id", "cluster"), at))
     return changes
+
+
+def _numbered_once(snapshot: DataFrame, path: str) -> DataFrame:
+    """Made-up ids depend on how a read is split, so a run stores its own for any restart."""
+    numbered = StoredTable(snapshot.sparkSession, path, PREDICTION_SCHEMA)
+    if not numbered.version():
+        numbered.replace(project_predictions(snapshot))
+    return numbered.read()

@@ -39,6 +39,11 @@ def with_points(rows: DataFrame, inputs: Sequence[ModelInput]) -> DataFrame:
     return rows.selectExpr("*", *coordinates)
 
 
+def only_points(rows: DataFrame, inputs: Sequence[ModelInput]) -> DataFrame:
+    """The coordinates of `with_points` without any other column."""
+    return with_points(rows, inputs).selectExpr(*axes(len(inputs)))
+
+
 def with_double_vectors(rows: DataFrame, column: str) -> DataFrame:
     """Make a column of MLlib vectors or of numeric arrays an `array<double>`."""
     data_type = require_field(rows, column).dataType

@@ -1,10 +1,8 @@
 """Dividing space into equally filled boxes: across tasks, and again inside each task."""
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark import cloudpickle
 
 _POINTS_PER_LEAF = 96
 
@@ -118,7 +116,3 @@ def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     for ours, theirs in zip(points.T, others.T, strict=True):
         total += np.square(ours[:, None] - theirs)
     return total
-
-
-# Tasks get this module's code with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

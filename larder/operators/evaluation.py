@@ -1,48 +1,17 @@
 """Judging and comparing Euclidean models. Any number of models share each scan of the features."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Mapping
 from itertools import combinations
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.frames import compute_once, one_row_each, small_frame
+from larder.frames import compute_once, small_frame
 from larder.functions.geometry import smallest, squared_distance
 from larder.functions.text import double_literal, pick, string_literal
 from larder.models.centroid import CentroidModel
-from larder.operators.assignment import (
-    assign,
-    assign_each,
-    axes,
-    require_euclidean,
-    with_nearest,
-    with_points,
-)
-
-
-class Members(NamedTuple):
-    """A cluster's points: their number, mean, and summed squared distance to the model's centre."""
-
-    size: int
-    mean: Sequence[float]
-    cost: float
-
-
-def cluster_members(points: DataFrame, models: Sequence[CentroidModel]) -> list[dict[int, Members]]:
-    """The `Members` of each non-empty cluster, for models that share the points' coordinates."""
-    point, results = axes(models[0].dimensions), []
-    for number, model in enumerate(models):
-        require_euclidean(model)
-        points = with_nearest(points, model, f"_cluster{number}", f"_cost{number}")
-        results.append(f"struct({number} model, _cluster{number} cluster, _cost{number} cost)")
-    located = points.selectExpr(*point, f"inline(array({', '.join(results)}))")
-    figures = ("count(*)", f"array({', '.join(f'avg({axis})' for axis in point)})", "sum(cost)")
-    clusters = located.groupBy("model", "cluster").agg(*map(F.expr, figures))
-    members = [{} for _ in models]
-    for number, cluster, *rest in sorted(clusters.collect()):
-        members[number][cluster] = Members(*rest)
-    return members
+from larder.operators.assignment import assign, assign_each, axes, locate
 
 
 def costs(features: DataFrame, models: Mapping[str, CentroidModel]) -> DataFrame:
@@ -64,44 +33,15 @@ def costs(features: DataFrame, models: Mapping[str, CentroidModel]) -> DataFrame
 
 
 def silhouette(features: DataFrame, model: CentroidModel) -> DataFrame:
-    """Per non-empty cluster its `products` and mean `silhouette`, with the `overall` mean."""
-    points = with_points(features, model.inputs)
-    (members,) = cluster_members(points, [model])
-    scored = with_silhouette(with_nearest(points, model, "cluster"), model, members)
-    clusters = scored.groupBy("cluster").agg(
-        F.expr("count(*) AS products"), F.expr("avg(silhouette) AS silhouette")
-    )
-    overall = "sum(products * silhouette) OVER () / sum(products) OVER ()"
-    return clusters.selectExpr("*", f"{overall} AS overall")
-
+    """Per non-empty cluster its `products` and mean `silhouette`, with the `overall` mean.
 
-def with_silhouette(
-    located: DataFrame,
-    model: CentroidModel,
-    members: Mapping[int, Members],
-    column: str = "silhouette",
-) -> DataFrame:
-    """Add each point's silhouette under squared Euclidean distance, exactly and without pairs.
-
-    A point's mean squared distance to a cluster's members is its squared distance to their mean
-    plus their own spread around it, so `members` tells all that is needed about the other points.
+    A product scores (b - a) / max(a, b), where a is its mean squared distance to the rest of its
+    cluster and b the least such mean for another cluster. A lone member or lone cluster scores 0.
     """
-    if len(members) < 2:
-        return located.withColumn(column, F.lit(0.0))
-    point = axes(model.dimensions)
-    gaps, corrections = ["double(NULL)"] * model.k, [0.0] * model.k
-    for cluster, (size, mean, cost) in members.items():
-        offset = sum((m - c) ** 2 for m, c in zip(mean, model.centres[cluster], strict=True))
-        spread = max(cost / size - offset, 0.0)
-        gaps[cluster] = f"({squared_distance(point, mean)} + {double_literal(spread)})"
-        # Leaves the point itself out of its own cluster's mean; 0 marks a lone member.
-        corrections[cluster] = size / (size - 1) if size > 1 else 0.0
-    correction = pick(corrections, "cluster")
-    own = f"array({', '.join(gaps)})[cluster] * {correction}"
-    others = [f"if(cluster = {other}, double('inf'), 0D) + {gaps[other]}" for other in members]
-    sides = compute_once(located, {"_a": own, "_b": smallest(others)})
-    score = f"if({correction} = 0, 0D, coalesce(try_divide(_b - _a, greatest(_a, _b)), 0D))"
-    return sides.selectExpr("* EXCEPT (_a, _b)", f"{score} AS {column}")
+    clusters = _silhouette_scores(locate(features, model), model).groupBy("cluster")
+    means = clusters.agg(F.expr("count(*) AS products"), F.expr("avg(score) AS silhouette"))
+    overall = "sum(products * silhouette) OVER () / sum(products) OVER ()"
+    return means.selectExpr("*", f"{overall} AS overall")
 
 
 def agreement(features: DataFrame, models: Mapping[str, CentroidModel]) -> DataFrame:
@@ -127,6 +67,30 @@ def agreement(features: DataFrame, models: Mapping[str, CentroidModel]) -> DataF
     return _compare_groupings(overlaps)
 
 
+def _silhouette_scores(located: DataFrame, model: CentroidModel) -> DataFrame:
+    """Each point's `cluster` and `score`, exactly and without pairing points.
+
+    The mean squared distance to a cluster's members is the squared distance to their mean plus
+    their own spread around it, so one row per cluster tells all that is needed about other points.
+    """
+    point = axes(model.dimensions)
+    figures = ("count(*)", f"array({', '.join(f'avg({axis})' for axis in point)})", "avg(cost)")
+    clusters = sorted(located.groupBy("cluster").agg(*map(F.expr, figures)).collect())
+    if len(clusters) < 2:
+        return located.selectExpr("cluster", "0D AS score")
+    gaps, others, corrections = ["0D"] * model.k, [], [0.0] * model.k
+    for cluster, size, mean, cost in clusters:
+        spread = max(cost - math.dist(mean, model.centres[cluster]) ** 2, 0.0)
+        gaps[cluster] = f"({squared_distance(point, mean)} + {double_literal(spread)})"
+        others.append(f"if(cluster = {cluster}, double('inf'), 0D) + {gaps[cluster]}")
+        # Leaves the point itself out of its own cluster's mean; 0 marks a lone member.
+        corrections[cluster] = size / (size - 1) if size > 1 else 0.0
+    correction = pick(corrections, "cluster")
+    own = f"array({', '.join(gaps)})[cluster] * {correction}"
+    score = f"if({correction} = 0, 0D, coalesce(try_divide(b - a, greatest(a, b)), 0D)) AS score"
+    return compute_once(located, {"a": own, "b": smallest(others)}).selectExpr("cluster", score)
+
+
 def _compare_groupings(overlaps: DataFrame) -> DataFrame:
     """Ordered pairs of products are counted as decimals, since they outgrow a bigint."""
     within = "OVER (PARTITION BY model_a, model_b, {})".format

@@ -23,12 +23,14 @@ def replay(rows: DataFrame, job: Job, deliveries: int = 3, in_order_of: str | No
     storage, waiting, inbox = Storage(spark), join(folder, "waiting"), join(folder, "inbox")
     portioned = rows.withColumn("portion", _portion(rows, deliveries, in_order_of))
     portioned.write.parquet(waiting, partitionBy="portion")
+    slots = spark.sparkContext.defaultParallelism
+    schedule = Schedule(join(folder, "checkpoint"), partitions=slots)
     for number in range(deliveries):
         portion = join(waiting, f"portion={number}")
         if storage.exists(portion):
             storage.move(portion, join(inbox, str(number)))
             stream = arriving_files(spark, inbox, rows.schema.toDDL())
-            run_to_end(job(stream, Schedule(join(folder, "checkpoint"))))
+            run_to_end(job(stream, schedule))
 
 
 def run_to_end(queries: Sequence[StreamingQuery]) -> None:

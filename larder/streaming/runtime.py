@@ -33,27 +33,37 @@ class Schedule:
 
     With an `interval` such as "1 minute" it runs until stopped. Without one it works off what has
     arrived and ends. Either way, starting it again with the same `checkpoint` resumes it.
+
+    `partitions` stands in for the session's number of shuffle partitions. A job with state keeps
+    the number that it was first started with.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start one of the job's queries."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", join(self.checkpoint, name)).trigger(**trigger)
-        with _session_defaults(spark, _STATE_ON_DISK):
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with _temporarily(spark, settings):
             return writer.start()
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the caller has not made, for as long as a query takes to copy them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for just as long as a starting query takes to copy them."""
+    usual = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in usual.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,32 +1,31 @@
 """K-means in which any number of fits share every pass over the points.
 
 With MLlib, trying several cluster counts, splitting every cluster or retraining on resamples would
-take dozens of fits, each caching and scanning the table on its own. Here a task works out the
-partial sums of all fits from each Arrow batch, and Spark adds them up. Single fits come here too:
+take dozens of fits, each caching and scanning the table on its own. Single fits come here too:
 MLlib tries only one start, which on long-tailed measures can cost half as much again as the best.
 """
 
-import sys
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from larder.frames import cached
 from larder.functions.draws import random_share
 from larder.operators.assignment import axes
+from larder.training.passes import Totals, centre_totals, coordinates_of, nearest
 
 _CANDIDATES_PER_CENTRE = 100
 _STARTS = 6
+_ITERATIONS_PER_START = 12
 
 
 @dataclass(frozen=True)
 class Fit:
-    """One k-means problem: `k` centres for the points, each counted as often as the SQL `weight`."""
+    """One problem: `k` centres for the points, each counted as often as the SQL `weight` says."""
 
     k: int
     weight: str = "1"
@@ -37,176 +36,122 @@ def fit_together(
     dimensions: int,
     fits: Sequence[Fit],
     seed: int = 0,
-    tolerance: float = 2e-3,
+    tolerance: float = 1e-3,
     max_passes: int = 30,
 ) -> list[np.ndarray]:
-    """The centres of each fit: `k`, fewer if it has fewer distinct points, none if it has no point.
+    """The centres of each fit: `k`, or as many as it has distinct points if those are fewer.
 
-    `points` needs an `id` and coordinates. As in k-means||, a fit starts from a few candidates per
-    centre, drawn with a preference for badly served points. Lloyd's iterations over all points
-    follow, until a pass lowers the cost by less than the share `tolerance`.
+    `points` needs an `id` and coordinates. As in k-means||, a fit starts from a bounded number of
+    candidates, drawn with a preference for badly served points. Lloyd's iterations over all points
+    follow, until moving the centres lowers the cost by less than the share `tolerance`.
     """
-    point, generator = axes(dimensions), np.random.default_rng(seed)
+    generator, origin = np.random.default_rng(seed), np.zeros((1, dimensions))
+    searches = [_Search(fit.k, f"weight{number}", origin) for number, fit in enumerate(fits)]
     weights = (f"{fit.weight} AS weight{number}" for number, fit in enumerate(fits))
     luck = f"{random_share('id', 'starting centres', seed)} AS luck"
-    centres = [np.empty((0, dimensions)) for _ in fits]
-    with cached(points.selectExpr(*point, luck, *weights)) as table:
-        origins = {number: np.zeros((1, dimensions)) for number in range(len(fits))}
-        drawing = {n: _around_mean(sums) for n, sums in _totals(table, point, origins).items()}
-        refining: dict[int, float] = {}
+    with cached(points.selectExpr(*axes(dimensions), luck, *weights)) as table:
+        for search, totals in _measure(table, searches):
+            search.move_to_means(totals)
+        unfinished = [search for search in searches if search.size]
         for _ in range(max_passes):
-            for number, (drawn, stands_for) in _candidates(table, point, drawing, fits).items():
-                drawn = np.vstack([drawn, centres[number]])
-                stands_for = np.append(stands_for, np.ones(len(centres[number])))
-                centres[number] = _best_start(drawn, stands_for, fits[number].k, generator)
-                refining[number] = np.inf
-            totals = _totals(table, point, {number: centres[number] for number in refining})
-            earlier_costs, drawing, refining = refining, {}, {}
-            for number, sums in totals.items():
-                size, cost, used = sums[:, 0].sum(), sums[:, 1].sum(), sums[:, 0] > 0
-                if used.sum() < fits[number].k and cost > 0:
-                    centres[number] = centres[number][used]
-                    drawing[number] = (centres[number], size, cost)
-                    continue
-                centres[number] = sums[used, 2:] / sums[used, :1]
-                if 0 < cost < earlier_costs[number] * (1 - tolerance):
-                    refining[number] = cost
-            if not drawing and not refining:
-                break
-    return centres
-
+            short = [search for search in unfinished if len(search.centres) < search.k]
+            for search, candidates, stand_for in _draw_candidates(table, short):
+                search.start_again(candidates, stand_for, generator)
+            measured = _measure(table, unfinished)
+            unfinished = [search for search, totals in measured if search.advance(totals, tolerance)]
+    return [search.centres for search in searches]
 
-def label_together(points: DataFrame, centre_sets: Sequence[np.ndarray], keep: str) -> DataFrame:
-    """Rows of `fit`, `keep`, `label` and `count`: how each set of centres divides each group.
 
-    `keep` names a column of small group numbers, such as cluster labels.
-    """
-    point = axes(centre_sets[0].shape[1])
+@dataclass
+class _Search:
+    """Where one fit stands: its centres, and the weighted number and cost of its points."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            coordinates, groups = _coordinates(batch, point), batch[keep].to_numpy()
-            for number, centres in enumerate(centre_sets):
-                counts = np.bincount(groups * len(centres) + _nearest(coordinates, centres)[0])
-                cells = np.flatnonzero(counts)
-                columns = [np.full(len(cells), number), *divmod(cells, len(centres)), counts[cells]]
-                yield pa.record_batch(columns, ["fit", keep, "label", "count"])
-
-    schema = f"fit bigint, {keep} bigint, label bigint, count bigint"
-    partial = points.select(keep, *point).mapInArrow(tally, schema)
-    return partial.groupBy("fit", keep, "label").agg(F.expr("sum(count) AS count"))
-
-
-def _totals(
-    table: DataFrame, point: Sequence[str], centre_sets: Mapping[int, np.ndarray]
-) -> dict[int, np.ndarray]:
-    """Per fit with any point, a row for each centre: weight, cost and coordinate sums."""
-    if not centre_sets:
-        return {}
-    figures = ["size", "cost", *point]
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {n: np.zeros((len(figures), len(centres))) for n, centres in centre_sets.items()}
-        for batch in batches:
-            for number, _, coordinates, weights in _weighted(batch, point, centre_sets):
-                labels, gaps = _nearest(coordinates, centre_sets[number])
-                for total, values in zip(sums[number], (1.0, gaps, *coordinates), strict=True):
-                    total += np.bincount(labels, weights * values, len(total))
-        for number, columns in sums.items():
-            keys = [np.full(columns.shape[1], number), np.arange(columns.shape[1])]
-            yield pa.record_batch([*keys, *columns], ["fit", "centre", *figures])
-
-    schema = "fit bigint, centre bigint, " + ", ".join(f"{name} double" for name in figures)
-    totals = {n: np.zeros((len(centres), len(figures))) for n, centres in centre_sets.items()}
-    added = table.mapInArrow(add_up, schema).groupBy("fit", "centre").sum(*figures)
-    for number, centre, *sums in added.collect():
-        totals[number][centre] = sums
-    return {number: sums for number, sums in totals.items() if sums[:, 0].any()}
-
-
-def _candidates(
-    table: DataFrame,
-    point: Sequence[str],
-    states: Mapping[int, tuple[np.ndarray, float, float]],
-    fits: Sequence[Fit],
-) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Per fit, given its centres, weight and cost so far: drawn points and how many each stands for.
-
-    Half of the expected draws are uniform and half follow the squared distance, as in the
-    lightweight coresets of Bachem, Lucic and Krause (2018).
+    k: int
+    weight_column: str
+    centres: np.ndarray
+    size: float = 0.0
+    cost: float = 0.0
+    started: bool = False
+
+    def advance(self, totals: Totals, tolerance: float) -> bool:
+        """Take in the results of a pass and tell whether another one is needed."""
+        cost, used = totals.costs.sum(), totals.sizes > 0
+        if used.sum() < self.k:
+            self.centres, self.cost = self.centres[used], cost
+            return cost > 0
+        self.move_to_means(totals)
+        return cost - self.cost > tolerance * cost
+
+    def move_to_means(self, totals: Totals) -> None:
+        """One of Lloyd's iterations. A centre without points is given up."""
+        cost = totals.costs.sum()
+        # The floor keeps cancellation from understating the cost, which would draw too many points.
+        self.cost = max(cost - totals.gains(self.centres).sum(), cost * 1e-12)
+        self.centres, self.size = totals.means(self.centres)[totals.sizes > 0], totals.sizes.sum()
+
+    def start_again(
+        self, candidates: np.ndarray, weights: np.ndarray, generator: np.random.Generator
+    ) -> None:
+        """Take the cheapest of a few starts. The centres of an earlier start stay candidates."""
+        if self.started:
+            candidates = np.hstack([candidates, self.centres.T])
+            weights = np.append(weights, np.ones(len(self.centres)))
+        self.started = True
+        starts = (_one_start(candidates, weights, self.k, generator) for _ in range(_STARTS))
+        self.centres = min(starts, key=lambda centres: weights @ nearest(candidates, centres)[1])
+
+
+def _measure(table: DataFrame, searches: Sequence[_Search]) -> list[tuple[_Search, Totals]]:
+    if not searches:
+        return []
+    columns = [search.weight_column for search in searches]
+    totals = centre_totals(table, [search.centres for search in searches], columns)
+    return list(zip(searches, totals, strict=True))
+
+
+def _draw_candidates(
+    table: DataFrame, searches: Sequence[_Search]
+) -> Iterator[tuple[_Search, np.ndarray, np.ndarray]]:
+    """For each search about 100 points per centre, and how many points each of them stands for.
+
+    Half of the draws are uniform and half follow the squared distance to the centres so far, as in
+    the lightweight coresets of Bachem, Lucic and Krause (2018).
     """
-    if not states:
-        return {}
-    draws = {number: fits[number].k * _CANDIDATES_PER_CENTRE for number in states}
+    if not searches:
+        return
+    point = axes(searches[0].centres.shape[1])
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            luck = batch["luck"].to_numpy()
-            for number, rows, coordinates, weights in _weighted(batch, point, states):
-                centres, size, cost = states[number]
-                need = 1 / size + (_nearest(coordinates, centres)[1] / cost if cost else 0)
-                chance = np.minimum(draws[number] / 2 * weights * need, 1)
-                won = np.flatnonzero(luck[rows] < chance)
+            coordinates = coordinates_of(batch, len(point))
+            for number, search in enumerate(searches):
+                weights = batch[search.weight_column].to_numpy()
+                gaps = nearest(coordinates, search.centres)[1]
+                share = weights * (1 / search.size + gaps / (search.cost or np.inf)) / 2
+                chance = np.minimum(share * search.k * _CANDIDATES_PER_CENTRE, 1)
+                won = np.flatnonzero(batch["luck"].to_numpy() < chance)
                 keys = [np.full(len(won), number), weights[won] / chance[won]]
-                yield pa.record_batch([*keys, *coordinates[:, won]], ["fit", "stands_for", *point])
-
-    schema = "fit bigint, stands_for double, " + ", ".join(f"{axis} double" for axis in point)
-    answer = table.mapInArrow(draw, schema).toArrow()
-    drawn = np.column_stack([column.to_numpy() for column in answer.columns])
-    drawn = drawn[np.lexsort(drawn.T)]
-    per_fit = {number: drawn[drawn[:, 0] == number] for number in states}
-    return {number: (rows[:, 2:], rows[:, 1]) for number, rows in per_fit.items()}
+                yield pa.record_batch([*keys, *coordinates[:, won]], ["search", "weight", *point])
 
+    schema = "search bigint, weight double, " + ", ".join(f"{axis} double" for axis in point)
+    drawn = table.mapInArrow(draw, schema).toArrow()
+    # A fixed order makes the outcome independent of how the table is partitioned.
+    drawn = drawn.sort_by([(name, "ascending") for name in [*point, "weight"]])
+    for number, search in enumerate(searches):
+        own = drawn.filter(pc.field("search") == number)
+        yield search, coordinates_of(own, len(point)), own["weight"].to_numpy()
 
-def _around_mean(sums: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """The mean as the only centre, the weight and the cost, from totals around the origin."""
-    size, from_origin, mean = sums[0, 0], sums[0, 1], sums[:, 2:] / sums[0, 0]
-    # The floor keeps cancellation from understating the cost, which would draw too many points.
-    return mean, size, max(from_origin - size * np.square(mean).sum(), from_origin * 1e-12)
 
-
-def _best_start(
+def _one_start(
     candidates: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
 ) -> np.ndarray:
-    """The cheapest of a few k-means++ solutions for the weighted candidates."""
-    coordinates, solutions = candidates.T.copy(), []
-    for _ in range(_STARTS):
-        centres, odds = np.empty((0, len(coordinates))), weights
-        while len(centres) < k and odds.any():
-            centres = np.vstack([centres, generator.choice(candidates, p=odds / odds.sum())])
-            odds = weights * _nearest(coordinates, centres)[1]
-        if len(centres) < k:
-            return centres
-        for _ in range(12):
-            labels, gaps = _nearest(coordinates, centres)
-            shares = (labels == np.arange(k)[:, None]) * weights
-            used = shares.any(axis=1)
-            centres[used] = shares[used] @ candidates / shares[used].sum(axis=1, keepdims=True)
-        solutions.append((weights @ gaps, centres))
-    return min(solutions, key=lambda solution: solution[0])[1]
-
-
-def _coordinates(batch: pa.RecordBatch, point: Sequence[str]) -> np.ndarray:
-    return np.vstack([batch[axis].to_numpy() for axis in point])
-
-
-def _weighted(batch: pa.RecordBatch, point: Sequence[str], numbers: Iterable[int]):
-    """For each fit, the batch's rows that count in it: positions, coordinates and weights."""
-    coordinates = _coordinates(batch, point)
-    for number in numbers:
-        weights = batch[f"weight{number}"].to_numpy()
-        rows = np.flatnonzero(weights)
-        yield number, rows, coordinates.take(rows, axis=1), weights[rows].astype(float)
-
-
-def _nearest(coordinates: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For points given as columns, the nearest centre and the squared distance to it."""
-    closeness = np.einsum("kd,dn->kn", centres, coordinates)
-    closeness -= np.square(centres).sum(axis=1, keepdims=True) / 2
-    labels = closeness.argmax(axis=0)
-    offsets = coordinates - centres.T.take(labels, axis=1)
-    return labels, np.einsum("dn,dn->n", offsets, offsets)
-
-
-# Tasks get this module's code with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    """k-means++ on the weighted candidates, or the distinct ones if there are fewer than `k`."""
+    centres, odds = np.empty((0, len(candidates))), weights
+    while len(centres) < k and odds.any():
+        centres = np.vstack([centres, generator.choice(candidates.T, p=odds / odds.sum())])
+        odds = weights * nearest(candidates, centres)[1]
+    for _ in range(_ITERATIONS_PER_START if odds.any() else 0):
+        shares = (nearest(candidates, centres)[0] == np.arange(k)[:, None]) * weights
+        used = shares.any(axis=1)
+        centres[used] = shares[used] @ candidates.T / shares[used].sum(axis=1, keepdims=True)
+    return centres

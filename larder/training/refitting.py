@@ -5,9 +5,10 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from larder.frames import cached
 from larder.models.centroid import CentroidModel
-from larder.operators.assignment import with_points
-from larder.operators.evaluation import cluster_members
+from larder.operators.assignment import only_points, require_euclidean
+from larder.training.passes import centre_totals
 
 # Sums taken in another order differ in their last digits, which is no movement.
 _STILL = 1e-12
@@ -35,23 +36,24 @@ COUNTED_MODEL_SCHEMA = "cluster int, measure string, coordinate double, members
 def refit(features: DataFrame, model: CentroidModel, max_iterations: int = 10) -> CountedModel:
     """Lloyd's iterations from the model's own centres, a start that MLlib's k-means does not offer.
 
-    Each iteration is one scan that yields a mean per centre. A centre without members stays.
+    Each iteration is one pass that yields a mean per centre. A centre without members stays.
     """
-    for _ in range(max_iterations + 1):
-        moved = absorb(CountedModel(model, (0,) * model.k), features)
-        result = CountedModel(model, moved.members)
-        if np.allclose(moved.model.centres, model.centres, rtol=_STILL, atol=_STILL):
-            break
-        model = moved.model
-    return result
+    require_euclidean(model)
+    centres = np.array(model.centres)
+    with cached(only_points(features, model.inputs)) as points:
+        (totals,) = centre_totals(points, [centres])
+        for _ in range(max_iterations):
+            if np.allclose(totals.means(centres), centres, rtol=_STILL, atol=_STILL):
+                break
+            centres = totals.means(centres)
+            (totals,) = centre_totals(points, [centres])
+    return CountedModel(model.with_centres(centres), tuple(map(int, totals.sizes)))
 
 
 def absorb(state: CountedModel, features: DataFrame) -> CountedModel:
-    """Let more points join their nearest centre, which becomes the mean of all that ever joined it."""
-    centres, members = np.array(state.model.centres), list(state.members)
-    (newcomers,) = cluster_members(with_points(features, state.model.inputs), [state.model])
-    for cluster, joined in newcomers.items():
-        members[cluster] += joined.size
-        weight = joined.size / members[cluster]
-        centres[cluster] = (1 - weight) * centres[cluster] + weight * np.array(joined.mean)
-    return CountedModel(state.model.with_centres(centres), tuple(members))
+    """Let more points join their nearest centre, which becomes the mean of all that ever did."""
+    require_euclidean(state.model)
+    centres, members = np.array(state.model.centres), np.array(state.members)
+    (joined,) = centre_totals(only_points(features, state.model.inputs), [centres])
+    ever = joined._replace(sizes=joined.sizes + members, sums=joined.sums + members[:, None] * centres)
+    return CountedModel(state.model.with_centres(ever.means(centres)), tuple(map(int, ever.sizes)))

@@ -1,15 +1,24 @@
 """Choosing the number of clusters."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from larder.errors import NothingToLearnError
 from larder.models.centroid import CentroidModel
-from larder.operators.assignment import axes, with_nearest, with_points
-from larder.operators.evaluation import cluster_members, with_silhouette
+from larder.operators.assignment import only_points, with_points
 from larder.training.kmeans import Fit, fit_together
+from larder.training.passes import (
+    Totals,
+    add_up,
+    centre_totals,
+    coordinates_of,
+    nearest,
+    squared_distances,
+)
 from larder.training.scaling import fit_scaling
 
 
@@ -31,20 +40,34 @@ def train_candidates(features: DataFrame, counts: Sequence[int], seed: int = 0)
         raise NothingToLearnError("the feature snapshot is empty")
     points = with_points(features, scaling.inputs)
     centre_sets = fit_together(points, len(scaling.inputs), [Fit(k) for k in counts], seed)
-    models = [CentroidModel(centres, scaling.inputs) for centres in centre_sets]
-
-    points = points.select(*axes(len(scaling.inputs)))
-    members = cluster_members(points, models)
-    for number, model in enumerate(models):
-        located = with_nearest(points, model, "cluster")
-        points = with_silhouette(located, model, members[number], f"silhouette{number}")
-    silhouettes = points.selectExpr(*(f"avg(silhouette{n})" for n in range(len(models)))).first()
+    points = only_points(features, scaling.inputs)
+    clusterings = list(zip(centre_sets, centre_totals(points, centre_sets), strict=True))
+
+    def summarize(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        coordinates = coordinates_of(batch, batch.num_columns)
+        return (_silhouettes(coordinates, *clustering).sum() for clustering in clusterings)
+
+    scores = np.array(add_up(points, summarize, [()] * len(counts))) / scaling.products
     return [
-        Candidate(k, model, scaling.products, sum(m.cost for m in clusters.values()), silhouette)
-        for k, model, clusters, silhouette in zip(counts, models, members, silhouettes, strict=True)
+        Candidate(k, CentroidModel(centres, scaling.inputs), scaling.products, sum(totals.costs), score)
+        for k, (centres, totals), score in zip(counts, clusterings, scores, strict=True)
     ]
 
 
 def best_separated(candidates: Sequence[Candidate]) -> Candidate:
     """The candidate with the greatest silhouette, the fewest clusters on ties."""
     return max(candidates, key=lambda candidate: (candidate.silhouette, -candidate.k))
+
+
+def _silhouettes(coordinates: np.ndarray, centres: np.ndarray, totals: Totals) -> np.ndarray:
+    """Each point's score as `larder.operators.evaluation.silhouette` defines it."""
+    labels = nearest(coordinates, centres)[0]
+    own, sizes = (labels, np.arange(len(labels))), totals.sizes[labels]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spreads = np.maximum(totals.costs - totals.gains(centres), 0) / totals.sizes
+        gaps = squared_distances(coordinates, totals.means(centres)) + spreads[:, None]
+        inside = gaps[own] * sizes / (sizes - 1)
+        gaps[own] = np.inf
+        outside = gaps[totals.sizes > 0].min(axis=0)
+        # A lone member or a lone cluster gives NaN here, and scores 0.
+        return np.nan_to_num((outside - inside) / np.maximum(inside, outside))

@@ -1,13 +1,18 @@
 """Telling real clusters from accidents of one training run, by Hennig's cluster-wise bootstrap."""
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.frames import small_frame
 from larder.functions.draws import bootstrap_weight
 from larder.models.centroid import CentroidModel
-from larder.operators.assignment import locate, with_points
-from larder.training.kmeans import Fit, fit_together, label_together
+from larder.operators.assignment import axes, locate, with_points
+from larder.training.kmeans import Fit, fit_together
+from larder.training.passes import add_up, coordinates_of, nearest
 
 RECOVERED_FROM = 0.75
 DISSOLVED_UP_TO = 0.5
@@ -25,13 +30,13 @@ def bootstrap_stability(
     """
     fits = [Fit(model.k, bootstrap_weight("id", number, seed)) for number in range(resamples)]
     learned = fit_together(with_points(features, model.inputs), model.dimensions, fits, seed)
-    centre_sets = [centres for centres in learned if len(centres)]
-
-    empty = ((cluster, 0, None) for cluster in range(model.k))
-    best = small_frame(features.sparkSession, empty, "cluster int, products bigint, jaccard double")
-    if centre_sets:
-        overlaps = label_together(locate(features, model), centre_sets, "cluster")
-        best = best.unionByName(_best_matches(overlaps))
+    ratings = [(cluster, 0, None) for cluster in range(model.k)]
+    for shared in _overlaps(features, model, [centres for centres in learned if len(centres)]):
+        for cluster in np.flatnonzero(shared.any(axis=1)):
+            size = shared[cluster].sum()
+            jaccards = shared[cluster] / (size + shared.sum(axis=0) - shared[cluster])
+            ratings.append((cluster, int(size), jaccards.max()))
+    best = small_frame(features.sparkSession, ratings, "cluster int, products long, jaccard double")
     return best.groupBy("cluster").agg(
         F.expr("max(products) AS products"),
         F.expr("int(count(jaccard)) AS resamples"),
@@ -42,13 +47,16 @@ def bootstrap_stability(
     )
 
 
-def _best_matches(overlaps: DataFrame) -> DataFrame:
-    sized = overlaps.repartition("fit").selectExpr(
-        "*",
-        "sum(count) OVER (PARTITION BY fit, cluster) AS products",
-        "sum(count) OVER (PARTITION BY fit, label) AS matched",
-    )
-    best = sized.groupBy("fit", "cluster", "products").agg(
-        F.expr("max(count / (products + matched - count)) AS jaccard")
-    )
-    return best.selectExpr("int(cluster) AS cluster", "products", "jaccard")
+def _overlaps(
+    features: DataFrame, model: CentroidModel, centre_sets: Sequence[np.ndarray]
+) -> list[np.ndarray]:
+    """For each set of centres, the products that each saved cluster shares with each new one."""
+    k, dimensions = model.k, model.dimensions
+
+    def summarize(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        coordinates, saved = coordinates_of(batch, dimensions), batch["cluster"].to_numpy()
+        for centres in centre_sets:
+            yield np.bincount(saved * k + nearest(coordinates, centres)[0], minlength=k * k)
+
+    located = locate(features, model).select("cluster", *axes(dimensions))
+    return add_up(located, summarize, [(k, k)] * len(centre_sets)) if centre_sets else []

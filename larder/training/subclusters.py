@@ -19,7 +19,7 @@ def learn_subclusters(
     No cluster is gathered in one task. One without members keeps its own centre.
     """
     fits = [Fit(parts, f"tinyint(cluster = {cluster})") for cluster in range(model.k)]
-    learned = fit_together(locate(features, model), model.dimensions, fits, seed, tolerance=0.01)
+    learned = fit_together(locate(features, model), model.dimensions, fits, seed, tolerance=0.005)
     return [
         model.with_centres(centres if len(centres) else [parent])
         for parent, centres in zip(model.centres, learned, strict=True)
