@@ -12,6 +12,8 @@ from pyspark.sql.types import StructField, StructType
 from larder.errors import MissingColumnError
 from larder.functions.text import quoted, string_literal
 
+_FEWEST_ROWS_PER_PART = 100_000
+
 
 def find_fields(rows: DataFrame, names: Iterable[str]) -> dict[str, StructField]:
     """The fields of `rows` that the names resolve to, ignoring case unless the session does not."""
@@ -71,6 +73,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def without_tiny_parts(rows: DataFrame, count: int) -> DataFrame:
+    """Merge the partitions of about `count` rows where they would make tiny files.
+
+    Spark does this by itself after a shuffle, but not for cached rows.
+    """
+    return rows.coalesce(count // _FEWEST_ROWS_PER_PART + 1)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` inside a `with` block. The lineage stays, so lost blocks are computed again."""

@@ -1,6 +1,7 @@
 """Keeping stored tables up to date without rebuilding them from their sources."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,15 @@ from larder.operators.edits import EDIT_ORDER, valid_product_edits
 from larder.operators.history import latest_assignments, merge_run, monthly_sketches
 from larder.operators.predictions import publishable
 from larder.operators.snapshots import with_rescoring_outcome
-from larder.schema import FEATURE_SCHEMA, HISTORY_SCHEMA, MEASURE_NAMES, PREDICTION_SCHEMA, RAW_MEASURE_NAMES
+from larder.schema import (
+    FEATURE_SCHEMA,
+    HISTORY_SCHEMA,
+    MEASURE_NAMES,
+    PREDICTION_SCHEMA,
+    RAW_MEASURE_NAMES,
+)
 from larder.sources.history import ParquetHistory
 from larder.sources.tables import LatestTable, StoredTable
-from datetime import datetime
 
 log = logging.getLogger(__name__)
 

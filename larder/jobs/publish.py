@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from larder.frames import cached, find_fields
+from larder.frames import cached, find_fields, without_tiny_parts
 from larder.functions.times import run_label, run_time
 from larder.operators.history import changed_assignments
 from larder.operators.predictions import (
@@ -74,9 +74,10 @@ def publish_rows(snapshot: DataFrame, history: History, at: datetime, quarantine
     folder for this run under `quarantine` instead.
     """
     predictions = project_predictions(snapshot)
-    with cached(label_ranges(predictions)) as ranges:
-        problems = ranges.selectExpr("count_if(lowest < highest)", "count_if(has_null)")
-        conflicts, with_null = problems.first()
+    with cached(label_ranges(predictions)) as by_id:
+        counts = by_id.selectExpr("count(*)", "count_if(lowest < highest)", "count_if(has_null)")
+        ids, conflicts, with_null = counts.first()
+        ranges = without_tiny_parts(by_id, ids)
         set_aside = 0
         if conflicts or with_null:
             folder = join(quarantine, "predictions", run_label(at))

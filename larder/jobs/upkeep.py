@@ -8,7 +8,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from larder.frames import cached, small_frame
+from larder.frames import cached, small_frame, without_tiny_parts
 from larder.functions.times import from_micros, instant, run_time, to_micros, utc_month
 from larder.models.centroid import CentroidModel
 from larder.operators.edits import restate_runs
@@ -37,7 +37,8 @@ def archive_old_rows(history: ParquetHistory, archive: str, keep: timedelta = KE
     cutoff = from_micros(max(load.newest for load in loads)) - keep
     limit = f"least({instant(cutoff)}, max(processed_at) OVER (PARTITION BY id))"
     month = f"if(processed_at < {limit}, {utc_month('processed_at')}, NULL) AS month_start"
-    with cached(history.read_loads(loads).selectExpr("*", month)) as rows:
+    with cached(history.read_loads(loads).selectExpr("*", month)) as marked:
+        rows = without_tiny_parts(marked, sum(load.rows for load in loads))
         leaving = rows.where("month_start IS NOT NULL")
         months = dict(leaving.groupBy("month_start").count().collect())
         if not months:

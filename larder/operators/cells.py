@@ -1,4 +1,4 @@
-"""Dividing space into equally filled boxes: across tasks, and again inside each task."""
+"""Dividing space into boxes of bounded content: across tasks, and again inside each task."""
 
 from collections.abc import Iterator
 
@@ -8,52 +8,63 @@ _POINTS_PER_LEAF = 96
 
 
 class Cells:
-    """2**depth boxes that cover all space, made by halving points at the median of their widest axis.
+    """Boxes that cover all space, halved at a median until none has over `capacity` distinct points.
 
-    Nodes are numbered as in a heap: the root is 1, and node n has the children 2n and 2n + 1.
+    `count` is the number of cells. Each node of the tree is a cell's number, or else a tuple of an
+    axis, a cut, and the nodes up to and beyond that cut.
     """
 
-    def __init__(self, points: np.ndarray, depth: int):
-        self.depth, self.count = depth, 2**depth
-        self._axis = np.zeros(self.count, np.intp)
-        self._cut = np.full(self.count, np.inf)
-        waiting = [(1, points)]
+    def __init__(self, points: np.ndarray, capacity: float):
+        self.count = 0
+        self._root = self._divide(points, capacity)
+
+    def holding(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell that holds any of the points, with their rows in ascending order."""
+        waiting = [(self._root, np.arange(len(points)))]
         while waiting:
-            node, inside = waiting.pop()
-            if node < self.count and len(inside) > 1:
-                axis = inside.var(axis=0).argmax()
-                cut = _median_cut(inside[:, axis])
-                self._axis[node], self._cut[node] = axis, cut
-                upper = inside[:, axis] > cut
-                waiting += [(2 * node, inside[~upper]), (2 * node + 1, inside[upper])]
-
-    def holding(self, points: np.ndarray) -> np.ndarray:
-        """The cell of each point."""
-        nodes, rows = np.ones(len(points), np.intp), np.arange(len(points))
-        for _ in range(self.depth):
-            nodes = 2 * nodes + (points[rows, self._axis[nodes]] > self._cut[nodes])
-        return nodes - self.count
+            node, rows = waiting.pop()
+            if isinstance(node, int):
+                yield node, rows
+                continue
+            axis, cut, lower, upper = node
+            beyond = points[rows, axis] > cut
+            halves = ((lower, rows[~beyond]), (upper, rows[beyond]))
+            waiting += [(child, inside) for child, inside in halves if len(inside)]
 
     def within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each cell with the rows of the points whose squared distance to it is within `reach`."""
         limit = reach * (1 + 1e-9)
         unbounded = np.full(points.shape[1], np.inf)
-        waiting = [(1, np.arange(len(points)), np.zeros(len(points)), -unbounded, unbounded)]
+        waiting = [(self._root, np.arange(len(points)), np.zeros(len(points)), -unbounded, unbounded)]
         while waiting:
             node, rows, gaps, low, high = waiting.pop()
-            if node >= self.count:
-                yield node - self.count, rows
+            if isinstance(node, int):
+                yield node, rows
                 continue
-            axis, middle_low, middle_high = self._axis[node], low.copy(), high.copy()
-            middle_low[axis] = middle_high[axis] = min(self._cut[node], high[axis])
+            axis, cut, lower, upper = node
+            upper_start, lower_end = low.copy(), high.copy()
+            upper_start[axis] = lower_end[axis] = cut
             values = points[rows, axis]
-            elsewhere = gaps - np.square(values - values.clip(low[axis], high[axis]))
-            for child, start, end in ((2 * node, low, middle_high), (2 * node + 1, middle_low, high)):
-                to_child = elsewhere + np.square(values - values.clip(start[axis], end[axis]))
+            other_axes = gaps - np.square(values - values.clip(low[axis], high[axis]))
+            for child, start, end in ((lower, low, lower_end), (upper, upper_start, high)):
+                to_child = other_axes + np.square(values - values.clip(start[axis], end[axis]))
                 near = np.flatnonzero(to_child <= limit[rows])
-                if len(near) and start[axis] < end[axis]:
+                if len(near):
                     waiting.append((child, rows[near], to_child[near], start, end))
 
+    def _divide(self, points: np.ndarray, capacity: float) -> int | tuple:
+        if len(points) <= capacity or (points == points[0]).all():
+            self.count += 1
+            return self.count - 1
+        middle = (len(points) - 1) // 2
+        medians = np.partition(points, middle, axis=0)[middle]
+        axis = np.abs(points - medians).sum(axis=0).argmax()
+        values, cut = points[:, axis], medians[axis]
+        if cut == values.max():
+            cut = values[values < cut].max()
+        halves = (points[values <= cut], points[values > cut])
+        return int(axis), float(cut), *(self._divide(half, capacity) for half in halves)
+
 
 class Residents:
     """The points of one task's cell, arranged in small boxes for finding the nearest."""
@@ -61,33 +72,25 @@ class Residents:
     def __init__(self, ids: np.ndarray, points: np.ndarray):
         by_id = np.argsort(ids)
         ids, points = ids[by_id], points[by_id]
-        self._leaves = Cells(points, (len(points) // _POINTS_PER_LEAF).bit_length())
-        members = _rows_by_value(self._leaves.holding(points))
-        self._members = {leaf: (ids[rows], points[rows]) for leaf, rows in members}
+        self._leaves = Cells(points, _POINTS_PER_LEAF)
+        self._members = {n: (ids[rows], points[rows]) for n, rows in self._leaves.holding(points)}
 
     def nearest(
-        self, ids: np.ndarray, points: np.ndarray, reach: np.ndarray, count: int
+        self, ids: np.ndarray, points: np.ndarray, count: int, reach: np.ndarray | float = np.inf
     ) -> tuple[np.ndarray, np.ndarray]:
         """Per point, the squared distances and ids of its `count` nearest other residents in reach.
 
         They are ordered by distance, then id. Places that stay empty have an infinite distance.
         """
-        reach = reach.copy()
-        for leaf, rows in _rows_by_value(self._leaves.holding(points)):
-            if leaf in self._members and len(self._members[leaf][0]) > count:
-                gaps = _squared_distances(points[rows], self._members[leaf][1])
-                reach[rows] = np.minimum(reach[rows], np.partition(gaps, count)[:, count])
+        reach = np.minimum(reach, self._reach_in_own_leaf(points, count))
         best_gaps = np.full((len(points), count), np.inf)
         best_ids = np.zeros((len(points), count), np.int64)
         for leaf, rows in self._leaves.within(points, reach):
-            if leaf not in self._members:
-                continue
             resident_ids, resident_points = self._members[leaf]
             gaps = _squared_distances(points[rows], resident_points)
             hits = (gaps <= reach[rows, None]) & (resident_ids != ids[rows, None])
             lucky = np.flatnonzero(hits.any(axis=1))
-            rows = rows[lucky]
-            offered = np.where(hits[lucky], gaps[lucky], np.inf)
+            rows, offered = rows[lucky], np.where(hits[lucky], gaps[lucky], np.inf)
             first = np.argsort(offered, axis=1, kind="stable")[:, :count]
             pooled_gaps = np.hstack([best_gaps[rows], np.take_along_axis(offered, first, 1)])
             pooled_ids = np.hstack([best_ids[rows], resident_ids[first]])
@@ -97,22 +100,22 @@ class Residents:
             reach[rows] = np.minimum(reach[rows], best_gaps[rows, -1])
         return best_gaps, best_ids
 
-
-def _median_cut(values: np.ndarray) -> float:
-    """The median, or the value below it if nothing is greater, so that both sides get points."""
-    middle = (len(values) - 1) // 2
-    median, highest = np.partition(values, middle)[middle], values.max()
-    return median if median < highest else values[values < highest].max(initial=-np.inf)
-
-
-def _rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return zip(distinct.tolist(), np.split(order, starts[1:]), strict=False)
+    def _reach_in_own_leaf(self, points: np.ndarray, count: int) -> np.ndarray:
+        """A squared distance that surely takes in `count` residents besides the point itself."""
+        reach = np.full(len(points), np.inf)
+        for leaf, rows in self._leaves.holding(points):
+            residents = self._members[leaf][1]
+            if len(residents) <= count:
+                beside = range(max(leaf - count, 0), min(leaf + count + 1, self._leaves.count))
+                residents = np.vstack([self._members[other][1] for other in beside])
+            if len(residents) > count:
+                gaps = _squared_distances(points[rows], residents)
+                reach[rows] = np.partition(gaps, count)[:, count]
+        return reach
 
 
 def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     total = np.zeros((len(points), len(others)))
-    for ours, theirs in zip(points.T, others.T, strict=True):
+    for ours, theirs in zip(points.T, others.T.copy(), strict=True):
         total += np.square(ours[:, None] - theirs)
     return total

@@ -1,15 +1,15 @@
 """Each product's exact nearest neighbours, without comparing all pairs.
 
-Space is cut into cells that hold equally many products, one task's worth each. A product first
-finds its neighbours in its own cell. The farthest of those bounds where better ones can lie, so it
-then visits only the cells within that reach.
+Space is cut into cells that each hold one task's worth of products. A product first finds its
+neighbours in its own cell. The farthest of those bounds where better ones can lie, so it then
+visits only the cells within that reach.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from larder.models.centroid import CentroidModel
@@ -20,8 +20,9 @@ from larder.schema import MEASURE_NAMES
 from larder.sources.files import materialize
 
 _SAMPLE_PER_CELL = 32
-_SMALLEST_SAMPLE = 4_096
+_SMALLEST_SAMPLE = 2_048
 _SMALLEST_CELL = 2_048
+_FOUND_FIELDS = "id bigint, neighbours array<bigint>, gaps array<double>"
 
 
 def nearest_neighbours(
@@ -29,118 +30,128 @@ def nearest_neighbours(
     model: CentroidModel,
     count: int = 5,
     points_per_task: int = 250_000,
-    max_depth: int = 16,
+    max_cells: int = 32_768,
 ) -> DataFrame:
     """For each product with all measures known, the `count` nearest others in the model's space.
 
-    The columns are `id`, `place`, `neighbour_id` and `distance`; equal distances go to the lower id.
-    There are at most 2**`max_depth` cells. If that leaves them too full, each is split by id into
-    shards, so that a task still holds about `points_per_task` points.
+    The columns are `id`, `place`, `neighbour_id` and `distance`; ties go to the lower id. If about
+    `max_cells` cells would still be too full, each is split by id into shards, so that a task never
+    holds much more than `points_per_task` points.
     """
+    complete = with_points(features.dropna(subset=list(MEASURE_NAMES)), model.inputs)
     point = axes(model.dimensions)
-    complete = features.dropna(subset=list(MEASURE_NAMES))
-    points = with_points(complete, model.inputs).select("id", *point)
 
     # Of many equal points only the lowest ids can be anyone's neighbours, so the rest sit out.
+    lowest = top_per_group(complete.select("id", *point), point, ["id"], count + 1)
     copies = f"collect_list(id) OVER (PARTITION BY {', '.join(point)} ORDER BY id)"
-    lowest = top_per_group(points, point, ["id"], count + 1)
     candidates = materialize(
         lowest.selectExpr("id", *point, f"if(place > {count}, {copies}, NULL) AS copies"), "points"
     )
     total, crowds = candidates.selectExpr("count(*)", "count(copies)").first()
 
+    points = candidates.selectExpr("id", f"array({', '.join(point)}) AS point")
     slots = features.sparkSession.sparkContext.defaultParallelism
-    wanted = max(math.ceil(total / points_per_task), min(slots, total // _SMALLEST_CELL), 1)
-    cells = _learn_cells(candidates.select(*point), total, min((wanted - 1).bit_length(), max_depth))
-    shards = max(math.ceil(total / (cells.count * points_per_task)), 1)
-    found = _search(candidates.drop("copies"), cells, shards, count)
-    searched = top_per_group(found, ["id"], ["distance", "neighbour_id"], count)
+    tasks = max(math.ceil(total / points_per_task), min(slots, total // _SMALLEST_CELL), 1)
+    cells, shards = _learn_cells(points, total, min(tasks, max_cells)), math.ceil(tasks / max_cells)
+    at_home = materialize(_search_at_home(points, cells, shards, count), "neighbours")
+    as_guests = _search_as_guests(at_home, cells, shards, count)
+    found = (
+        as_guests.unionByName(at_home.select(*as_guests.columns))
+        .selectExpr("id", "gaps", "posexplode(neighbours) AS (position, neighbour_id)")
+        .selectExpr("id", "neighbour_id", "sqrt(gaps[position]) AS distance")
+    )
 
     crowded = candidates.where("copies IS NOT NULL").select(*point, "copies")
     sat_out = (
-        points.join(broadcast_if_small(crowded, crowds * (len(point) + count)), point)
+        complete.join(broadcast_if_small(crowded, crowds * (len(point) + count)), point)
         .where(f"id > copies[{count}]")
         .selectExpr("id", f"posexplode(slice(copies, 1, {count})) AS (position, neighbour_id)")
         .selectExpr("id", "position + 1 AS place", "neighbour_id", "0D AS distance")
     )
-    return sat_out.unionByName(searched)
+    return sat_out.unionByName(top_per_group(found, ["id"], ["distance", "neighbour_id"], count))
 
 
-def _learn_cells(coordinates: DataFrame, total: int, depth: int) -> Cells:
+def _learn_cells(points: DataFrame, total: int, wanted: int) -> Cells:
     """Cell borders from a sample whose size depends on the number of cells, not on the table."""
-    size = max(_SAMPLE_PER_CELL * 2**depth, _SMALLEST_SAMPLE) if depth else 0
-    sample = coordinates.sample(min(size / max(total, 1), 1.0), seed=0).toArrow()
-    return Cells(np.column_stack([column.to_numpy() for column in sample.columns]), depth)
-
-
-def _search(points: DataFrame, cells: Cells, shards: int, count: int) -> DataFrame:
-    """Rows of `id`, `neighbour_id` and `distance` that include each point's `count` nearest."""
-    point = points.columns[1:]
-    tasks = cells.count * shards
-
-    def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return table["id"].to_numpy(), np.column_stack([table[axis].to_numpy() for axis in point])
+    size = max(_SAMPLE_PER_CELL * wanted, _SMALLEST_SAMPLE)
+    sample = points.select("point").sample(min(size / max(total, 1), 1.0), seed=0).toArrow()
+    # Halving leaves a cell between half full and full, so this capacity averages the wanted size.
+    return Cells(_coordinates(sample), math.sqrt(2) * len(sample) / wanted)
 
-    def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-        return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), values)
 
-    def as_columns(gaps: np.ndarray, ids: np.ndarray) -> dict[str, pa.ListArray]:
-        filled = np.isfinite(gaps)
-        lengths = filled.sum(axis=1)
-        return {"ids": as_lists(ids[filled], lengths), "gaps": as_lists(gaps[filled], lengths)}
+def _search_at_home(points: DataFrame, cells: Cells, shards: int, count: int) -> DataFrame:
+    """Each point with the nearest in its own `home`, their `reach`, and the cells it `visits`."""
 
-    @F.arrow_udf("bigint")
-    def home_cell(*coordinates: pa.Array) -> pa.Array:
-        return pa.array(cells.holding(np.column_stack(coordinates)))
+    @F.arrow_udf("int")
+    def cell_of(point: pa.Array) -> pa.Array:
+        numbers = np.empty(len(point), np.int32)
+        for cell, rows in cells.holding(_coordinates(pa.table({"point": point}))):
+            numbers[rows] = cell
+        return pa.array(numbers)
 
-    def search_at_home(table: pa.Table) -> pa.Table:
-        ids, places = unpack(table)
-        gaps, nearest = Residents(ids, places).nearest(ids, places, np.full(len(ids), np.inf), count)
+    def search(table: pa.Table) -> pa.Table:
+        ids, places = table["id"].to_numpy(), _coordinates(table)
+        gaps, neighbours = Residents(ids, places).nearest(ids, places, count)
         reached = list(cells.within(places, gaps[:, -1]))
         visitors = np.concatenate([rows for _, rows in reached])
         visited = np.concatenate([np.full(len(rows), cell) for cell, rows in reached])
-        visits = as_lists(visited[np.argsort(visitors)], np.bincount(visitors))
-        results = {**as_columns(gaps, nearest), "reach": gaps[:, -1], "visits": visits}
-        return pa.table({**dict(zip(table.column_names, table.columns, strict=True)), **results})
+        visits = _lists(visited[np.argsort(visitors)], np.bincount(visitors))
+        rest = {"point": table["point"], "home": table["task"], "reach": gaps[:, -1]}
+        return pa.table({**_found(ids, gaps, neighbours), **rest, "visits": visits})
 
-    def search_as_guests(hosts: pa.Table, guests: pa.Table) -> pa.Table:
-        ids, places = unpack(guests)
-        found = Residents(*unpack(hosts)).nearest(ids, places, guests["reach"].to_numpy(), count)
-        return pa.table({"id": ids, **as_columns(*found)})
+    housed = points.withColumn("cell", cell_of("point"))
+    homes = _by_task(housed, f"cell * {shards} + pmod(xxhash64(id), {shards})", cells.count * shards)
+    schema = f"{_FOUND_FIELDS}, point array<double>, home int, reach double, visits array<bigint>"
+    return homes.applyInArrow(search, schema)
 
-    def by_task(rows: DataFrame, task: str, number: int):
-        numbered = rows.withColumn("task", F.expr(f"int({task})"))
-        return numbered.repartitionById(number, "task").groupBy("task")
 
-    housed = points.withColumn("cell", home_cell(*point)).selectExpr(
-        "*", f"pmod(xxhash64(id), {shards}) AS shard"
-    )
-    found_fields = "ids array<bigint>, gaps array<double>"
-    home_schema = (
-        f"{housed.schema.toDDL()}, task int, {found_fields}, reach double, visits array<bigint>"
-    )
-    home_task = f"cell * {shards} + shard"
-    at_home = materialize(
-        by_task(housed, home_task, tasks).applyInArrow(search_at_home, home_schema), "neighbours"
-    )
+def _search_as_guests(at_home: DataFrame, cells: Cells, shards: int, count: int) -> DataFrame:
+    """What the points find within their reach in other homes. Guests come one shard at a time."""
 
-    # One task per cell, hosts' shard and guests' shard.
-    every_shard = f"explode(sequence(0, {shards - 1})) AS other_shard"
-    hosts = at_home.selectExpr("id", *point, "cell", "shard", every_shard)
+    def search(hosts: pa.Table, guests: pa.Table) -> pa.Table:
+        ids = guests["id"].to_numpy()
+        if not len(hosts) or not len(guests):
+            return pa.table(_found(ids[:0], np.empty((0, 0)), np.empty((0, 0), np.int64)))
+        residents = Residents(hosts["id"].to_numpy(), _coordinates(hosts))
+        nearest = residents.nearest(ids, _coordinates(guests), count, guests["reach"].to_numpy())
+        return pa.table(_found(ids, *nearest))
+
+    every_shard, tasks = f"explode(sequence(0, {shards - 1})) AS shard", cells.count * shards**2
+    hosts = at_home.selectExpr("id", "point", "home", every_shard)
     guests = (
-        at_home.selectExpr("id", *point, "cell", "shard", "reach", "explode(visits) AS visited")
+        at_home.selectExpr("*", "explode(visits) AS cell")
         .selectExpr("*", every_shard)
-        .where("visited <> cell OR other_shard <> shard")
-    )
-    host_task = f"({home_task}) * {shards} + other_shard"
-    guest_task = f"(visited * {shards} + other_shard) * {shards} + shard"
-    as_guests = (
-        by_task(hosts, host_task, tasks * shards)
-        .cogroup(by_task(guests.toDF(*guests.columns), guest_task, tasks * shards))
-        .applyInArrow(search_as_guests, f"id bigint, {found_fields}")
+        .selectExpr("id", "point", "home", "reach", f"cell * {shards} + shard AS host")
+        .where("host <> home")
     )
     return (
-        as_guests.unionByName(at_home.select(*as_guests.columns))
-        .selectExpr("id", "gaps", "posexplode(ids) AS (position, neighbour_id)")
-        .selectExpr("id", "neighbour_id", "sqrt(gaps[position]) AS distance")
+        _by_task(hosts, f"home * {shards} + shard", tasks)
+        .cogroup(_by_task(guests, f"host * {shards} + pmod(home, {shards})", tasks))
+        .applyInArrow(search, _FOUND_FIELDS)
     )
+
+
+def _by_task(rows: DataFrame, task: str, tasks: int) -> GroupedData:
+    """One group per partition. Hashing so few keys would pile several of them on some tasks."""
+    numbered = rows.withColumn("task", F.expr(f"int({task})"))
+    return numbered.repartitionById(tasks, "task").groupBy("task")
+
+
+def _coordinates(table: pa.Table) -> np.ndarray:
+    values = table["point"].combine_chunks().flatten().to_numpy()
+    return values.reshape(len(table), -1 if len(table) else 0)
+
+
+def _found(ids: np.ndarray, gaps: np.ndarray, neighbours: np.ndarray) -> dict:
+    """The columns of `_FOUND_FIELDS`, without the places that stayed empty."""
+    filled = np.isfinite(gaps)
+    sizes = filled.sum(axis=1)
+    return {
+        "id": ids,
+        "neighbours": _lists(neighbours[filled], sizes),
+        "gaps": _lists(gaps[filled], sizes),
+    }
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), values)

@@ -55,7 +55,8 @@ class DatabaseHistory:
     """History kept in an existing database table, whose times are UTC and in whole seconds.
 
     Times cross the connection as text. JDBC timestamps would be shifted by the time zone of
-    whichever machine a task runs on.
+    whichever machine a task runs on. The database's own session should be in UTC too: a zone with
+    daylight saving lacks one hour a year, and the database moves times that fall into it.
     """
 
     def __init__(self, spark: SparkSession, database: Database, table: str, attempts: int = 3):

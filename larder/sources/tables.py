@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.frames import small_frame
-from larder.operators.keyed import broadcast_if_small, fits_broadcast, latest_per_key
+from larder.operators.keyed import fits_broadcast, latest_per_key
 from larder.sources.storage import Storage, join, unique_name
 
 
@@ -77,6 +77,12 @@ class StoredTable:
         self._commit(version + 1, [load])
         return load.rows
 
+    def compact(self) -> None:
+        """Merge all loads into one, which remembers the last stream batch among them."""
+        version, loads = self._current()
+        batch = max((load.batch for load in loads if load.batch is not None), default=None)
+        self._commit(version + 1, [self._write(self.read(), batch)])
+
     def superseded(self) -> list[str]:
         """Folders of replaced or failed loads. They may be expired while no job uses the table."""
         live = {load.folder for load in self.loads()}
@@ -133,11 +139,6 @@ class LatestTable(StoredTable):
             self.compact()
         return offered
 
-    def compact(self) -> None:
-        """Merge all loads into one, after which reading is a plain scan."""
-        version = self.version()
-        self.replace(self.read(), based_on=version)
-
     def read(self) -> DataFrame:
         """The winning row of every key."""
         loads = self.loads()
@@ -148,9 +149,17 @@ class LatestTable(StoredTable):
             return self._winners(self.read_loads(loads))
         # Few changes to a large table: only the rows that they touch are shuffled.
         base, changes = self.read_loads(loads[:1]), self.read_loads(loads[1:])
-        keys = broadcast_if_small(changes.select(self._key), changed_rows)
+        keys = F.broadcast(changes.select(self._key))
         contested = base.join(keys, self._key, "left_semi").unionByName(changes)
         return self._winners(contested).unionByName(base.join(keys, self._key, "left_anti"))
 
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The winning rows of at least the keys of `rows`: just those, if they are few of many."""
+        loads = self.loads()
+        if fits_broadcast(sum(load.rows for load in loads)) or not fits_broadcast(rows.count()):
+            return self.read()
+        keys = F.broadcast(rows.select(self._key))
+        return self._winners(self.read_loads(loads).join(keys, self._key, "left_semi"))
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, [self._key], self._order)

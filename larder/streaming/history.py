@@ -47,8 +47,8 @@ def alert_on_moves(
     def compare_batch(batch: DataFrame, number: int) -> None:
         # Alerts go first. If a replayed batch finds them stored, it is not compared again with a
         # memory that may already include it.
-        moves = steps(last_clusters.read().unionByName(batch)).where("from_cluster <> to_cluster")
-        alerts.append(moves, batch=number)
+        timeline = last_clusters.read_keys(batch).unionByName(batch)
+        alerts.append(steps(timeline).where("from_cluster <> to_cluster"), batch=number)
         last_clusters.upsert(batch)
 
     writer = history.writeStream.foreachBatch(compare_batch)

@@ -39,7 +39,7 @@ def test_similar_products_are_the_true_nearest(spark, any_dir):
 
 @pytest.mark.parametrize(
     "options",
-    [{"points_per_task": 40}, {"points_per_task": 4}, {"points_per_task": 30, "max_depth": 1}],
+    [{"points_per_task": 40}, {"points_per_task": 4}, {"points_per_task": 30, "max_cells": 2}],
     ids=["cells", "nearly empty cells", "shards"],
 )
 def test_ties_crowds_and_outliers_are_exact_however_space_is_cut(spark, monkeypatch, options):
@@ -61,13 +61,23 @@ def test_a_product_with_few_others_gets_them_all(spark, size):
 def test_the_search_within_a_task_is_exact(seed, size, dimensions, levels):
     generator = np.random.default_rng(seed)
     ids, points = generator.permutation(size), generator.integers(0, levels, (size, dimensions)) / 4
-    gaps, found = Residents(ids, points).nearest(ids, points, np.full(size, np.inf), 5)
+    gaps, found = Residents(ids, points).nearest(ids, points, 5)
     true_gaps = squared_gaps(points, points[np.argsort(ids)])
     true_gaps[np.arange(size), ids] = np.inf
     assert np.array_equal(found, true_gaps.argsort(kind="stable")[:, :5])
     assert np.array_equal(gaps, np.sort(true_gaps)[:, :5])
 
 
+def cell_sizes(points, capacity):
+    return [len(rows) for _, rows in Cells(points, capacity).holding(points)]
+
+
 def test_cells_are_evenly_filled_however_skewed_the_points():
     points = np.random.default_rng(2).lognormal(sigma=3, size=(4_096, 3))
-    assert set(np.bincount(Cells(points, 4).holding(points))) == {256}
+    assert cell_sizes(points, 256) == [256] * 16
+
+
+def test_no_cell_overflows_when_most_values_of_the_widest_axes_are_equal():
+    generator = np.random.default_rng(3)
+    mostly_zero = generator.choice([0, 1_000], size=(4_096, 6), p=[0.98, 0.02])
+    assert max(cell_sizes(np.column_stack([mostly_zero, generator.random(4_096)]), 256)) <= 256

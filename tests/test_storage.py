@@ -123,6 +123,9 @@ def test_a_rewrite_does_not_discard_what_came_in_between(spark, tmp_path):
 def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     assert [table.append(spark.range(1), batch) for batch in (0, 0, 1)] == [1, 0, 1]
+    table.compact()
+    assert table.append(spark.range(1), batch=1) == 0
+    assert [load.rows for load in table.loads()] == [2]
 
 
 @pytest.mark.parametrize("max_loads", [1, 2, 16])
@@ -142,3 +145,4 @@ def test_small_changes_to_a_large_table_are_settled_by_broadcast(spark, tmp_path
     table.upsert(small_frame(spark, [(0, 9), (1, 2), (7, 1)], table.schema))
     assert "BroadcastHashJoin" in plan_of(table.read())
     assert rows_of(table.read()) == [(0, 9), (1, 5), (2, 5), (3, 5), (7, 1)]
+    assert rows_of(table.read_keys(spark.range(2))) == [(0, 9), (1, 5)]
