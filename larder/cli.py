@@ -1,34 +1,22 @@
-"""The command line: `python -m larder <command>`, or `spark-submit larder/__main__.py <command>`."""
+"""The command line, for `python -m larder` and for `spark-submit larder/__main__.py`."""
 
 import argparse
-import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from larder.errors import MartError
 from larder.jobs import cycle, prepare, publish, score, train, upkeep
 from larder.operators.history import histogram
-from larder.plans import (
-    clusters,
-    history,
-    preparation,
-    publishing,
-    quality,
-    scoring,
-    steps,
-    streams,
-    training,
-)
+from larder.plans import available_plans
 from larder.settings import MartSettings, load_settings
 from larder.sources.files import read_snapshot, replace_snapshot, require_apart
 from larder.sources.history import ParquetHistory
 from larder.training import recipes
 
-_PLAN_MODULES = (steps, preparation, scoring, publishing, history, quality, clusters, training, streams)
 _LOG_LEVELS = ("DEBUG", "INFO", "WARN", "WARNING", "ERROR")
 _SHOWN_ROWS = 100
 
@@ -52,16 +40,6 @@ def run(spark: SparkSession, arguments: Sequence[str]) -> None:
     _execute(spark, build_parser().parse_args(arguments))
 
 
-def available_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of `larder.plans`, by name."""
-    return {
-        name: function
-        for module in _PLAN_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="larder", description="Run a job of the cluster mart.")
@@ -70,8 +48,8 @@ def build_parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable, timed: bool = False) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
-        options.add_argument("--settings", metavar="FILE", help="TOML file with the mart's settings")
-        options.add_argument("--root", metavar="PATH", help="folder for the settings' relative paths")
+        options.add_argument("--settings", metavar="FILE", help="the mart's settings, in TOML")
+        options.add_argument("--root", metavar="PATH", help="base of the settings' relative paths")
         options.add_argument("--log-level", type=str.upper, choices=_LOG_LEVELS)
         if timed:
             options.add_argument(
@@ -96,10 +74,12 @@ def build_parser() -> argparse.ArgumentParser:
     trainer = command("train", _train)
     trainer.add_argument("--clusters", type=int, default=8)
     trainer.add_argument("--fast", action="store_true", help="train the fast model, on a sample")
-    command("sweep", _sweep).add_argument("--clusters", type=int, nargs="+", default=train.SWEEP_COUNTS)
-    command("archive", _archive).add_argument("--keep-days", type=int, default=upkeep.KEEP_LIVE.days)
+    sweeper = command("sweep", _sweep)
+    sweeper.add_argument("--clusters", type=int, nargs="+", default=train.SWEEP_COUNTS)
+    archiver = command("archive", _archive)
+    archiver.add_argument("--keep-days", type=int, default=upkeep.KEEP_LIVE.days)
     planner = command("plan", _plan)
-    planner.add_argument("name", choices=sorted(available_plans()), metavar="NAME", help="%(choices)s")
+    planner.add_argument("name", choices=available_plans(), metavar="NAME", help="%(choices)s")
     planner.add_argument("--data", metavar="PATH", required=True, help="folder of the tables")
     planner.add_argument("--output", metavar="PATH", help="store the result instead of showing it")
     return parser

@@ -29,7 +29,7 @@ def dot_product(point: Sequence[str], direction: Sequence[float]) -> str:
 
 
 def unit_length(vector: Sequence[float]) -> list[float]:
-    """A non-zero vector scaled to length 1, in two steps so that parallel vectors come out equal."""
+    """A non-zero vector scaled to length 1, in two steps so that parallel ones come out equal."""
     largest = max(map(abs, vector))
     reduced = [value / largest for value in vector]
     length = math.hypot(*reduced)

@@ -36,7 +36,7 @@ class FeatureTable(LatestTable):
 
     def start_from(self, snapshot: DataFrame) -> int:
         """Fill the table from a snapshot with one row per id. Any edit will win over these rows."""
-        return self.replace(snapshot.select("id", *MEASURE_NAMES))
+        return self.replace(snapshot.withColumns(dict.fromkeys(EDIT_ORDER, F.lit(None))))
 
     def merge_edits(self, edits: DataFrame) -> int:
         """Let each product's latest valid edit replace all its measures, unless a newer one has."""
@@ -60,8 +60,8 @@ class PredictionTable(StoredTable):
     def follow(self, old: DataFrame, new: DataFrame) -> int:
         """Move from the `old` snapshot, which the table reflects, to the `new` one.
 
-        Only new and changed products are scored. Unchanged ones keep their stored cluster, and those
-        that the new snapshot lacks are deleted.
+        Only new and changed products are scored. Unchanged ones keep their stored cluster, and
+        those that the new snapshot lacks are deleted.
         """
         version = self.version()
         watched = list(dict.fromkeys(RAW_MEASURE_NAMES + self._model.measures))
@@ -96,7 +96,8 @@ class SketchTable(StoredTable):
     """A combinable summary of the products published in each month and cluster."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "month_start date, cluster int, publishes bigint, sketch binary")
+        schema = "month_start date, cluster int, publishes bigint, sketch binary"
+        super().__init__(spark, path, schema)
 
     def start_from(self, history: DataFrame) -> int:
         """Summarise all history."""

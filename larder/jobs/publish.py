@@ -30,7 +30,7 @@ PREVIEW_ROWS = 5
 
 @dataclass(frozen=True)
 class PublishReport:
-    """A run's time, the rows that this call appended and quarantined, and a few of the run's rows."""
+    """A run's time, the rows that this call appended and quarantined, and a few rows of the run."""
 
     at: datetime
     appended: int
@@ -67,7 +67,9 @@ def publish(
     return PublishReport(at, report.appended, report.set_aside, preview)
 
 
-def publish_rows(snapshot: DataFrame, history: History, at: datetime, quarantine: str) -> PublishReport:
+def publish_rows(
+    snapshot: DataFrame, history: History, at: datetime, quarantine: str
+) -> PublishReport:
     """Append each id that has exactly one label to the history.
 
     Rows with a null and ids with several labels would break the table's constraints. They go to a
@@ -95,7 +97,8 @@ def publish_changes(snapshot: DataFrame, history: History, at: datetime | None =
     """
     at = run_time(at)
     changes = materialize(changed_assignments(publishable(snapshot), history.read(), at), "changes")
-    log.info("appended %d changed assignments", history.append_run(changes.select("id", "cluster"), at))
+    appended = history.append_run(changes.select("id", "cluster"), at)
+    log.info("appended %d changed assignments as the run of %s", appended, at.isoformat())
     return changes
 
 

@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from larder.models.store import find_model, load_model
 from larder.operators import scoring
@@ -43,12 +44,14 @@ def score(
     model = model or find_model(spark, settings.preferred_models, settings.artifacts)
     output = output or settings.predictions
     require_apart(spark, dataset, output)
-    result = scoring.score(read_snapshot(spark, dataset), load_model(spark, model))
+    rows = read_snapshot(spark, dataset)
+    result = scoring.score(rows, load_model(spark, model))
     log.info("scoring %s with %s in mode %s", dataset, model, result.mode)
 
-    set_aside = 0
+    scored, set_aside = replace_snapshot(result.predictions, output), 0
     if result.set_aside is not None:
-        set_aside = replace_snapshot(result.set_aside, join(settings.quarantine, "vectors"))
-    scored = replace_snapshot(result.predictions, output)
+        # Counting reads only file footers. If every row was scored, there is no second scan.
+        unusable = result.set_aside.where(F.lit(rows.count() > scored))
+        set_aside = replace_snapshot(unusable, join(settings.quarantine, "vectors"))
     log.info("wrote %d predictions to %s; %d rows were set aside", scored, output, set_aside)
     return ScoreReport(dataset, model, result.mode, output, scored, set_aside)

@@ -45,13 +45,15 @@ def sweep(
     for name, candidate in named.items():
         save_model(spark, candidate.model, join(artifacts, name))
     best = best_separated(candidates)
-    choice = {"model_name": f"{ARTIFACT_PREFIX}{best.k}", "k": best.k, "silhouette": best.silhouette}
+    choice = {"model_name": f"{ARTIFACT_PREFIX}{best.k}", "silhouette": best.silhouette}
     Storage(spark).write_json(join(artifacts, CHOICE_FILE), choice)
     log.info("trained %s; %s separates best", ", ".join(named), choice["model_name"])
     return named
 
 
-def split(features: DataFrame, model: CentroidModel, path: str, parts: int = 3) -> list[CentroidModel]:
+def split(
+    features: DataFrame, model: CentroidModel, path: str, parts: int = 3
+) -> list[CentroidModel]:
     """Learn the subclusters of every cluster and save each set as the model `cluster_<label>`."""
     submodels = learn_subclusters(features, model, parts)
     for cluster, submodel in enumerate(submodels):
@@ -59,7 +61,9 @@ def split(features: DataFrame, model: CentroidModel, path: str, parts: int = 3)
     return submodels
 
 
-def align(features: DataFrame, model: CentroidModel, history: DataFrame, path: str) -> list[Relabelling]:
+def align(
+    features: DataFrame, model: CentroidModel, history: DataFrame, path: str
+) -> list[Relabelling]:
     """Save a copy of the model whose labels agree best with those of the last published run."""
     relabellings = match_last_run(features, model, history)
     by_new_label = sorted(relabellings, key=lambda entry: entry.new_label)

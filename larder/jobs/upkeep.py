@@ -1,4 +1,4 @@
-"""Looking after the history table: archiving, compacting into intervals, and restating past runs."""
+"""Looking after the history: archiving, compacting into intervals, and restating past runs."""
 
 import logging
 from collections.abc import Iterable, Iterator
@@ -27,8 +27,8 @@ RUNS_PER_PASS = 64
 def archive_old_rows(history: ParquetHistory, archive: str, keep: timedelta = KEEP_LIVE) -> int:
     """Move rows more than `keep` older than the last run to the archive, and return their number.
 
-    A product's latest row always stays live. The archive is written first and skips the rows that it
-    has already, so a run that stops anywhere can simply be repeated.
+    A product's latest row always stays live. The archive is written first and skips the rows that
+    it has already, so a job that stops anywhere can simply be repeated.
     """
     spark, version = history.spark, history.version()
     loads = [load for load in history.loads() if load.rows]
@@ -57,9 +57,10 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 
 def storage_by_month(history: ParquetHistory, archive: str) -> DataFrame:
     """`row_count` and distinct `products` per `store`, live or archive, and `month_start`."""
-    live = history.read().selectExpr("'live' AS store", f"{utc_month('processed_at')} month_start", "id")
-    archived = read_archive(history.spark, archive).selectExpr("'archive' AS store", "month_start", "id")
-    return live.unionByName(archived).groupBy("store", "month_start").agg(
+    live = history.read().selectExpr("'live' AS store", utc_month("processed_at"), "id")
+    archived = read_archive(history.spark, archive).selectExpr("'archive'", "month_start", "id")
+    rows = live.union(archived).toDF("store", "month_start", "id")
+    return rows.groupBy("store", "month_start").agg(
         F.expr("count(*) AS row_count"), F.expr("count(DISTINCT id) AS products")
     )
 
@@ -94,7 +95,7 @@ def backfill(edits: DataFrame, model: CentroidModel, runs: Iterable[datetime], p
         filed = restated.selectExpr("*", "unix_micros(processed_at) AS run")
         writer = filed.observe(written, F.expr("min(run) AS first_run")).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "run")
-        # Runs from before the first edit have no rows, so Spark has left their folders as they were.
+        # Runs from before the first edit have no rows, so Spark has not touched their folders.
         for run in map(to_micros, times):
             if run == written.get["first_run"]:
                 break

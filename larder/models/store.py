@@ -38,7 +38,7 @@ def load_model(spark: SparkSession, path: str) -> Model:
 def find_model(spark: SparkSession, preferred: Sequence[str], artifacts: str) -> str:
     """The first existing folder of `preferred`, or else the last `model_k*` folder in `artifacts`.
 
-    Names are compared by code point, so `model_k9` comes after `model_k10`. Plain files never count.
+    Names compare by code point, so `model_k9` comes after `model_k10`. Plain files never count.
     """
     storage = Storage(spark)
     for path in preferred:

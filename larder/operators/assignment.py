@@ -73,7 +73,7 @@ def split_usable(rows: DataFrame, model: CentroidModel) -> tuple[DataFrame, Data
 
 
 def locate(rows: DataFrame, model: CentroidModel) -> DataFrame:
-    """Add each row's coordinates, its `cluster` and its `cost`, the squared distance to the centre."""
+    """Add each row's coordinates, `cluster` and `cost`, its squared distance to that centre."""
     require_euclidean(model)
     return with_nearest(_with_model_points(rows, model), model, "cluster", "cost")
 
@@ -157,7 +157,7 @@ def _with_model_points(rows: DataFrame, model: CentroidModel) -> DataFrame:
         f"coalesce(try_divide(get({vector}, {position}), _divisor), 0D) AS {axis}"
         for position, axis in enumerate(axes(model.dimensions))
     )
-    vectors = with_double_vectors(rows, model.vector_column).selectExpr("*", f"{divisor} AS _divisor")
+    vectors = with_double_vectors(rows, model.vector_column).withColumn("_divisor", F.expr(divisor))
     return vectors.selectExpr("* EXCEPT (_divisor)", *coordinates)
 
 
@@ -169,9 +169,9 @@ def _gap(point: Sequence[str], centre: Sequence[float], metric: str) -> str:
 
 
 def _nearest_in_batches(model: CentroidModel, point: Sequence[str]) -> Column:
-    """The `position` and `gap` of the nearest centre, adding terms in the order that `_gap` does."""
+    """The `position` and `gap` of the nearest centre, as `_gap` defines it."""
     cosine = model.metric == COSINE
-    centres = np.array([geometry.unit_length(c) for c in model.centres] if cosine else model.centres)
+    centres = np.array(list(map(geometry.unit_length, model.centres)) if cosine else model.centres)
 
     @F.arrow_udf("position int, gap double")
     def nearest(points: pa.Array) -> pa.Array:

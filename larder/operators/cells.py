@@ -8,7 +8,7 @@ _POINTS_PER_LEAF = 96
 
 
 class Cells:
-    """Boxes that cover all space, halved at a median until none has over `capacity` distinct points.
+    """Boxes that cover all space, halved at medians until none has over `capacity` distinct points.
 
     `count` is the number of cells. Each node of the tree is a cell's number, or else a tuple of an
     axis, a cut, and the nodes up to and beyond that cut.
@@ -34,8 +34,8 @@ class Cells:
     def within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each cell with the rows of the points whose squared distance to it is within `reach`."""
         limit = reach * (1 + 1e-9)
-        unbounded = np.full(points.shape[1], np.inf)
-        waiting = [(self._root, np.arange(len(points)), np.zeros(len(points)), -unbounded, unbounded)]
+        far = np.full(points.shape[1], np.inf)
+        waiting = [(self._root, np.arange(len(points)), np.zeros(len(points)), -far, far)]
         while waiting:
             node, rows, gaps, low, high = waiting.pop()
             if isinstance(node, int):

@@ -21,9 +21,12 @@ from larder.operators.naming import with_names
 from larder.operators.profiling import summarize
 from larder.schema import MEASURE_NAMES, RAW_MEASURE_NAMES
 
+# Every task sends its quantile sketches to one task per cluster, however few rows they cover.
+_MAX_SKETCHES_TO_MERGE = 16_384
+
 
 def sizes(features: DataFrame, model: CentroidModel) -> DataFrame:
-    """For every centre its `products` and, among them, the `unknown_products` without any measure."""
+    """For every centre its `products`, and the `unknown_products` among them with no measure."""
     scored = assign(features, model).selectExpr(
         "cluster", f"{known_count(MEASURE_NAMES)} AS known"
     )
@@ -48,15 +51,17 @@ def quantile_estimates(
     accuracy: int = 1_000,
 ) -> DataFrame:
     """Per cluster, measure and `percent` an `estimate` whose rank is off by `known / accuracy`."""
-    shares = ", ".join(double_literal(percent / 100) for percent in percents)
+    shares = [percent / 100 for percent in percents]
     sketches = (
-        F.expr(f"""struct(count({name}) AS known,
-                   percentile_approx({name}, array({shares}), {accuracy}) AS estimates) AS {name}""")
+        F.struct(
+            F.count(name).alias("known"), F.percentile_approx(name, shares, accuracy).alias("found")
+        ).alias(name)
         for name in MEASURE_NAMES
     )
-    wide = assign(features, model).groupBy("cluster").agg(*sketches)
+    scored = assign(features, model).coalesce(_MAX_SKETCHES_TO_MERGE)
+    wide = scored.groupBy("cluster").agg(*sketches)
     estimates = wide.unpivot("cluster", list(MEASURE_NAMES), "measure", "figures").selectExpr(
-        "cluster", "measure", "figures.known", "posexplode(figures.estimates) AS (pos, estimate)"
+        "cluster", "measure", "figures.known", "posexplode(figures.found) AS (pos, estimate)"
     )
     percent = f"array({', '.join(map(str, percents))})[pos] AS percent"
     return estimates.selectExpr("cluster", "measure", percent, "known", "estimate")
@@ -83,7 +88,7 @@ def outliers(features: DataFrame, model: CentroidModel, deviations: float = 3.0)
 
 
 def missing_patterns(features: DataFrame, model: CentroidModel) -> DataFrame:
-    """`products` per cluster and `known_mask`, a 1 or 0 per measure, and their `share` of the mask."""
+    """`products` per cluster and `known_mask`, a 1 or 0 per measure, with their `share` of it."""
     digits = ", ".join(f"if({name} IS NULL, '0', '1')" for name in MEASURE_NAMES)
     masked = assign(features, model).selectExpr(f"concat({digits}) AS known_mask", "cluster")
     counts = masked.groupBy("known_mask", "cluster").agg(F.expr("count(*) AS products"))
@@ -93,7 +98,7 @@ def missing_patterns(features: DataFrame, model: CentroidModel) -> DataFrame:
 def narrowing_impact(
     features: DataFrame, model: CentroidModel, available: Sequence[str] = RAW_MEASURE_NAMES
 ) -> DataFrame:
-    """`products` by `full_cluster` and by `narrow_cluster`, scored from the available measures only."""
+    """`products` by `full_cluster` and by the `narrow_cluster` that the available measures give."""
     narrowed = assign(features, model, "full_cluster").select("full_cluster", *available)
     pairs = assign(narrowed, model, "narrow_cluster").groupBy("full_cluster", "narrow_cluster")
     return with_share(pairs.agg(F.expr("count(*) AS products")), "full_cluster")
@@ -107,7 +112,8 @@ def fill_from_clusters(features: DataFrame, model: CentroidModel) -> DataFrame:
     )
     means = (
         f"""coalesce(try_divide({name}.total, {name}.known),
-                     try_divide(sum({name}.total) OVER (), sum({name}.known) OVER ())) AS mean_{name}"""
+                     try_divide(sum({name}.total) OVER (), sum({name}.known) OVER ()))
+            AS mean_{name}"""
         for name in MEASURE_NAMES
     )
     gained = " + ".join(f"int({m} IS NULL AND mean_{m} IS NOT NULL)" for m in MEASURE_NAMES)
@@ -120,7 +126,7 @@ def fill_from_clusters(features: DataFrame, model: CentroidModel) -> DataFrame:
 
 
 def principal_map(features: DataFrame, model: CentroidModel) -> DataFrame:
-    """Each product's `cluster` and its place, `pc1` and `pc2`, on the points' two principal axes."""
+    """Each product's `cluster` and its place, `pc1` and `pc2`, on the two principal axes."""
     point = axes(model.dimensions)
     rows, columns = np.tril_indices(model.dimensions)
     terms = [*point, *(f"{point[i]} * {point[j]}" for i, j in zip(rows, columns, strict=True))]

@@ -49,10 +49,12 @@ def restate_runs(edits: DataFrame, model: CentroidModel, runs: Sequence[datetime
     Edits are never paired with runs. Each is filed under the first run that knew it, which leaves
     at most one candidate per product and run, and a winner lasts until the next candidate.
     """
-    known = edit_assignments(edits.where(f"received_at <= {instant(runs[-1])}"), model, "received_at")
+    received = edits.where(f"received_at <= {instant(runs[-1])}")
+    known = edit_assignments(received, model, "received_at")
     filed = known.withColumn("first_run", F.expr(count_earlier("received_at", runs)))
+    candidates = latest_per_key(filed.drop("received_at"), ["id", "first_run"], EDIT_ORDER)
     in_order = "OVER (PARTITION BY id ORDER BY first_run)"
-    spans = latest_per_key(filed, ["id", "first_run"], EDIT_ORDER).selectExpr(
+    spans = candidates.selectExpr(
         "id",
         "first_run",
         f"max(struct({', '.join(EDIT_ORDER)}, cluster)) {in_order} AS winner",
@@ -71,8 +73,8 @@ def cluster_as_of(
 
     Edits and history rows are sorted into one timeline per product, and the last assignment is
     carried forward. A product with very many edits, or the null id, is cut into slices by
-    `edit_id`, each with its own copy of the product's history. Repeat deliveries end up next to each
-    other in that order, so one shuffle does everything.
+    `edit_id`, each with its own copy of the product's history. Repeat deliveries end up next to
+    each other in that order, so one shuffle does everything.
     """
     hot = hot_key_slices(edits, "id", rows_per_slice)
     pairs = ", ".join(f"{key}L, {count}" for key, count in hot.items())

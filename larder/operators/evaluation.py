@@ -15,7 +15,7 @@ from larder.operators.assignment import assign, assign_each, axes, locate
 
 
 def costs(features: DataFrame, models: Mapping[str, CentroidModel]) -> DataFrame:
-    """Per `model_name`: `k`, `clusters_used`, the `largest` cluster's size and the summed `cost`."""
+    """Per `model_name`: `k`, `clusters_used`, the `largest` cluster's size and the total `cost`."""
     listed = ((name, model.k, 0, 0.0) for name, model in models.items())
     rows = small_frame(
         features.sparkSession, listed, "model_name string, k int, size bigint, cost double"

@@ -44,7 +44,7 @@ def run_counts(history: DataFrame) -> DataFrame:
 
 
 def key_check(history: DataFrame) -> DataFrame:
-    """Rows (`cnt`) and distinct ids (`products`) per run and cluster: equal if nothing is doubled."""
+    """Rows (`cnt`) and distinct ids (`products`) per run and cluster, which should be equal."""
     return history.groupBy("processed_at", "cluster").agg(
         F.expr("count(*) AS cnt"), F.expr("count(DISTINCT id) AS products")
     )
@@ -83,7 +83,7 @@ def changed_assignments(assignments: DataFrame, history: DataFrame, at: datetime
 
 
 def current_sizes(history: DataFrame) -> DataFrame:
-    """`products` per cluster by latest assignment, those `stale` by the last run, and their `share`."""
+    """`products` per cluster by latest assignment, those `stale` by the last run, and `share`."""
     counts = run_counts(latest_assignments(history)).selectExpr(
         "*", "processed_at < max(processed_at) OVER () AS is_stale", "sum(cnt) OVER () AS total"
     )
@@ -165,7 +165,7 @@ def audit_runs(history: DataFrame) -> DataFrame:
 
 
 def intervals(history: DataFrame) -> DataFrame:
-    """One row per unbroken stay in a cluster: `valid_from`, exclusive `valid_to` and `publishes`."""
+    """One row per unbroken stay in a cluster: `valid_from`, exclusive `valid_to`, `publishes`."""
     numbered = with_previous(history).selectExpr(
         "*",
         f"row_number() {_BY_PRODUCT} AS position",
@@ -213,7 +213,7 @@ def coverage(products: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def monthly_sketches(history: DataFrame) -> DataFrame:
-    """Per `month_start` and `cluster`: the exact `publishes` and a HyperLogLog `sketch` of the ids."""
+    """Per `month_start` and `cluster`: the exact `publishes` and a HyperLogLog `sketch` of ids."""
     month = F.expr(utc_month("processed_at")).alias("month_start")
     return history.groupBy(month, "cluster").agg(
         F.expr("count(*) AS publishes"), F.expr(f"hll_sketch_agg(id, {_SKETCH_BITS}) AS sketch")
@@ -221,7 +221,7 @@ def monthly_sketches(history: DataFrame) -> DataFrame:
 
 
 def distinct_product_estimates(sketches: DataFrame) -> DataFrame:
-    """Distinct `products` per month and cluster, and `products_to_date`, from the sketches alone."""
+    """Distinct `products` per month and cluster, and `products_to_date`, from sketches alone."""
     to_date = "hll_union_agg(sketch) OVER (PARTITION BY cluster ORDER BY month_start)"
     return sketches.selectExpr(
         "month_start",

@@ -28,7 +28,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     Every task reduces its own rows first, so a key sends at most one row per task to the shuffle.
     """
-    return top_per_group(rows, keys, [F.desc(name) for name in order], 1).drop("place")
+    fields = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("latest"))
+    return latest.select(*keys, "latest.*").selectExpr(*rows.columns)
 
 
 def top_per_group(

@@ -100,7 +100,8 @@ def _search_at_home(points: DataFrame, cells: Cells, shards: int, count: int) ->
         return pa.table({**_found(ids, gaps, neighbours), **rest, "visits": visits})
 
     housed = points.withColumn("cell", cell_of("point"))
-    homes = _by_task(housed, f"cell * {shards} + pmod(xxhash64(id), {shards})", cells.count * shards)
+    home = f"cell * {shards} + pmod(xxhash64(id), {shards})"
+    homes = _by_task(housed, home, cells.count * shards)
     schema = f"{_FOUND_FIELDS}, point array<double>, home int, reach double, visits array<bigint>"
     return homes.applyInArrow(search, schema)
 

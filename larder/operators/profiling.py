@@ -16,7 +16,7 @@ _FIGURES = {"known": "count", "lowest": "min", "highest": "max", "mean": "avg",
 
 
 class RankSearch(NamedTuple):
-    """The wish for the `rank`-th smallest, from 1, of a column's values from `lowest` to `highest`."""
+    """Asks for the `rank`-th smallest, from 1, of a column's values from `lowest` to `highest`."""
 
     column: str
     lowest: float
@@ -30,7 +30,7 @@ def summarize(
     """Per group and `measure`: `products`, `known`, `lowest`, `highest`, `mean` and `stddev`."""
     aggregates, fields = ["count(*) AS products"], {}
     for number, name in enumerate(names):
-        figures = (f"{function}({quoted(name)}) AS {figure}" for figure, function in _FIGURES.items())
+        figures = (f"{function}({quoted(name)}) AS {label}" for label, function in _FIGURES.items())
         aggregates.append(f"struct({', '.join(figures)}) AS figures{number}")
         fields[name] = f"figures{number}.*"
     wide = rows.groupBy(*by).agg(*map(F.expr, aggregates))
@@ -38,7 +38,7 @@ def summarize(
 
 
 def profile(features: DataFrame, names: Sequence[str] = MEASURE_NAMES) -> DataFrame:
-    """Per `measure`: `known`, `missing`, `lowest`, `highest`, `mean`, `stddev` and exact `median`."""
+    """Per `measure`: `known`, `missing`, `lowest`, `highest`, `mean`, `stddev`, exact `median`."""
     summary = summarize(features, names).collect()
     middles = {
         row.measure: [
@@ -67,8 +67,8 @@ def values_at_ranks(
     """Exact order statistics without sorting.
 
     Spark's own exact percentile gathers all distinct values in one task. Here each scan counts the
-    values of every open range in a fixed number of bins and keeps the bin that holds the rank, until
-    that bin has a single value. Measures with a few decimals need two scans.
+    values of every open range in a fixed number of bins and keeps the bin that holds the rank,
+    until that bin has a single value. Measures with a few decimals need two scans.
     """
     narrowed = {search: search for search in searches}
     while unsettled := {key: now for key, now in narrowed.items() if now.lowest < now.highest}:
@@ -87,7 +87,7 @@ def values_at_ranks(
 
 
 def correlations(features: DataFrame, names: Sequence[str] = MEASURE_NAMES) -> DataFrame:
-    """Pearson's `correlation` per pair of measures, over the `products` that have both, in one scan."""
+    """Pearson's `correlation` per pair of measures, over the `products` with both, in one scan."""
     pairs = list(combinations(sorted(names), 2))
     values = ", ".join(f"struct({quoted(a)} AS a, {quoted(b)} AS b)" for a, b in pairs)
     both_known = (
@@ -101,7 +101,8 @@ def correlations(features: DataFrame, names: Sequence[str] = MEASURE_NAMES) -> D
                      try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)), NULL) AS r"""),
     )
     labels = ((number, *pair) for number, pair in enumerate(pairs))
-    every = small_frame(features.sparkSession, labels, "pair int, measure_a string, measure_b string")
+    schema = "pair int, measure_a string, measure_b string"
+    every = small_frame(features.sparkSession, labels, schema)
     return every.join(F.broadcast(figures), "pair", "left").selectExpr(
         "measure_a",
         "measure_b",
@@ -113,7 +114,7 @@ def correlations(features: DataFrame, names: Sequence[str] = MEASURE_NAMES) -> D
 def _histograms(
     rows: DataFrame, ranges: Sequence[tuple[str, float, float]], bins: int
 ) -> dict[tuple[str, float, float], list[tuple[float, float, int]]]:
-    """For each column and range, the least value, greatest value and count of its bins, ascending."""
+    """Per column and range, the least value, greatest value and count of each bin, ascending."""
     entries = []
     for column, lowest, highest in ranges:
         value, low, high = quoted(column), double_literal(lowest), double_literal(highest)

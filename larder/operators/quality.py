@@ -49,7 +49,7 @@ def most_frequent_unreadable(edits: DataFrame, count: int = 20) -> DataFrame:
 
 
 def reject_rates_by_brand(edits: DataFrame) -> DataFrame:
-    """Per `brand`, ignoring case and outer spaces: `edits`, `products`, `rejected`, `reject_rate`."""
+    """Per `brand` without case or outer spaces: `edits`, `products`, `rejected`, `reject_rate`."""
     verdicts = conform(edits).selectExpr(
         "edit_id", "id", "nullif(lower(trim(brand)), '') AS brand", f"NOT {is_valid()} AS invalid"
     )

@@ -15,17 +15,16 @@ def sample_each_cluster(scored: DataFrame, one_in: int = 10, seed: int = 0) -> D
     a cluster, its draws are counted in 16,384 bands: the low bands are taken whole, and only the
     band in which the quota runs out is ranked.
     """
-    drawn = scored.selectExpr("*", f"{random_long('id', 'cluster sample', seed)} AS _draw").selectExpr(
-        "*", f"shiftright(_draw, {64 - _BAND_BITS}) AS _band"
-    )
+    draw = random_long("id", "cluster sample", seed)
+    drawn = scored.selectExpr("*", f"{draw} AS _draw", f"{draw} >> {64 - _BAND_BITS} AS _band")
     quota = f"(sum(count) OVER (PARTITION BY cluster) + {one_in - 1}) div {one_in}"
     taken_before = "sum(count) OVER (PARTITION BY cluster ORDER BY _band) - count"
     bands = drawn.groupBy("cluster", "_band").count()
-    # One row per cluster.
+    # One row per cluster: its last band, and how many rows are still due from that.
     last_bands = (
-        bands.selectExpr("cluster", "count", "_band AS _last", f"{quota} - ({taken_before}) AS _due")
+        bands.selectExpr("*", f"{quota} - ({taken_before}) AS _due")
         .where("_due BETWEEN 1 AND count")
-        .drop("count")
+        .selectExpr("cluster", "_band AS _last", "_due")
     )
     placed = drawn.join(F.broadcast(last_bands), "cluster")
     rank = "row_number() OVER (PARTITION BY cluster ORDER BY _draw, id)"

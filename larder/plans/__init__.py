@@ -5,3 +5,32 @@ folder and return what they stored, so no plan ever changes `data_dir`.
 
 Beside each module, `<module>_sql.py` states the same results in DuckDB's SQL wherever SQL can.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from larder.plans import (
+    clusters,
+    history,
+    preparation,
+    publishing,
+    quality,
+    scoring,
+    steps,
+    streams,
+    training,
+)
+
+_MODULES = (preparation, scoring, publishing, history, quality, clusters, training, streams, steps)
+
+
+def available_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every plan by name: the public functions of the modules above."""
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,4 +1,4 @@
-"""What the saved models make of the feature snapshot. Unless a plan says so, it uses the full model."""
+"""What the saved models make of the products. Unless a plan says so, it uses the full model."""
 
 from pyspark.sql import DataFrame, SparkSession
 

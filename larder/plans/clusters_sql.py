@@ -3,18 +3,16 @@
 from larder.plans.common_sql import (
     LATEST_EDITS,
     MEASURE_LIST,
+    ONLY_RAW_MEASURES,
     SCORED_FEATURES,
     long_form,
     scored,
     scored_where,
 )
-from larder.schema import MEASURE_NAMES, RAW_MEASURE_NAMES
+from larder.schema import MEASURE_NAMES
 
 _ALL_STAGED = scored_where("product_features", "true")
 _MASK = " || ".join(f"CASE WHEN {name} IS NULL THEN '0' ELSE '1' END" for name in MEASURE_NAMES)
-_NARROW_MEASURES = ", ".join(
-    name if name in RAW_MEASURE_NAMES else f"CAST(NULL AS DOUBLE) AS {name}" for name in MEASURE_NAMES
-)
 _FILLED_MEASURES = ", ".join(
     f"coalesce(s.{m}, avg(s.{m}) OVER (PARTITION BY cluster), avg(s.{m}) OVER ()) AS {m}"
     for m in MEASURE_NAMES
@@ -56,7 +54,8 @@ NARROWING_IMPACT = f"""
 SELECT f.cluster AS full_cluster, n.cluster AS narrow_cluster, count(*) AS products,
        count(*) / sum(count(*)) OVER (PARTITION BY f.cluster) AS share
 FROM {SCORED_FEATURES} f
-JOIN {scored(f"(SELECT id, {_NARROW_MEASURES} FROM product_features)", "kmeans_model")} n USING (id)
+JOIN {scored(f"(SELECT id, {ONLY_RAW_MEASURES} FROM product_features)", "kmeans_model")} n
+    USING (id)
 GROUP BY f.cluster, n.cluster"""
 
 FILLED_FEATURES = f"""
@@ -66,7 +65,8 @@ FROM (SELECT id, cluster, list_count([{MEASURE_LIST}]) AS known, {_FILLED_MEASUR
 
 CLUSTER_SILHOUETTES = f"""
 WITH coordinates AS (
-    SELECT id, cluster, unnest(range(len(point))) AS axis, unnest(point) AS x FROM {SCORED_FEATURES}),
+    SELECT id, cluster, unnest(range(len(point))) AS axis, unnest(point) AS x
+    FROM {SCORED_FEATURES}),
 moments AS (
     SELECT cluster AS other, axis, count(*) AS n, avg(x) AS mean, var_pop(x) AS spread
     FROM coordinates GROUP BY ALL),
@@ -107,7 +107,8 @@ by_b AS (
     SELECT model_a, model_b, sum(size * (size - 1) / 2) AS in_b
     FROM (SELECT model_a, model_b, b, sum(n) AS size FROM cells GROUP BY ALL) GROUP BY ALL)
 SELECT model_a, model_b,
-       coalesce((together - expected) / nullif((in_a + in_b) / 2 - expected, 0), 1) AS adjusted_rand,
+       coalesce((together - expected) / nullif((in_a + in_b) / 2 - expected, 0), 1)
+           AS adjusted_rand,
        matched / total AS purity
 FROM (SELECT *, in_a * in_b / nullif(total * (total - 1) / 2, 0) AS expected
       FROM whole JOIN by_a USING (model_a, model_b) JOIN by_b USING (model_a, model_b))"""

@@ -4,12 +4,10 @@ from larder.schema import MEASURE_NAMES, MEASURES, RAW_MEASURE_NAMES
 
 MEASURE_LIST = ", ".join(MEASURE_NAMES)
 RUN_TIME = "TIMESTAMP '2025-07-01 00:00:00'"
-IS_VALID = " AND ".join(
-    f"coalesce({measure.name} BETWEEN {measure.low} AND {measure.high}, true)" for measure in MEASURES
-)
+IS_VALID = " AND ".join(f"coalesce({m.name} BETWEEN {m.low} AND {m.high}, true)" for m in MEASURES)
 
 _SPACE = r"[ \t\n\x0b\f\r]*"
-_NUMBER = rf"(?i)^{_SPACE}([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|infinity|inf)){_SPACE}$"
+_NUMBER = rf"(?i)^{_SPACE}([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|infinity|inf)){_SPACE}$"
 
 
 def utc(timestamp: str) -> str:
@@ -25,15 +23,17 @@ def month_of(timestamp: str) -> str:
 def parsed(text: str) -> str:
     """Typed text as a double. A number too large for a double is an infinity."""
     number = f"nullif(regexp_extract(replace({text}, ',', '.'), '{_NUMBER}', 1), '')"
-    overflow = f"CAST(CASE WHEN {number} LIKE '-%' THEN '-inf' WHEN {number} <> '' THEN 'inf' END AS DOUBLE)"
-    return f"coalesce(TRY_CAST({number} AS DOUBLE), {overflow})"
+    overflow = f"CASE WHEN {number} LIKE '-%' THEN '-inf' WHEN {number} <> '' THEN 'inf' END"
+    return f"coalesce(TRY_CAST({number} AS DOUBLE), CAST({overflow} AS DOUBLE))"
 
 
 def long_form(source: str, *keep: str) -> str:
     """One row per source row and `measure`, with its `amount`, nulls included."""
     columns = "".join(f"{name}, " for name in keep)
     names = ", ".join(f"'{name}'" for name in MEASURE_NAMES)
-    return f"(SELECT {columns}unnest([{names}]) AS measure, unnest([{MEASURE_LIST}]) AS amount FROM {source})"
+    return f"""(
+        SELECT {columns}unnest([{names}]) AS measure, unnest([{MEASURE_LIST}]) AS amount
+        FROM {source})"""
 
 
 def scored_where(source: str, condition: str) -> str:
@@ -82,10 +82,10 @@ def new_rows(assignments: str, at: str = RUN_TIME) -> str:
         WHERE id NOT IN (SELECT id FROM {HISTORY} WHERE processed_at = {at}))"""
 
 
-_RAW_MEASURES = ", ".join(
-    name if name in RAW_MEASURE_NAMES else f"CAST(NULL AS DOUBLE) AS {name}" for name in MEASURE_NAMES
+ONLY_RAW_MEASURES = ", ".join(
+    name if name in RAW_MEASURE_NAMES else f"NULL::DOUBLE AS {name}" for name in MEASURE_NAMES
 )
-RAW = f"(SELECT id, name, {_RAW_MEASURES} FROM raw_products)"
+RAW = f"(SELECT id, name, {ONLY_RAW_MEASURES} FROM raw_products)"
 VALID_RAW = f"(SELECT id, {MEASURE_LIST} FROM {RAW} WHERE {IS_VALID})"
 
 DELIVERIES = f"""(
@@ -101,7 +101,8 @@ LATEST_EDITS = f"""(
 
 HISTORY = f"(SELECT id, cluster, {utc('h.processed_at')} AS processed_at FROM prediction_history h)"
 STEPS = f"""(
-    SELECT *, lag(cluster) OVER (PARTITION BY id ORDER BY processed_at) AS previous FROM {HISTORY})"""
+    SELECT *, lag(cluster) OVER (PARTITION BY id ORDER BY processed_at) AS previous
+    FROM {HISTORY})"""
 PUBLISHABLE = """(
     SELECT id, min(prediction) AS cluster FROM pending_predictions WHERE id IS NOT NULL
     GROUP BY id HAVING count(DISTINCT prediction) = 1)"""

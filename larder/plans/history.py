@@ -68,11 +68,12 @@ def archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster sizes of every past run, restated under the full model from the edits known by then."""
+    """Cluster sizes of every past run, restated by the full model from the edits known by then."""
     path, model = scratch_folder(spark, "backfill"), saved_model(spark, data_dir, FULL_MODEL)
     runs = upkeep.run_times(_history(spark, data_dir))
     upkeep.backfill(read_table(spark, data_dir, "product_edits"), model, runs, path)
-    return reports.run_counts(upkeep.read_backfill(spark, path)).withColumnRenamed("cnt", "products")
+    sizes = reports.run_counts(upkeep.read_backfill(spark, path))
+    return sizes.withColumnRenamed("cnt", "products")
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ shares AS (
            count(id) / sum(count(id)) OVER (PARTITION BY processed_at) AS share
     FROM grid LEFT JOIN {HISTORY} USING (processed_at, cluster)
     GROUP BY processed_at, cluster)
-SELECT *, lag(share) OVER (PARTITION BY cluster ORDER BY processed_at) AS previous_share FROM shares"""
+SELECT *, lag(share) OVER (PARTITION BY cluster ORDER BY processed_at) AS previous_share
+FROM shares"""
 
 RUN_AUDIT = f"""
 WITH earlier AS (
@@ -68,7 +69,8 @@ WITH numbered AS (
               OVER (PARTITION BY id ORDER BY processed_at) AS stay
     FROM {STEPS})
 SELECT id, cluster, min(processed_at) AS valid_from,
-       lead(min(processed_at)) OVER (PARTITION BY id ORDER BY stay) AS valid_to, count(*) AS publishes
+       lead(min(processed_at)) OVER (PARTITION BY id ORDER BY stay) AS valid_to,
+       count(*) AS publishes
 FROM numbered GROUP BY id, stay, cluster"""
 
 STORAGE_BY_MONTH = f"""

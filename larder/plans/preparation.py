@@ -32,7 +32,7 @@ def prepare_mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored quarantine: every bound that a raw product breaks, with the value and the reason."""
+    """The stored quarantine: every bound that a raw product breaks, with value and reason."""
     return quarantine_rejected(spark, scratch_mart(spark, data_dir, raw_products="raw_products"))
 
 
@@ -43,7 +43,7 @@ def feature_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table after two loads of edits, the punctual and the late, with each winning edit."""
+    """The feature table after two loads of edits, punctual and late, with each winning edit."""
     table = FeatureTable(spark, scratch_folder(spark, "features"))
     table.start_from(read_table(spark, data_dir, "product_features"))
     edits = read_table(spark, data_dir, "product_edits")

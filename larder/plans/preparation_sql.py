@@ -14,7 +14,11 @@ CLEAN_RAW_FEATURES = f"SELECT * FROM {VALID_RAW}"
 
 CLEAN_EDIT_FEATURES = f"SELECT id, {MEASURE_LIST} FROM {DELIVERIES} WHERE {IS_VALID}"
 
-_SOURCES = {"raw_products": RAW, "product_edits": DELIVERIES, "product_features": "product_features"}
+_SOURCES = {
+    "raw_products": RAW,
+    "product_edits": DELIVERIES,
+    "product_features": "product_features",
+}
 SOURCE_COUNTS = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS source_table, count(*) AS rows_read,

@@ -57,7 +57,7 @@ def publish_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_current_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving table, one row per product, built from history and merged with the pending run."""
+    """The serving table, a row per product, built from history and merged with the pending run."""
     table = ServingTable(spark, scratch_folder(spark, "serving"))
     table.start_from(read_table(spark, data_dir, "prediction_history"))
     table.merge(read_table(spark, data_dir, "pending_predictions"), RUN_TIME)

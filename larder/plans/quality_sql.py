@@ -64,7 +64,8 @@ MEASURE_PROFILES = " UNION ALL ".join(
 MEASURE_CORRELATIONS = " UNION ALL ".join(
     f"""
     SELECT '{a}' AS measure_a, '{b}' AS measure_b, count(*) AS products,
-           CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END AS correlation
+           CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END
+               AS correlation
     FROM product_features WHERE {a} IS NOT NULL AND {b} IS NOT NULL"""
     for a, b in combinations(sorted(MEASURE_NAMES), 2)
 )

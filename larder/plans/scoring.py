@@ -40,7 +40,7 @@ def valid_products_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored predictions for the feature snapshot. Among all saved models the fast one is used."""
+    """The stored predictions for the feature snapshot. Of all saved models the fast one is used."""
     mart = scratch_mart(spark, data_dir, features="product_features")
     install_models(spark, mart, saved_models(spark, data_dir))
     return _stored_predictions(spark, mart)
@@ -80,14 +80,14 @@ def kmeans_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshot's stored predictions from the full model, exported as an MLlib `PipelineModel`."""
+    """The stored predictions from the full model, exported as an MLlib `PipelineModel`."""
     mart = scratch_mart(spark, data_dir, features="product_features")
     to_mllib(spark, saved_model(spark, data_dir, FULL_MODEL)).save(mart.full_model)
     return _stored_predictions(spark, mart)
 
 
 def auto_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measures and vectors scored through the same call, each row with the `score_mode` detected."""
+    """Measures and vectors scored by the same call, each row with the `score_mode` detected."""
     models = saved_models(spark, data_dir)
     results = (
         scoring.score(read_table(spark, data_dir, table), models[name])
@@ -112,7 +112,7 @@ def score_with_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_changed_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions for the old snapshot, updated to the raw products by scoring only the changes."""
+    """The old snapshot's predictions, updated to the raw products by scoring only the changes."""
     old = read_table(spark, data_dir, "product_features")
     model = saved_model(spark, data_dir, FAST_MODEL)
     table = PredictionTable(spark, scratch_folder(spark, "predictions"), model)

@@ -11,7 +11,7 @@ from larder.plans.common_sql import (
 
 _EUCLIDEAN_VECTORS = scored_vectors("m.model_name = 'vector_model'")
 _COSINE_VECTORS = scored_vectors("m.model_name = 'vector_model_cosine'")
-_LAST_ARTIFACT = "(SELECT max(model_name) FROM saved_models WHERE starts_with(model_name, 'model_k'))"
+_LAST_ARTIFACT = "(SELECT max(model_name) FROM saved_models WHERE model_name GLOB 'model_k*')"
 
 VALID_CLUSTER_SIZES = f"""
 SELECT CAST(c.cluster AS INTEGER) AS cluster, count(s.id) AS products,
@@ -58,7 +58,8 @@ GROUP BY dataset, model_name, kind"""
 
 ASSIGNMENT_MARGINS = f"""
 SELECT id, cluster, sqrt(cost) AS distance,
-       CAST(ranked[2].place - 1 AS INTEGER) AS second_cluster, sqrt(ranked[2].gap) AS second_distance
+       CAST(ranked[2].place - 1 AS INTEGER) AS second_cluster,
+       sqrt(ranked[2].gap) AS second_distance
 FROM (SELECT *, list_sort(list_transform(gaps, lambda g, i: {{'gap': g, 'place': i}})) AS ranked
       FROM {SCORED_FEATURES})"""
 

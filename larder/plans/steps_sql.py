@@ -19,7 +19,8 @@ SELECT id, name, energy_100g, fat_100g, sugars_100g,
        proteins_100g, carbohydrates_100g, fiber_100g, salt_100g
 FROM {RAW}"""
 
-RAW_WITHIN_BOUNDS = f"SELECT id, name, energy_100g, fat_100g, sugars_100g FROM {RAW} WHERE {IS_VALID}"
+RAW_WITHIN_BOUNDS = f"""
+SELECT id, name, energy_100g, fat_100g, sugars_100g FROM {RAW} WHERE {IS_VALID}"""
 
 RAW_AS_FEATURES = f"SELECT id, {MEASURE_LIST} FROM {RAW}"
 

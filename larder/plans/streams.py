@@ -43,7 +43,7 @@ def stream_current_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edits per day, with the rejected, id-less and late ones, after the edit log has streamed in."""
+    """Edits per day, with the rejected, id-less and late ones, after the log has streamed in."""
     table = edits.quality_table(spark, scratch_folder(spark, "quality"))
     replay(
         read_table(spark, data_dir, "product_edits"),

@@ -23,7 +23,8 @@ SELECT CAST(edited_at AS DATE) AS edit_day, count(*) AS edits,
 FROM {EDITS} GROUP BY ALL"""
 
 RUNNING_HISTOGRAM = f"""
-SELECT cluster, count(*) AS cnt, max(processed_at) AS last_processed_at FROM {HISTORY} GROUP BY ALL"""
+SELECT cluster, count(*) AS cnt, max(processed_at) AS last_processed_at
+FROM {HISTORY} GROUP BY ALL"""
 
 CLUSTER_MOVES = f"""
 SELECT id, processed_at, previous AS from_cluster, cluster AS to_cluster

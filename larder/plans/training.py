@@ -27,7 +27,7 @@ def train_staged_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_fast_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's cluster under a model trained on a random tenth, and whether it was in that."""
+    """Each product's cluster under a model trained on a random tenth, and if it was in that."""
     features = read_table(spark, data_dir, "product_features")
     trained, in_sample = recipes.train_on_sample(features)
     model = train.save_and_reload(spark, trained, scratch_mart(spark, data_dir).fast_model)
@@ -52,8 +52,8 @@ def sweep_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         (entry.k, name, entry.products, entry.cost, entry.silhouette, entry is best)
         for name, entry in candidates.items()
     )
-    schema = "k int, model_name string, products bigint, cost double, silhouette double, chosen boolean"
-    return small_frame(spark, rows, schema)
+    figures = "products bigint, cost double, silhouette double"
+    return small_frame(spark, rows, f"k int, model_name string, {figures}, chosen boolean")
 
 
 def refit_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def split_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new number of each of the full model's clusters that best matches the last published run."""
+    """New numbers for the full model's clusters that best match the last published run."""
     history = read_table(spark, data_dir, "prediction_history")
     path = scratch_folder(spark, "aligned")
     relabellings = train.align(*features_and_model(spark, data_dir), history, path)

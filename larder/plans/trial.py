@@ -29,7 +29,9 @@ def scratch_mart(spark: SparkSession, data_dir: str, **inputs: str) -> MartSetti
     return settings.changed(**{key: table_path(data_dir, table) for key, table in inputs.items()})
 
 
-def saved_models(spark: SparkSession, data_dir: str, where: str = "true") -> dict[str, CentroidModel]:
+def saved_models(
+    spark: SparkSession, data_dir: str, where: str = "true"
+) -> dict[str, CentroidModel]:
     """The models of the `saved_models` table that meet a SQL condition, by name."""
     return models_from_table(read_table(spark, data_dir, "saved_models").where(where))
 

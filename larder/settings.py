@@ -60,8 +60,8 @@ class MartSettings:
             for field in fields(self)
             if field.name not in _NOT_PATHS
         }
-        relative = {name: path for name, path in paths.items() if path and not urlparse(path).scheme}
-        return self.changed(**{name: join(root, path) for name, path in relative.items()})
+        bare = {name: path for name, path in paths.items() if path and not urlparse(path).scheme}
+        return self.changed(**{name: join(root, path) for name, path in bare.items()})
 
     def changed(self, **settings: Any) -> Self:
         """A copy with some settings replaced."""

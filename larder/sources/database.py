@@ -76,7 +76,8 @@ class Database:
             *(f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts)),
             f"{key} >= {cuts[-1]}",
         ]
-        return spark.read.jdbc(self.url, table, predicates=predicates, properties=self._properties())
+        properties = self._properties()
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
     def _properties(self) -> dict[str, str]:
         properties = {
@@ -130,7 +131,7 @@ def _slices_of(table: str, key: str, stretch: KeyRange) -> str:
 
 
 def _cut_by_share(ranges: Sequence[KeyRange], share: float) -> list[int]:
-    """Each range goes to the part that holds its middle row; a cut starts each part but the first."""
+    """Each range joins the part that holds its middle row. A cut starts each part but the first."""
     starts, passed = {}, 0
     for stretch in ranges:
         starts.setdefault((passed + stretch.rows / 2) // share, stretch.lowest)

@@ -32,7 +32,7 @@ def read_snapshot(spark: SparkSession, path: str, schema: str | None = None) ->
     storage = Storage(spark)
     if storage.exists(join(path, "_temporary")):
         raise StorageError(f"{path} is half-written: its job is still running or has broken off")
-    if _is_csv_name(path) or storage.entries(path, "*.{csv,csv.gz}"):
+    if _is_csv_name(path) or storage.count(path, "*.{csv,csv.gz}"):
         return _read_csv(spark, path, schema or FEATURE_SCHEMA)
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 

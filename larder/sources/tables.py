@@ -19,7 +19,7 @@ from larder.sources.storage import Storage, join, unique_name
 
 @dataclass(frozen=True)
 class Load:
-    """One finished write: its sub-folder, row count, newest time in microseconds and stream batch."""
+    """One finished write: its folder, row count, newest time in microseconds and stream batch."""
 
     folder: str
     rows: int
@@ -105,7 +105,8 @@ class StoredTable:
         figures = [F.expr("count(*) AS rows")]
         if self._time_column:
             figures.append(F.expr(f"unix_micros(max({self._time_column})) AS newest"))
-        conformed = rows.to(StructType.fromDDL(self.schema))
+        schema = StructType.fromDDL(self.schema)
+        conformed = rows.selectExpr(*schema.names).to(schema)
         conformed.observe(written, *figures).write.parquet(join(self.path, folder))
         return Load(folder, batch=batch, **written.get)
 

@@ -21,7 +21,7 @@ from larder.streaming.runtime import Schedule
 def clean_edits(
     edits: DataFrame, features: str, quarantine: str, schedule: Schedule
 ) -> list[StreamingQuery]:
-    """Append each edit once: parsed to the `features` folder if valid, as typed to `quarantine` if not.
+    """Append each edit once: if valid, parsed to `features`; if not, as typed to `quarantine`.
 
     The two outputs are separate queries, so the long texts of valid edits are never shuffled.
     """
@@ -50,7 +50,7 @@ def assignment_table(spark: SparkSession, path: str) -> LatestTable:
 def track_assignments(
     edits: DataFrame, model: CentroidModel, table: LatestTable, schedule: Schedule
 ) -> list[StreamingQuery]:
-    """Clean and score each batch and upsert it. The newest edit wins, so a replay changes nothing."""
+    """Clean, score and upsert each batch. The newest edit wins, so a replay changes nothing."""
     writer = edit_assignments(edits, model).writeStream.foreachBatch(
         lambda batch, _: table.upsert(batch)
     )
@@ -63,7 +63,9 @@ def quality_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, schema)
 
 
-def monitor_quality(edits: DataFrame, table: StoredTable, schedule: Schedule) -> list[StreamingQuery]:
+def monitor_quality(
+    edits: DataFrame, table: StoredTable, schedule: Schedule
+) -> list[StreamingQuery]:
     """Keep the daily counts current. A late edit corrects the day on which it was made."""
     writer = daily_quality(edits).writeStream.outputMode("complete")
     writer = writer.foreachBatch(lambda days, _: table.replace(days))

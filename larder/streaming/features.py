@@ -58,7 +58,7 @@ class ModelSeries:
         return self.after(self._storage.count_numbered(lambda n: self._members_file(n - 1)) - 1)
 
     def include(self, features: DataFrame, batch: int) -> None:
-        """Derive a batch's model from the one before. Its counts, written last, mark it finished."""
+        """Derive a batch's model from the one before. Its counts, written last, mark it done."""
         if not self._storage.exists(self._members_file(batch)):
             state = absorb(self.after(batch - 1), features)
             save_model(self._spark, state.model, self.folder(batch))
@@ -68,7 +68,9 @@ class ModelSeries:
         return join(self.folder(batch), "members.json")
 
 
-def follow_centres(features: DataFrame, series: ModelSeries, schedule: Schedule) -> list[StreamingQuery]:
-    """Let each batch's points join their nearest centre for good, and move the centres with them."""
+def follow_centres(
+    features: DataFrame, series: ModelSeries, schedule: Schedule
+) -> list[StreamingQuery]:
+    """Let each batch's points join their nearest centre for good, and move the centres along."""
     writer = features.writeStream.foreachBatch(series.include)
     return [schedule.start(features.sparkSession, writer, "centres")]

@@ -15,7 +15,9 @@ def histogram_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, "cluster int, cnt bigint, last_processed_at timestamp")
 
 
-def count_clusters(history: DataFrame, table: StoredTable, schedule: Schedule) -> list[StreamingQuery]:
+def count_clusters(
+    history: DataFrame, table: StoredTable, schedule: Schedule
+) -> list[StreamingQuery]:
     """Keep each cluster's rows over all runs, and its last run time, readable after every batch."""
     counts = history.groupBy("cluster").agg(
         F.expr("count(*) AS cnt"), F.expr("max(processed_at) AS last_processed_at")
@@ -27,7 +29,8 @@ def count_clusters(history: DataFrame, table: StoredTable, schedule: Schedule) -
 
 def alert_table(spark: SparkSession, path: str) -> StoredTable:
     """The alerts of `alert_on_moves`."""
-    return StoredTable(spark, path, "id bigint, processed_at timestamp, from_cluster int, to_cluster int")
+    schema = "id bigint, processed_at timestamp, from_cluster int, to_cluster int"
+    return StoredTable(spark, path, schema)
 
 
 def last_cluster_table(spark: SparkSession, path: str) -> LatestTable:

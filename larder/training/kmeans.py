@@ -58,7 +58,7 @@ def fit_together(
             for search, candidates, stand_for in _draw_candidates(table, short):
                 search.start_again(candidates, stand_for, generator)
             measured = _measure(table, unfinished)
-            unfinished = [search for search, totals in measured if search.advance(totals, tolerance)]
+            unfinished = [each for each, totals in measured if each.advance(totals, tolerance)]
     return [search.centres for search in searches]
 
 

@@ -38,7 +38,7 @@ def train_on_sample(
 def train_on_vectors(
     rows: DataFrame, k: int = 12, dimensions: int = len(MEASURE_NAMES), seed: int = 0
 ) -> CentroidModel:
-    """A bare model from the finite vectors of the given length. The others are counted and logged."""
+    """A bare model from the finite vectors of the given length. The number of others is logged."""
     vectors = with_double_vectors(rows, VECTOR_COLUMN)
     usable = is_finite_vector(VECTOR_COLUMN, dimensions)
     total, used = vectors.selectExpr("count(*)", f"count_if({usable})").first()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from larder.frames import cached
 from larder.models.centroid import CentroidModel
 from larder.operators.assignment import only_points, require_euclidean
-from larder.training.passes import centre_totals
+from larder.training.passes import Totals, centre_totals
 
 # Sums taken in another order differ in their last digits, which is no movement.
 _STILL = 1e-12
@@ -55,5 +55,5 @@ def absorb(state: CountedModel, features: DataFrame) -> CountedModel:
     require_euclidean(state.model)
     centres, members = np.array(state.model.centres), np.array(state.members)
     (joined,) = centre_totals(only_points(features, state.model.inputs), [centres])
-    ever = joined._replace(sizes=joined.sizes + members, sums=joined.sums + members[:, None] * centres)
+    ever = Totals(joined.sizes + members, joined.costs, joined.sums + members[:, None] * centres)
     return CountedModel(state.model.with_centres(ever.means(centres)), tuple(map(int, ever.sizes)))

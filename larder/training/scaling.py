@@ -20,7 +20,7 @@ class Scaling:
 
 
 def fit_scaling(features: DataFrame, names: Sequence[str] = MEASURE_NAMES) -> Scaling:
-    """Mean 0 and sample deviation 1 for known values; nulls and measures without spread become 0."""
+    """Mean 0 and sample deviation 1 for known values; nulls and measures without spread give 0."""
     summary = summarize(features, names).collect()
     inputs = {}
     for row in summary:

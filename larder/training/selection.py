@@ -48,9 +48,10 @@ def train_candidates(features: DataFrame, counts: Sequence[int], seed: int = 0)
         return (_silhouettes(coordinates, *clustering).sum() for clustering in clusterings)
 
     scores = np.array(add_up(points, summarize, [()] * len(counts))) / scaling.products
+    models = (CentroidModel(centres, scaling.inputs) for centres in centre_sets)
     return [
-        Candidate(k, CentroidModel(centres, scaling.inputs), scaling.products, sum(totals.costs), score)
-        for k, (centres, totals), score in zip(counts, clusterings, scores, strict=True)
+        Candidate(k, model, scaling.products, float(totals.costs.sum()), float(score))
+        for k, model, (_, totals), score in zip(counts, models, clusterings, scores, strict=True)
     ]
 
 

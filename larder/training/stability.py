@@ -25,8 +25,8 @@ def bootstrap_stability(
 
     A resample is a weight per product, so the table is never copied. In each, a saved cluster
     scores the Jaccard overlap with the new cluster most like it, over all products. Per `cluster`
-    the result has its `products`, the `resamples` rated, `mean_jaccard` and `lowest_jaccard`, and the
-    shares of resamples in which it was recovered or dissolved. These are null for an empty cluster.
+    the result has its `products`, the `resamples` rated, `mean_jaccard`, `lowest_jaccard` and the
+    shares of resamples in which it was recovered or dissolved. An empty cluster gets no ratings.
     """
     fits = [Fit(model.k, bootstrap_weight("id", number, seed)) for number in range(resamples)]
     learned = fit_together(with_points(features, model.inputs), model.dimensions, fits, seed)

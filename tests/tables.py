@@ -165,7 +165,8 @@ AWKWARD = {
         (_HUGE, 2),
     ],
     "prediction_history": [
-        *((1, c, utc(at)) for c, at in [(0, "01-31 23:59:59"), (0, "02-01"), (1, "03-01"), (0, "07-02")]),
+        *((1, 0, utc(at)) for at in ["01-31 23:59:59", "02-01", "07-02"]),
+        (1, 1, utc("03-01")),
         *((2, 1, utc(at)) for at in ["01-31 23:59:59", "02-01", "04-03", "07-02"]),
         (3, 2, utc("03-01")),
         (6, 0, utc("03-09 10:30")),

@@ -20,7 +20,7 @@ def vectors(spark, points):
 @pytest.mark.parametrize(("k", "dimensions"), [(1, 2), (5, 3), (64, 7), (200, 4), (6, 130)])
 def test_every_size_of_model_agrees_with_brute_force(spark, metric, k, dimensions):
     generator = np.random.default_rng(k)
-    points, centres = generator.normal(size=(300, dimensions)), generator.normal(size=(k, dimensions))
+    points, centres = (generator.normal(size=(rows, dimensions)) for rows in (300, k))
     centres[-1] = centres[0]
     scored = assign(vectors(spark, points).repartition(3), CentroidModel(centres, metric=metric))
     if metric == COSINE:
@@ -32,7 +32,8 @@ def test_every_size_of_model_agrees_with_brute_force(spark, metric, k, dimension
 def test_margins_agree_with_brute_force_on_a_grid_full_of_ties(spark, k):
     generator = np.random.default_rng(k)
     points, centres = generator.integers(0, 4, (200, 2)), generator.integers(0, 4, (k, 2))
-    result, gaps = by_id(margins(vectors(spark, points), CentroidModel(centres))), squared_gaps(points, centres)
+    result = by_id(margins(vectors(spark, points), CentroidModel(centres)))
+    gaps = squared_gaps(points, centres)
     assert np.array_equal(result[["cluster", "second_cluster"]], gaps.argsort(kind="stable")[:, :2])
     assert np.allclose(result[["distance", "second_distance"]] ** 2, np.sort(gaps)[:, :2])
 
@@ -54,14 +55,15 @@ def test_a_cosine_model_reports_no_distances(spark):
 
 
 def test_unknown_and_absent_measures_take_the_fill_value(spark):
-    rows = small_frame(spark, [(1, None), (2, float("nan")), (3, 20.0), (4, 21.0)], "id int, fat_100g double")
+    rows = small_frame(spark, enumerate([None, np.nan, 20.0, 21.0]), "id int, fat_100g double")
     assert list(by_id(assign(rows, FAT_MODEL)).cluster) == [0, 0, 0, 1]
     assert list(by_id(assign(rows.select("id"), FAT_MODEL)).cluster) == [0, 0, 0, 0]
 
 
 def test_mllib_vectors_and_other_numeric_arrays_are_accepted(spark):
     model = CentroidModel([[0, 0], [0, 9]])
-    rows = [(1, Vectors.dense(1, 1)), (2, Vectors.sparse(2, {1: 8})), (3, None), (4, Vectors.dense(1))]
+    values = [Vectors.dense(1, 1), Vectors.sparse(2, {1: 8}), None, Vectors.dense(1)]
+    rows = list(enumerate(values, 1))
     usable, set_aside = split_usable(spark.createDataFrame(rows, ["id", "features"]), model)
     assert rows_of(assign(usable, model).select("id", "cluster")) == [(1, 0), (2, 1)]
     assert rows_of(set_aside.select("id")) == [(3,), (4,)]

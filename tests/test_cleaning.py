@@ -92,7 +92,8 @@ def test_a_source_needs_an_id(spark):
 def test_a_malformed_id_fails_but_malformed_measures_do_not(spark, ansi):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
-    source = small_frame(session, [(" 12", "?"), (None, "1"), ("x", "1")], "id string, fat_100g string")
+    rows = [(" 12", "?"), (None, "1"), ("x", "1")]
+    source = small_frame(session, rows, "id string, fat_100g string")
     readable = cleaning.clean(source.limit(2)).select("id", "fat_100g")
     assert rows_of(readable) == [(None, 1.0), (12, None)]
     with pytest.raises(PySparkException, match="no bigint: x"):
@@ -110,4 +111,5 @@ def test_cleaning_splits_the_source_and_is_idempotent(spark, data_dir, table):
 def test_nan_is_found_in_a_file_whose_statistics_look_fine(spark, tmp_path):
     rows = [(1, "fine", 1.0, 1.0, 1.0), (2, "broken", math.nan, 1.0, 1.0)]
     source = spark.read.parquet(write_table(tmp_path / "raw.parquet", "raw_products", rows))
-    assert rows_of(cleaning.broken_bounds(source).drop("amount")) == [(2, "broken", "energy_100g", "nan")]
+    broken = cleaning.broken_bounds(source).drop("amount")
+    assert rows_of(broken) == [(2, "broken", "energy_100g", "nan")]

@@ -33,7 +33,8 @@ def test_settings_come_from_the_file_and_the_environment(tmp_path):
     assert plain.predictions == "hdfs:///marts/food/latest.parquet"
     assert (plain.artifacts, plain.history_table) == ("file:///models", "assignments")
     assert (plain.model_override, plain.database.password) == (None, "from-file")
-    other = load_settings(str(file), "/other", {MODEL_VARIABLE: "/m", PASSWORD_VARIABLE: "from-shell"})
+    environment = {MODEL_VARIABLE: "/m", PASSWORD_VARIABLE: "from-shell"}
+    other = load_settings(str(file), "/other", environment)
     assert (other.predictions, other.preferred_models[0]) == ("/other/latest.parquet", "/m")
     assert other.database.password == "from-shell"
 

@@ -78,7 +78,13 @@ def test_distant_key_ranges_are_read_in_even_parts(spark, database):
 
 @pytest.mark.parametrize(
     ("keys", "schema"),
-    [([], "id int"), ([None] * 3, "id int"), ([1, 7, 7, 7, 7], "id int"), ([0.5, 1.5], "id double"), ([1, 2], "code int")],
+    [
+        ([], "id int"),
+        ([None] * 3, "id int"),
+        ([1, 7, 7, 7, 7], "id int"),
+        ([0.5, 1.5], "id double"),
+        ([1, 2], "code int"),
+    ],
 )
 def test_tables_that_cannot_be_divided_evenly_are_still_read_whole(spark, database, keys, schema):
     database.append(small_frame(spark, zip(keys), schema), "lumpy")

@@ -12,7 +12,7 @@ from larder.operators.edits import IS_LATE, cluster_as_of
 from larder.operators.history import distinct_product_estimates, run_counts
 from larder.plans import history_sql, preparation_sql, publishing_sql
 from larder.plans.trial import FULL_MODEL, RUN_TIME, copy_history, saved_model
-from larder.schema import EDIT_SCHEMA, FEATURE_SCHEMA, HISTORY_SCHEMA
+from larder.schema import EDIT_SCHEMA, FEATURE_SCHEMA
 from larder.sources.catalog import read_table
 from larder.sources.history import ParquetHistory
 from tests.comparing import assert_matches_sql
@@ -87,7 +87,8 @@ def test_redoing_one_run_replaces_only_that_run(spark, tmp_path):
     path, first, second = str(tmp_path / "backfill"), utc("02-01"), utc("03-01")
     upkeep.backfill(edits, FAT_MODEL, [second, first], path)
     upkeep.backfill(edits.where("id = 1"), FAT_MODEL.with_centres([[5]]), [second], path)
-    assert rows_of(upkeep.read_backfill(spark, path)) == [(1, 0, second), (1, 1, first), (2, 0, first)]
+    expected = [(1, 0, second), (1, 1, first), (2, 0, first)]
+    assert rows_of(upkeep.read_backfill(spark, path)) == expected
     upkeep.backfill(edits.limit(0), FAT_MODEL, [first], path)
     assert rows_of(upkeep.read_backfill(spark, path)) == [(1, 0, second)]
 
@@ -102,6 +103,7 @@ def test_many_runs_are_restated_in_several_passes(spark, sample_dir, tmp_path, m
 
 
 def test_slicing_busy_products_does_not_change_their_as_of_clusters(spark, data_dir):
-    edits, history = (read_table(spark, data_dir, t) for t in ("product_edits", "prediction_history"))
+    edits = read_table(spark, data_dir, "product_edits")
+    history = read_table(spark, data_dir, "prediction_history")
     sliced = cluster_as_of(edits, history, rows_per_slice=2)
     assert_matches_sql(sliced, history_sql.EDIT_CLUSTERS_AS_OF, data_dir)

@@ -21,20 +21,22 @@ UNSCALED = CentroidModel([[0] * 7], [ModelInput(name, 0, 0, 1) for name in MEASU
 def from_all_pairs(ids, points, count=5):
     rows = []
     for product, gaps in zip(ids, np.sqrt(squared_gaps(points, points)), strict=True):
-        others = sorted((gap, other) for gap, other in zip(gaps, ids, strict=True) if other != product)
+        others = sorted(pair for pair in zip(gaps, ids, strict=True) if pair[1] != product)
         rows += [(product, n + 1, other, gap) for n, (gap, other) in enumerate(others[:count])]
     return sorted(rows)
 
 
 def search(spark, points, **options):
     rows = [(number, *point) for number, point in enumerate(points.tolist())]
-    return rows_of(nearest_neighbours(small_frame(spark, rows, FEATURE_SCHEMA), UNSCALED, **options))
+    features = small_frame(spark, rows, FEATURE_SCHEMA)
+    return rows_of(nearest_neighbours(features, UNSCALED, **options))
 
 
 def test_similar_products_are_the_true_nearest(spark, any_dir):
     features = local_features(any_dir).dropna()
     points = points_of(features, saved_model(spark, any_dir, FULL_MODEL))
-    assert np.allclose(rows_of(similar_products(spark, any_dir)), from_all_pairs(features.index, points))
+    found, expected = similar_products(spark, any_dir), from_all_pairs(features.index, points)
+    assert rows_of(found) == [(*keys, pytest.approx(distance)) for *keys, distance in expected]
 
 
 @pytest.mark.parametrize(
@@ -57,7 +59,7 @@ def test_a_product_with_few_others_gets_them_all(spark, size):
 
 
 @settings(max_examples=30, deadline=None, database=None)
-@given(st.integers(0, 2**32), st.integers(6, 600), st.integers(1, 7), st.sampled_from([2, 5, 10**6]))
+@given(st.integers(0), st.integers(6, 600), st.integers(1, 7), st.sampled_from([2, 5, 10**6]))
 def test_the_search_within_a_task_is_exact(seed, size, dimensions, levels):
     generator = np.random.default_rng(seed)
     ids, points = generator.permutation(size), generator.integers(0, levels, (size, dimensions)) / 4

@@ -59,9 +59,14 @@ def test_history_is_shuffled_by_product_once_and_never_joined(spark, sample_dir,
     assert "Join" not in text
 
 
-@pytest.mark.parametrize("plan", [quality.unreadable_values_top, clusters.category_cluster_totals])
-def test_top_rows_per_group_are_cut_before_the_shuffle(spark, sample_dir, plan):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(plan(spark, sample_dir)))
+def test_top_rows_per_group_are_cut_before_the_shuffle(spark, sample_dir):
+    assert "row_number(), 20, Partial" in plan_of(quality.unreadable_values_top(spark, sample_dir))
+
+
+def test_a_products_edits_are_reduced_before_the_shuffle(spark, sample_dir):
+    plan = plan_of(clusters.category_cluster_totals(spark, sample_dir))
+    assert "partial_max(struct(edited_at" in plan
+    assert "Window" not in plan
 
 
 @pytest.mark.parametrize(

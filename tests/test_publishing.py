@@ -50,7 +50,7 @@ def test_nothing_is_published_without_a_snapshot(spark, mart):
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1_000])
-def test_rows_that_would_break_constraints_are_quarantined(spark, mart, monkeypatch, broadcast_rows):
+def test_rows_that_break_constraints_are_quarantined(spark, mart, monkeypatch, broadcast_rows):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", broadcast_rows)
     write_table(mart.predictions, "pending_predictions", AWKWARD["pending_predictions"])
     report = publish(spark, mart, AT)
@@ -142,7 +142,9 @@ def test_a_cycle_resumes_after_its_finished_stages_and_ignores_leftovers(spark,
     assert run_cycle(spark, mart, AT).stages == ()
 
 
-@pytest.mark.parametrize(("replaced", "stages"), [(False, ("publish",)), (True, ("score", "publish"))])
+@pytest.mark.parametrize(
+    ("replaced", "stages"), [(False, ("publish",)), (True, ("score", "publish"))]
+)
 def test_a_cycle_publishes_only_its_own_predictions(spark, stocked, monkeypatch, replaced, stages):
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(cycle, "publish", stop)

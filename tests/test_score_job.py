@@ -97,7 +97,7 @@ def test_ids_are_made_up_only_without_an_id_column(spark):
         (DecisionTreeClassifier, {"maxDepth": 2, "predictionCol": "prediction"}),
     ],
 )
-def test_any_mllib_model_scores_as_it_does_by_itself(spark, mart, sample_dir, predictor, parameters):
+def test_any_mllib_model_scores_as_it_does_alone(spark, mart, sample_dir, predictor, parameters):
     products = read_table(spark, sample_dir, "product_features")
     stages = [
         Imputer(inputCols=["fat_100g", "salt_100g"], outputCols=["fat", "salt"]),
@@ -105,7 +105,8 @@ def test_any_mllib_model_scores_as_it_does_by_itself(spark, mart, sample_dir, pr
         MinMaxScaler(inputCol="raw", outputCol="features"),
         predictor(**parameters),
     ]
-    fitted = Pipeline(stages=stages).fit(products.selectExpr("*", "int(fat_100g > 9 <=> true) label"))
+    labelled = products.selectExpr("*", "if(fat_100g > 9, 1, 0) AS label")
+    fitted = Pipeline(stages=stages).fit(labelled)
     PipelineModel([*fitted.stages[:2], PipelineModel(fitted.stages[2:])]).save(mart.full_model)
     score(spark, mart, dataset=table_path(sample_dir, "product_features"))
     expected = fitted.transform(products).select("id", parameters["predictionCol"])

@@ -17,7 +17,8 @@ from tests.tables import features
 
 
 def failing_rows(spark):
-    return spark.range(0, 100, numPartitions=4).selectExpr("if(id < 99, id, raise_error('lost')) id")
+    rows = spark.range(0, 100, numPartitions=4)
+    return rows.selectExpr("if(id < 99, id, raise_error('lost')) AS id")
 
 
 @pytest.mark.parametrize("name", ["features.parquet", "features.csv"])
@@ -130,8 +131,13 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
 
 @pytest.mark.parametrize("max_loads", [1, 2, 16])
 def test_the_newest_row_wins_however_loads_are_merged(spark, tmp_path, max_loads):
-    table = LatestTable(spark, str(tmp_path), "id int, at int, value string", "id", ["at"], max_loads)
-    loads = [[(1, None, "base"), (2, None, "base")], [(1, 5, None), (1, 4, "x")], [(1, 3, "late"), (3, 1, "new")]]
+    schema = "id int, at int, value string"
+    table = LatestTable(spark, str(tmp_path), schema, "id", ["at"], max_loads)
+    loads = [
+        [(1, None, "base"), (2, None, "base")],
+        [(1, 5, None), (1, 4, "older")],
+        [(1, 3, "late"), (3, 1, "new")],
+    ]
     for load in [*loads, loads[1]]:
         table.upsert(small_frame(spark, load, table.schema))
     assert rows_of(table.read()) == [(1, 5, None), (2, None, "base"), (3, 1, "new")]

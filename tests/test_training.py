@@ -64,7 +64,8 @@ def test_a_model_from_a_sample_fits_the_products_held_out(spark, larger_dir):
     result = by_id(training.train_fast_model(spark, larger_dir))
     held_out = standardised(local_features(larger_dir))[~result.in_sample]
     assert result.in_sample.sum() == pytest.approx(2_000, rel=0.05)
-    assert cost_of(held_out, result.cluster[~result.in_sample].to_numpy()) <= 1.4 * best_cost(held_out, 8)
+    labels = result.cluster[~result.in_sample].to_numpy()
+    assert cost_of(held_out, labels) <= 1.4 * best_cost(held_out, 8)
 
 
 def test_a_small_table_is_its_own_sample(spark, awkward_dir):
@@ -92,7 +93,8 @@ def test_a_sweep_saves_and_truly_rates_every_candidate(spark, data_dir, mart):
         assert (name, candidate.products) == (f"model_k{candidate.k}", len(points))
         assert candidate.cost == pytest.approx(gaps.min(axis=1).sum())
         assert candidate.cost <= 1.3 * best_cost(points, candidate.k) + 1e-9
-        assert candidate.silhouette == pytest.approx(silhouettes(points, gaps.argmin(axis=1)).mean())
+        scores = silhouettes(points, gaps.argmin(axis=1))
+        assert candidate.silhouette == pytest.approx(scores.mean())
     choice = json.loads(Path(mart.artifacts, train.CHOICE_FILE).read_text())
     assert choice["model_name"] == max(candidates, key=lambda name: candidates[name].silhouette)
 
@@ -109,7 +111,8 @@ def test_fits_that_share_passes_stay_apart_and_find_rare_points(spark):
 
 def test_subclusters_are_close_to_the_best_and_keep_the_labels(spark, any_dir):
     model = saved_model(spark, any_dir, FULL_MODEL)
-    points, result = points_of(local_features(any_dir), model), by_id(training.split_clusters(spark, any_dir))
+    points = points_of(local_features(any_dir), model)
+    result = by_id(training.split_clusters(spark, any_dir))
     assert list(result.cluster) == list(nearest(points, model.centres))
     for cluster, members in result.groupby("cluster"):
         inside = points[result.cluster == cluster]
@@ -127,7 +130,8 @@ def test_refitting_follows_lloyds_iterations_exactly(spark, any_dir):
     result = training.refit_centres(spark, any_dir).collect()
     assert len(result) == centres.size
     for cluster, measure, coordinate, count in result:
-        assert coordinate == pytest.approx(centres[cluster, model.measures.index(measure)], abs=1e-9)
+        expected = centres[cluster, model.measures.index(measure)]
+        assert coordinate == pytest.approx(expected, abs=1e-9)
         assert count == members[cluster]
 
 
@@ -135,7 +139,8 @@ def test_refitting_follows_lloyds_iterations_exactly(spark, any_dir):
 @given(st.integers(1, 6), st.sampled_from([2, 4, 10**12]), st.randoms(use_true_random=True))
 def test_the_best_labelling_is_the_first_best_permutation(k, limit, random):
     overlaps = [[random.randrange(limit) for _ in range(k)] for _ in range(k)]
-    best = max(permutations(range(k)), key=lambda labels: sum(map(list.__getitem__, overlaps, labels)))
+    table = np.array(overlaps)
+    best = max(permutations(range(k)), key=lambda labels: table[range(k), labels].sum())
     assert best_labelling(overlaps) == list(best)
 
 
@@ -143,7 +148,8 @@ def test_the_aligned_model_keeps_most_labels_of_the_last_run(spark, sample_dir,
     features, model = features_and_model(spark, sample_dir)
     local = local_features(sample_dir)
     shifted = (nearest(points_of(local, model), model.centres) + 3) % model.k
-    rows = [(p, int(c), tables.utc("02-01")) for p, c in zip(local.index[5:], shifted[5:], strict=True)]
+    published = zip(local.index[5:], shifted[5:], strict=True)
+    rows = [(product, cluster, tables.utc("02-01")) for product, cluster in published]
     rows += [(product, 0, tables.utc("01-01")) for product in local.index]
     rows += [(local.index[0], 99, tables.utc("02-01"))]
     history = small_frame(spark, rows, "id bigint, cluster int, processed_at timestamp")
@@ -155,7 +161,8 @@ def test_the_aligned_model_keeps_most_labels_of_the_last_run(spark, sample_dir,
 
 
 def test_without_history_the_labels_stay(spark, empty_dir):
-    assert rows_of(training.align_cluster_labels(spark, empty_dir)) == [(n, n, 0, 0) for n in range(5)]
+    result = training.align_cluster_labels(spark, empty_dir)
+    assert rows_of(result) == [(cluster, cluster, 0, 0) for cluster in range(5)]
 
 
 def test_a_resample_is_as_large_as_the_table_and_misses_about_a_third(spark):
@@ -177,7 +184,8 @@ def test_real_clusters_are_stable_and_arbitrary_cuts_are_not(spark):
 
 def test_stability_has_a_row_for_every_centre(spark, any_dir):
     model = saved_model(spark, any_dir, FULL_MODEL)
-    sizes = np.bincount(nearest(points_of(local_features(any_dir), model), model.centres), None, model.k)
+    labels = nearest(points_of(local_features(any_dir), model), model.centres)
+    sizes = np.bincount(labels, minlength=model.k)
     report = training.cluster_stability(spark, any_dir).orderBy("cluster").collect()
     assert [row.products for row in report] == list(sizes)
     assert all(0 < row.lowest_jaccard <= row.mean_jaccard + 1e-12 for row in report if row.products)
@@ -187,7 +195,9 @@ def test_assembled_vectors_can_be_scored_and_their_scaling_reused(spark, mart, t
     rows = [tables.features(n, fat=fat, salt=2) for n, fat in enumerate([1, 3, 5, None])]
     train.assemble(small_frame(spark, rows, FEATURE_SCHEMA), mart.vectors)
     save_model(spark, CentroidModel([[0] * 7, [0, 0, 1, 0, 0, 0, 0]]), mart.fast_model)
-    assert rows_of(spark.read.parquet(score(spark, mart).output)) == [(0, 0), (1, 0), (2, 1), (3, 0)]
-    later, path = small_frame(spark, [tables.features(9, fat=7)], FEATURE_SCHEMA), str(tmp_path / "v")
+    score(spark, mart)
+    assert rows_of(spark.read.parquet(mart.predictions)) == [(0, 0), (1, 0), (2, 1), (3, 0)]
+    later = small_frame(spark, [tables.features(9, fat=7)], FEATURE_SCHEMA)
+    path = str(tmp_path / "later")
     train.assemble(later, path, train.load_scaling(spark, mart.vectors))
     assert rows_of(spark.read.parquet(path)) == [(9, [0, 0, 2, 0, 0, 0, 0])]
