@@ -25,9 +25,10 @@ def find_fields(rows: DataFrame, names: Iterable[str]) -> dict[str, StructField]
 
 def require_field(rows: DataFrame, *alternatives: str) -> StructField:
     """The first of the alternative columns that `rows` has."""
-    for field in find_fields(rows, alternatives).values():
-        return field
-    raise MissingColumnError(f"expected a column {' or '.join(alternatives)}, found {rows.columns}")
+    found = list(find_fields(rows, alternatives).values())
+    if not found:
+        raise MissingColumnError(f"no column {' or '.join(alternatives)} among {rows.columns}")
+    return found[0]
 
 
 def compute_once(
@@ -37,7 +38,8 @@ def compute_once(
 
     Catalyst pushes a filter below a projection by pasting the projected expression into every
     place where the filter uses it, which multiplies the cost of parsing or scoring. A filter cannot
-    pass a generator, so the values are handed on through a generator of one row.
+    pass a generator, so the values are handed on through a generator of one row. Helper columns
+    that only the expressions need can be named in `drop`.
     """
     drafts = {name: f"_draft_{position}" for position, name in enumerate(expressions)}
     kept = [name for name in rows.columns if name not in drop]

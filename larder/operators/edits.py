@@ -1,8 +1,10 @@
 """Reading the edit log, in which an edit is a whole record and may be delivered more than once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,21 @@ EDIT_ORDER = ("edited_at", "edit_id")
 IS_LATE = later_by_more_than("received_at", "edited_at", timedelta(hours=1))
 
 
+def first_deliveries(edits: DataFrame) -> DataFrame:
+    """One row per `edit_id` of a table or a stream.
+
+    On a stream Spark shuffles every copy to the task that remembers its key. Thinning each Arrow
+    batch first keeps a flood of repeats of one edit from landing on a single task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["edit_id"].to_numpy(), return_index=True)[1])
+
+    thinned = edits.mapInArrow(thin, edits.schema) if edits.isStreaming else edits
+    return thinned.dropDuplicates(["edit_id"])
+
+
 def valid_product_edits(edits: DataFrame) -> DataFrame:
     """The edits that can change a product: parsed, within bounds and with an id."""
     return keep_valid(conform(edits.where("id IS NOT NULL")))
@@ -72,15 +89,17 @@ def cluster_as_of(
     """Each distinct edit with the `cluster` and `processed_at` last published by its `edited_at`.
 
     Edits and history rows are sorted into one timeline per product, and the last assignment is
-    carried forward. A product with very many edits, or the null id, is cut into slices by
-    `edit_id`, each with its own copy of the product's history. Repeat deliveries end up next to
-    each other in that order, so one shuffle does everything.
+    carried forward. Repeat deliveries end up next to each other, so for most products one shuffle
+    does everything. The edits of a very busy product, or of the null id, first lose their repeats
+    and are then cut into slices by `edit_id`, each with its own copy of the product's history.
     """
     hot = hot_key_slices(edits, "id", rows_per_slice)
     pairs = ", ".join(f"{key}L, {count}" for key, count in hot.items())
-    keys = ", ".join(f"{key}L" for key in hot)
-    slices = f"if(id IN ({keys}), map({pairs})[id], 1)" if hot else "1"
-    asked = edits.selectExpr(
+    is_hot = f"id IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
+    slices = f"if({is_hot}, map({pairs})[id], 1)" if hot else "1"
+    narrow, is_busy = edits.select("edit_id", "id", "edited_at"), F.expr(f"id IS NULL OR {is_hot}")
+    deliveries = narrow.where(~is_busy).unionByName(narrow.where(is_busy).distinct())
+    asked = deliveries.selectExpr(
         "id",
         f"if(id IS NULL, edit_id, pmod(xxhash64(edit_id), {slices})) AS slice",
         "edited_at AS at",

@@ -11,7 +11,7 @@ from larder.frames import compute_once, one_row_each, small_frame
 from larder.functions.measures import bin_of, in_bounds, is_valid, parse_decimal
 from larder.functions.times import utc_day, utc_month
 from larder.operators.cleaning import conform, keep_valid
-from larder.operators.edits import IS_LATE
+from larder.operators.edits import IS_LATE, first_deliveries
 from larder.operators.keyed import top_per_group
 from larder.schema import MEASURE_NAMES, MEASURES
 
@@ -71,7 +71,7 @@ def daily_quality(edits: DataFrame) -> DataFrame:
         f"{IS_LATE} AS late",
     )
     flagged = (F.expr(f"count_if({flag}) AS {flag}") for flag in ("rejected", "without_id", "late"))
-    days = verdicts.dropDuplicates(["edit_id"]).groupBy("edit_day")
+    days = first_deliveries(verdicts).groupBy("edit_day")
     return days.agg(F.expr("count(*) AS edits"), *flagged)
 
 

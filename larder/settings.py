@@ -24,6 +24,7 @@ class MartSettings:
     Without one, the `raw_products` and `history` folders take their places.
     """
 
+    # The usual places of the datasets.
     raw_products: str = "data/raw/products.parquet"
     features: str = "data/clean/features.parquet"
     vectors: str = "data/clean/products_features.parquet"
@@ -31,14 +32,18 @@ class MartSettings:
     predictions: str = "data/out/predictions.parquet"
     history: str = "data/out/history"
     archive: str = "data/out/archive"
+    backfill: str = "data/out/backfill"
+    streams: str = "data/streams"
     quarantine: str = "data/quarantine"
     runs: str = "data/runs"
 
+    # The usual places of the models, most preferred first.
     model_override: str | None = None
     fast_model: str = "data/out/kmeans_model_fast"
     full_model: str = "data/out/kmeans_model"
     artifacts: str = "artifacts/kmeans"
 
+    # The database and the usual names of its two tables.
     database: Database | None = None
     raw_table: str = "raw_products"
     history_table: str = "predictions"

@@ -30,6 +30,8 @@ def read_snapshot(spark: SparkSession, path: str, schema: str | None = None) ->
     whose writer has not finished is refused.
     """
     storage = Storage(spark)
+    if not storage.exists(path):
+        raise DatasetNotFoundError(f"no dataset at {path}")
     if storage.exists(join(path, "_temporary")):
         raise StorageError(f"{path} is half-written: its job is still running or has broken off")
     if _is_csv_name(path) or storage.count(path, "*.{csv,csv.gz}"):

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from larder.frames import small_frame
 from larder.models.centroid import CentroidModel
 from larder.operators.cleaning import conform, invalid_as_typed, keep_valid
-from larder.operators.edits import EDIT_ORDER, edit_assignments
+from larder.operators.edits import EDIT_ORDER, edit_assignments, first_deliveries
 from larder.operators.quality import daily_quality
 from larder.schema import CLEAN_EDIT_SCHEMA, MEASURE_NAMES
 from larder.sources.storage import Storage
@@ -29,7 +29,7 @@ def clean_edits(
     outputs = {"features": (valid, features), "quarantine": (invalid_as_typed(edits), quarantine)}
     queries = []
     for name, (rows, path) in outputs.items():
-        writer = rows.dropDuplicates(["edit_id"]).writeStream.format("parquet").option("path", path)
+        writer = first_deliveries(rows).writeStream.format("parquet").option("path", path)
         queries.append(schedule.start(edits.sparkSession, writer, name))
     return queries
 

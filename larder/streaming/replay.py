@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.times import count_earlier, from_micros
 from larder.sources.storage import Storage, join, scratch_folder
-from larder.streaming.runtime import Schedule, arriving_files
+from larder.streaming.runtime import Schedule, arriving_files, run_to_end
 
 Job = Callable[[DataFrame, Schedule], Sequence[StreamingQuery]]
 
@@ -33,16 +33,6 @@ def replay(rows: DataFrame, job: Job, deliveries: int = 3, in_order_of: str | No
             run_to_end(job(stream, schedule))
 
 
-def run_to_end(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for a job's queries. If one fails, the others are stopped and its error is raised."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def _portion(rows: DataFrame, deliveries: int, in_order_of: str | None) -> Column:
     if in_order_of is None:
         return F.floor(F.rand(seed=0) * deliveries)

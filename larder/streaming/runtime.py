@@ -1,6 +1,6 @@
 """Reading arriving files and starting queries that can be stopped and resumed."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -53,6 +53,17 @@ class Schedule:
             return writer.start()
 
 
+def run_to_end(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for a job's queries. If one fails, the others are stopped and its error is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for just as long as a starting query takes to copy them."""

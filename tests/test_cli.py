@@ -5,12 +5,13 @@ from pathlib import Path
 import pytest
 
 from larder import cli
-from larder.errors import StorageError
+from larder.errors import ModelMismatchError, StorageError
 from larder.jobs.publish import open_history
-from larder.models.store import save_model
+from larder.jobs.upkeep import read_backfill
+from larder.models.store import load_model, save_model
 from larder.settings import MODEL_VARIABLE, PASSWORD_VARIABLE, load_settings
 from tests.helpers import FAT_MODEL, rows_of
-from tests.tables import AWKWARD, utc, write_table
+from tests.tables import AWKWARD, edit, features, utc, write_table
 
 # The host and the credentials are made up.
 SETTINGS_FILE = """
@@ -71,6 +72,55 @@ def test_a_mart_is_run_from_nothing_by_commands(spark, mart, tmp_path, capsys):
     assert " 12|" in capsys.readouterr().out
 
 
+def test_model_commands_leave_models_that_score(spark, mart, tmp_path):
+    write_table(mart.features, "product_features", [features(1, fat=10), features(2, fat=90)])
+    save_model(spark, FAT_MODEL, mart.full_model)
+    for command in (
+        f"refit --output {tmp_path}/refitted",
+        f"align --model {tmp_path}/refitted --output {tmp_path}/aligned",
+        f"export --model {tmp_path}/aligned --output {tmp_path}/exported",
+        "sample",
+        "assemble",
+        f"score --input {mart.sample} --model {tmp_path}/exported",
+    ):
+        cli.run(spark, [*command.split(), "--root", str(tmp_path)])
+    assert load_model(spark, f"{tmp_path}/aligned").centres == ((1.0,), (9.0,))
+    assert rows_of(spark.read.parquet(mart.predictions)) == [(1, 0), (2, 1)]
+    assert spark.read.parquet(mart.vectors).count() == 2
+    with pytest.raises(ModelMismatchError, match="staged"):
+        cli.run(spark, ["sample", f"--model={tmp_path}/exported", f"--root={tmp_path}"])
+
+
+def test_chosen_runs_are_backfilled(spark, mart, tmp_path):
+    log = write_table(tmp_path / "edits.parquet", "product_edits", [edit(1, 7, "01-01", fat="50")])
+    save_model(spark, FAT_MODEL, mart.full_model)
+    cli.run(spark, ["backfill", "--edits", log, "--runs", "2025-02-01", f"--root={tmp_path}"])
+    assert rows_of(read_backfill(spark, mart.backfill)) == [(7, 1, utc("02-01"))]
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "result"),
+    [
+        ("stream-clean", "product_edits", "streams/stream-clean/features/part-*"),
+        ("stream-assign", "product_edits", "streams/stream-assign/assignments/load-*"),
+        ("stream-quality", "product_edits", "streams/stream-quality/days/load-*"),
+        ("stream-publish", "product_features", "out/history/load-*"),
+        ("stream-centres", "product_features", "streams/stream-centres/models/*/model.json"),
+        ("stream-count", "prediction_history", "streams/stream-count/counts/load-*"),
+        ("stream-alert", "prediction_history", "streams/stream-alert/alerts/load-*"),
+    ],
+)
+def test_a_stream_command_works_off_its_inbox_once(spark, mart, tmp_path, command, table, result):
+    write_table(tmp_path / "inbox" / "first.parquet", table, AWKWARD[table])
+    save_model(spark, FAT_MODEL, mart.full_model)
+    written = []
+    for _ in range(2):
+        cli.run(spark, [command, f"--inbox={tmp_path}/inbox", f"--root={tmp_path}"])
+        written.append(set(tmp_path.glob(f"data/{result}")))
+    assert written[0]
+    assert written[0] == written[1]
+
+
 def test_a_plan_is_run_by_name_and_never_writes_among_its_tables(spark, awkward_dir, tmp_path):
     command = ["plan", "row_count", "--data", awkward_dir, "--output"]
     cli.run(spark, [*command, str(tmp_path)])

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.operators.cleaning import clean
-from larder.operators.edits import cluster_as_of
+from larder.operators.edits import cluster_as_of, first_deliveries
 from larder.operators.scoring import score
 from larder.plans import clusters, history, preparation, publishing, quality, scoring
 from larder.plans.trial import FAST_MODEL, saved_model
 from larder.sources.catalog import read_table
+from larder.streaming.runtime import Schedule, arriving_files
 from tests.helpers import plan_of
 
 # HotSpot interprets methods with more bytecode than this instead of compiling them.
@@ -111,3 +112,14 @@ def test_a_product_with_a_third_of_all_edits_is_spread_over_tasks(fixed_plans):
     assert sum(sizes) == 90_000
     assert max(sizes) < 1.5 * 90_000 / 8
     assert result.where("cluster = 1").count() == 30_000
+
+
+def test_a_flood_of_repeats_is_thinned_before_a_stream_shuffles_it(spark, tmp_path):
+    inbox, deliveries = str(tmp_path / "inbox"), spark.range(0, 60_000, numPartitions=2)
+    deliveries.selectExpr("least(id, 9) AS edit_id").write.parquet(inbox)
+    once = first_deliveries(arriving_files(spark, inbox, "edit_id bigint"))
+    query = Schedule(str(tmp_path)).start(spark, once.writeStream.format("noop"), "checkpoint")
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 10
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
