@@ -35,7 +35,7 @@ class PublishReport:
     at: datetime
     appended: int
     set_aside: int
-    preview: tuple[Row, ...] = ()
+    preview: tuple[Row, ...]
 
 
 def open_history(spark: SparkSession, settings: MartSettings) -> History:
@@ -60,11 +60,7 @@ def publish(
     snapshot = read_snapshot(spark, settings.predictions)
     if not find_fields(snapshot, ["id"]):
         snapshot = _numbered_once(snapshot, join(settings.runs, f"{run_label(at)}-numbered"))
-    report = publish_rows(snapshot, history, at, settings.quarantine)
-    preview = tuple(history.read_run(at).take(PREVIEW_ROWS))
-    for row in preview:
-        log.info("  id %d is in cluster %d", row.id, row.cluster)
-    return PublishReport(at, report.appended, report.set_aside, preview)
+    return publish_rows(snapshot, history, at, settings.quarantine)
 
 
 def publish_rows(
@@ -85,9 +81,13 @@ def publish_rows(
             folder = join(quarantine, "predictions", run_label(at))
             set_aside = replace_snapshot(unpublishable(predictions, ranges, conflicts), folder)
             log.warning("%d predictions cannot be published; see %s", set_aside, folder)
-        appended = history.append_run(agreed_labels(ranges), at)
+        assignments = agreed_labels(ranges)
+        appended = history.append_run(assignments, at)
+        preview = tuple(assignments.take(PREVIEW_ROWS)) if appended else ()
     log.info("appended %d rows to the history as the run of %s", appended, at.isoformat())
-    return PublishReport(at, appended, set_aside)
+    for row in preview:
+        log.info("  id %d is in cluster %d", row.id, row.cluster)
+    return PublishReport(at, appended, set_aside, preview)
 
 
 def publish_changes(snapshot: DataFrame, history: History, at: datetime | None = None) -> DataFrame:

@@ -144,7 +144,9 @@ def principal_map(features: DataFrame, model: CentroidModel) -> DataFrame:
 def _two_leading_axes(lower_triangle: np.ndarray) -> list[np.ndarray]:
     """Unit eigenvectors whose entry of greatest magnitude is positive; a line has no second one."""
     vectors = np.linalg.eigh(lower_triangle).eigenvectors.T[::-1]
-    signed = [axis * np.sign(axis[np.abs(axis).round(12).argmax()]) for axis in vectors]
+    # Magnitudes that differ only in their last digits are a tie, which the first entry wins.
+    greatest = np.abs(vectors) >= np.abs(vectors).max(axis=1, keepdims=True) - 1e-12
+    signed = [axis * np.sign(axis[ties][0]) for axis, ties in zip(vectors, greatest, strict=True)]
     return [*signed, np.zeros(len(vectors))][:2]
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
-ROWS_PER_SLICE = 200_000
+ROWS_PER_SLICE = 50_000
 MAX_HOT_KEYS = 4_096
 MAX_SLICES = 16_384
-_SAMPLED_ROWS_PER_SLICE = 200
+_SAMPLED_ROWS_PER_SLICE = 50
 
 
 def fits_broadcast(rows: int) -> bool:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.frames import small_frame, union_all
 from larder.functions.draws import random_long
 
 _BAND_BITS = 14
@@ -19,15 +20,14 @@ def sample_each_cluster(scored: DataFrame, one_in: int = 10, seed: int = 0) -> D
     drawn = scored.selectExpr("*", f"{draw} AS _draw", f"{draw} >> {64 - _BAND_BITS} AS _band")
     quota = f"(sum(count) OVER (PARTITION BY cluster) + {one_in - 1}) div {one_in}"
     taken_before = "sum(count) OVER (PARTITION BY cluster ORDER BY _band) - count"
-    bands = drawn.groupBy("cluster", "_band").count()
-    # One row per cluster: its last band, and how many rows are still due from that.
-    last_bands = (
-        bands.selectExpr("*", f"{quota} - ({taken_before}) AS _due")
-        .where("_due BETWEEN 1 AND count")
-        .selectExpr("cluster", "_band AS _last", "_due")
-    )
+    counts = drawn.groupBy("cluster", "_band").count()
+    bands = counts.selectExpr("*", f"{quota} - ({taken_before}) AS _due")
+    # One row per cluster: its last band, and how many rows are still due from that. Both branches
+    # below need these rows, so they are fetched rather than worked out twice.
+    cuts = bands.where("_due BETWEEN 1 AND count").drop("count").collect()
+    last_bands = small_frame(scored.sparkSession, cuts, "cluster int, _last bigint, _due bigint")
     placed = drawn.join(F.broadcast(last_bands), "cluster")
     rank = "row_number() OVER (PARTITION BY cluster ORDER BY _draw, id)"
     contested = placed.where("_band = _last").selectExpr("*", f"{rank} AS _rank")
     winners = (placed.where("_band < _last"), contested.where("_rank <= _due"))
-    return DataFrame.unionByName(*(rows.select(*scored.columns) for rows in winners))
+    return union_all(rows.select(*scored.columns) for rows in winners)

@@ -1,25 +1,16 @@
 """Reading and appending to a relational database over JDBC, in parallel."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
-from larder.frames import find_fields
+from larder.frames import find_fields, union_all
+from larder.sources.key_ranges import KeyRange, balanced_cuts
 
-_SLICES_PER_PROBE = 32
-
-
-class KeyRange(NamedTuple):
-    """A stretch of key values and the number of rows in it."""
-
-    lowest: int
-    highest: int
-    rows: int
+_SEEKS_PER_STATEMENT = 64
 
 
 @dataclass(frozen=True)
@@ -27,7 +18,7 @@ class Database:
     """A JDBC connection and how hard it may be used.
 
     `options` are handed to Spark's JDBC source as they are. `connections` bounds the number of
-    tasks that use the database at once, and a read gets one of them for every `rows_per_task` rows.
+    tasks that use the database at once. A table of up to `small_table_rows` is not worth dividing.
     """
 
     url: str = field(repr=False)
@@ -35,49 +26,68 @@ class Database:
     password: str | None = field(default=None, repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
-    rows_per_task: int = 250_000
+    small_table_rows: int = 250_000
 
-    def read_table(self, spark: SparkSession, table: str, key: str = "id") -> DataFrame:
-        """Every row of a table once, with the schema that the database reports.
+    def read_table(
+        self, spark: SparkSession, table: str, key: str = "id", selection: str | None = None
+    ) -> DataFrame:
+        """Every row of a table, or of a SQL `selection` from it, with the database's own schema.
 
-        Product codes crowd into a few distant ranges, where Spark's equal-width partitions would
-        leave one task with nearly everything. The read is instead divided at key values that give
-        similar row counts. A table without an integer `key` is read over one connection.
+        The read is divided at values of the integer column `key`, which should be indexed, into
+        parts of similar size. A table without such a column is read over one connection.
 
         Column names in capitals, to which many databases fold unquoted names, come in lower case.
         """
-        rows = self._read_in_parts(spark, table, key)
+        source = f"({selection}) selected" if selection else table
+        rows = self._read(spark, source)
+        column = find_fields(rows, [key]).get(key)
+        if column and isinstance(column.dataType, IntegralType):
+            first_rows = rows.limit(self.small_table_rows + 1).count()
+            if not first_rows:
+                rows = rows.where("false")
+            elif first_rows > self.small_table_rows:
+                rows = self._read(spark, source, self._parts(spark, table, column.name))
         return rows.toDF(*(name.lower() if name.isupper() else name for name in rows.columns))
 
-    def query(self, spark: SparkSession, sql: str) -> DataFrame:
-        """The result of a statement that the database works out itself, over one connection."""
-        return spark.read.jdbc(self.url, f"({sql}) answer", properties=self._properties())
-
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows in batches, one transaction per task. The table keeps its definition."""
         properties = {"numPartitions": str(self.connections), **self._properties()}
         rows.write.jdbc(self.url, table, "append", properties)
 
-    def _read_in_parts(self, spark: SparkSession, table: str, key: str) -> DataFrame:
-        undivided = spark.read.jdbc(self.url, table, properties=self._properties())
-        column = find_fields(undivided, [key]).get(key)
-        if column is None or not isinstance(column.dataType, IntegralType):
-            return undivided
-        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        key = dialects.get(self.url).quoteIdentifier(column.name)
-        whole = self._key_ranges(spark, _range_of(table, key))
-        if not whole:
-            return undivided.where("false")
-        cuts = self._balanced_cuts(spark, table, key, whole[0])
+    def _parts(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
+        """Conditions of which every possible row meets exactly one."""
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        key = dialect.quoteIdentifier(column)
+
+        def probe(aggregate: str, ranges: Sequence[KeyRange]) -> dict[KeyRange, int | None]:
+            questions = [
+                (f"{aggregate}({key})", f"{key} BETWEEN {low} AND {high}") for low, high in ranges
+            ]
+            tasks = len(ranges) // _SEEKS_PER_STATEMENT + 1
+            tasks = max(tasks, self.connections) if aggregate == "COUNT" else tasks
+            return dict(zip(ranges, self._ask(spark, table, questions, tasks), strict=True))
+
+        ends = self._ask(spark, table, [(f"MIN({key})", "1 = 1"), (f"MAX({key})", "1 = 1")], 1)
+        cuts = [] if None in ends else balanced_cuts(probe, KeyRange(*ends), self.connections)
         if not cuts:
-            return undivided
-        predicates = [
-            f"{key} < {cuts[0]} OR {key} IS NULL",
-            *(f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts)),
-            f"{key} >= {cuts[-1]}",
+            return None
+        inner = (f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts))
+        return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+
+    def _ask(
+        self, spark: SparkSession, table: str, questions: Sequence[tuple[str, str]], tasks: int
+    ) -> list[int | None]:
+        """For each aggregate and condition, the number that the database works out."""
+        selects = [
+            f"SELECT {number} AS question, {aggregate} AS answer FROM {table} WHERE {condition}"
+            for number, (aggregate, condition) in enumerate(questions)
         ]
-        properties = self._properties()
-        return spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
+        shares = filter(None, (" UNION ALL ".join(selects[task::tasks]) for task in range(tasks)))
+        answers = union_all(self._read(spark, f"({share}) answers") for share in shares)
+        return [answer for _, answer in sorted(answers.coalesce(self.connections).collect())]
+
+    def _read(self, spark: SparkSession, table: str, parts: list[str] | None = None) -> DataFrame:
+        return spark.read.jdbc(self.url, table, predicates=parts, properties=self._properties())
 
     def _properties(self) -> dict[str, str]:
         properties = {
@@ -88,52 +98,3 @@ class Database:
             **self.options,
         }
         return {name: str(value) for name, value in properties.items() if value is not None}
-
-    def _balanced_cuts(
-        self, spark: SparkSession, table: str, key: str, whole: KeyRange
-    ) -> list[int]:
-        """Ascending key values that divide the table into parts of similar size.
-
-        The database counts the keys per slice of a range, using its index. Slices with too many
-        rows are sliced again, and the number of slices depends on `connections`, not on the rows.
-        """
-        parts = min(self.connections, math.ceil(whole.rows / self.rows_per_task))
-        if parts <= 1:
-            return []
-        share = whole.rows / parts
-        waiting, settled = [whole], []
-        while waiting:
-            stretch = waiting.pop()
-            if stretch.rows > share / 2 and stretch.lowest < stretch.highest:
-                waiting += self._key_ranges(spark, _slices_of(table, key, stretch))
-            else:
-                settled.append(stretch)
-        return _cut_by_share(sorted(settled), share)
-
-    def _key_ranges(self, spark: SparkSession, sql: str) -> list[KeyRange]:
-        """The ranges that a probe reports, without the empty ones."""
-        answer = self.query(spark, sql).collect()
-        return [KeyRange(low or 0, high or 0, int(rows)) for low, high, rows in answer if rows]
-
-
-def _range_of(table: str, key: str) -> str:
-    return f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest, COUNT(*) AS total FROM {table}"
-
-
-def _slices_of(table: str, key: str, stretch: KeyRange) -> str:
-    """SQL for the key ranges of equally wide slices: one index range scan each, in any dialect."""
-    width = (stretch.highest - stretch.lowest) // _SLICES_PER_PROBE + 1
-    return " UNION ALL ".join(
-        f"{_range_of(table, key)} "
-        f"WHERE {key} BETWEEN {start} AND {min(start + width - 1, stretch.highest)}"
-        for start in range(stretch.lowest, stretch.highest + 1, width)
-    )
-
-
-def _cut_by_share(ranges: Sequence[KeyRange], share: float) -> list[int]:
-    """Each range joins the part that holds its middle row. A cut starts each part but the first."""
-    starts, passed = {}, 0
-    for stretch in ranges:
-        starts.setdefault((passed + stretch.rows / 2) // share, stretch.lowest)
-        passed += stretch.rows
-    return list(starts.values())[1:]

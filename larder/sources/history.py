@@ -105,10 +105,10 @@ class DatabaseHistory:
 
     def _read_where(self, condition: str) -> DataFrame:
         selection = (
-            "(SELECT id, cluster, CAST(processed_at AS CHAR(29)) AS utc_text "
-            f"FROM {self._table} WHERE {condition}) history"
+            "SELECT id, cluster, CAST(processed_at AS CHAR(29)) AS utc_text "
+            f"FROM {self._table} WHERE {condition}"
         )
-        return self._database.read_table(self.spark, selection).selectExpr(
+        return self._database.read_table(self.spark, self._table, selection=selection).selectExpr(
             "bigint(id) AS id",
             "int(cluster) AS cluster",
             "timestamp(concat(trim(utc_text), 'Z')) AS processed_at",

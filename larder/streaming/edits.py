@@ -30,7 +30,7 @@ def clean_edits(
     queries = []
     for name, (rows, path) in outputs.items():
         writer = first_deliveries(rows).writeStream.format("parquet").option("path", path)
-        queries.append(schedule.start(edits.sparkSession, writer, name))
+        queries.append(schedule.start(edits.sparkSession, writer, name, large_state=True))
     return queries
 
 
@@ -69,4 +69,4 @@ def monitor_quality(
     """Keep the daily counts current. A late edit corrects the day on which it was made."""
     writer = daily_quality(edits).writeStream.outputMode("complete")
     writer = writer.foreachBatch(lambda days, _: table.replace(days))
-    return [schedule.start(edits.sparkSession, writer, "quality")]
+    return [schedule.start(edits.sparkSession, writer, "quality", large_state=True)]

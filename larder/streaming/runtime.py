@@ -42,11 +42,14 @@ class Schedule:
     interval: str | None = None
     partitions: int | None = None
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        """Start one of the job's queries."""
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, name: str, large_state: bool = False
+    ) -> StreamingQuery:
+        """Start one of the job's queries. Large state goes to RocksDB unless the session chose."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", join(self.checkpoint, name)).trigger(**trigger)
-        settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        defaults = _STATE_ON_DISK if large_state else {}
+        settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         with _temporarily(spark, settings):

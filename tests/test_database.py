@@ -1,10 +1,14 @@
 """The JDBC source and sink, against an embedded Derby database that only this process sees."""
 
 import uuid
+from bisect import bisect, bisect_left
+from collections import Counter
 from contextlib import closing
 from dataclasses import replace
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from larder.errors import MartError
@@ -16,6 +20,7 @@ from larder.operators.cleaning import clean
 from larder.schema import HISTORY_SCHEMA, PREDICTION_SCHEMA, RAW_SCHEMA
 from larder.sources.database import Database
 from larder.sources.history import DatabaseHistory
+from larder.sources.key_ranges import KeyRange, balanced_cuts
 from tests.helpers import FAT_MODEL, plan_of, rows_of
 from tests.tables import utc
 
@@ -54,8 +59,9 @@ def set_machine_zone(spark):
 
 def test_an_extract_is_an_exact_copy(spark, mart, database):
     database.append(small_frame(spark, PRODUCTS, RAW_SCHEMA), "goods")
-    settings = mart.changed(database=replace(database, rows_per_task=1), raw_table="goods")
-    assert [extract(spark, settings) for _ in range(2)] == [3, 3]
+    divided = replace(database, connections=2, small_table_rows=1)
+    mart = mart.changed(database=divided, raw_table="goods")
+    assert [extract(spark, mart) for _ in range(2)] == [3, 3]
     stored = spark.read.parquet(mart.raw_products)
     assert stored.dtypes == small_frame(spark, [], RAW_SCHEMA).dtypes
     assert rows_of(stored) == PRODUCTS
@@ -66,10 +72,26 @@ def test_an_extract_needs_a_database(spark, mart):
         extract(spark, mart)
 
 
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(-(2**62), 2**62), st.integers(1, 10**6)), min_size=1))
+def test_cuts_balance_any_crowding_of_keys(crowds):
+    keys = sorted({start + step * number for start, step in crowds for number in range(200)})
+
+    def probe(aggregate, ranges):
+        inside = {r: keys[bisect_left(keys, r.lowest) : bisect(keys, r.highest)] for r in ranges}
+        if aggregate == "COUNT":
+            return {r: len(found) for r, found in inside.items()}
+        return {r: min(found, default=None) for r, found in inside.items()}
+
+    cuts = balanced_cuts(probe, KeyRange(keys[0], keys[-1]), 8)
+    assert len(cuts) == 7
+    assert max(Counter(bisect(cuts, key) for key in keys).values()) <= 1.5 * len(keys) / 8
+
+
 def test_distant_key_ranges_are_read_in_even_parts(spark, database):
     keys = [None, -(2**63), *range(100), *range(2 * 10**12, 2 * 10**12 + 2_700, 3), 2**63 - 1]
     database.append(small_frame(spark, zip(keys), "id bigint"), "sparse")
-    rows = replace(database, connections=5, rows_per_task=10).read_table(spark, "sparse")
+    rows = replace(database, connections=5, small_table_rows=10).read_table(spark, "sparse")
     assert rows_of(rows) == list(zip(keys))
     sizes = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 5
@@ -88,7 +110,8 @@ def test_distant_key_ranges_are_read_in_even_parts(spark, database):
 )
 def test_tables_that_cannot_be_divided_evenly_are_still_read_whole(spark, database, keys, schema):
     database.append(small_frame(spark, zip(keys), schema), "lumpy")
-    assert rows_of(replace(database, rows_per_task=1).read_table(spark, "lumpy")) == list(zip(keys))
+    rows = replace(database, connections=3, small_table_rows=1).read_table(spark, "lumpy")
+    assert rows_of(rows) == list(zip(keys))
 
 
 def test_bounds_are_applied_by_the_database(spark, database):
