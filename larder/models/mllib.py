@@ -1,8 +1,10 @@
 """Exchanging models with Spark MLlib's saved `KMeansModel` and `PipelineModel` folders."""
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import ImputerModel, SQLTransformer, StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import SparkSession
 
@@ -10,7 +12,7 @@ from larder.errors import UnreadableModelError
 from larder.frames import small_frame
 from larder.functions.geometry import scaled
 from larder.functions.text import quoted
-from larder.models.centroid import BARE, CentroidModel
+from larder.models.centroid import BARE, CentroidModel, ModelInput
 from larder.sources.storage import Storage, join, scratch_folder, unique_name
 
 _KMEANS_CLASS = "org.apache.spark.ml.clustering.KMeansModel"
@@ -19,8 +21,8 @@ _KMEANS_CLASS = "org.apache.spark.ml.clustering.KMeansModel"
 def load_mllib_model(spark: SparkSession, path: str) -> CentroidModel | PipelineModel:
     """Load an MLlib folder as the class that its metadata names.
 
-    A k-means model is reduced to its centres, which score faster as expressions. A multi-stage
-    model may hold any stages and is run as it is.
+    A k-means model, alone or behind the usual filling and scaling, is reduced to its numbers. They
+    score faster as expressions and suit every report. Any other multi-stage model is run as it is.
     """
     storage, folder = Storage(spark), join(path, "metadata")
     parts = storage.entries(folder, "part-*")
@@ -29,13 +31,14 @@ def load_mllib_model(spark: SparkSession, path: str) -> CentroidModel | Pipeline
     saved_class = storage.read_json(join(folder, parts[0].name))["class"]
     match saved_class.rpartition(".")[2]:
         case "KMeansModel":
-            return from_mllib(KMeansModel.load(path))
+            return from_kmeans(KMeansModel.load(path))
         case "PipelineModel":
-            return PipelineModel.load(path)
+            model = PipelineModel.load(path)
+            return from_usual_stages(model) or model
     raise UnreadableModelError(f"{path} holds a {saved_class}, no KMeansModel or PipelineModel")
 
 
-def from_mllib(model: KMeansModel) -> CentroidModel:
+def from_kmeans(model: KMeansModel) -> CentroidModel:
     """The bare model with the same centres and metric."""
     return CentroidModel(
         model.clusterCenters(),
@@ -44,6 +47,36 @@ def from_mllib(model: KMeansModel) -> CentroidModel:
     )
 
 
+def from_usual_stages(model: PipelineModel) -> CentroidModel | None:
+    """The staged model that equals an imputer, an assembler, a standard scaler and k-means.
+
+    None if the model has other stages, wires them differently, or leaves a measure unfilled.
+    """
+    kinds = [ImputerModel, VectorAssembler, StandardScalerModel, KMeansModel]
+    if list(map(type, model.stages)) != kinds:
+        return None
+    imputer, assembler, scaler, kmeans = model.stages
+    if not imputer.isSet("inputCols") or not math.isnan(imputer.getMissingValue()):
+        return None
+    measures = dict(zip(imputer.getOutputCols(), imputer.getInputCols(), strict=True))
+    filled = assembler.getInputCols()
+    shifts = scaler.mean.tolist() if scaler.getWithMean() else [0.0] * len(filled)
+    scales = scaler.std.tolist() if scaler.getWithStd() else [1.0] * len(filled)
+    is_chained = (
+        set(filled) <= set(measures)
+        and assembler.getOutputCol() == scaler.getInputCol()
+        and scaler.getOutputCol() == kmeans.getFeaturesCol()
+    )
+    if not is_chained or not all(scales):
+        return None
+    fills = imputer.surrogateDF.first()
+    inputs = [
+        ModelInput(measures[name], fills[measures[name]], shift, scale)
+        for name, shift, scale in zip(filled, shifts, scales, strict=True)
+    ]
+    return CentroidModel(kmeans.clusterCenters(), inputs, kmeans.getDistanceMeasure())
+
+
 def to_mllib(spark: SparkSession, model: CentroidModel) -> KMeansModel | PipelineModel:
     """The model as stock MLlib stages, which any Spark application can save, load and run."""
     predictor = _kmeans_with_centres(spark, model)

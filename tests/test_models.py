@@ -4,13 +4,17 @@ import math
 from pathlib import Path
 
 import pytest
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 
 from larder.errors import ModelNotFoundError, UnreadableModelError
 from larder.models.centroid import COSINE, CentroidModel, ModelInput
 from larder.models.mllib import to_mllib
 from larder.models.store import find_model, load_model, save_model
-from tests.helpers import FAT_MODEL
+from larder.operators.scoring import score
+from larder.sources.catalog import read_table
+from tests.helpers import FAT_MODEL, rows_of
 
 
 @pytest.mark.parametrize("model", [FAT_MODEL, CentroidModel([[0.1, 1e-300]], metric=COSINE)])
@@ -26,6 +30,32 @@ def test_a_bare_model_survives_mllib_with_equal_centres_in_order(spark, tmp_path
     assert load_model(spark, str(tmp_path / "model")) == model
 
 
+@pytest.mark.parametrize(
+    ("filling", "scaling", "metric", "is_reduced"),
+    [
+        ({}, {"withMean": True}, "euclidean", True),
+        ({"strategy": "median"}, {"withStd": False}, "cosine", True),
+        ({"missingValue": 0.0}, {}, "euclidean", False),
+    ],
+)
+def test_the_usual_mllib_stages_are_reduced_to_numbers_that_score_alike(
+    spark, sample_dir, tmp_path, filling, scaling, metric, is_reduced
+):
+    products = read_table(spark, sample_dir, "product_features").where("NOT fat_100g <=> 0")
+    stages = [
+        Imputer(inputCols=["fat_100g", "fiber_100g"], outputCols=["fat", "fiber"], **filling),
+        VectorAssembler(inputCols=["fiber", "fat"], outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", **scaling),
+        KMeans(k=4, maxIter=2, seed=1, distanceMeasure=metric),
+    ]
+    fitted = Pipeline(stages=stages).fit(products)
+    fitted.save(str(tmp_path / "model"))
+    loaded = load_model(spark, str(tmp_path / "model"))
+    assert isinstance(loaded, CentroidModel) == is_reduced
+    expected = fitted.transform(products).select("id", "prediction")
+    assert rows_of(score(products, loaded).predictions) == rows_of(expected)
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
