@@ -16,10 +16,15 @@ def scaled(value: str, fill: float, shift: float, scale: float) -> str:
     return f"coalesce({known}, {double_literal((fill - shift) / scale)})"
 
 
-def squared_distance(point: Sequence[str], centre: Sequence[float]) -> str:
-    """The squared Euclidean distance to a centre."""
-    terms = (f"pow({x} - {double_literal(c)}, 2D)" for x, c in zip(point, centre, strict=True))
-    return f"({' + '.join(terms)})"
+def squared_distance(point: Sequence[str], centre: Sequence[float | str]) -> str:
+    """The squared Euclidean distance to a centre, given as numbers or as SQL.
+
+    Subtracting (x - c) * (c - x) is exactly adding (x - c) squared. It is faster than `pow`, and
+    unlike (x - c) * (x - c) it has no repeated part for Spark to move into a method of its own.
+    """
+    values = (value if isinstance(value, str) else double_literal(value) for value in centre)
+    terms = (f" - ({x} - {c}) * ({c} - {x})" for x, c in zip(point, values, strict=True))
+    return f"(0D{''.join(terms)})"
 
 
 def dot_product(point: Sequence[str], direction: Sequence[float]) -> str:
@@ -36,18 +41,15 @@ def unit_length(vector: Sequence[float]) -> list[float]:
     return [value / length for value in reduced]
 
 
-def smallest(values: Sequence[str]) -> str:
-    """The least of one or more values."""
-    return f"least({', '.join(values)})" if len(values) > 1 else values[0]
-
-
 def listed_and_least(values: Sequence[str], listed: str, least: str) -> tuple[str, str]:
     """Two columns for one projection: the values as an array, and the least of them.
 
     Each value is written twice on purpose. Spark then computes it once in a method of its own,
     which keeps every generated method small enough for the JVM to compile.
     """
-    return f"array({', '.join(values)}) AS {listed}", f"{smallest(values)} AS {least}"
+    everything = ", ".join(values)
+    smallest = f"least({everything})" if len(values) > 1 else everything
+    return f"array({everything}) AS {listed}", f"{smallest} AS {least}"
 
 
 def first_position(array: str, value: str) -> str:

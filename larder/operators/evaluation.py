@@ -7,8 +7,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.frames import compute_once, small_frame
-from larder.functions.geometry import smallest, squared_distance
+from larder.frames import small_frame
+from larder.functions.geometry import listed_and_least, squared_distance
 from larder.functions.text import double_literal, pick, string_literal
 from larder.models.centroid import CentroidModel
 from larder.operators.assignment import assign, assign_each, axes, locate
@@ -78,17 +78,20 @@ def _silhouette_scores(located: DataFrame, model: CentroidModel) -> DataFrame:
     clusters = sorted(located.groupBy("cluster").agg(*map(F.expr, figures)).collect())
     if len(clusters) < 2:
         return located.selectExpr("cluster", "0D AS score")
-    gaps, others, corrections = ["0D"] * model.k, [], [0.0] * model.k
+    gaps, corrections = [double_literal(math.inf)] * model.k, [0.0] * model.k
     for cluster, size, mean, cost in clusters:
         spread = max(cost - math.dist(mean, model.centres[cluster]) ** 2, 0.0)
-        gaps[cluster] = f"({squared_distance(point, mean)} + {double_literal(spread)})"
-        others.append(f"if(cluster = {cluster}, double('inf'), 0D) + {gaps[cluster]}")
+        gaps[cluster] = f"{squared_distance(point, mean)} + {double_literal(spread)}"
         # Leaves the point itself out of its own cluster's mean; 0 marks a lone member.
         corrections[cluster] = size / (size - 1) if size > 1 else 0.0
     correction = pick(corrections, "cluster")
-    own = f"array({', '.join(gaps)})[cluster] * {correction}"
-    score = f"if({correction} = 0, 0D, coalesce(try_divide(b - a, greatest(a, b)), 0D)) AS score"
-    return compute_once(located, {"a": own, "b": smallest(others)}).selectExpr("cluster", score)
+    sides = located.selectExpr("cluster", *listed_and_least(gaps, "gaps", "best")).selectExpr(
+        "cluster",
+        f"gaps[cluster] * {correction} AS a",
+        "if(gaps[cluster] = best, sort_array(gaps)[1], best) AS b",
+    )
+    score = f"if({correction} = 0, 0D, coalesce(try_divide(b - a, greatest(a, b)), 0D))"
+    return sides.selectExpr("cluster", f"{score} AS score")
 
 
 def _compare_groupings(overlaps: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Repeat deliveries are equal in every column, so each report first reduces an edi
 it needs and then takes the distinct rows. Names and typed measures stay out of the shuffle.
 """
 
+from enum import IntFlag, auto
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,26 +17,37 @@ from larder.operators.edits import IS_LATE, first_deliveries
 from larder.operators.keyed import top_per_group
 from larder.schema import MEASURE_NAMES, MEASURES
 
-_OUTCOMES = ("missing", "unreadable", "in_bounds", "out_of_bounds")
+
+class _Outcome(IntFlag):
+    """What parsing made of one text: one of the first four, and possibly the last as well."""
+
+    MISSING = auto()
+    UNREADABLE = auto()
+    IN_BOUNDS = auto()
+    OUT_OF_BOUNDS = auto()
+    COMMA_REPAIRED = auto()
 
 
 def parse_report(edits: DataFrame) -> DataFrame:
-    """Per `measure`, the edits by outcome of parsing, and those that were `comma_repaired`."""
-    # An outcome's position, plus the number of outcomes if a comma was repaired on the way.
-    codes = (
-        f"""CASE WHEN typed.{measure.name} IS NULL THEN 0 WHEN {measure.name} IS NULL THEN 1
-            ELSE if({in_bounds(measure)}, 2, 3) + if(contains(typed.{measure.name}, ','), 4, 0)
+    """Per `measure`, the edits whose text is `missing`, `unreadable`, `in_bounds`, `out_of_bounds`.
+
+    `comma_repaired` counts those among the last two that held a decimal comma.
+    """
+    outcomes = (
+        f"""CASE WHEN typed.{measure.name} IS NULL THEN {_Outcome.MISSING}
+                 WHEN {measure.name} IS NULL THEN {_Outcome.UNREADABLE}
+                 ELSE if({in_bounds(measure)}, {_Outcome.IN_BOUNDS}, {_Outcome.OUT_OF_BOUNDS})
+                    | if(contains(typed.{measure.name}, ','), {_Outcome.COMMA_REPAIRED}, 0)
             END AS {measure.name}"""
         for measure in MEASURES
     )
-    distinct = _typed_and_parsed(edits).selectExpr("edit_id", *codes).distinct()
+    distinct = _typed_and_parsed(edits).selectExpr("edit_id", *outcomes).distinct()
     combinations = distinct.groupBy(*MEASURE_NAMES).count()
-    counts = combinations.unpivot("count", list(MEASURE_NAMES), "measure", "code")
-    zeros = [(0, name, 0) for name in MEASURE_NAMES]
-    every_measure = small_frame(edits.sparkSession, zeros, "count bigint, measure string, code int")
-    totals = [f"sum(if(code & 3 = {n}, count, 0)) AS {name}" for n, name in enumerate(_OUTCOMES)]
-    totals.append("sum(if(code >= 4, count, 0)) AS comma_repaired")
-    return counts.unionByName(every_measure).groupBy("measure").agg(*map(F.expr, totals))
+    counts = combinations.unpivot("count", list(MEASURE_NAMES), "measure", "outcome")
+    schema = "count bigint, measure string, outcome int"
+    zeros = small_frame(edits.sparkSession, ((0, name, 0) for name in MEASURE_NAMES), schema)
+    totals = (f"sum(if(outcome & {flag} > 0, count, 0)) {flag.name.lower()}" for flag in _Outcome)
+    return counts.unionByName(zeros).groupBy("measure").agg(*map(F.expr, totals))
 
 
 def most_frequent_unreadable(edits: DataFrame, count: int = 20) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from larder.functions.geometry import first_position, listed_and_least
+from larder.functions.geometry import first_position, listed_and_least, squared_distance
 from larder.functions.text import pick
 from larder.models.centroid import CentroidModel
 from larder.operators.assignment import axes, locate
@@ -34,10 +34,7 @@ def assign_subclusters(
     for part in range(max(submodel.k for submodel in submodels)):
         # A model with fewer centres repeats its last one, which loses every tie.
         centres = [submodel.centres[min(part, submodel.k - 1)] for submodel in submodels]
-        terms = (
-            f"pow({axis} - {pick(values, 'cluster')}, 2D)"
-            for axis, values in zip(axes(model.dimensions), zip(*centres, strict=True), strict=True)
-        )
-        gaps.append(" + ".join(terms))
+        own_centre = [pick(values, "cluster") for values in zip(*centres, strict=True)]
+        gaps.append(squared_distance(axes(model.dimensions), own_centre))
     measured = locate(features, model).selectExpr("*", *listed_and_least(gaps, "gaps", "best"))
     return measured.selectExpr("id", "cluster", f"{first_position('gaps', 'best')} AS subcluster")

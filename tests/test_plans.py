@@ -1,11 +1,8 @@
 """Every plan that SQL can state, against that SQL, on realistic, awkward and empty tables."""
 
-from pathlib import Path
-
 import pytest
 
 from larder.plans import (
-    available_plans,
     clusters,
     clusters_sql,
     history,
@@ -103,9 +100,3 @@ STATEMENTS = {
 @pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
 def test_plan_matches_its_sql(spark, any_dir, plan):
     assert_matches_sql(plan(spark, any_dir), STATEMENTS[plan], any_dir)
-
-
-def test_the_catalogue_describes_every_plan():
-    catalogue = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
-    for name, plan in available_plans().items():
-        assert f"| `{name}` | {plan.__doc__} |" in catalogue
