@@ -1,17 +1,17 @@
 """Looking after the history: archiving, compacting into intervals, and restating past runs."""
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
 from itertools import batched
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.frames import cached, small_frame, without_tiny_parts
 from larder.functions.times import from_micros, instant, run_time, to_micros, utc_month
 from larder.models.centroid import CentroidModel
-from larder.operators.edits import restate_runs
+from larder.operators.edits import restate_runs, valid_product_edits
 from larder.operators.history import intervals
 from larder.schema import HISTORY_SCHEMA
 from larder.sources.files import read_snapshot, replace_snapshot
@@ -88,19 +88,12 @@ def backfill(edits: DataFrame, model: CentroidModel, runs: Iterable[datetime], p
 
     Only the folders of the given runs are replaced. Each pass over the edits serves many runs.
     """
-    storage = Storage(edits.sparkSession)
     for some_runs in batched(runs, RUNS_PER_PASS):
-        times, written = sorted(set(map(run_time, some_runs))), Observation()
+        times = sorted(set(map(run_time, some_runs)))
+        _empty_runs_before_first_edit(edits, times, path)
         restated = restate_runs(edits, model, times)
-        filed = restated.selectExpr("*", "unix_micros(processed_at) AS run")
-        writer = filed.observe(written, F.expr("min(run) AS first_run")).write
+        writer = restated.selectExpr("*", "unix_micros(processed_at) AS run").write
         writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "run")
-        # Runs from before the first edit have no rows, so Spark has not touched their folders.
-        for run in map(to_micros, times):
-            if run == written.get["first_run"]:
-                break
-            if storage.exists(folder := join(path, f"run={run}")):
-                replace_snapshot(restated.limit(0), folder)
         log.info("restated %d runs in %s", len(times), path)
 
 
@@ -109,18 +102,30 @@ def read_backfill(spark: SparkSession, path: str) -> DataFrame:
     return _read_partitioned(spark, path, "run", "bigint").drop("run")
 
 
+def _empty_runs_before_first_edit(edits: DataFrame, times: Sequence[datetime], path: str) -> None:
+    """Spark replaces only the folders that it has rows for, so a redone run could keep old ones."""
+    spark = edits.sparkSession
+    storage, folders = Storage(spark), {at: join(path, f"run={to_micros(at)}") for at in times}
+    redone = [at for at in times if storage.exists(folders[at])]
+    if not redone:
+        return
+    (first,) = valid_product_edits(edits).selectExpr("unix_micros(min(received_at))").first()
+    for at in redone:
+        if first is None or to_micros(at) < first:
+            replace_snapshot(small_frame(spark, [], HISTORY_SCHEMA), folders[at])
+
+
 def _add_to_archive(rows: DataFrame, archive: str) -> None:
     """Write beside the months, then move each finished month in.
 
     Appending in place could adopt the task files that an earlier, killed attempt left behind.
     """
-    storage, load = Storage(rows.sparkSession), unique_name("load=")
-    incoming = join(archive, "_incoming", load.replace("=", "-"))
-    rows.select("id", "cluster", "processed_at", "month_start").write.parquet(
-        incoming, partitionBy="month_start"
-    )
+    storage, load = Storage(rows.sparkSession), unique_name("load-")
+    incoming = join(archive, "_incoming", load)
+    ordered = rows.select("id", "cluster", "processed_at", "month_start")
+    ordered.write.parquet(incoming, partitionBy="month_start")
     for month in storage.entries(incoming, "month_start=*"):
-        storage.move(join(incoming, month.name), join(archive, month.name, load))
+        storage.move(join(incoming, month.name), join(archive, month.name, f"load={load}"))
 
 
 def _read_partitioned(spark: SparkSession, path: str, column: str, sql_type: str) -> DataFrame:

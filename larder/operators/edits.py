@@ -23,15 +23,20 @@ def first_deliveries(edits: DataFrame) -> DataFrame:
     """One row per `edit_id` of a table or a stream.
 
     On a stream Spark shuffles every copy to the task that remembers its key. Thinning each Arrow
-    batch first keeps a flood of repeats of one edit from landing on a single task.
+    batch first keeps a flood of repeats of one edit from landing on a single task. The key is the
+    id with its bytes reversed: the state store orders keys by their lowest byte first, and this way
+    edits that are close in the log are also close in the store.
     """
+    if not edits.isStreaming:
+        return edits.dropDuplicates(["edit_id"])
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch["edit_id"].to_numpy(), return_index=True)[1])
+            ids, rows = np.unique(batch["edit_id"].to_numpy(), return_index=True)
+            yield batch.take(rows).append_column("_key", pa.array(ids.byteswap()))
 
-    thinned = edits.mapInArrow(thin, edits.schema) if edits.isStreaming else edits
-    return thinned.dropDuplicates(["edit_id"])
+    thinned = edits.mapInArrow(thin, f"{edits.schema.toDDL()}, _key bigint")
+    return thinned.dropDuplicates(["_key"]).drop("_key")
 
 
 def valid_product_edits(edits: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from enum import IntFlag, auto
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.frames import compute_once, one_row_each, small_frame
-from larder.functions.measures import bin_of, in_bounds, is_valid, parse_decimal
+from larder.frames import one_row_each, small_frame
+from larder.functions.measures import bin_of, in_bounds, is_valid
 from larder.functions.times import utc_day, utc_month
-from larder.operators.cleaning import conform, keep_valid
+from larder.operators.cleaning import conform, keep_valid, parse_measures
 from larder.operators.edits import IS_LATE, first_deliveries
 from larder.operators.keyed import top_per_group
 from larder.schema import MEASURE_NAMES, MEASURES
@@ -34,10 +34,10 @@ def parse_report(edits: DataFrame) -> DataFrame:
     `comma_repaired` counts those among the last two that held a decimal comma.
     """
     outcomes = (
-        f"""CASE WHEN typed.{measure.name} IS NULL THEN {_Outcome.MISSING}
+        f"""CASE WHEN typed_{measure.name} IS NULL THEN {_Outcome.MISSING}
                  WHEN {measure.name} IS NULL THEN {_Outcome.UNREADABLE}
                  ELSE if({in_bounds(measure)}, {_Outcome.IN_BOUNDS}, {_Outcome.OUT_OF_BOUNDS})
-                    | if(contains(typed.{measure.name}, ','), {_Outcome.COMMA_REPAIRED}, 0)
+                    | if(contains(typed_{measure.name}, ','), {_Outcome.COMMA_REPAIRED}, 0)
             END AS {measure.name}"""
         for measure in MEASURES
     )
@@ -52,7 +52,7 @@ def parse_report(edits: DataFrame) -> DataFrame:
 
 def most_frequent_unreadable(edits: DataFrame, count: int = 20) -> DataFrame:
     """Per `measure`, the texts most often turned into null: `place`, `typed_text`, `edits`."""
-    lost = {name: f"if({name} IS NULL, typed.{name}, NULL)" for name in MEASURE_NAMES}
+    lost = {name: f"if({name} IS NULL, typed_{name}, NULL)" for name in MEASURE_NAMES}
     affected = _typed_and_parsed(edits).where(f"coalesce({', '.join(lost.values())}) IS NOT NULL")
     fields = {name: f"{text} AS typed_text" for name, text in lost.items()}
     texts = one_row_each(affected, ["edit_id"], "measure", fields).where("typed_text IS NOT NULL")
@@ -120,6 +120,6 @@ def monthly_drift(edits: DataFrame, features: DataFrame, bins: int = 20) -> Data
 
 
 def _typed_and_parsed(edits: DataFrame) -> DataFrame:
-    """`edit_id`, the parsed measures, and the texts that they came from in the struct `typed`."""
-    typed = edits.selectExpr("edit_id", f"struct({', '.join(MEASURE_NAMES)}) AS typed")
-    return compute_once(typed, {name: parse_decimal(f"typed.{name}") for name in MEASURE_NAMES})
+    """`edit_id`, the parsed measures, and each original text as `typed_<measure>`."""
+    copies = (f"{name} AS typed_{name}" for name in MEASURE_NAMES)
+    return parse_measures(edits.selectExpr("edit_id", *MEASURE_NAMES, *copies))
