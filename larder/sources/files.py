@@ -10,8 +10,8 @@ from larder.errors import DatasetNotFoundError, StorageError
 from larder.schema import FEATURE_SCHEMA
 from larder.sources.storage import Storage, join, scratch_folder
 
-# The files of a dataset written by Spark: its parts, and markers and checksums that readers skip.
-_SNAPSHOT_FILES = "{part-*,_*,.*.crc}"
+# What a snapshot's folder may hold: Spark's parts, markers and checksums, and the jobs' own notes.
+_SNAPSHOT_FILES = "{part-*,_SUCCESS,_temporary,.*.crc,_*.json,_draft-*}"
 
 
 def first_existing(spark: SparkSession, candidates: Sequence[str]) -> str:
@@ -43,9 +43,10 @@ def replace_snapshot(rows: DataFrame, path: str) -> int:
     """Store `rows` in place of the dataset at `path` and return their number.
 
     The rows are counted as they are written, so the source is read once. No rows give a readable
-    dataset with the full schema. A path that holds anything but an earlier snapshot is refused.
+    dataset with the full schema. A path that holds anything but an earlier snapshot is refused, and
+    so is one from which the rows are read.
     """
-    _require_replaceable(Storage(rows.sparkSession), path)
+    _require_replaceable(rows, path)
     written = Observation()
     writer = rows.observe(written, F.expr("count(*) AS rows")).write.mode("overwrite")
     if _is_csv_name(path):
@@ -85,10 +86,16 @@ def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
-def _require_replaceable(storage: Storage, path: str) -> None:
+def _require_replaceable(rows: DataFrame, path: str) -> None:
+    """Spark empties the path before it reads a single row, whatever is stored there."""
+    storage = Storage(rows.sparkSession)
+    if not storage.exists(path):
+        return
     if storage.is_folder(path):
-        replaceable = storage.count(path) == storage.count(path, _SNAPSHOT_FILES)
+        is_snapshot = storage.count(path) == storage.count(path, _SNAPSHOT_FILES)
     else:
-        replaceable = path.lower().endswith((".parquet", ".csv")) or not storage.exists(path)
-    if not replaceable:
+        is_snapshot = path.lower().endswith((".parquet", ".csv"))
+    if not is_snapshot:
         raise StorageError(f"{path} holds something other than a snapshot and is left as it is")
+    if storage.is_read_by(path, rows):
+        raise StorageError(f"{path} cannot be replaced by rows that are read from it")

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from larder.errors import StorageError
 
@@ -27,6 +27,7 @@ class Storage:
     def __init__(self, spark: SparkSession):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._glob_class = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
+        self._strings = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
@@ -48,6 +49,14 @@ class Storage:
         system, location = self._locate(path)
         return system.isDirectory(location)
 
+    def is_read_by(self, path: str, rows: DataFrame) -> bool:
+        """Whether the frame scans the file at the path, or any file under it."""
+        system, location = self._locate(path)
+        uri = system.makeQualified(location).toUri().toString()
+        # Joined in the JVM, because DataFrame.inputFiles makes one call for every file.
+        files = self._strings.join("/\n", rows._jdf.inputFiles()) + "/"
+        return f"{uri}/".replace(":///", ":/") in files.replace(":///", ":/")
+
     def entries(self, folder: str, pattern: str = "*") -> list[Entry]:
         """A folder's items that match a glob, in code point order; none if it is no folder."""
         matches = self._matches(folder, pattern)

@@ -1,4 +1,4 @@
-"""Feeding a stored table through a continuous job, to load past rows or to try the job out."""
+"""Feeding a stored table through a continuous job, to try the job out on real rows."""
 
 from collections.abc import Callable, Sequence
 

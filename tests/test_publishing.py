@@ -71,9 +71,11 @@ def test_cluster_is_preferred_to_prediction_and_one_of_them_is_needed(spark, mar
     assert history_of(spark, mart) == [(1, 5, AT)]
 
 
-def test_a_snapshot_without_ids_is_published_once(spark, mart):
+def test_a_snapshot_without_ids_is_published_once_however_its_read_is_split(spark, mart):
     leave_predictions(spark, mart, [(4,)] * 20, "prediction int")
-    assert [publish(spark, mart, AT).appended for _ in range(2)] == [20, 0]
+    smaller_cluster = spark.newSession()
+    smaller_cluster.conf.set("spark.sql.files.minPartitionNum", "1")
+    assert [publish(session, mart, AT).appended for session in (spark, smaller_cluster)] == [20, 0]
     assert len({row[0] for row in history_of(spark, mart)}) == 20
 
 

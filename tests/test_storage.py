@@ -46,6 +46,15 @@ def test_only_snapshots_are_replaced(spark, tmp_path):
     assert notes.read_text() == "keep me"
 
 
+def test_a_snapshot_is_not_replaced_by_rows_read_from_it(spark, tmp_path):
+    path = str(tmp_path / "with space")
+    replace_snapshot(spark.range(2), path)
+    with pytest.raises(StorageError, match="read from"):
+        replace_snapshot(read_snapshot(spark, path).where("id > 0"), path)
+    assert read_snapshot(spark, path).count() == 2
+    assert replace_snapshot(read_snapshot(spark, path), str(tmp_path / "with")) == 2
+
+
 def test_a_half_written_snapshot_is_not_read_but_can_be_replaced(spark, tmp_path):
     replace_snapshot(spark.range(1), str(tmp_path))
     (tmp_path / "_temporary").mkdir()
