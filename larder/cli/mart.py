@@ -60,12 +60,17 @@ def _check(spark: SparkSession, settings: MartSettings, _: Namespace) -> None:
 
 def _archive(spark: SparkSession, settings: MartSettings, options: Namespace) -> None:
     """Move old rows of a history kept in files to the monthly archive."""
-    if settings.database:
-        raise MartError("the history is in a database, which has to archive it itself")
-    live = ParquetHistory(spark, settings.history)
+    live = _history_in_files(spark, settings)
     upkeep.archive_old_rows(live, settings.archive, timedelta(days=options.keep_days))
 
 
+def _compact(spark: SparkSession, settings: MartSettings, _: Namespace) -> None:
+    """Merge the many small loads of a history kept in files, and list the folders left unused."""
+    history = _history_in_files(spark, settings)
+    history.compact()
+    print(*history.superseded(), sep="\n")
+
+
 def _backfill(spark: SparkSession, settings: MartSettings, options: Namespace) -> None:
     """Restate past runs under today's model, apart from the real history."""
     runs = options.runs or upkeep.run_times(publish.open_history(spark, settings).read())
@@ -84,6 +89,12 @@ def _plan(spark: SparkSession, _: MartSettings, options: Namespace) -> None:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
+def _history_in_files(spark: SparkSession, settings: MartSettings) -> ParquetHistory:
+    if settings.database:
+        raise MartError("the history is in a database, which has to look after it itself")
+    return ParquetHistory(spark, settings.history)
+
+
 _AT = Option("--at", "the run's time in UTC; repeat it to resume", type=datetime.fromisoformat)
 _CHANGES_ONLY = Option("--changes-only", "skip unchanged assignments", action="store_true")
 _DATA = Option("--data", "folder of the tables", required=True)
@@ -104,6 +115,7 @@ COMMANDS = (
     Command("cycle", _cycle, [_AT]),
     Command("check", _check),
     Command("archive", _archive, [_KEEP_DAYS]),
+    Command("compact", _compact),
     Command("backfill", _backfill, [_EDITS, _RUNS, MODEL]),
     Command("plan", _plan, [_PLAN, _DATA, _OUTPUT]),
 )

@@ -19,6 +19,9 @@ from larder.streaming import edits, features, history
 from larder.streaming.replay import replay
 from larder.training.refitting import COUNTED_MODEL_SCHEMA
 
+# Long texts that are not worth delivering to a job that never reads them.
+_DESCRIPTIONS = ("name", "brand", "category")
+
 
 def stream_prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature folder after the edit log has streamed in: each valid edit once, parsed."""
@@ -36,7 +39,7 @@ def stream_current_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     model = saved_model(spark, data_dir, FULL_MODEL)
     table = edits.assignment_table(spark, scratch_folder(spark, "assignments"))
     replay(
-        read_table(spark, data_dir, "product_edits"),
+        read_table(spark, data_dir, "product_edits").drop(*_DESCRIPTIONS),
         lambda stream, schedule: edits.track_assignments(stream, model, table, schedule),
     )
     return table.read()
@@ -46,7 +49,7 @@ def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits per day, with the rejected, id-less and late ones, after the log has streamed in."""
     table = edits.quality_table(spark, scratch_folder(spark, "quality"))
     replay(
-        read_table(spark, data_dir, "product_edits"),
+        read_table(spark, data_dir, "product_edits").drop(*_DESCRIPTIONS),
         lambda stream, schedule: edits.monitor_quality(stream, table, schedule),
     )
     return table.read()

@@ -63,6 +63,7 @@ def test_a_mart_is_run_from_nothing_by_commands(spark, mart, tmp_path, capsys):
         "refresh --at 2025-06-01T02:00+02:00",
         "train --fast",
         "cycle --at 2025-07-01",
+        "compact",
         "archive",
         "check",
     ):
