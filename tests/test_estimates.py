@@ -41,10 +41,12 @@ def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark, any_dir):
         assert np.abs(ranks - known * percent / 100).min() <= known / 100 + 1
 
 
-def test_distinct_product_estimates_are_close(spark, larger_dir):
-    rows = pd.read_parquet(table_path(larger_dir, "prediction_history"))
+@pytest.mark.parametrize("tables", ["larger_dir", "awkward_dir", "empty_dir"])
+def test_distinct_product_estimates_are_close(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    rows = pd.read_parquet(table_path(folder, "prediction_history"))
     rows["month"] = [at.date().replace(day=1) for at in rows.processed_at]
-    result = rows_of(history.approx_distinct_products(spark, larger_dir))
+    result = rows_of(history.approx_distinct_products(spark, folder))
     assert len(result) == rows.groupby(["month", "cluster"]).ngroups
     for month, cluster, publishes, products, to_date in result:
         so_far = rows[(rows.cluster == cluster) & (rows.month <= month)]

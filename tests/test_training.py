@@ -99,6 +99,12 @@ def test_a_sweep_saves_and_truly_rates_every_candidate(spark, data_dir, mart):
     assert choice["model_name"] == max(candidates, key=lambda name: candidates[name].silhouette)
 
 
+def test_the_sweep_plan_chooses_the_smallest_of_the_best_separated(spark, awkward_dir):
+    rows = training.sweep_cluster_counts(spark, awkward_dir).orderBy("k").collect()
+    assert [row.model_name for row in rows] == [f"model_k{k}" for k in (4, 6, 8, 10, 12)]
+    assert [row for row in rows if row.chosen] == [max(rows, key=lambda row: row.silhouette)]
+
+
 def test_fits_that_share_passes_stay_apart_and_find_rare_points(spark):
     points = spark.range(50_000).selectExpr(
         "id", "CASE id WHEN 0 THEN 1e6 WHEN 1 THEN 0.1001D ELSE 0.1D END AS _x0"
@@ -160,6 +166,20 @@ def test_the_aligned_model_keeps_most_labels_of_the_last_run(spark, sample_dir,
     assert list(nearest(points_of(local, aligned), aligned.centres)) == list(shifted)
 
 
+def test_alignment_equals_trying_every_numbering(spark, data_dir):
+    model, features = saved_model(spark, data_dir, FULL_MODEL), local_features(data_dir)
+    clusters = pd.Series(nearest(points_of(features, model), model.centres), features.index)
+    history = pd.read_parquet(table_path(data_dir, "prediction_history")).set_index("id")
+    last_run, labels = history[history.processed_at == history.processed_at.max()], range(model.k)
+    crossed = pd.crosstab(clusters, last_run.cluster)
+    shared = crossed.reindex(index=labels, columns=labels, fill_value=0).to_numpy()
+    best = max(permutations(labels), key=lambda numbering: shared[labels, numbering].sum())
+    assert rows_of(training.align_cluster_labels(spark, data_dir)) == [
+        (cluster, label, (clusters == cluster).sum(), shared[cluster, label])
+        for cluster, label in enumerate(best)
+    ]
+
+
 def test_without_history_the_labels_stay(spark, empty_dir):
     result = training.align_cluster_labels(spark, empty_dir)
     assert rows_of(result) == [(cluster, cluster, 0, 0) for cluster in range(5)]
