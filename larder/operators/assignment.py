@@ -17,11 +17,12 @@ from larder.errors import ModelMismatchError
 from larder.frames import compute_once, find_fields, one_row_each, require_field
 from larder.functions import geometry
 from larder.functions.text import quoted
-from larder.models.centroid import COSINE, EUCLIDEAN, STAGED, CentroidModel, ModelInput
+from larder.models.centroid import BARE, COSINE, EUCLIDEAN, STAGED, CentroidModel, ModelInput
 
 # Beyond these sizes the JVM stops compiling the generated methods and runs them ten times slower.
-MAX_INLINE_CENTRES = 64
-MAX_INLINE_DIMENSIONS = 16
+_MAX_INLINE_CENTRES = 64
+_MAX_INLINE_DIMENSIONS = 16
+_MAX_INLINE_TERMS = 448
 
 
 def axes(dimensions: int) -> list[str]:
@@ -75,7 +76,7 @@ def split_usable(rows: DataFrame, model: CentroidModel) -> tuple[DataFrame, Data
 def locate(rows: DataFrame, model: CentroidModel) -> DataFrame:
     """Add each row's coordinates, `cluster` and `cost`, its squared distance to that centre."""
     require_euclidean(model)
-    return with_nearest(_with_model_points(rows, model), model, "cluster", "cost")
+    return _with_nearest(_with_model_points(rows, model), model, "cluster", "cost")
 
 
 def assign(
@@ -88,8 +89,10 @@ def assign(
     """
     if cost:
         require_euclidean(model)
+    if model.kind == BARE and not _fits_inline(model):
+        return _with_nearest(with_double_vectors(rows, model.vector_column), model, label, cost)
     points = _with_model_points(rows, model)
-    return with_nearest(points, model, label, cost).drop(*axes(model.dimensions))
+    return _with_nearest(points, model, label, cost).drop(*axes(model.dimensions))
 
 
 def assign_each(rows: DataFrame, models: Mapping[str, CentroidModel]) -> DataFrame:
@@ -101,22 +104,6 @@ def assign_each(rows: DataFrame, models: Mapping[str, CentroidModel]) -> DataFra
     return one_row_each(rows, [], "model_name", results)
 
 
-def with_nearest(
-    points: DataFrame, model: CentroidModel, label: str, cost: str | None = None
-) -> DataFrame:
-    """`assign` for rows that have their coordinates already."""
-    point = axes(model.dimensions)
-    if model.k > MAX_INLINE_CENTRES or model.dimensions > MAX_INLINE_DIMENSIONS:
-        points = points.withColumn("_found", _nearest_in_batches(model, point))
-        position, gap = "_found.position", "_found.gap"
-    else:
-        gaps = [_gap(point, centre, model.metric) for centre in model.centres]
-        points = points.selectExpr("*", *geometry.listed_and_least(gaps, "_gaps", "_found"))
-        position, gap = geometry.first_position("_gaps", "_found"), "_found"
-    results = {label: position, cost: gap} if cost else {label: position}
-    return compute_once(points, results, drop=("_gaps", "_found"))
-
-
 def margins(features: DataFrame, model: CentroidModel) -> DataFrame:
     """Per `id` the nearest and second-nearest centre and the Euclidean distance to each."""
     require_euclidean(model)
@@ -147,6 +134,26 @@ def require_euclidean(model: CentroidModel) -> None:
         raise ModelMismatchError(f"distances need a Euclidean model, not a {model.metric} one")
 
 
+def _fits_inline(model: CentroidModel) -> bool:
+    return (
+        model.k <= _MAX_INLINE_CENTRES
+        and model.dimensions <= _MAX_INLINE_DIMENSIONS
+        and model.k * model.dimensions <= _MAX_INLINE_TERMS
+    )
+
+
+def _with_nearest(rows: DataFrame, model: CentroidModel, label: str, cost: str | None) -> DataFrame:
+    if _fits_inline(model):
+        gaps = [_gap(axes(model.dimensions), centre, model.metric) for centre in model.centres]
+        rows = rows.selectExpr("*", *geometry.listed_and_least(gaps, "_gaps", "_found"))
+        position, gap = geometry.first_position("_gaps", "_found"), "_found"
+    else:
+        rows = rows.withColumn("_found", _nearest_in_batches(model))
+        position, gap = "_found.position", "_found.gap"
+    results = {label: position, cost: gap} if cost else {label: position}
+    return compute_once(rows, results, drop=("_gaps", "_found"))
+
+
 def _with_model_points(rows: DataFrame, model: CentroidModel) -> DataFrame:
     if model.kind == STAGED:
         return with_points(rows, model.inputs)
@@ -168,7 +175,7 @@ def _gap(point: Sequence[str], centre: Sequence[float], metric: str) -> str:
     return geometry.squared_distance(point, centre)
 
 
-def _nearest_in_batches(model: CentroidModel, point: Sequence[str]) -> Column:
+def _nearest_in_batches(model: CentroidModel) -> Column:
     """The `position` and `gap` of the nearest centre, as `_gap` defines it."""
     cosine = model.metric == COSINE
     centres = np.array(list(map(geometry.unit_length, model.centres)) if cosine else model.centres)
@@ -176,6 +183,9 @@ def _nearest_in_batches(model: CentroidModel, point: Sequence[str]) -> Column:
     @F.arrow_udf("position int, gap double")
     def nearest(points: pa.Array) -> pa.Array:
         coordinates = points.flatten().to_numpy().reshape(-1, centres.shape[1]).T.copy()
+        if cosine:
+            largest = np.abs(coordinates).max(axis=0)
+            coordinates /= np.where(largest > 0, largest, 1)
         positions, gaps = np.zeros(len(points), np.int32), np.full(len(points), np.inf)
         for position, centre in enumerate(centres[:, :, None]):
             gap = (-coordinates * centre if cosine else np.square(coordinates - centre)).sum(axis=0)
@@ -183,4 +193,7 @@ def _nearest_in_batches(model: CentroidModel, point: Sequence[str]) -> Column:
             positions[closer], gaps[closer] = position, gap[closer]
         return pa.StructArray.from_arrays([positions, gaps], ["position", "gap"])
 
-    return nearest(F.expr(f"array({', '.join(point)})"))
+    if model.kind == BARE:
+        stand_in = f"array_repeat(0D, {model.dimensions})"
+        return nearest(F.expr(f"if({is_usable(model)}, {quoted(model.vector_column)}, {stand_in})"))
+    return nearest(F.expr(f"array({', '.join(axes(model.dimensions))})"))

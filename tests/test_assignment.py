@@ -43,8 +43,9 @@ def test_a_single_centre_has_no_runner_up(spark):
     assert rows_of(result) == [(0, 0, 5.0, None, None)]
 
 
-def test_cosine_ignores_length_however_extreme(spark):
-    model = CentroidModel([[100, 0], [1, 1]], metric=COSINE)
+@pytest.mark.parametrize("repeats", [1, 40])
+def test_cosine_ignores_length_however_extreme(spark, repeats):
+    model = CentroidModel([[100, 0], [1, 1]] * repeats, metric=COSINE)
     points = [[scale, scale] for scale in (5e-324, 1.0, 1.7e308)]
     assert list(by_id(assign(vectors(spark, points), model)).cluster) == [1, 1, 1]
 

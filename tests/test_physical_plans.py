@@ -2,9 +2,11 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from larder.models.centroid import COSINE, EUCLIDEAN, CentroidModel
 from larder.operators.cleaning import clean
 from larder.operators.edits import cluster_as_of, first_deliveries
 from larder.operators.scoring import score
@@ -26,6 +28,12 @@ def fixed_plans(spark):
     return session
 
 
+def assert_compiled(result):
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", plan_of(result, "codegen"))
+    assert sizes
+    assert all(0 < int(size) <= LARGEST_COMPILED_METHOD for size in sizes), sizes
+
+
 def test_cleaning_and_scoring_are_one_pruned_scan_in_the_jvm(spark, sample_dir):
     features = clean(read_table(spark, sample_dir, "raw_products"))
     plan = plan_of(score(features, saved_model(spark, sample_dir, FAST_MODEL)).predictions)
@@ -94,12 +102,20 @@ def test_a_products_edits_are_reduced_before_the_shuffle(spark, sample_dir):
 )
 def test_reports_run_as_compiled_code_without_pairing_rows(fixed_plans, sample_dir, plan):
     result = plan(fixed_plans, sample_dir)
-    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", plan_of(result, "codegen"))
-    assert sizes
-    assert all(0 < int(size) <= LARGEST_COMPILED_METHOD for size in sizes), sizes
+    assert_compiled(result)
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(result))
 
 
+@pytest.mark.parametrize("metric", [EUCLIDEAN, COSINE])
+@pytest.mark.parametrize(
+    ("k", "dimensions"), [(64, 7), (28, 16), (64, 16), (8, 64), (500, 7), (20, 768)]
+)
+def test_models_of_any_size_score_in_compiled_code(fixed_plans, sample_dir, k, dimensions, metric):
+    model = CentroidModel(np.random.default_rng(0).normal(size=(k, dimensions)), metric=metric)
+    vectors = read_table(fixed_plans, sample_dir, "product_vectors")
+    assert_compiled(score(vectors, model).predictions)
+
+
 def test_a_product_with_a_third_of_all_edits_is_spread_over_tasks(fixed_plans):
     edits = fixed_plans.range(90_000).selectExpr(
         "id AS edit_id",
