@@ -36,11 +36,8 @@ def _score(spark: SparkSession, settings: MartSettings, options: Namespace) -> N
 
 def _publish(spark: SparkSession, settings: MartSettings, options: Namespace) -> None:
     """Append the predictions snapshot to the history table."""
-    if options.changes_only:
-        snapshot = read_snapshot(spark, settings.predictions)
-        publish.publish_changes(snapshot, publish.open_history(spark, settings), options.at)
-    else:
-        publish.publish(spark, settings, options.at)
+    job = publish.publish_changes if options.changes_only else publish.publish
+    job(spark, settings, options.at)
 
 
 def _refresh(spark: SparkSession, settings: MartSettings, options: Namespace) -> None:

@@ -1,6 +1,8 @@
 """Appending the predictions snapshot to the history table."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from larder.frames import cached, find_fields, without_tiny_parts
 from larder.functions.times import run_label, run_time
+from larder.operators.cleaning import cast_id
 from larder.operators.history import changed_assignments
 from larder.operators.predictions import (
     agreed_labels,
@@ -66,22 +69,8 @@ def publish(
 def publish_rows(
     snapshot: DataFrame, history: History, at: datetime, quarantine: str
 ) -> PublishReport:
-    """Append each id that has exactly one label to the history.
-
-    Rows with a null and ids with several labels would break the table's constraints. They go to a
-    folder for this run under `quarantine` instead.
-    """
-    predictions = project_predictions(snapshot)
-    with cached(label_ranges(predictions)) as by_id:
-        counts = by_id.selectExpr("count(*)", "count_if(lowest < highest)", "count_if(has_null)")
-        ids, conflicts, with_null = counts.first()
-        ranges = without_tiny_parts(by_id, ids)
-        set_aside = 0
-        if conflicts or with_null:
-            folder = join(quarantine, "predictions", run_label(at))
-            set_aside = replace_snapshot(unpublishable(predictions, ranges, conflicts), folder)
-            log.warning("%d predictions cannot be published; see %s", set_aside, folder)
-        assignments = agreed_labels(ranges)
+    """Append each id that has exactly one label to the history, and quarantine the other rows."""
+    with _vetted(snapshot, at, quarantine) as (assignments, set_aside):
         appended = history.append_run(assignments, at)
         preview = tuple(assignments.take(PREVIEW_ROWS)) if appended else ()
     log.info("appended %d rows to the history as the run of %s", appended, at.isoformat())
@@ -90,18 +79,41 @@ def publish_rows(
     return PublishReport(at, appended, set_aside, preview)
 
 
-def publish_changes(snapshot: DataFrame, history: History, at: datetime | None = None) -> DataFrame:
-    """Append only the assignments that are new or differ from the product's last published one.
+def publish_changes(
+    spark: SparkSession, settings: MartSettings, at: datetime | None = None
+) -> DataFrame:
+    """Publish only the predictions that are new or differ from the product's last published one.
 
-    Returns the appended rows, each with its `previous_cluster`.
+    Returns the appended rows, each with its `previous_cluster`. The snapshot needs its own ids.
     """
-    at = run_time(at)
-    changes = materialize(changed_assignments(publishable(snapshot), history.read(), at), "changes")
+    at, history = run_time(at), open_history(spark, settings)
+    snapshot = cast_id(read_snapshot(spark, settings.predictions))
+    with _vetted(snapshot, at, settings.quarantine) as (assignments, _):
+        changes = materialize(changed_assignments(assignments, history.read(), at), "changes")
     appended = history.append_run(changes.select("id", "cluster"), at)
     log.info("appended %d changed assignments as the run of %s", appended, at.isoformat())
     return changes
 
 
+@contextmanager
+def _vetted(snapshot: DataFrame, at: datetime, quarantine: str) -> Iterator[tuple[DataFrame, int]]:
+    """The assignments that may be published, and the number of rows that may not.
+
+    Rows with a null and ids with several labels would break the history's constraints. They go to a
+    folder for this run under `quarantine`. A snapshot without any is read only once.
+    """
+    predictions = project_predictions(snapshot)
+    with cached(label_ranges(predictions)) as by_id:
+        counts = by_id.selectExpr("count(*)", "count_if(lowest < highest)", "count_if(has_null)")
+        ids, conflicts, with_null = counts.first()
+        ranges, set_aside = without_tiny_parts(by_id, ids), 0
+        if conflicts or with_null:
+            folder = join(quarantine, "predictions", run_label(at))
+            set_aside = replace_snapshot(unpublishable(predictions, ranges, conflicts), folder)
+            log.warning("%d predictions cannot be published; see %s", set_aside, folder)
+        yield agreed_labels(ranges), set_aside
+
+
 def _numbered_once(snapshot: DataFrame, path: str) -> DataFrame:
     """Made-up ids depend on how a read is split, so a run stores its own for any restart."""
     numbered = StoredTable(snapshot.sparkSession, path, PREDICTION_SCHEMA)

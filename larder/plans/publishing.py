@@ -52,8 +52,9 @@ def mart_full_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows appended when only new and changed assignments are published."""
-    history = copy_history(spark, data_dir, scratch_mart(spark, data_dir))
-    return publish_changes(read_table(spark, data_dir, "pending_predictions"), history, RUN_TIME)
+    mart = scratch_mart(spark, data_dir, predictions="pending_predictions")
+    copy_history(spark, data_dir, mart)
+    return publish_changes(spark, mart, RUN_TIME)
 
 
 def upsert_current_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,11 +102,12 @@ def test_a_new_run_opens_no_file_of_earlier_runs(spark, mart):
 
 
 def test_publishing_changes_twice_appends_nothing(spark, mart):
-    history = open_history(spark, mart)
-    history.append_run(small_frame(spark, [(1, 1), (2, 0)], PREDICTION_SCHEMA), AT)
-    snapshot = small_frame(spark, [(1, 1), (2, 5), (3, 0)], PREDICTION_SCHEMA)
-    changes = publish_changes(snapshot, history, LATER)
-    assert rows_of(publish_changes(snapshot, history, LATER)) == []
+    leave_predictions(spark, mart, [(1, 1), (2, 0)])
+    publish(spark, mart, AT)
+    leave_predictions(spark, mart, [(1, 1), (2, 5), (3, 0), (4, None)])
+    changes = publish_changes(spark, mart, LATER)
+    assert rows_of(publish_changes(spark, mart, LATER)) == []
+    assert spark.read.parquet(f"{mart.quarantine}/predictions/{run_label(LATER)}").count() == 1
     assert rows_of(changes) == [(2, 5, 0, LATER), (3, 0, None, LATER)]
     assert history_of(spark, mart) == [*FRESH_RUN, (2, 5, LATER), (3, 0, LATER)]
 
