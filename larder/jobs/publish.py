@@ -16,7 +16,6 @@ from larder.operators.predictions import (
     agreed_labels,
     label_ranges,
     project_predictions,
-    publishable,
     unpublishable,
 )
 from larder.schema import PREDICTION_SCHEMA
