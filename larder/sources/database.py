@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
-from larder.frames import find_fields, union_all
+from larder.frames import union_all
 from larder.sources.key_ranges import KeyRange, balanced_cuts
 
 _SEEKS_PER_STATEMENT = 64
@@ -40,7 +40,7 @@ class Database:
         """
         source = f"({selection}) selected" if selection else table
         rows = self._read(spark, source)
-        column = find_fields(rows, [key]).get(key)
+        column = {each.name.lower(): each for each in rows.schema}.get(key.lower())
         if column and isinstance(column.dataType, IntegralType):
             first_rows = rows.limit(self.small_table_rows + 1).count()
             if not first_rows:
@@ -50,9 +50,14 @@ class Database:
         return rows.toDF(*(name.lower() if name.isupper() else name for name in rows.columns))
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Insert rows in batches, one transaction per task. The table keeps its definition."""
+        """Insert rows into an existing table, in batches, one transaction per task.
+
+        A missing table is an error, since Spark would create it without any constraint.
+        """
+        spelling = {name.lower(): name for name in self._read(rows.sparkSession, table).columns}
+        renamed = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
         properties = {"numPartitions": str(self.connections), **self._properties()}
-        rows.write.jdbc(self.url, table, "append", properties)
+        renamed.write.jdbc(self.url, table, "append", properties)
 
     def _parts(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
         """Conditions of which every possible row meets exactly one."""

@@ -58,7 +58,7 @@ def set_machine_zone(spark):
 
 
 def test_an_extract_is_an_exact_copy(spark, mart, database):
-    database.append(small_frame(spark, PRODUCTS, RAW_SCHEMA), "goods")
+    small_frame(spark, PRODUCTS, RAW_SCHEMA).write.jdbc(database.url, "goods")
     divided = replace(database, connections=2, small_table_rows=1)
     mart = mart.changed(database=divided, raw_table="goods")
     assert [extract(spark, mart) for _ in range(2)] == [3, 3]
@@ -90,7 +90,7 @@ def test_cuts_balance_any_crowding_of_keys(crowds):
 
 def test_distant_key_ranges_are_read_in_even_parts(spark, database):
     keys = [None, -(2**63), *range(100), *range(2 * 10**12, 2 * 10**12 + 2_700, 3), 2**63 - 1]
-    database.append(small_frame(spark, zip(keys), "id bigint"), "sparse")
+    small_frame(spark, zip(keys), "id bigint").write.jdbc(database.url, "sparse")
     rows = replace(database, connections=5, small_table_rows=10).read_table(spark, "sparse")
     assert rows_of(rows) == list(zip(keys))
     sizes = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
@@ -109,20 +109,20 @@ def test_distant_key_ranges_are_read_in_even_parts(spark, database):
     ],
 )
 def test_tables_that_cannot_be_divided_evenly_are_still_read_whole(spark, database, keys, schema):
-    database.append(small_frame(spark, zip(keys), schema), "lumpy")
+    small_frame(spark, zip(keys), schema).write.jdbc(database.url, "lumpy")
     rows = replace(database, connections=3, small_table_rows=1).read_table(spark, "lumpy")
     assert rows_of(rows) == list(zip(keys))
 
 
 def test_bounds_are_applied_by_the_database(spark, database):
-    database.append(small_frame(spark, PRODUCTS, RAW_SCHEMA), "goods")
+    small_frame(spark, PRODUCTS, RAW_SCHEMA).write.jdbc(database.url, "goods")
     plan = plan_of(clean(database.read_table(spark, "goods")))
     assert "LessThanOrEqual(fat_100g,100.0)" in plan
     assert "name" not in plan
 
 
 def test_a_cycle_runs_from_database_to_database(spark, mart, database, history):
-    database.append(small_frame(spark, PRODUCTS, RAW_SCHEMA), "raw_products")
+    small_frame(spark, PRODUCTS, RAW_SCHEMA).write.jdbc(database.url, "raw_products")
     save_model(spark, FAT_MODEL, mart.fast_model)
     assert run_cycle(spark, mart.changed(database=database), AT).published == 2
     assert rows_of(history.read()) == [(1, 1, AT), (2_000_000_000_017, 0, AT)]
@@ -136,6 +136,19 @@ def test_appending_skips_present_keys_and_keeps_the_constraints(spark, history):
         history.append(small_frame(spark, [(1, 0, AT)], HISTORY_SCHEMA))
 
 
+def test_appending_never_creates_a_table(spark, database):
+    with pytest.raises(Exception, match="does not exist"):
+        database.append(spark.range(1), "misspelt")
+
+
+def test_the_databases_capitals_do_not_trouble_a_case_sensitive_session(spark, database):
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    history = DatabaseHistory(session, database, "predictions")
+    history.append_run(small_frame(session, [(1, 7)], PREDICTION_SCHEMA), AT)
+    assert rows_of(history.read()) == [(1, 7, AT)]
+
+
 def test_an_append_survives_a_task_that_commits_and_runs_again(spark, history, monkeypatch):
     def commit_one_row_twice(rows):
         monkeypatch.undo()
