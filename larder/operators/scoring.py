@@ -56,6 +56,8 @@ def score(rows: DataFrame, model: Model) -> Scoring:
     mode = choose_mode(rows, model)
     if isinstance(model, PipelineModel):
         return Scoring(mode, project_predictions(_run_stages(rows, model)))
+    if absent := sorted(set(model.measures) - set(find_fields(rows, model.measures))):
+        log.warning("the dataset lacks %s; the model's fill values stand in", ", ".join(absent))
     usable, set_aside = split_usable(rows, model) if mode == VECTOR_MODE else (rows, None)
     labelled = assign(usable.drop("prediction"), model, "prediction")
     return Scoring(mode, project_predictions(labelled), set_aside)

@@ -30,10 +30,6 @@ class Storage:
         self._strings = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def _locate(self, path: str):
-        location = self._path_class(path)
-        return location.getFileSystem(self._configuration), location
-
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
         system, location = self._locate(path)
@@ -55,6 +51,7 @@ class Storage:
         uri = system.makeQualified(location).toUri().toString()
         # Joined in the JVM, because DataFrame.inputFiles makes one call for every file.
         files = self._strings.join("/\n", rows._jdf.inputFiles()) + "/"
+        # Hadoop and Spark differ on whether a URI without a host gets one slash or three.
         return f"{uri}/".replace(":///", ":/") in files.replace(":///", ":/")
 
     def entries(self, folder: str, pattern: str = "*") -> list[Entry]:
@@ -67,7 +64,7 @@ class Storage:
         return len(self._matches(folder, pattern))
 
     def count_numbered(self, path_of: Callable[[int], str]) -> int:
-        """How many files of a series exist that is numbered from 1 without gaps.
+        """The length of a series of files that is numbered from 1 without gaps.
 
         Bisection needs a few look-ups where a listing would grow with every batch of a stream.
         """
@@ -79,12 +76,6 @@ class Storage:
                 step //= 2
         return found
 
-    def _matches(self, folder: str, pattern: str):
-        system, location = self._locate(folder)
-        if not system.isDirectory(location):
-            return []
-        return system.listStatus(location, self._glob_class(pattern))
-
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file."""
         system, location = self._locate(path)
@@ -117,6 +108,16 @@ class Storage:
         if system.exists(location) or not system.rename(self._path_class(source), location):
             raise StorageError(f"cannot create {target}: another writer may have been there first")
 
+    def _locate(self, path: str):
+        location = self._path_class(path)
+        return location.getFileSystem(self._configuration), location
+
+    def _matches(self, folder: str, pattern: str):
+        system, location = self._locate(folder)
+        if not system.isDirectory(location):
+            return []
+        return system.listStatus(location, self._glob_class(pattern))
+
 
 def unique_name(prefix: str) -> str:
     """A file name that no other run uses."""

@@ -76,6 +76,12 @@ def test_the_mode_follows_the_model_when_both_would_do(spark):
         scoring.choose_mode(both.select("features"), FAT_MODEL)
 
 
+def test_a_measure_that_the_model_needs_but_the_dataset_lacks_is_pointed_out(spark, caplog):
+    rows = small_frame(spark, [(1, 5.0)], "id int, salt_100g double")
+    assert rows_of(scoring.score(rows, FAT_MODEL).predictions) == [(1, 0)]
+    assert "lacks fat_100g" in caplog.text
+
+
 def test_an_input_cluster_wins_but_an_input_prediction_does_not(spark):
     rows = small_frame(spark, [(1, 90.0, 7)], "id int, fat_100g double, cluster bigint")
     assert rows_of(scoring.score(rows, FAT_MODEL).predictions) == [(1, 7)]
