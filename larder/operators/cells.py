@@ -5,6 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 
 _POINTS_PER_LEAF = 96
+# Keeps floating-point error from ruling out a box that lies exactly at the edge of a reach.
+_SLACK = 1 + 1e-9
 
 
 class Cells:
@@ -33,7 +35,7 @@ class Cells:
 
     def within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each cell with the rows of the points whose squared distance to it is within `reach`."""
-        limit = reach * (1 + 1e-9)
+        limit = reach * _SLACK
         far = np.full(points.shape[1], np.inf)
         waiting = [(self._root, np.arange(len(points)), np.zeros(len(points)), -far, far)]
         while waiting:
@@ -87,6 +89,8 @@ class Residents:
         best_ids = np.zeros((len(points), count), np.int64)
         for leaf, rows in self._leaves.within(points, reach):
             resident_ids, resident_points = self._members[leaf]
+            # Reaches have shrunk since the walk began, and residents fill only part of their leaf.
+            rows = rows[_gap_to_hull(points[rows], resident_points) <= reach[rows] * _SLACK]
             gaps = _squared_distances(points[rows], resident_points)
             hits = (gaps <= reach[rows, None]) & (resident_ids != ids[rows, None])
             lucky = np.flatnonzero(hits.any(axis=1))
@@ -114,6 +118,12 @@ class Residents:
         return reach
 
 
+def _gap_to_hull(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Each point's squared distance to the smallest box around the others."""
+    offsets = points - points.clip(others.min(axis=0), others.max(axis=0))
+    return np.einsum("nd,nd->n", offsets, offsets)
+
+
 def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     total = np.zeros((len(points), len(others)))
     for ours, theirs in zip(points.T, others.T.copy(), strict=True):
