@@ -4,7 +4,10 @@ import json
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,6 +137,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise StorageError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="larder-"))
-        shared = context.getCheckpointDir()
+        shared = _local_scratch_root()
     return join(shared, unique_name(f"larder-{purpose}-"))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new `scratch_folder` that is removed, with all that was put in it, after a `with` block."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        system, location = Storage(spark)._locate(folder)
+        system.delete(location, True)
+
+
+@cache
+def _local_scratch_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="larder-")).as_uri()
