@@ -2,7 +2,7 @@
 
 import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from typing import Any, Self
 from urllib.parse import urlparse
@@ -13,7 +13,7 @@ from larder.sources.storage import join
 MODEL_VARIABLE = "LARDER_MODEL_DIR"
 PASSWORD_VARIABLE = "LARDER_DB_PASSWORD"
 
-_NOT_PATHS = ("database", "raw_table", "history_table")
+_NOT_PATHS = ("database", "raw_table", "raw_predicates", "history_table")
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,7 @@ class MartSettings:
     sample: str = "data/clean/products_sample.parquet"
     predictions: str = "data/out/predictions.parquet"
     history: str = "data/out/history"
+    serving: str = "data/out/serving"
     archive: str = "data/out/archive"
     backfill: str = "data/out/backfill"
     streams: str = "data/streams"
@@ -42,17 +43,25 @@ class MartSettings:
     fast_model: str = "data/out/kmeans_model_fast"
     full_model: str = "data/out/kmeans_model"
     artifacts: str = "artifacts/kmeans"
+    candidates: str = "artifacts/candidates"
 
     # The database and the usual names of its two tables.
     database: Database | None = None
     raw_table: str = "raw_products"
     history_table: str = "predictions"
+    # Conditions that divide the reading of a `raw_table` whose id is not a whole number.
+    raw_predicates: Sequence[str] = ()
 
     @property
     def scoring_inputs(self) -> tuple[str, ...]:
         """The datasets that scoring looks for, in order of preference."""
         return (self.features, self.vectors, self.sample)
 
+    @property
+    def retracted(self) -> str:
+        """The table of history rows whose runs were retracted."""
+        return join(self.quarantine, "retracted")
+
     @property
     def preferred_models(self) -> tuple[str, ...]:
         """The model folders that scoring looks for before it turns to `artifacts`."""

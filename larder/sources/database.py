@@ -1,16 +1,28 @@
 """Reading and appending to a relational database over JDBC, in parallel."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
+from urllib.parse import parse_qs
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from larder.frames import union_all
 from larder.sources.key_ranges import KeyRange, balanced_cuts
 
+log = logging.getLogger(__name__)
+
 _SEEKS_PER_STATEMENT = 64
+# MySQL Connector/J: a session in UTC, results fetched in pages, and batches sent as one statement.
+_MYSQL_DEFAULTS = {
+    "driver": "com.mysql.cj.jdbc.Driver",
+    "connectionTimeZone": "UTC",
+    "forceConnectionTimeZoneToSession": "true",
+    "useCursorFetch": "true",
+    "rewriteBatchedStatements": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -18,7 +30,7 @@ class Database:
     """A JDBC connection and how hard it may be used.
 
     `options` are handed to Spark's JDBC source as they are. `connections` bounds the number of
-    tasks that use the database at once. A table of up to `small_table_rows` is not worth dividing.
+    tasks that use the database at once. MySQL is used in UTC unless the URL or `options` differ.
     """
 
     url: str = field(repr=False)
@@ -26,27 +38,32 @@ class Database:
     password: str | None = field(default=None, repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
-    small_table_rows: int = 250_000
 
     def read_table(
-        self, spark: SparkSession, table: str, key: str = "id", selection: str | None = None
+        self,
+        spark: SparkSession,
+        table: str,
+        key: str = "id",
+        selection: str | None = None,
+        predicates: Sequence[str] = (),
     ) -> DataFrame:
         """Every row of a table, or of a SQL `selection` from it, with the database's own schema.
 
-        The read is divided at values of the integer column `key`, which should be indexed, into
-        parts of similar size. A table without such a column is read over one connection.
+        The read is divided into parts of similar size at values of `key`, which should be an indexed
+        column of whole numbers. For any other key, pass `predicates`: conditions in the database's
+        SQL of which every row meets exactly one. Without either, one connection reads all rows.
 
         Column names in capitals, to which many databases fold unquoted names, come in lower case.
         """
         source = f"({selection}) selected" if selection else table
         rows = self._read(spark, source)
         column = {each.name.lower(): each for each in rows.schema}.get(key.lower())
-        if column and isinstance(column.dataType, IntegralType):
-            first_rows = rows.limit(self.small_table_rows + 1).count()
-            if not first_rows:
-                rows = rows.where("false")
-            elif first_rows > self.small_table_rows:
-                rows = self._read(spark, source, self._parts(spark, table, column.name))
+        if predicates:
+            rows = self._read(spark, source, list(predicates)).coalesce(self.connections)
+        elif column and _holds_whole_numbers(column.dataType):
+            rows = self._read(spark, source, self._parts(spark, source, column.name))
+        else:
+            log.warning("%s has no whole-number %s and is read over one connection", table, key)
         return rows.toDF(*(name.lower() if name.isupper() else name for name in rows.columns))
 
     def append(self, rows: DataFrame, table: str) -> None:
@@ -89,13 +106,17 @@ class Database:
         ]
         shares = filter(None, (" UNION ALL ".join(selects[task::tasks]) for task in range(tasks)))
         answers = union_all(self._read(spark, f"({share}) answers") for share in shares)
-        return [answer for _, answer in sorted(answers.coalesce(self.connections).collect())]
+        rows = sorted(answers.coalesce(self.connections).collect())
+        return [None if answer is None else int(answer) for _, answer in rows]
 
     def _read(self, spark: SparkSession, table: str, parts: list[str] | None = None) -> DataFrame:
         return spark.read.jdbc(self.url, table, predicates=parts, properties=self._properties())
 
     def _properties(self) -> dict[str, str]:
+        defaults = _MYSQL_DEFAULTS if self.url.startswith("jdbc:mysql:") else {}
+        in_url = parse_qs(self.url.partition("?")[2])
         properties = {
+            **{name: value for name, value in defaults.items() if name not in in_url},
             "user": self.user,
             "password": self.password,
             "fetchsize": 10_000,
@@ -103,3 +124,9 @@ class Database:
             **self.options,
         }
         return {name: str(value) for name, value in properties.items() if value is not None}
+
+
+def _holds_whole_numbers(data_type: DataType) -> bool:
+    if isinstance(data_type, DecimalType):
+        return data_type.scale == 0
+    return isinstance(data_type, IntegralType)

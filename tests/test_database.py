@@ -5,6 +5,7 @@ from bisect import bisect, bisect_left
 from collections import Counter
 from contextlib import closing
 from dataclasses import replace
+from unittest.mock import MagicMock
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from larder.errors import MartError
 from larder.frames import small_frame
 from larder.jobs.cycle import run_cycle
-from larder.jobs.prepare import extract
+from larder.jobs.prepare import extract, read_raw_products
 from larder.models.store import save_model
 from larder.operators.cleaning import clean
 from larder.schema import HISTORY_SCHEMA, PREDICTION_SCHEMA, RAW_SCHEMA
@@ -59,7 +60,7 @@ def set_machine_zone(spark):
 
 def test_an_extract_is_an_exact_copy(spark, mart, database):
     small_frame(spark, PRODUCTS, RAW_SCHEMA).write.jdbc(database.url, "goods")
-    divided = replace(database, connections=2, small_table_rows=1)
+    divided = replace(database, connections=2)
     mart = mart.changed(database=divided, raw_table="goods")
     assert [extract(spark, mart) for _ in range(2)] == [3, 3]
     stored = spark.read.parquet(mart.raw_products)
@@ -91,7 +92,7 @@ def test_cuts_balance_any_crowding_of_keys(crowds):
 def test_distant_key_ranges_are_read_in_even_parts(spark, database):
     keys = [None, -(2**63), *range(100), *range(2 * 10**12, 2 * 10**12 + 2_700, 3), 2**63 - 1]
     small_frame(spark, zip(keys), "id bigint").write.jdbc(database.url, "sparse")
-    rows = replace(database, connections=5, small_table_rows=10).read_table(spark, "sparse")
+    rows = replace(database, connections=5).read_table(spark, "sparse")
     assert rows_of(rows) == list(zip(keys))
     sizes = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 5
@@ -110,10 +111,45 @@ def test_distant_key_ranges_are_read_in_even_parts(spark, database):
 )
 def test_tables_that_cannot_be_divided_evenly_are_still_read_whole(spark, database, keys, schema):
     small_frame(spark, zip(keys), schema).write.jdbc(database.url, "lumpy")
-    rows = replace(database, connections=3, small_table_rows=1).read_table(spark, "lumpy")
+    rows = replace(database, connections=3).read_table(spark, "lumpy")
     assert rows_of(rows) == list(zip(keys))
 
 
+def test_a_decimal_key_is_read_in_several_parts(spark, database):
+    spark.range(90).selectExpr("cast(id AS decimal(20, 0)) AS id").write.jdbc(database.url, "wide")
+    rows = replace(database, connections=3).read_table(spark, "wide")
+    assert rows_of(rows) == list(zip(range(90)))
+    assert rows.groupBy(F.spark_partition_id()).count().count() == 3
+
+
+def test_a_text_key_is_divided_by_the_given_predicates(spark, mart, database):
+    spark.range(9).selectExpr("string(id) AS id", "id AS rank_no").write.jdbc(database.url, "coded")
+    halves = ['"rank_no" < 4', '"rank_no" >= 4']
+    mart = mart.changed(database=database, raw_table="coded", raw_predicates=halves)
+    parts = read_raw_products(spark, mart).groupBy(F.spark_partition_id()).count()
+    assert rows_of(parts) == [(0, 4), (1, 5)]
+
+
+def test_a_table_that_was_empty_when_opened_is_read_live(spark, database, history):
+    rows = history.read()
+    history.append(small_frame(spark, [(1, 0, AT)], HISTORY_SCHEMA))
+    assert rows_of(rows) == [(1, 0, AT)]
+
+
+def test_mysql_is_used_in_utc_and_in_pages_unless_told_otherwise():
+    def properties(url, **options):
+        session = MagicMock()
+        Database(url, options=options).read_table(session, "goods")
+        return session.read.jdbc.call_args.kwargs["properties"]
+
+    usual = properties("jdbc:mysql://db.example.com/food")
+    assert usual["driver"] == "com.mysql.cj.jdbc.Driver"
+    assert (usual["connectionTimeZone"], usual["useCursorFetch"]) == ("UTC", "true")
+    other = properties("jdbc:mysql://db.example.com/food?connectionTimeZone=CET", useCursorFetch="no")
+    assert ("connectionTimeZone" in other, other["useCursorFetch"]) == (False, "no")
+    assert "driver" not in properties("jdbc:postgresql://db.example.com/food")
+
+
 def test_bounds_are_applied_by_the_database(spark, database):
     small_frame(spark, PRODUCTS, RAW_SCHEMA).write.jdbc(database.url, "goods")
     plan = plan_of(clean(database.read_table(spark, "goods")))
