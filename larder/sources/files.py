@@ -1,5 +1,6 @@
 """Snapshots: plain Parquet or CSV datasets that a job replaces as a whole."""
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +13,8 @@ from larder.sources.storage import Storage, join, scratch_folder
 
 # What a snapshot's folder may hold: Spark's parts, markers and checksums, and the jobs' own notes.
 _SNAPSHOT_FILES = "{part-*,_SUCCESS,_temporary,.*.crc,_*.json,_draft-*}"
+# As in RFC 4180, a quote inside a quoted value is doubled.
+_CSV = {"header": True, "escape": '"'}
 
 
 def first_existing(spark: SparkSession, candidates: Sequence[str]) -> str:
@@ -29,30 +32,37 @@ def read_snapshot(spark: SparkSession, path: str, schema: str | None = None) ->
     Without a `schema`, Parquet brings its own and CSV is typed by the feature schema. A folder
     whose writer has not finished is refused.
     """
-    storage = Storage(spark)
-    if not storage.exists(path):
-        raise DatasetNotFoundError(f"no dataset at {path}")
-    if storage.exists(join(path, "_temporary")):
-        raise StorageError(f"{path} is half-written: its job is still running or has broken off")
-    if _is_csv_name(path) or storage.count(path, "*.{csv,csv.gz}"):
+    if _is_csv(spark, path):
         return _read_csv(spark, path, schema or FEATURE_SCHEMA)
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+def read_as_typed(spark: SparkSession, path: str) -> DataFrame:
+    """`read_snapshot` for data that is not cleaned yet: CSV stays text and may have line breaks."""
+    if _is_csv(spark, path):
+        return spark.read.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV)
+    return spark.read.parquet(path)
+
+
 def replace_snapshot(rows: DataFrame, path: str) -> int:
     """Store `rows` in place of the dataset at `path` and return their number.
 
+    The rows are written beside the path and take its place only when they are complete, so a failure
+    leaves the earlier snapshot as it was. On success that one moves to the `_replaced` folder.
+
     The rows are counted as they are written, so the source is read once. No rows give a readable
     dataset with the full schema. A path that holds anything but an earlier snapshot is refused, and
     so is one from which the rows are read.
     """
-    _require_replaceable(rows, path)
-    written = Observation()
-    writer = rows.observe(written, F.expr("count(*) AS rows")).write.mode("overwrite")
-    if _is_csv_name(path):
-        writer.csv(path, header=True)
-    else:
-        writer.parquet(path)
+    storage, written = Storage(rows.sparkSession), Observation()
+    _require_replaceable(storage, rows, path)
+    writer = rows.observe(written, F.expr("count(*) AS rows")).write
+    with storage.new_folder(posixpath.dirname(storage.qualified(path)), "_incoming-") as incoming:
+        if _is_csv_name(path):
+            writer.csv(incoming, **_CSV)
+        else:
+            writer.parquet(incoming)
+        _swap_in(storage, incoming, path)
     return written.get["rows"]
 
 
@@ -72,6 +82,26 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise StorageError(f"the output {target} overlaps the input {source}")
 
 
+def _swap_in(storage: Storage, incoming: str, path: str) -> None:
+    earlier = storage.set_aside(path, beside=path) if storage.exists(path) else None
+    try:
+        storage.move(incoming, path)
+    except BaseException:
+        if earlier and not storage.exists(path):
+            storage.move(earlier, path)
+        raise
+
+
+def _is_csv(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset, which must exist and be finished, is CSV."""
+    storage = Storage(spark)
+    if not storage.exists(path):
+        raise DatasetNotFoundError(f"no dataset at {path}")
+    if storage.exists(join(path, "_temporary")):
+        raise StorageError(f"{path} is half-written: its job is still running or has broken off")
+    return _is_csv_name(path) or storage.count(path, "*.{csv,csv.gz}") > 0
+
+
 def _is_csv_name(path: str) -> bool:
     return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 
@@ -79,16 +109,12 @@ def _is_csv_name(path: str) -> bool:
 def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Columns are matched to the schema by their header; those it does not name stay text."""
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    header = spark.read.csv(path, header=True).columns
+    header = spark.read.csv(path, **_CSV).columns
     fields = [StructField(name, types.get(name.lower(), StringType())) for name in header]
-    return spark.read.csv(
-        path, StructType(fields), header=True, enforceSchema=False, mode="FAILFAST"
-    )
+    return spark.read.csv(path, StructType(fields), enforceSchema=False, mode="FAILFAST", **_CSV)
 
 
-def _require_replaceable(rows: DataFrame, path: str) -> None:
-    """Spark empties the path before it reads a single row, whatever is stored there."""
-    storage = Storage(rows.sparkSession)
+def _require_replaceable(storage: Storage, rows: DataFrame, path: str) -> None:
     if not storage.exists(path):
         return
     if storage.is_folder(path):

@@ -5,9 +5,8 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
-from pathlib import Path
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,9 @@ from larder.errors import StorageError
 
 join = posixpath.join
 
+# Nothing that an earlier run wrote is deleted. It is moved to a folder of this name instead.
+REPLACED_FOLDER = "_replaced"
+
 
 class Entry(NamedTuple):
     """One item of a folder listing."""
@@ -111,6 +113,23 @@ class Storage:
         if system.exists(location) or not system.rename(self._path_class(source), location):
             raise StorageError(f"cannot create {target}: another writer may have been there first")
 
+    def set_aside(self, path: str, beside: str) -> str:
+        """Move a file or folder into the `_replaced` folder next to `beside`; returns its new path."""
+        parent, name = posixpath.split(self.qualified(beside))
+        target = join(parent, REPLACED_FOLDER, name, unique_name(""))
+        self.move(path, target)
+        return target
+
+    @contextmanager
+    def new_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """An unused path. Whatever a `with` block leaves there is removed after it."""
+        folder = join(parent, unique_name(prefix))
+        try:
+            yield folder
+        finally:
+            system, location = self._locate(folder)
+            system.delete(location, True)
+
     def _locate(self, path: str):
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
@@ -132,26 +151,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session, whose tasks all run on one machine, may do without the setting.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise StorageError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = _local_scratch_root()
-    return join(shared, unique_name(f"larder-{purpose}-"))
+    return join(_shared_folder(spark), unique_name(f"larder-{purpose}-"))
+
 
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A `scratch_folder` that is removed, with all that was put in it, after a `with` block."""
+    return Storage(spark).new_folder(_shared_folder(spark), f"larder-{purpose}-")
 
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new `scratch_folder` that is removed, with all that was put in it, after a `with` block."""
-    folder = scratch_folder(spark, purpose)
-    try:
-        yield folder
-    finally:
-        system, location = Storage(spark)._locate(folder)
-        system.delete(location, True)
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if context.master.partition("[")[0] != "local":
+        raise StorageError("set spark.checkpoint.dir to a folder that all executors share")
+    return _local_scratch_root()
 
 
 @cache
 def _local_scratch_root() -> str:
-    return Path(tempfile.mkdtemp(prefix="larder-")).as_uri()
+    return f"file:{tempfile.mkdtemp(prefix='larder-')}"
