@@ -5,8 +5,10 @@ from collections.abc import Iterable
 from larder.functions.text import double_literal, quoted, string_literal
 from larder.schema import MEASURES, Measure
 
+_DECIMAL = r"(?:\d++[.,]?+\d*+|[.,]\d++)(?:e[+-]?\d++)?"
+_HEXADECIMAL = r"0x(?:[\da-f]++[.,]?+[\da-f]*+|[.,][\da-f]++)p[+-]?\d++"
 # An optionally signed ASCII number with a dot or a comma, or an infinity, in ASCII white space.
-_NUMBER = r"(?i)\A\s*+[+-]?(?:(?:\d++[.,]?+\d*+|[.,]\d++)(?:e[+-]?\d++)?|inf|infinity)\s*+\z"
+_NUMBER = rf"(?i)\A\s*+[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[fd]?|inf|infinity)\s*+\z"
 _NOT_A_NUMBER = r"(?i)\A\s*+[+-]?nan\s*+\z"
 # Any character but a digit or the punctuation just before the digits in ASCII: , - . /
 _UNUSUAL_CHARACTER = "[^,-9]"
@@ -15,8 +17,8 @@ _UNUSUAL_CHARACTER = "[^,-9]"
 def parse_decimal(text: str) -> str:
     """Hand-typed text as a double, with commas read as decimal marks; null if it is no number.
 
-    Spark's cast alone would also take Java's spellings, such as `2f` and `0x1p3`. Those need an
-    unusual character, so the full pattern only runs on the few values that have one.
+    Java's spellings, such as `2f` and `0x1p3`, count as numbers. Spark's cast alone would also ignore
+    control characters, so the full pattern runs on the few values with an unusual character.
     """
     return (
         f"CASE WHEN NOT {text} RLIKE r'{_UNUSUAL_CHARACTER}' OR {text} RLIKE r'{_NUMBER}' "
@@ -25,12 +27,18 @@ def parse_decimal(text: str) -> str:
     )
 
 
-def strict_cast(column: str, sql_type: str) -> str:
-    """A cast that fails on malformed values whatever the session's ANSI setting, for keys."""
+def strict_cast(column: str, sql_type: str, is_fractional: bool = False) -> str:
+    """A cast that fails on malformed values whatever the session's ANSI setting, for keys.
+
+    From a type that `is_fractional`, it also fails on a value that the cast would change.
+    """
     value = quoted(column)
+    cast = f"try_cast({value} AS {sql_type})"
+    if is_fractional:
+        cast = f"if({value} % 1 = 0, {cast}, NULL)"
     complaint = string_literal(f"column {column} holds a value that is no {sql_type}: ")
     return (
-        f"CASE WHEN {value} IS NOT NULL THEN coalesce(try_cast({value} AS {sql_type}), "
+        f"CASE WHEN {value} IS NOT NULL THEN coalesce({cast}, "
         f"raise_error(concat({complaint}, string({value})))) END"
     )
 

@@ -4,7 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
+from pyspark.sql.types import (
+    DoubleType,
+    FloatType,
+    FractionalType,
+    IntegralType,
+    NumericType,
+    StructField,
+)
 
 from larder.frames import compute_once, find_fields, one_row_each, require_field
 from larder.functions.measures import is_invalid, is_valid, parse_decimal, strict_cast
@@ -15,7 +22,8 @@ from larder.schema import MEASURES, Measure
 def cast_key(rows: DataFrame, field: StructField, name: str, sql_type: str) -> DataFrame:
     """Provide `field` under a name and type. A malformed value fails the job, a null stays null."""
     if field.dataType.simpleString() != sql_type:
-        rows = rows.withColumn(field.name, F.expr(strict_cast(field.name, sql_type)))
+        cast = strict_cast(field.name, sql_type, isinstance(field.dataType, FractionalType))
+        rows = rows.withColumn(field.name, F.expr(cast))
     return rows if field.name == name else rows.withColumnRenamed(field.name, name)
 
 
@@ -27,16 +35,21 @@ def cast_id(rows: DataFrame) -> DataFrame:
 def parse_measures(rows: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
     """Make the measures that are present doubles, reading decimal commas; junk becomes null.
 
-    Columns that are doubles already are left alone, so that bounds on them reach the source.
+    Numeric columns are only cast, so that bounds on them can reach the source.
     """
     fields = find_fields(rows, (measure.name for measure in measures))
     renamed = {field.name: name for name, field in fields.items() if field.name != name}
-    parsed = {
-        name: parse_decimal(f"string({quoted(name)})")
-        for name, field in fields.items()
-        if field.dataType != DoubleType()
-    }
+    cast, parsed = {}, {}
+    for name, field in fields.items():
+        if not isinstance(field.dataType, NumericType):
+            parsed[name] = parse_decimal(f"string({quoted(name)})")
+        elif field.dataType == FloatType():
+            # By way of its shortest digits, a float's 0.1 becomes 0.1 rather than 0.10000000149.
+            cast[name] = F.expr(f"double(string({quoted(name)}))")
+        elif field.dataType != DoubleType():
+            cast[name] = F.expr(f"double({quoted(name)})")
     rows = rows.withColumnsRenamed(renamed) if renamed else rows
+    rows = rows.withColumns(cast) if cast else rows
     return compute_once(rows, parsed) if parsed else rows
 
 
@@ -64,6 +77,11 @@ def project_features(rows: DataFrame, measures: Sequence[Measure] = MEASURES) ->
 
 def clean(source: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
     """The source's valid rows in the feature schema, in one pass without a shuffle."""
+    # Spark pushes no test for null through a cast, so whole numbers are checked before theirs.
+    fields = find_fields(source, (measure.name for measure in measures))
+    whole = {name for name, field in fields.items() if isinstance(field.dataType, IntegralType)}
+    if whole:
+        source = keep_valid(source, [measure for measure in measures if measure.name in whole])
     return project_features(keep_valid(conform(source, measures), measures), measures)
 
 

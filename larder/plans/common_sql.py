@@ -7,7 +7,10 @@ RUN_TIME = "TIMESTAMP '2025-07-01 00:00:00'"
 IS_VALID = " AND ".join(f"coalesce({m.name} BETWEEN {m.low} AND {m.high}, true)" for m in MEASURES)
 
 _SPACE = r"[ \t\n\x0b\f\r]*"
-_NUMBER = rf"(?i)^{_SPACE}([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|infinity|inf)){_SPACE}$"
+_NUMBER = (
+    rf"(?i)^{_SPACE}([+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?[fd]?|nan|infinity|inf)){_SPACE}$"
+)
+_HEXADECIMAL = rf"(?i)^{_SPACE}([+-]?)0x([\da-f]*)\.?([\da-f]*)p([+-]?\d+)[fd]?{_SPACE}$"
 
 
 def utc(timestamp: str) -> str:
@@ -22,9 +25,16 @@ def month_of(timestamp: str) -> str:
 
 def parsed(text: str) -> str:
     """Typed text as a double. A number too large for a double is an infinity."""
-    number = f"nullif(regexp_extract(replace({text}, ',', '.'), '{_NUMBER}', 1), '')"
+    dotted = f"replace({text}, ',', '.')"
+    number = rf"regexp_replace(regexp_extract({dotted}, '{_NUMBER}', 1), '([\d.])[fdFD]$', '\1')"
     overflow = f"CASE WHEN {number} LIKE '-%' THEN '-inf' WHEN {number} <> '' THEN 'inf' END"
-    return f"coalesce(TRY_CAST({number} AS DOUBLE), CAST({overflow} AS DOUBLE))"
+    sign, whole, fraction, power = (
+        f"regexp_extract({dotted}, '{_HEXADECIMAL}', {group})" for group in (1, 2, 3, 4)
+    )
+    hexadecimal = f"""CASE WHEN {text} ILIKE '%0x%' THEN
+        CAST({sign} || '1' AS DOUBLE) * TRY_CAST('0x' || {whole} || {fraction} AS UBIGINT)
+        * pow(2, TRY_CAST({power} AS INTEGER) - 4 * length({fraction})) END"""
+    return f"coalesce(TRY_CAST({number} AS DOUBLE), CAST({overflow} AS DOUBLE), {hexadecimal})"
 
 
 def long_form(source: str, *keep: str) -> str:

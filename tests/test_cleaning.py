@@ -11,10 +11,11 @@ from pyspark.errors import PySparkException
 
 from larder.errors import MissingColumnError
 from larder.frames import small_frame
+from larder.jobs.prepare import prepare
 from larder.operators import cleaning
 from larder.schema import MEASURE_NAMES, Measure
 from larder.sources.catalog import read_table
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 from tests.tables import write_table
 
 READINGS = {
@@ -27,13 +28,18 @@ READINGS = {
     "+3": 3.0,
     "007": 7.0,
     "1,5E1": 15.0,
+    "2f": 2.0,
+    "1,5D": 1.5,
+    "0x1p3": 8.0,
+    "-0X1,8P-1f": -0.75,
     "1e999": math.inf,
     "iNf": math.inf,
     " -INFINITY": -math.inf,
     "nan": math.nan,
     "-NAN": math.nan,
     **dict.fromkeys(["", " ", "-", ",", "n/a", "5 g", "<0,5", "1,234.5", "1 250", "1-2", "1/2"]),
-    **dict.fromkeys(["2f", "1.5d", "0x1p3", "1_0", "1e", "４２", "−3", "1\xa0", "1\x85", "\x001"]),
+    **dict.fromkeys(["2ff", "0x10", "0xp1", "0x1p", "infd", "nanf", "f", "0x1p3 g", "1e2.5f"]),
+    **dict.fromkeys(["1_0", "1e", "４２", "−3", "1\xa0", "1\x85", "\x001"]),
 }
 
 
@@ -45,8 +51,9 @@ def parse(spark, texts):
 def read_in_python(text):
     if not text.isascii() or re.search(r"[_\x1c-\x1f]", text):
         return None
+    number = re.sub(r"(?<=[\d.])[fd]$", "", text.replace(",", ".").strip().lower())
     try:
-        return float(text.replace(",", "."))
+        return float.fromhex(number) if re.match(r"[+-]?0x.*p", number) else float(number)
     except ValueError:
         return None
 
@@ -100,6 +107,34 @@ def test_a_malformed_id_fails_but_malformed_measures_do_not(spark, ansi):
         cleaning.clean(source).collect()
 
 
+@pytest.mark.parametrize("sql_type", ["double", "float", "decimal(5, 1)"])
+def test_a_fractional_id_fails_instead_of_merging_with_another(spark, sql_type):
+    source = spark.range(2).selectExpr(f"cast(12 + id / 2 AS {sql_type}) AS id")
+    assert rows_of(cleaning.cast_id(source.where("id = 12"))) == [(12,)]
+    with pytest.raises(PySparkException, match="no bigint: 12.5"):
+        cleaning.cast_id(source).collect()
+
+
+def test_whole_and_decimal_measures_are_cast_without_parsing(spark, tmp_path):
+    numbers = spark.range(200).selectExpr("id", "int(id) fat_100g", "decimal(id) salt_100g")
+    numbers.write.parquet(str(tmp_path / "numbers"))
+    features = cleaning.clean(spark.read.parquet(str(tmp_path / "numbers")))
+    assert "LessThanOrEqual(fat_100g,100)" in plan_of(features)
+    assert "string" not in plan_of(features)
+    assert features.count() == 101
+
+
+def test_typed_text_in_csv_gives_the_same_snapshot_as_in_parquet(spark, mart, tmp_path):
+    rows = [(1, 'two\n"lines"', "12,5"), (2, "plain", "n/a"), (3, None, "101")]
+    small_frame(spark, rows, "id long, name string, fat_100g string").write.parquet(mart.raw_products)
+    prepare(spark, mart)
+    expected = rows_of(spark.read.parquet(mart.features))
+    twin = tmp_path / "raw.csv"
+    twin.write_text('id,name,fat_100g\n1,"two\n""lines""","12,5"\n2,plain,n/a\n3,,101\n')
+    assert prepare(spark, mart.changed(raw_products=str(twin))) == 2
+    assert rows_of(spark.read.parquet(mart.features)) == expected
+
+
 @pytest.mark.parametrize("table", ["raw_products", "product_edits"])
 def test_cleaning_splits_the_source_and_is_idempotent(spark, data_dir, table):
     source = read_table(spark, data_dir, table)
