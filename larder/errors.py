@@ -31,3 +31,11 @@ class NothingToLearnError(MartError):
 
 class StorageError(MartError):
     """A write was refused because it would damage what is already stored."""
+
+
+class UnfinishedFitError(MartError):
+    """A model's training did not converge in the passes it was allowed."""
+
+
+class NothingScoredError(MartError):
+    """A model gave no cluster to any product of a snapshot that has some."""

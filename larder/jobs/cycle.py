@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.errors import NothingScoredError
 from larder.functions.times import run_label, run_time
 from larder.jobs.prepare import prepare
 from larder.jobs.publish import publish
@@ -47,6 +48,7 @@ def run_cycle(spark: SparkSession, settings: MartSettings, at: datetime | None =
 
     A stage marks its snapshot once it is complete, and replacing a snapshot removes the mark. So a
     stale or half-written snapshot, or one that another job has written since, is never reused.
+    A run whose model scores no product at all fails, and can be resumed with another model.
     """
     at, stages = run_time(at), []
     progress = _Progress(Storage(spark), settings, at)
@@ -61,7 +63,9 @@ def run_cycle(spark: SparkSession, settings: MartSettings, at: datetime | None =
             stages.append("prepare")
         if not features:
             return RunReport(0, 0, tuple(stages))
-        score(spark, settings, dataset=settings.features)
+        report = score(spark, settings, dataset=settings.features)
+        if not report.scored:
+            raise NothingScoredError(f"{report.model} scored none of the {features} products")
         progress.mark(settings.predictions, features)
         stages.append("score")
 

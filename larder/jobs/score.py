@@ -10,7 +10,7 @@ from larder.models.store import find_model, load_model
 from larder.operators import scoring
 from larder.settings import MartSettings
 from larder.sources.files import first_existing, read_snapshot, replace_snapshot, require_apart
-from larder.sources.storage import join
+from larder.sources.storage import Storage, join
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +37,8 @@ def score(
     """Assign every row of a dataset its cluster and replace the output with `id` and `cluster`.
 
     Paths that are given are used as they are. The others come from the settings: the first dataset
-    and the first model that exist, and the predictions snapshot. Rows with a vector that the model
-    cannot use go to the quarantine.
+    and the first model that exist, and the predictions snapshot. Rows that get no cluster, because
+    their vector is unusable or a stage of the model drops them, are counted and quarantined.
     """
     dataset = first_existing(spark, [dataset] if dataset else settings.scoring_inputs)
     model = model or find_model(spark, settings.preferred_models, settings.artifacts)
@@ -48,10 +48,14 @@ def score(
     result = scoring.score(rows, load_model(spark, model))
     log.info("scoring %s with %s in mode %s", dataset, model, result.mode)
 
-    scored, set_aside = replace_snapshot(result.predictions, output), 0
-    if result.set_aside is not None:
-        # Counting reads only file footers. If every row was scored, there is no second scan.
-        unusable = result.set_aside.where(F.lit(rows.count() > scored))
-        set_aside = replace_snapshot(unusable, join(settings.quarantine, "vectors"))
+    scored = replace_snapshot(result.predictions, output)
+    # Counting reads only file footers. If every row was scored, there is no second scan.
+    set_aside = max(rows.count() - scored, 0)
+    kind = "vectors" if result.mode == scoring.VECTOR_MODE else "unscored"
+    quarantine = join(settings.quarantine, kind)
+    if set_aside or Storage(spark).exists(quarantine):
+        replace_snapshot(result.set_aside.where(F.lit(set_aside > 0)), quarantine)
+    if set_aside:
+        log.warning("%d rows of %s got no cluster; see %s", set_aside, dataset, quarantine)
     log.info("wrote %d predictions to %s; %d rows were set aside", scored, output, set_aside)
     return ScoreReport(dataset, model, result.mode, output, scored, set_aside)

@@ -25,11 +25,11 @@ VECTOR_MODE, STAGED_MODE, REFUSED = "kmeans_model", "pipeline_model", "refused"
 
 @dataclass(frozen=True)
 class Scoring:
-    """The outcome of `score`. Only scoring from vectors can set rows aside."""
+    """The outcome of `score`. `set_aside` has the input rows that got no prediction."""
 
     mode: str
     predictions: DataFrame
-    set_aside: DataFrame | None = None
+    set_aside: DataFrame
 
 
 def choose_mode(rows: DataFrame, model: Model) -> str:
@@ -51,14 +51,15 @@ def score(rows: DataFrame, model: Model) -> Scoring:
     """Give every row that can be scored an `id` and a `cluster`.
 
     Ids are made up only if the dataset has no id column. A `cluster` column that the dataset
-    already has wins over the model's label.
+    already has wins over the model's label. Unusable vectors are set aside, and so are rows that a
+    stage of an MLlib model drops.
     """
     mode = choose_mode(rows, model)
     if isinstance(model, PipelineModel):
-        return Scoring(mode, project_predictions(_run_stages(rows, model)))
+        return _score_with_stages(rows, model)
     if absent := sorted(set(model.measures) - set(find_fields(rows, model.measures))):
         log.warning("the dataset lacks %s; the model's fill values stand in", ", ".join(absent))
-    usable, set_aside = split_usable(rows, model) if mode == VECTOR_MODE else (rows, None)
+    usable, set_aside = split_usable(rows, model) if mode == VECTOR_MODE else (rows, rows.limit(0))
     labelled = assign(usable.drop("prediction"), model, "prediction")
     return Scoring(mode, project_predictions(labelled), set_aside)
 
@@ -107,6 +108,19 @@ def _cluster_sizes(rows: DataFrame, models: Mapping[str, CentroidModel]) -> Data
     return scored.groupBy("model_name", "cluster").count()
 
 
+def _score_with_stages(rows: DataFrame, model: PipelineModel) -> Scoring:
+    """Dropped rows are found by a digest of their content, since ids may be null or repeated.
+
+    Only if a stage discards the digest are they found by id. Scoring itself never computes it.
+    """
+    marked = rows.withColumn("_row", F.md5(F.to_json(F.struct("*"))))
+    scored = _run_stages(marked, model)
+    keys = [key for key in find_fields(scored, ["_row", "id"]) if find_fields(marked, [key])]
+    dropped = marked.join(scored.select(keys[0]).distinct(), keys[0], "left_anti") if keys else None
+    set_aside = rows.limit(0) if dropped is None else dropped.drop("_row")
+    return Scoring(STAGED_MODE, project_predictions(scored), set_aside)
+
+
 def _run_stages(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Run an MLlib model and offer its final predictor's output under a name that is looked for."""
     scored, output = model.transform(rows), _prediction_column(model)

@@ -1,22 +1,31 @@
 """The scoring job: finding its inputs, choosing a mode and shaping its output."""
 
+import logging
 from pathlib import Path
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import BisectingKMeans, KMeans
-from pyspark.ml.feature import Imputer, MinMaxScaler, VectorAssembler
-
-from larder.errors import DatasetNotFoundError, ModelMismatchError, ModelNotFoundError, StorageError
+from pyspark.ml.feature import Imputer, MinMaxScaler, SQLTransformer, VectorAssembler
+
+from larder.errors import (
+    DatasetNotFoundError,
+    ModelMismatchError,
+    ModelNotFoundError,
+    NothingScoredError,
+    StorageError,
+)
 from larder.frames import small_frame
+from larder.jobs.cycle import run_cycle
 from larder.jobs.score import ScoreReport, score
 from larder.models.centroid import CentroidModel
+from larder.models.mllib import to_mllib
 from larder.models.store import save_model
 from larder.operators import scoring
 from larder.sources.catalog import read_table, table_path
 from tests.helpers import FAT_MODEL, rows_of
-from tests.tables import AWKWARD, features, write_table
+from tests.tables import AWKWARD, features, utc, write_table
 
 BARE_MODEL = CentroidModel([[0] * 7, [2] * 7])
 
@@ -117,3 +126,44 @@ def test_any_mllib_model_scores_as_it_does_alone(spark, mart, sample_dir, predic
     score(spark, mart, dataset=table_path(sample_dir, "product_features"))
     expected = fitted.transform(products).select("id", parameters["predictionCol"])
     assert rows_of(spark.read.parquet(mart.predictions)) == rows_of(expected)
+
+
+def save_dropping_model(spark, path: str, measure: str, *preparation) -> None:
+    assembler = VectorAssembler(inputCols=[measure], outputCol="features", handleInvalid="skip")
+    PipelineModel([*preparation, assembler, to_mllib(spark, CentroidModel([[0], [9]]))]).save(path)
+
+
+def test_rows_that_a_stage_drops_are_counted_and_quarantined(spark, mart):
+    dropped = [features(None), features(1), features(2, salt=1), features(2, salt=1)]
+    write_table(mart.features, "product_features", [features(1, fat=8), features(None, fat=1), *dropped])
+    save_dropping_model(spark, mart.full_model, "fat_100g")
+    report = score(spark, mart)
+    assert (report.scored, report.set_aside) == (2, 4)
+    assert rows_of(spark.read.parquet(f"{mart.quarantine}/unscored")) == dropped
+    write_table(mart.features, "product_features", [features(1, fat=8)])
+    assert score(spark, mart).set_aside == spark.read.parquet(f"{mart.quarantine}/unscored").count() == 0
+
+
+def test_dropped_rows_are_found_by_id_if_a_stage_narrows_the_columns(spark, mart):
+    write_table(mart.features, "product_features", [features(1, fat=8), features(2, salt=1)])
+    narrow = SQLTransformer(statement="SELECT id, fat_100g FROM __THIS__")
+    save_dropping_model(spark, mart.full_model, "fat_100g", narrow)
+    assert score(spark, mart).set_aside == 1
+    assert rows_of(spark.read.parquet(f"{mart.quarantine}/unscored")) == [features(2, salt=1)]
+
+
+def test_a_cycle_that_scores_nothing_fails_and_can_be_resumed(spark, mart):
+    write_table(mart.raw_products, "raw_products", [(1, "Butter", 3000.0, 82.0, 0.5)])
+    save_dropping_model(spark, mart.full_model, "salt_100g")
+    with pytest.raises(NothingScoredError):
+        run_cycle(spark, mart, utc("07-01"))
+    assert not Path(mart.runs).exists()
+    save_model(spark, FAT_MODEL, mart.fast_model)
+    assert run_cycle(spark, mart, utc("07-01")).published == 1
+
+
+def test_the_cause_of_each_refusal_is_reported(spark, caplog):
+    datasets = {"measures": small_frame(spark, [], "fat_100g double")}
+    with caplog.at_level(logging.INFO, "larder"):
+        scoring.compatibility(datasets, {"bare": BARE_MODEL})
+    assert "bare is refused for measures: the model needs a column features" in caplog.text
