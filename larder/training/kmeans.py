@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from larder.errors import UnfinishedFitError
 from larder.frames import cached
 from larder.functions.draws import random_share
 from larder.operators.assignment import axes
@@ -37,13 +38,14 @@ def fit_together(
     fits: Sequence[Fit],
     seed: int = 0,
     tolerance: float = 1e-3,
-    max_passes: int = 30,
+    max_passes: int = 1_000,
 ) -> list[np.ndarray]:
     """The centres of each fit: `k`, or as many as it has distinct points if those are fewer.
 
     `points` needs an `id` and coordinates. As in k-means||, a fit starts from a bounded number of
     candidates, drawn with a preference for badly served points. Lloyd's iterations over all points
-    follow, until moving the centres lowers the cost by less than the share `tolerance`.
+    follow, until moving the centres lowers the cost by less than the share `tolerance`. A fit that
+    has not got there after `max_passes` raises an error.
     """
     generator, origin = np.random.default_rng(seed), np.zeros((1, dimensions))
     searches = [_Search(fit.k, f"weight{number}", origin) for number, fit in enumerate(fits)]
@@ -59,7 +61,9 @@ def fit_together(
                 search.start_again(candidates, stand_for, generator)
             measured = _measure(table, unfinished)
             unfinished = [each for each, totals in measured if each.advance(totals, tolerance)]
-    return [search.centres for search in searches]
+            if not unfinished:
+                return [search.centres for search in searches]
+    raise UnfinishedFitError(f"{len(unfinished)} fits have not converged in {max_passes} passes")
 
 
 @dataclass
@@ -135,7 +139,7 @@ def _draw_candidates(
 
     schema = "search bigint, weight double, " + ", ".join(f"{axis} double" for axis in point)
     drawn = table.mapInArrow(draw, schema).toArrow()
-    # A fixed order makes the outcome independent of how the table is partitioned.
+    # With draws that follow the ids, a fixed order makes the start independent of partitioning.
     drawn = drawn.sort_by([(name, "ascending") for name in [*point, "weight"]])
     for number, search in enumerate(searches):
         own = drawn.filter(pc.field("search") == number)

@@ -46,9 +46,10 @@ def train_on_vectors(
     if not used:
         raise NothingToLearnError(f"none of the {total} vectors has {dimensions} finite elements")
     coordinates = (f"{VECTOR_COLUMN}[{n}] AS {axis}" for n, axis in enumerate(axes(dimensions)))
-    # The rows' own ids may be null or repeated, so they cannot steer the random draws.
-    points = vectors.where(usable).selectExpr("monotonically_increasing_id() AS id", *coordinates)
-    return CentroidModel(fit_together(points, dimensions, [Fit(k)], seed)[0])
+    # Ids may be null or repeated, so each distinct vector steers its own random draws.
+    distinct = vectors.where(usable).selectExpr(*coordinates).groupBy(*axes(dimensions)).count()
+    points = distinct.selectExpr("*", f"xxhash64({', '.join(axes(dimensions))}) AS id")
+    return CentroidModel(fit_together(points, dimensions, [Fit(k, "count")], seed)[0])
 
 
 def _train_scaled(features: DataFrame, scaling: Scaling, k: int, seed: int) -> CentroidModel:

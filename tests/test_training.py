@@ -1,6 +1,7 @@
 """Learned models against independent k-means fits in NumPy."""
 
 import json
+import logging
 from itertools import permutations
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from larder.errors import NothingToLearnError
+from larder.errors import NothingToLearnError, UnfinishedFitError
 from larder.frames import small_frame
 from larder.functions.draws import bootstrap_weight
 from larder.jobs import train
@@ -20,13 +21,14 @@ from larder.models.store import load_model, save_model
 from larder.operators.alignment import best_labelling
 from larder.plans import training
 from larder.plans.trial import FULL_MODEL, features_and_model, saved_model
-from larder.schema import FEATURE_SCHEMA
+from larder.schema import FEATURE_SCHEMA, VECTOR_SCHEMA
 from larder.sources.catalog import read_table, table_path
 from larder.training import recipes
 from larder.training.kmeans import Fit, fit_together
 from larder.training.stability import bootstrap_stability
 from tests import tables
 from tests.helpers import (
+    FAT_MODEL,
     best_cost,
     by_id,
     cost_of,
@@ -115,6 +117,33 @@ def test_fits_that_share_passes_stay_apart_and_find_rare_points(spark):
     assert centres == [pytest.approx(values) for values in expected]
 
 
+def test_an_unfinished_fit_is_never_returned(spark):
+    points = spark.range(5_000).selectExpr("id", "pow(id, 3) AS _x0")
+    with pytest.raises(UnfinishedFitError):
+        fit_together(points, 1, [Fit(6)], tolerance=0, max_passes=2)
+
+
+def test_a_bare_model_does_not_depend_on_partitioning(spark, larger_dir):
+    vectors = read_table(spark, larger_dir, "product_vectors")
+    plain, spread = (recipes.train_on_vectors(rows) for rows in (vectors, vectors.repartition(3)))
+    assert np.allclose(plain.centres, spread.centres)
+
+
+def test_unusable_vectors_are_reported_and_repeated_ones_weigh_more(spark, caplog):
+    rows = [(1, [0.0]), (1, [0.0]), (2, [3.0]), (3, []), (4, None)]
+    with caplog.at_level(logging.INFO, "larder"):
+        model = recipes.train_on_vectors(small_frame(spark, rows, VECTOR_SCHEMA), 1, dimensions=1)
+    assert model.centres == ((1.0,),)
+    assert "training on 3 vectors; 2 are unusable" in caplog.text
+
+
+def test_subcluster_centres_are_saved(spark, tmp_path):
+    rows = [tables.features(number, fat=fat) for number, fat in enumerate([0, 10, 50])]
+    train.split(small_frame(spark, rows, FEATURE_SCHEMA), FAT_MODEL, str(tmp_path))
+    saved = [sorted(load_model(spark, f"{tmp_path}/cluster_{label}").centres) for label in (0, 1)]
+    assert saved == [[(0.0,), (1.0,)], [(5.0,)]]
+
+
 def test_subclusters_are_close_to_the_best_and_keep_the_labels(spark, any_dir):
     model = saved_model(spark, any_dir, FULL_MODEL)
     points = points_of(local_features(any_dir), model)
