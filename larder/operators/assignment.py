@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, NumericType, UserDefinedType
 from larder.errors import ModelMismatchError
 from larder.frames import compute_once, find_fields, one_row_each, require_field
 from larder.functions import geometry
-from larder.functions.text import quoted
+from larder.functions.text import double_literal, quoted
 from larder.models.centroid import BARE, COSINE, EUCLIDEAN, STAGED, CentroidModel, ModelInput
 
 # Beyond these sizes the JVM stops compiling the generated methods and runs them ten times slower.
@@ -89,7 +89,7 @@ def assign(
     """
     if cost:
         require_euclidean(model)
-    if model.kind == BARE and not _fits_inline(model):
+    if model.kind == BARE and not fits_inline(model):
         return _with_nearest(with_double_vectors(rows, model.vector_column), model, label, cost)
     points = _with_model_points(rows, model)
     return _with_nearest(points, model, label, cost).drop(*axes(model.dimensions))
@@ -104,15 +104,34 @@ def assign_each(rows: DataFrame, models: Mapping[str, CentroidModel]) -> DataFra
     return one_row_each(rows, [], "model_name", results)
 
 
+def with_gaps(
+    points: DataFrame, model: CentroidModel, extras: Sequence[float] | None = None
+) -> DataFrame:
+    """Add `gaps`, the squared distance to each centre plus its entry of `extras`, and the `best`."""
+    point, extras = axes(model.dimensions), extras or [0.0] * model.k
+    if fits_inline(model):
+        gaps = [
+            geometry.squared_distance(point, centre) + (f" + {double_literal(extra)}" if extra else "")
+            for centre, extra in zip(model.centres, extras, strict=True)
+        ]
+        return points.selectExpr("*", *geometry.listed_and_least(gaps, "gaps", "best"))
+    centres = np.array(model.centres)
+
+    @F.arrow_udf("array<double>")
+    def all_gaps(rows: pa.Array) -> pa.Array:
+        coordinates = rows.flatten().to_numpy().reshape(-1, centres.shape[1]).T.copy()
+        gaps = [np.square(coordinates - centre).sum(axis=0) for centre in centres[:, :, None]]
+        offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(centres)
+        return pa.ListArray.from_arrays(offsets, (np.column_stack(gaps) + extras).ravel())
+
+    measured = points.withColumn("gaps", all_gaps(F.array(*point)))
+    return measured.withColumn("best", F.array_min("gaps"))
+
+
 def margins(features: DataFrame, model: CentroidModel) -> DataFrame:
     """Per `id` the nearest and second-nearest centre and the Euclidean distance to each."""
     require_euclidean(model)
-    point = axes(model.dimensions)
-    gaps = [geometry.squared_distance(point, centre) for centre in model.centres]
-    measured = _with_model_points(features, model).selectExpr(
-        "id", *geometry.listed_and_least(gaps, "gaps", "best")
-    )
-    ranked = measured.selectExpr(
+    ranked = with_gaps(_with_model_points(features, model), model).selectExpr(
         "*",
         f"{geometry.first_position('gaps', 'best')} AS cluster",
         "get(sort_array(gaps), 1) AS next_best",
@@ -134,7 +153,8 @@ def require_euclidean(model: CentroidModel) -> None:
         raise ModelMismatchError(f"distances need a Euclidean model, not a {model.metric} one")
 
 
-def _fits_inline(model: CentroidModel) -> bool:
+def fits_inline(model: CentroidModel) -> bool:
+    """Whether the distances to all the model's centres may be written out as generated code."""
     return (
         model.k <= _MAX_INLINE_CENTRES
         and model.dimensions <= _MAX_INLINE_DIMENSIONS
@@ -143,7 +163,7 @@ def _fits_inline(model: CentroidModel) -> bool:
 
 
 def _with_nearest(rows: DataFrame, model: CentroidModel, label: str, cost: str | None) -> DataFrame:
-    if _fits_inline(model):
+    if fits_inline(model):
         gaps = [_gap(axes(model.dimensions), centre, model.metric) for centre in model.centres]
         rows = rows.selectExpr("*", *geometry.listed_and_least(gaps, "_gaps", "_found"))
         position, gap = geometry.first_position("_gaps", "_found"), "_found"

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.frames import small_frame
-from larder.functions.geometry import listed_and_least, squared_distance
-from larder.functions.text import double_literal, pick, string_literal
+from larder.functions.text import pick, string_literal
 from larder.models.centroid import CentroidModel
-from larder.operators.assignment import assign, assign_each, axes, locate
+from larder.operators.assignment import assign, assign_each, axes, locate, with_gaps
 
 
 def costs(features: DataFrame, models: Mapping[str, CentroidModel]) -> DataFrame:
@@ -78,14 +77,14 @@ def _silhouette_scores(located: DataFrame, model: CentroidModel) -> DataFrame:
     clusters = sorted(located.groupBy("cluster").agg(*map(F.expr, figures)).collect())
     if len(clusters) < 2:
         return located.selectExpr("cluster", "0D AS score")
-    gaps, corrections = [double_literal(math.inf)] * model.k, [0.0] * model.k
+    means, spreads, corrections = list(model.centres), [math.inf] * model.k, [0.0] * model.k
     for cluster, size, mean, cost in clusters:
-        spread = max(cost - math.dist(mean, model.centres[cluster]) ** 2, 0.0)
-        gaps[cluster] = f"{squared_distance(point, mean)} + {double_literal(spread)}"
+        means[cluster] = mean
+        spreads[cluster] = max(cost - math.dist(mean, model.centres[cluster]) ** 2, 0.0)
         # Leaves the point itself out of its own cluster's mean; 0 marks a lone member.
         corrections[cluster] = size / (size - 1) if size > 1 else 0.0
     correction = pick(corrections, "cluster")
-    sides = located.selectExpr("cluster", *listed_and_least(gaps, "gaps", "best")).selectExpr(
+    sides = with_gaps(located, model.with_centres(means), spreads).selectExpr(
         "cluster",
         f"gaps[cluster] * {correction} AS a",
         "if(gaps[cluster] = best, sort_array(gaps)[1], best) AS b",

@@ -2,7 +2,10 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.functions.geometry import first_position, listed_and_least, squared_distance
 from larder.functions.text import pick
@@ -10,6 +13,9 @@ from larder.models.centroid import CentroidModel
 from larder.operators.assignment import axes, locate
 from larder.training.kmeans import Fit, fit_together
 
+# Each term looks its centre up by cluster. More of them outgrow what the JVM compiles as one method.
+_MAX_INLINE_TERMS = 32
+
 
 def learn_subclusters(
     features: DataFrame, model: CentroidModel, parts: int = 3, seed: int = 0
@@ -19,7 +25,7 @@ def learn_subclusters(
     No cluster is gathered in one task. One without members keeps its own centre.
     """
     fits = [Fit(parts, f"tinyint(cluster = {cluster})") for cluster in range(model.k)]
-    learned = fit_together(locate(features, model), model.dimensions, fits, seed, tolerance=0.005)
+    learned = fit_together(locate(features, model), model.dimensions, fits, seed)
     return [
         model.with_centres(centres if len(centres) else [parent])
         for parent, centres in zip(model.centres, learned, strict=True)
@@ -30,11 +36,23 @@ def assign_subclusters(
     features: DataFrame, model: CentroidModel, submodels: Sequence[CentroidModel]
 ) -> DataFrame:
     """Each product's `id`, `cluster` and, by that cluster's own model, `subcluster`."""
-    gaps = []
-    for part in range(max(submodel.k for submodel in submodels)):
-        # A model with fewer centres repeats its last one, which loses every tie.
-        centres = [submodel.centres[min(part, submodel.k - 1)] for submodel in submodels]
-        own_centre = [pick(values, "cluster") for values in zip(*centres, strict=True)]
-        gaps.append(squared_distance(axes(model.dimensions), own_centre))
-    measured = locate(features, model).selectExpr("*", *listed_and_least(gaps, "gaps", "best"))
-    return measured.selectExpr("id", "cluster", f"{first_position('gaps', 'best')} AS subcluster")
+    parts, point = max(submodel.k for submodel in submodels), axes(model.dimensions)
+    # A model with fewer centres repeats its last one, which loses every tie.
+    centres = np.array(
+        [[each.centres[min(part, each.k - 1)] for each in submodels] for part in range(parts)]
+    )
+    located = locate(features, model)
+    if parts * model.dimensions <= _MAX_INLINE_TERMS:
+        own_centres = ([pick(values, "cluster") for values in part.T] for part in centres)
+        gaps = [squared_distance(point, centre) for centre in own_centres]
+        measured = located.selectExpr("*", *listed_and_least(gaps, "gaps", "best"))
+        return measured.selectExpr("id", "cluster", f"{first_position('gaps', 'best')} subcluster")
+
+    @F.arrow_udf("int")
+    def nearest_part(clusters: pa.Array, rows: pa.Array) -> pa.Array:
+        points = rows.flatten().to_numpy().reshape(len(rows), centres.shape[2])
+        gaps = [np.square(points - part[clusters.to_numpy()]).sum(axis=1) for part in centres]
+        return pa.array(np.argmin(gaps, axis=0).astype(np.int32))
+
+    subcluster = nearest_part("cluster", F.array(*point))
+    return located.select("id", "cluster", subcluster.alias("subcluster"))

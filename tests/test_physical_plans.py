@@ -6,15 +6,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from larder.models.centroid import COSINE, EUCLIDEAN, CentroidModel
+from larder.models.centroid import COSINE, EUCLIDEAN, CentroidModel, ModelInput
+from larder.operators import assignment
+from larder.operators.assignment import margins
 from larder.operators.cleaning import clean
 from larder.operators.edits import cluster_as_of, first_deliveries
+from larder.operators.evaluation import silhouette
 from larder.operators.scoring import score
-from larder.plans import clusters, history, preparation, publishing, quality, scoring
+from larder.plans import clusters, history, preparation, publishing, quality, scoring, training
 from larder.plans.trial import FAST_MODEL, saved_model
+from larder.schema import MEASURE_NAMES
 from larder.sources.catalog import read_table
 from larder.streaming.runtime import Schedule, arriving_files
-from tests.helpers import plan_of
+from larder.training import subclusters
+from larder.training.subclusters import assign_subclusters
+from tests.comparing import assert_same_table
+from tests.helpers import local_features, plan_of, points_of
 
 # HotSpot interprets methods with more bytecode than this instead of compiling them.
 LARGEST_COMPILED_METHOD = 8_000
@@ -116,6 +123,26 @@ def test_models_of_any_size_score_in_compiled_code(fixed_plans, sample_dir, k, d
     assert_compiled(score(vectors, model).predictions)
 
 
+@pytest.mark.parametrize("report", [margins, silhouette, assign_subclusters])
+@pytest.mark.parametrize(("k", "dimensions"), [(64, 7), (28, 16), (64, 16), (8, 64), (200, 7)])
+def test_reports_on_models_of_any_size_are_compiled(fixed_plans, sample_dir, report, k, dimensions):
+    inputs = [ModelInput(MEASURE_NAMES[1 + axis % 6], 0, axis, 30) for axis in range(dimensions)]
+    products = read_table(fixed_plans, sample_dir, "product_features")
+    model = CentroidModel([[0] * dimensions], inputs)
+    model = model.with_centres(points_of(local_features(sample_dir), model)[:k])
+    parts = [[model.with_centres(model.centres[:6])] * k] if report is assign_subclusters else []
+    assert_compiled(report(products, model, *parts))
+
+
+def test_reports_are_the_same_on_arrow_batches(spark, data_dir, monkeypatch):
+    plans = (scoring.score_with_margins, clusters.model_silhouette, training.split_clusters)
+    inlined = [plan(spark, data_dir).toArrow() for plan in plans]
+    for module in (assignment, subclusters):
+        monkeypatch.setattr(module, "_MAX_INLINE_TERMS", 0)
+    for plan, expected in zip(plans, inlined, strict=True):
+        assert_same_table(plan(spark, data_dir).toArrow(), expected)
+
+
 def test_a_product_with_a_third_of_all_edits_is_spread_over_tasks(fixed_plans):
     edits = fixed_plans.range(90_000).selectExpr(
         "id AS edit_id",
