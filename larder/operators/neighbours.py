@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from larder.frames import small_frame
 from larder.models.centroid import CentroidModel
 from larder.operators.assignment import axes, with_points
 from larder.operators.cells import Cells, Residents
@@ -35,8 +36,9 @@ def nearest_neighbours(
     """For each product with all measures known, the `count` nearest others in the model's space.
 
     The columns are `id`, `place`, `neighbour_id` and `distance`; ties go to the lower id. If about
-    `max_cells` cells would still be too full, each is split by id into shards, so that a task never
-    holds much more than `points_per_task` points.
+    `max_cells` cells would still be too full, each is split by id into shards, and a cell with many
+    guests receives them in several tasks. So no task holds much more than `points_per_task` hosts
+    and as many guests.
     """
     complete = with_points(features.dropna(subset=list(MEASURE_NAMES)), model.inputs)
     point = axes(model.dimensions)
@@ -54,7 +56,7 @@ def nearest_neighbours(
     tasks = max(math.ceil(total / points_per_task), min(slots, total // _SMALLEST_CELL), 1)
     cells, shards = _learn_cells(points, total, min(tasks, max_cells)), math.ceil(tasks / max_cells)
     at_home = materialize(_search_at_home(points, cells, shards, count), "neighbours")
-    as_guests = _search_as_guests(at_home, cells, shards, count)
+    as_guests = _search_as_guests(at_home, shards, count, points_per_task)
     found = (
         as_guests.unionByName(at_home.select(*as_guests.columns))
         .selectExpr("id", "gaps", "posexplode(neighbours) AS (position, neighbour_id)")
@@ -106,8 +108,8 @@ def _search_at_home(points: DataFrame, cells: Cells, shards: int, count: int) ->
     return homes.applyInArrow(search, schema)
 
 
-def _search_as_guests(at_home: DataFrame, cells: Cells, shards: int, count: int) -> DataFrame:
-    """What the points find within their reach in other homes. Guests come one shard at a time."""
+def _search_as_guests(at_home: DataFrame, shards: int, count: int, per_task: int) -> DataFrame:
+    """What the points find within their reach in other homes."""
 
     def search(hosts: pa.Table, guests: pa.Table) -> pa.Table:
         ids = guests["id"].to_numpy()
@@ -117,18 +119,39 @@ def _search_as_guests(at_home: DataFrame, cells: Cells, shards: int, count: int)
         nearest = residents.nearest(ids, _coordinates(guests), count, guests["reach"].to_numpy())
         return pa.table(_found(ids, *nearest))
 
-    every_shard, tasks = f"explode(sequence(0, {shards - 1})) AS shard", cells.count * shards**2
-    hosts = at_home.selectExpr("id", "point", "home", every_shard)
+    hosts, guests, tasks = _arrange_visits(at_home, shards, per_task)
+    meetings = _by_task(hosts, "task", tasks).cogroup(_by_task(guests, "task", tasks))
+    return meetings.applyInArrow(search, _FOUND_FIELDS)
+
+
+def _arrange_visits(
+    at_home: DataFrame, shards: int, per_task: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """Hosts and guests, each with the `task` in which they meet, and the number of tasks.
+
+    A home's guests are counted and dealt by id into sittings, and its hosts attend every sitting.
+    """
     guests = (
         at_home.selectExpr("*", "explode(visits) AS cell")
-        .selectExpr("*", every_shard)
+        .selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
         .selectExpr("id", "point", "home", "reach", f"cell * {shards} + shard AS host")
         .where("host <> home")
     )
+    plan, tasks = [], 0
+    for host, arrivals in sorted(guests.groupBy("host").count().collect()):
+        sittings = math.ceil(arrivals / per_task)
+        plan.append((host, tasks, sittings))
+        tasks += sittings
+    schedule = small_frame(at_home.sparkSession, plan, "host bigint, first int, sittings int")
+    schedule = broadcast_if_small(schedule, len(plan))
+    # Renamed, so that Spark can tell the hosts' columns from the guests' when the two meet.
+    hosts = at_home.select("id", "point", "home").toDF("id", "point", "host").join(schedule, "host")
     return (
-        _by_task(hosts, f"home * {shards} + shard", tasks)
-        .cogroup(_by_task(guests, f"host * {shards} + pmod(home, {shards})", tasks))
-        .applyInArrow(search, _FOUND_FIELDS)
+        hosts.selectExpr("id", "point", "explode(sequence(first, first + sittings - 1)) AS task"),
+        guests.join(schedule, "host").selectExpr(
+            "id", "point", "reach", "first + pmod(xxhash64(host, id), sittings) AS task"
+        ),
+        max(tasks, 1),
     )
 
 

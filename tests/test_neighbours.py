@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from larder.frames import small_frame
 from larder.models.centroid import CentroidModel, ModelInput
-from larder.operators import keyed
+from larder.operators import keyed, neighbours
 from larder.operators.cells import Cells, Residents
 from larder.operators.neighbours import nearest_neighbours
 from larder.plans.clusters import similar_products
@@ -52,6 +52,21 @@ def test_ties_crowds_and_outliers_are_exact_however_space_is_cut(spark, monkeypa
     assert search(spark, points, **options) == from_all_pairs(range(len(points)), points)
 
 
+def test_no_task_receives_all_the_guests_of_a_popular_cell(spark, monkeypatch):
+    largest, by_task = [], neighbours._by_task
+
+    def measured(rows, task, tasks):
+        groups = by_task(rows, task, tasks)
+        largest.append(groups.count().agg({"count": "max"}).first()[0])
+        return groups
+
+    monkeypatch.setattr(neighbours, "_by_task", measured)
+    points = np.round(np.random.default_rng(4).lognormal(3, 2, size=(1_000, 7)))
+    assert search(spark, points, points_per_task=60) == from_all_pairs(range(len(points)), points)
+    assert len(largest) == 3
+    assert max(largest) <= 1.6 * 60
+
+
 @pytest.mark.parametrize("size", [1, 2, 5])
 def test_a_product_with_few_others_gets_them_all(spark, size):
     points = np.arange(7.0 * size).reshape(size, 7)
