@@ -7,6 +7,7 @@ file lists it. Readers therefore always see a whole table, and nothing is ever d
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,25 @@ from larder.frames import small_frame
 from larder.operators.keyed import fits_broadcast, latest_per_key
 from larder.sources.storage import Storage, join, unique_name
 
+# The folder of the load that a row comes from, as SQL over a frame of `read_loads`.
+LOAD_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+_MAX_LISTED_KEYS = 10_000
+_MAX_KEY_RANGES = 64
+
 
 @dataclass(frozen=True)
 class Load:
-    """One finished write: its folder, row count, newest time in microseconds and stream batch."""
+    """One finished write: its folder, row count, stream batch and span of time in microseconds."""
 
     folder: str
     rows: int
     newest: int | None = None
     batch: int | None = None
+    oldest: int | None = None
+
+    def may_start_before(self, micros: int) -> bool:
+        """Whether the load can hold a row from before a time."""
+        return self.rows > 0 and (self.oldest is None or self.oldest < micros)
 
 
 class StoredTable:
@@ -66,15 +77,17 @@ class StoredTable:
             self._commit(version + 1, [*loads, load])
         return load.rows
 
-    def replace(self, rows: DataFrame, based_on: int | None = None) -> int:
-        """Make `rows` the whole table and return their number.
+    def replace(
+        self, rows: DataFrame, based_on: int | None = None, keeping: Sequence[Load] = ()
+    ) -> int:
+        """Make `rows` the whole table but for the loads in `keeping`, and return their number.
 
         If they were derived from the table itself, pass the version read as `based_on`: the call
         then fails rather than discard what someone else has written since.
         """
         version = self.version() if based_on is None else based_on
         load = self._write(rows)
-        self._commit(version + 1, [load])
+        self._commit(version + 1, [load, *keeping])
         return load.rows
 
     def compact(self) -> None:
@@ -84,11 +97,18 @@ class StoredTable:
         self._commit(version + 1, [self._write(self.read(), batch)])
 
     def superseded(self) -> list[str]:
-        """Folders of replaced or failed loads. They may be expired while no job uses the table."""
+        """Folders of replaced or failed loads."""
         live = {load.folder for load in self.loads()}
         entries = self._storage.entries(self.path, "load-*")
         return [join(self.path, entry.name) for entry in entries if entry.name not in live]
 
+    def retire_superseded(self) -> list[str]:
+        """Move the `superseded` loads to the `_replaced` folder beside the table, and list them there.
+
+        The table's folder then holds only its current rows. No other job may be using the table.
+        """
+        return [self._storage.set_aside(load, beside=self.path) for load in self.superseded()]
+
     def _version_file(self, version: int) -> str:
         return join(self.path, "_versions", f"{version:010d}.json")
 
@@ -105,6 +125,7 @@ class StoredTable:
         figures = [F.expr("count(*) AS rows")]
         if self._time_column:
             figures.append(F.expr(f"unix_micros(max({self._time_column})) AS newest"))
+            figures.append(F.expr(f"unix_micros(min({self._time_column})) AS oldest"))
         schema = StructType.fromDDL(self.schema)
         conformed = rows.selectExpr(*schema.names).to(schema)
         conformed.observe(written, *figures).write.parquet(join(self.path, folder))
@@ -115,8 +136,9 @@ class LatestTable(StoredTable):
     """A table with one row per key, in which the row that is greatest in `order` wins.
 
     An upsert writes only its own rows, so its cost does not depend on the table's size, and it may
-    come late or twice. Reading settles the loads against each other; once there are more than
-    `max_loads` they are merged into one.
+    come late or twice. Reading settles the loads against each other. Once there are more than
+    `max_loads`, the later ones are merged; the first is rewritten only when they rival its size.
+    Every load is laid out by ranges of the key, which must be a whole number.
     """
 
     def __init__(
@@ -136,8 +158,14 @@ class LatestTable(StoredTable):
     def upsert(self, rows: DataFrame) -> int:
         """Insert or update the keys of `rows` and return how many keys they hold."""
         offered = self.append(self._winners(rows))
-        if len(self.loads()) > self._max_loads:
-            self.compact()
+        version, loads = self._current()
+        if len(loads) > self._max_loads:
+            base, *changes = loads
+            if len(changes) == 1 or 2 * sum(load.rows for load in changes) >= base.rows:
+                self.compact()
+            else:
+                merged = self._write(self._winners(self.read_loads(changes)))
+                self._commit(version + 1, [base, merged])
         return offered
 
     def read(self) -> DataFrame:
@@ -155,12 +183,34 @@ class LatestTable(StoredTable):
         return self._winners(contested).unionByName(base.join(keys, self._key, "left_anti"))
 
     def read_keys(self, rows: DataFrame) -> DataFrame:
-        """The winning rows of at least the keys of `rows`: just those, if they are few of many."""
+        """The winning rows of at least the keys of `rows`: just those, if they are few of many.
+
+        Their ranges reach the scan, which skips the files, row groups and pages that lie between.
+        """
         loads = self.loads()
-        if fits_broadcast(sum(load.rows for load in loads)) or not fits_broadcast(rows.count()):
+        if fits_broadcast(sum(load.rows for load in loads)):
             return self.read()
-        keys = F.broadcast(rows.select(self._key))
-        return self._winners(self.read_loads(loads).join(keys, self._key, "left_semi"))
+        keys = rows.select(self._key).dropna()
+        count, *ends = keys.agg(F.count("*"), F.min(self._key), F.max(self._key)).first()
+        if count <= _MAX_LISTED_KEYS:
+            ranges = _covering_ranges(sorted({key for (key,) in keys.collect()}))
+        else:
+            ranges = [ends]
+        within = (f"{self._key} >= {low} AND {self._key} <= {high}" for low, high in ranges)
+        stored = self.read_loads(loads).where(" OR ".join(within) or "false")
+        if fits_broadcast(count):
+            stored = stored.join(F.broadcast(keys), self._key, "left_semi")
+        return self._winners(stored)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, [self._key], self._order)
+
+    def _write(self, rows: DataFrame, batch: int | None = None) -> Load:
+        return super()._write(rows.orderBy(self._key), batch)
+
+
+def _covering_ranges(keys: Sequence[int]) -> list[tuple[int, int]]:
+    """A bounded number of ranges that hold all the ascending keys and omit the widest gaps."""
+    by_gap = sorted(range(1, len(keys)), key=lambda place: keys[place - 1] - keys[place])
+    cuts = sorted({0, *by_gap[: _MAX_KEY_RANGES - 1], len(keys)})
+    return [(keys[start], keys[stop - 1]) for start, stop in pairwise(cuts)]

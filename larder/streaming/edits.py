@@ -27,6 +27,8 @@ def clean_edits(
     """
     valid = keep_valid(conform(edits)).select("edit_id", "id", *MEASURE_NAMES)
     outputs = {"features": (valid, features), "quarantine": (invalid_as_typed(edits), quarantine)}
+    for name, (_, path) in outputs.items():
+        schedule.claim(edits.sparkSession, name, path)
     queries = []
     for name, (rows, path) in outputs.items():
         writer = first_deliveries(rows).writeStream.format("parquet").option("path", path)

@@ -39,12 +39,12 @@ class ModelSeries:
     def __init__(self, spark: SparkSession, path: str, start: CentroidModel):
         self._spark = spark
         self._storage = Storage(spark)
-        self._path = path
+        self.path = path
         self._start = CountedModel(start, (0,) * start.k)
 
     def folder(self, batch: int) -> str:
         """Where the model that includes a batch lies."""
-        return join(self._path, f"batch_{batch:08d}")
+        return join(self.path, f"batch_{batch:08d}")
 
     def after(self, batch: int) -> CountedModel:
         """The model and its member counts once a batch is included; before batch 0, the start."""
@@ -72,5 +72,6 @@ def follow_centres(
     features: DataFrame, series: ModelSeries, schedule: Schedule
 ) -> list[StreamingQuery]:
     """Let each batch's points join their nearest centre for good, and move the centres along."""
+    schedule.claim(features.sparkSession, "centres", series.path)
     writer = features.writeStream.foreachBatch(series.include)
     return [schedule.start(features.sparkSession, writer, "centres")]

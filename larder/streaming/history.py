@@ -54,5 +54,6 @@ def alert_on_moves(
         alerts.append(steps(timeline).where("from_cluster <> to_cluster"), batch=number)
         last_clusters.upsert(batch)
 
+    schedule.claim(history.sparkSession, "alerts", alerts.path, last_clusters.path)
     writer = history.writeStream.foreachBatch(compare_batch)
     return [schedule.start(history.sparkSession, writer, "alerts")]

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from larder.sources.storage import join
+from larder.errors import StorageError
+from larder.sources.storage import Storage, join, unique_name
 
 # State that grows with the data belongs on the executors' disks rather than in their heaps.
 # Counting its rows for the progress report would cost a second look-up per key.
@@ -17,6 +18,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STREAM_FILE = "_stream.json"
 
 
 def arriving_files(
@@ -42,6 +44,26 @@ class Schedule:
     interval: str | None = None
     partitions: int | None = None
 
+    def claim(self, spark: SparkSession, name: str, *outputs: str) -> None:
+        """Tie output folders to the checkpoint of the query `name`, refusing those of another.
+
+        Outputs recognise a replayed batch by its number. A new checkpoint counts from 0 again, so
+        its batches would pass for replays and be lost.
+        """
+        storage, own = Storage(spark), join(self.checkpoint, name, _STREAM_FILE)
+        if not storage.exists(own):
+            storage.commit_json(own, unique_name("stream-"))
+        stream = storage.read_json(own)
+        for output in outputs:
+            mark = join(output, _STREAM_FILE)
+            if not storage.exists(mark):
+                storage.commit_json(mark, stream)
+            elif storage.read_json(mark) != stream:
+                raise StorageError(
+                    f"{output} was written under another checkpoint than {self.checkpoint}: "
+                    "resume from that one, or start again with new output folders"
+                )
+
     def start(
         self, spark: SparkSession, writer: DataStreamWriter, name: str, large_state: bool = False
     ) -> StreamingQuery:

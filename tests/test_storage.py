@@ -4,13 +4,14 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.errors import DatasetNotFoundError, StorageError
 from larder.frames import small_frame
 from larder.operators import keyed
 from larder.schema import FEATURE_SCHEMA
 from larder.sources.files import first_existing, read_snapshot, replace_snapshot
-from larder.sources.storage import Storage, scratch_folder
+from larder.sources.storage import REPLACED_FOLDER, Storage, scratch_folder, temporary_folder
 from larder.sources.tables import LatestTable, StoredTable
 from tests.helpers import plan_of, rows_of
 from tests.tables import features
@@ -32,6 +33,37 @@ def test_a_snapshot_is_replaced_and_keeps_every_value(spark, tmp_path, name):
     assert read_snapshot(spark, path).dtypes == nothing.dtypes
 
 
+@pytest.mark.parametrize("name", ["features.parquet", "features.csv"])
+def test_a_failed_write_leaves_the_earlier_snapshot_and_nothing_else(spark, tmp_path, name):
+    replace_snapshot(spark.range(2), str(tmp_path / name))
+    with pytest.raises(Exception, match="lost"):
+        replace_snapshot(failing_rows(spark), str(tmp_path / name))
+    assert rows_of(read_snapshot(spark, str(tmp_path / name))) == [(0,), (1,)]
+    assert [entry.name for entry in tmp_path.iterdir()] == [name]
+
+
+def test_a_failed_swap_puts_the_earlier_snapshot_back(spark, tmp_path, monkeypatch):
+    path, move = str(tmp_path / "features"), Storage.move
+    replace_snapshot(spark.range(2), path)
+
+    def refuse_new_rows(storage, source, target):
+        if "_incoming" in source:
+            raise StorageError("refused by the test")
+        move(storage, source, target)
+
+    monkeypatch.setattr(Storage, "move", refuse_new_rows)
+    with pytest.raises(StorageError, match="refused by the test"):
+        replace_snapshot(spark.range(5), path)
+    assert read_snapshot(spark, path).count() == 2
+
+
+def test_a_replaced_snapshot_is_kept_beside_the_new_one(spark, tmp_path):
+    for rows in (2, 5):
+        replace_snapshot(spark.range(rows), str(tmp_path / "features"))
+    (earlier,) = (tmp_path / REPLACED_FOLDER / "features").iterdir()
+    assert read_snapshot(spark, str(earlier)).count() == 2
+
+
 def test_csv_columns_are_matched_by_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("salt_100g,note,id\n1.5,x,7\n,,8\n")
     assert rows_of(read_snapshot(spark, str(tmp_path))) == [(None, None, 8), (1.5, "x", 7)]
@@ -101,6 +133,20 @@ def test_a_cluster_never_gets_a_local_scratch_folder():
         scratch_folder(session, "job")
 
 
+def test_a_temporary_folder_is_removed_after_use(spark):
+    with temporary_folder(spark, "job") as folder:
+        spark.range(1).write.parquet(folder)
+        assert Storage(spark).exists(folder)
+    assert not Storage(spark).exists(folder)
+
+
+def test_a_local_session_gets_a_scratch_folder_without_being_changed():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.master": "local[2]"})
+    session.sparkContext.getCheckpointDir.return_value = None
+    assert scratch_folder(session, "job").startswith("file:/")
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_a_table_is_appended_to_and_replaced_from_itself(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     assert rows_of(table.read()) == []
@@ -161,3 +207,28 @@ def test_small_changes_to_a_large_table_are_settled_by_broadcast(spark, tmp_path
     assert "BroadcastHashJoin" in plan_of(table.read())
     assert rows_of(table.read()) == [(0, 9), (1, 5), (2, 5), (3, 5), (7, 1)]
     assert rows_of(table.read_keys(spark.range(2))) == [(0, 9), (1, 5)]
+
+
+def test_a_few_keys_are_looked_up_by_their_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table = LatestTable(session, str(tmp_path), "id bigint, at int", "id", ["at"])
+    table.upsert(session.range(8_000).selectExpr("id", "5 AS at"))
+    files = table.read().groupBy(F.input_file_name()).agg(F.max("id") - F.min("id"), F.count("*"))
+    assert [span + 1 == rows for _, span, rows in files.collect()] == [True] * 8
+    found = table.read_keys(small_frame(session, [(3,), (7_000,), (None,)], "id bigint"))
+    assert rows_of(found) == [(3, 5), (7_000, 5)]
+    assert "Or(And(GreaterThanOrEqual(id,3),LessThanOrEqual(id,3)),And(" in plan_of(found)
+    assert rows_of(table.read_keys(session.range(0))) == []
+
+
+def test_many_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = LatestTable(spark, str(tmp_path), "id bigint, at int", "id", ["at"], max_loads=3)
+    table.upsert(spark.range(100).selectExpr("id", "0 AS at"))
+    base = table.loads()[0]
+    for at in range(1, 6):
+        table.upsert(small_frame(spark, [(at % 2, at)], table.schema))
+    assert table.loads()[0] == base
+    assert len(table.loads()) <= 3
+    assert rows_of(table.read().where("id < 3")) == [(0, 4), (1, 5), (2, 0)]
