@@ -12,6 +12,7 @@ from larder.models.centroid import CentroidModel
 from larder.operators.assignment import assign
 from larder.operators.edits import EDIT_ORDER, valid_product_edits
 from larder.operators.history import latest_assignments, merge_run, monthly_sketches
+from larder.operators.keyed import broadcast_if_small
 from larder.operators.predictions import publishable
 from larder.operators.snapshots import with_rescoring_outcome
 from larder.schema import (
@@ -91,6 +92,14 @@ class ServingTable(StoredTable):
         merged = merge_run(self.read(), publishable(snapshot), run_time(at))
         return self.replace(merged, based_on=version)
 
+    def restore(self, products: DataFrame, history: DataFrame) -> int:
+        """Set the products with these ids to what `history` holds; those it lacks are deleted."""
+        version, ids = self.version(), products.select("id").distinct()
+        ids = broadcast_if_small(ids, products.count())
+        restored = latest_assignments(history.join(ids, "id", "left_semi"))
+        others = self.read().join(ids, "id", "left_anti")
+        return self.replace(others.unionByName(restored), based_on=version)
+
 
 class SketchTable(StoredTable):
     """A combinable summary of the products published in each month and cluster."""

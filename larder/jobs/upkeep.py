@@ -1,4 +1,4 @@
-"""Looking after the history: archiving, compacting into intervals, and restating past runs."""
+"""Looking after the history: archiving, retracting runs, storing intervals and restating runs."""
 
 import logging
 from collections.abc import Iterable, Iterator, Sequence
@@ -8,8 +8,9 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.frames import cached, small_frame, without_tiny_parts
+from larder.frames import cached, small_frame
 from larder.functions.times import from_micros, instant, run_time, to_micros, utc_month
+from larder.jobs.incremental import ServingTable
 from larder.models.centroid import CentroidModel
 from larder.operators.edits import restate_runs, valid_product_edits
 from larder.operators.history import intervals
@@ -17,6 +18,7 @@ from larder.schema import HISTORY_SCHEMA
 from larder.sources.files import read_snapshot, replace_snapshot
 from larder.sources.history import ParquetHistory
 from larder.sources.storage import Storage, join, unique_name
+from larder.sources.tables import LOAD_OF_ROW
 
 log = logging.getLogger(__name__)
 
@@ -27,27 +29,70 @@ RUNS_PER_PASS = 64
 def archive_old_rows(history: ParquetHistory, archive: str, keep: timedelta = KEEP_LIVE) -> int:
     """Move rows more than `keep` older than the last run to the archive, and return their number.
 
-    A product's latest row always stays live. The archive is written first and skips the rows that
-    it has already, so a job that stops anywhere can simply be repeated.
+    A product's latest row always stays live. Only rows from before the cutoff are joined, and only
+    loads that lose a row are rewritten. The archive is written first and skips the rows that it has
+    already, so a job that stops anywhere can simply be repeated.
     """
     spark, version = history.spark, history.version()
     loads = [load for load in history.loads() if load.rows]
     if not loads:
         return 0
     cutoff = from_micros(max(load.newest for load in loads)) - keep
-    limit = f"least({instant(cutoff)}, max(processed_at) OVER (PARTITION BY id))"
-    month = f"if(processed_at < {limit}, {utc_month('processed_at')}, NULL) AS month_start"
-    with cached(history.read_loads(loads).selectExpr("*", month)) as marked:
-        rows = without_tiny_parts(marked, sum(load.rows for load in loads))
-        leaving = rows.where("month_start IS NOT NULL")
-        months = dict(leaving.groupBy("month_start").count().collect())
-        if not months:
+    aged = [load for load in loads if load.may_start_before(to_micros(cutoff))]
+    if not aged:
+        return 0
+    is_old = f"processed_at < {instant(cutoff)}"
+    latest = history.read_loads(loads).groupBy("id").agg(F.max("processed_at").alias("latest"))
+    old = history.read_loads(aged).selectExpr("*", f"{LOAD_OF_ROW} AS folder").where(is_old)
+    month = f"if(processed_at < latest, {utc_month('processed_at')}, NULL) AS month_start"
+    with cached(old.join(latest, "id").selectExpr(*old.columns, month)) as marked:
+        leaving = marked.where("month_start IS NOT NULL")
+        figures = ("count(*)", "collect_set(month_start)", "collect_set(folder)")
+        moved, months, folders = leaving.selectExpr(*figures).first()
+        if not moved:
             return 0
-        archived = read_archive(spark, archive).where(F.col("month_start").isin(list(months)))
+        archived = read_archive(spark, archive).where(F.col("month_start").isin(months))
         _add_to_archive(leaving.join(archived, ["id", "processed_at"], "left_anti"), archive)
-        history.replace(rows.where("month_start IS NULL"), based_on=version)
-    log.info("moved %d rows from before %s to %s", sum(months.values()), cutoff, archive)
-    return sum(months.values())
+        staying = marked.where(F.col("month_start").isNull() & F.col("folder").isin(folders))
+        recent = history.read_loads([load for load in aged if load.folder in folders])
+        rest = recent.where(f"NOT {is_old}").union(staying.select(recent.columns).hint("rebalance"))
+        untouched = [load for load in loads if load.folder not in folders]
+        history.replace(rest, based_on=version, keeping=untouched)
+    log.info("moved %d rows from before %s to %s", moved, cutoff, archive)
+    return moved
+
+
+def retract_runs(
+    history: ParquetHistory,
+    serving: ServingTable,
+    quarantine: ParquetHistory,
+    runs: Iterable[datetime],
+) -> int:
+    """Move runs from the history to a quarantine, undo them in the serving table, count the rows.
+
+    Only loads whose span of time holds one of the runs are rewritten. Each of the three steps works
+    from what the one before has stored, so a job that stops anywhere can simply be repeated.
+    """
+    times = sorted(set(map(to_micros, runs)))
+    if not times:
+        return 0
+    in_runs = f"processed_at IN ({', '.join(instant(from_micros(at)) for at in times)})"
+    version, loads = history.version(), history.loads()
+    touched = [
+        load
+        for load in loads
+        if any(load.may_start_before(at + 1) and at <= load.newest for at in times)
+    ]
+    rows = history.read_loads(touched)
+    if moved := rows.where(in_runs).count():
+        kept_already = quarantine.read().where(in_runs)
+        quarantine.append(rows.where(in_runs).join(kept_already, ["id", "processed_at"], "left_anti"))
+        untouched = [load for load in loads if load not in touched]
+        history.replace(rows.where(f"NOT {in_runs}"), based_on=version, keeping=untouched)
+    if serving.version():
+        serving.restore(quarantine.read().where(in_runs), history.read())
+    log.info("moved %d rows of %d runs to %s", moved, len(times), quarantine.path)
+    return moved
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
@@ -123,7 +168,7 @@ def _add_to_archive(rows: DataFrame, archive: str) -> None:
     storage, load = Storage(rows.sparkSession), unique_name("load-")
     incoming = join(archive, "_incoming", load)
     ordered = rows.select("id", "cluster", "processed_at", "month_start")
-    ordered.write.parquet(incoming, partitionBy="month_start")
+    ordered.hint("rebalance", "month_start").write.parquet(incoming, partitionBy="month_start")
     for month in storage.entries(incoming, "month_start=*"):
         storage.move(join(incoming, month.name), join(archive, month.name, f"load={load}"))
 

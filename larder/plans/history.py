@@ -1,13 +1,17 @@
 """Checking, analysing and looking after the history of published assignments."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from larder.frames import union_all
+from larder.functions.times import from_micros
 from larder.jobs import upkeep
-from larder.jobs.incremental import SketchTable
+from larder.jobs.incremental import ServingTable, SketchTable
 from larder.operators import history as reports
 from larder.operators.edits import cluster_as_of
 from larder.plans.trial import FULL_MODEL, copy_history, saved_model, scratch_mart
 from larder.sources.catalog import read_table
+from larder.sources.history import ParquetHistory
 from larder.sources.storage import scratch_folder
 
 
@@ -64,9 +68,35 @@ def archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = scratch_mart(spark, data_dir)
     history = copy_history(spark, data_dir, mart)
     upkeep.archive_old_rows(history, mart.archive)
+    history.retire_superseded()
     return upkeep.storage_by_month(history, mart.archive)
 
 
+def retract_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's serving row and row counts once the last and all repeated runs are undone."""
+    mart = scratch_mart(spark, data_dir)
+    history, serving = copy_history(spark, data_dir, mart), ServingTable(spark, mart.serving)
+    quarantine = ParquetHistory(spark, mart.retracted)
+    serving.start_from(history.read())
+    runs = reports.audit_runs(history.read()).selectExpr(
+        "unix_micros(processed_at) AS at",
+        "is_repeat OR processed_at = max(processed_at) OVER () AS is_bad",
+    )
+    bad_runs = [from_micros(run.at) for run in runs.where("is_bad").collect()]
+    upkeep.retract_runs(history, serving, quarantine, bad_runs)
+    history.retire_superseded()
+    serving.retire_superseded()
+    stored = union_all(
+        table.read().select("id", F.lit(table is history).alias("is_live"))
+        for table in (history, quarantine)
+    )
+    counts = stored.groupBy("id").agg(
+        F.expr("count_if(is_live) AS publishes"), F.expr("count_if(NOT is_live) AS retracted")
+    )
+    served = counts.join(serving.read(), "id", "left")
+    return served.select("id", "cluster", "processed_at", "publishes", "retracted")
+
+
 def backfill_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster sizes of every past run, restated by the full model from the edits known by then."""
     path, model = scratch_folder(spark, "backfill"), saved_model(spark, data_dir, FULL_MODEL)

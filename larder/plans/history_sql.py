@@ -90,3 +90,13 @@ FROM (SELECT r.processed_at, e.cluster
       QUALIFY row_number() OVER (PARTITION BY r.processed_at, e.id
                                  ORDER BY e.edited_at DESC, e.edit_id DESC) = 1)
 GROUP BY ALL"""
+
+ASSIGNMENTS_AFTER_RETRACTION = f"""
+WITH runs AS (
+    SELECT processed_at, is_repeat OR processed_at = max(processed_at) OVER () AS is_bad
+    FROM ({RUN_AUDIT}))
+SELECT id, arg_max(cluster, processed_at) FILTER (NOT is_bad) AS cluster,
+       max(processed_at) FILTER (NOT is_bad) AS processed_at,
+       count(*) FILTER (NOT is_bad) AS publishes, count(*) FILTER (is_bad) AS retracted
+FROM {HISTORY} JOIN runs USING (processed_at)
+GROUP BY id"""

@@ -82,6 +82,44 @@ def test_archiving_survives_a_stop_between_its_two_writes(spark, mart, sample_di
     assert months == [f"month_start=2025-0{month}-01" for month in (1, 2, 3)]
 
 
+def publish_runs(spark, mart, *runs: tuple[str, range]) -> ParquetHistory:
+    history = ParquetHistory(spark, mart.history)
+    for cluster, (at, ids) in enumerate(runs):
+        products = spark.range(ids.start, ids.stop)
+        history.append_run(products.selectExpr("id", f"{cluster} AS cluster"), utc(at))
+    return history
+
+
+def test_archiving_rewrites_only_the_loads_that_lose_rows(spark, mart):
+    runs = [("01-01", range(8, 9)), ("01-02", range(5)), ("06-01", range(3)), ("06-02", range(2))]
+    history = publish_runs(spark, mart, *runs)
+    before = history.loads()
+    assert upkeep.archive_old_rows(history, mart.archive) == 3
+    assert [load in history.loads() for load in before] == [True, False, True, True]
+    assert len(list(Path(mart.archive).glob("month_start=*/*/part-*"))) == 1
+
+    (retired,) = history.retire_superseded()
+    assert rows_of(spark.read.parquet(f"{mart.history}/load-*")) == rows_of(history.read())
+    assert (history.read().count(), spark.read.parquet(retired).count()) == (8, 5)
+
+
+@pytest.mark.parametrize("failing", ["quarantine", "history", "serving"])
+def test_runs_are_retracted_once_in_any_order_wherever_the_job_stops(spark, mart, failing):
+    history = publish_runs(spark, mart, ("01-01", range(2)), ("02-01", range(3)), ("03-01", range(1)))
+    serving, quarantine = ServingTable(spark, mart.serving), ParquetHistory(spark, mart.retracted)
+    serving.start_from(history.read())
+    everything, first_load = rows_of(history.read()), history.loads()[0]
+    table = {"quarantine": quarantine, "history": history, "serving": serving}[failing]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(table, "_commit", lambda *_: 1 / 0)
+        upkeep.retract_runs(history, serving, quarantine, [utc("02-01")])
+    for runs in (["03-01"], ["02-01"], ["02-01", "03-01", "12-24"], []):
+        upkeep.retract_runs(history, serving, quarantine, map(utc, runs))
+    assert rows_of(serving.read()) == [(n, 0, utc("01-01"), utc("01-01")) for n in range(2)]
+    assert rows_of(history.read().union(quarantine.read())) == everything
+    assert [load for load in history.loads() if load.rows] == [first_load]
+
+
 def test_redoing_one_run_replaces_only_that_run(spark, tmp_path):
     edits = small_frame(spark, [edit(1, 1, "01-01", fat="50"), edit(2, 2, "01-01")], EDIT_SCHEMA)
     path, first, second = str(tmp_path / "backfill"), utc("02-01"), utc("03-01")

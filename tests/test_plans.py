@@ -71,6 +71,7 @@ STATEMENTS = {
     history.edits_cluster_as_of: history_sql.EDIT_CLUSTERS_AS_OF,
     history.assignment_intervals: history_sql.ASSIGNMENT_INTERVALS,
     history.archive_history: history_sql.STORAGE_BY_MONTH,
+    history.retract_runs: history_sql.ASSIGNMENTS_AFTER_RETRACTION,
     history.backfill_assignments: history_sql.RESTATED_CLUSTER_SIZES,
     quality.measure_parse_report: quality_sql.PARSE_OUTCOMES,
     quality.unreadable_values_top: quality_sql.FREQUENT_UNREADABLE_TEXTS,
