@@ -14,22 +14,31 @@ Model = CentroidModel | PipelineModel
 
 ARTIFACT_PREFIX = "model_k"
 MAX_TABLE_MODELS = 1_000
-_MODEL_FILE = "model.json"
 
 
 def save_model(spark: SparkSession, model: CentroidModel, path: str) -> None:
-    """Save a model as a folder with one readable JSON file."""
-    Storage(spark).write_json(join(path, _MODEL_FILE), model.to_dict())
+    """Save a model as a readable JSON file: the next revision of a folder, which keeps the others.
+
+    The file appears whole or not at all, so a failed save leaves the folder's model as it was.
+    """
+    file = _model_file(path, model_revisions(spark, path) + 1)
+    Storage(spark).commit_json(file, model.to_dict())
+
+
+def model_revisions(spark: SparkSession, path: str) -> int:
+    """How often `save_model` has written to a folder."""
+    return Storage(spark).count_numbered(lambda revision: _model_file(path, revision))
 
 
-def load_model(spark: SparkSession, path: str) -> Model:
-    """Load a folder written by `save_model` or by MLlib."""
-    storage, file = Storage(spark), join(path, _MODEL_FILE)
+def load_model(spark: SparkSession, path: str, revision: int | None = None) -> Model:
+    """Load a folder written by `save_model`, by default its last revision, or one written by MLlib."""
+    storage = Storage(spark)
     if not storage.is_folder(path):
         raise ModelNotFoundError(f"no model folder at {path}")
+    revision = model_revisions(spark, path) if revision is None else revision
     try:
-        if storage.exists(file):
-            return CentroidModel.from_dict(storage.read_json(file))
+        if revision:
+            return CentroidModel.from_dict(storage.read_json(_model_file(path, revision)))
         return load_mllib_model(spark, path)
     except (KeyError, TypeError, ValueError) as cause:
         raise UnreadableModelError(f"the model at {path} is damaged: {cause!r}") from cause
@@ -59,3 +68,7 @@ def models_from_table(table: DataFrame) -> dict[str, CentroidModel]:
         raise MartError(f"the table lists over {MAX_TABLE_MODELS} models; select those needed")
     models = {row.model_name: CentroidModel.from_dict(row.asDict(recursive=True)) for row in rows}
     return dict(sorted(models.items()))
+
+
+def _model_file(path: str, revision: int) -> str:
+    return join(path, "model.json" if revision == 1 else f"model-{revision}.json")

@@ -16,7 +16,7 @@ def sample_each_cluster(scored: DataFrame, one_in: int = 10, seed: int = 0) -> D
     a cluster, its draws are counted in 16,384 bands: the low bands are taken whole, and only the
     band in which the quota runs out is ranked.
     """
-    draw = random_long("id", "cluster sample", seed)
+    draw = _draw(seed)
     drawn = scored.selectExpr("*", f"{draw} AS _draw", f"{draw} >> {64 - _BAND_BITS} AS _band")
     quota = f"(sum(count) OVER (PARTITION BY cluster) + {one_in - 1}) div {one_in}"
     taken_before = "sum(count) OVER (PARTITION BY cluster ORDER BY _band) - count"
@@ -31,3 +31,15 @@ def sample_each_cluster(scored: DataFrame, one_in: int = 10, seed: int = 0) -> D
     contested = placed.where("_band = _last").selectExpr("*", f"{rank} AS _rank")
     winners = (placed.where("_band < _last"), contested.where("_rank <= _due"))
     return union_all(rows.select(*scored.columns) for rows in winners)
+
+
+def holdout_test(products: DataFrame, one_in: int = 5, seed: int = 0) -> str:
+    """SQL that holds for exactly n / `one_in`, rounded up, of the n unique ids, drawn at random."""
+    drawn = sample_each_cluster(products.selectExpr("id", "0 AS cluster"), one_in, seed)
+    draw = _draw(seed)
+    (last,) = drawn.selectExpr(f"max({draw})").first()
+    return "false" if last is None else f"({draw} <= {last}L)"
+
+
+def _draw(seed: int) -> str:
+    return random_long("id", "cluster sample", seed)

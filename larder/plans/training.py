@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.frames import small_frame
-from larder.jobs import train
-from larder.models.store import save_model
+from larder.jobs import promotion, train
+from larder.models.store import load_model, save_model
 from larder.operators.assignment import assign, split_usable
-from larder.plans.trial import VECTOR_MODEL, features_and_model, model_folder, scratch_mart
+from larder.plans.trial import (
+    FULL_MODEL,
+    VECTOR_MODEL,
+    features_and_model,
+    install_model,
+    model_folder,
+    scratch_mart,
+)
 from larder.schema import FEATURE_SCHEMA, MEASURE_NAMES, VECTOR_COLUMN, VECTOR_SCHEMA
 from larder.sources.catalog import read_table
 from larder.sources.files import read_snapshot
@@ -43,6 +50,25 @@ def train_vector_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign(usable, model)
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product under the full model and a retrained rival, and as scored by the better one."""
+    mart = scratch_mart(spark, data_dir, features="product_features")
+    install_model(spark, data_dir, mart, FULL_MODEL)
+    decision = promotion.retrain_and_promote(spark, mart)
+    compared = promotion.compare_models(
+        read_table(spark, data_dir, "product_features"),
+        load_model(spark, decision.in_service, decision.previous_revision),
+        load_model(spark, decision.candidate),
+    )
+    return compared.join(read_snapshot(spark, mart.predictions), "id").selectExpr(
+        "id",
+        f"{decision.held_out} AS held_out",
+        *("old_cluster", "old_cost", "new_cluster", "new_cost"),
+        f"{decision.promoted} AS promoted",
+        "cluster",
+    )
+
+
 def sweep_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and silhouette of saved models with 4 to 12 clusters, and which one is chosen."""
     features = read_table(spark, data_dir, "product_features")
