@@ -20,6 +20,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("larder").setLevel(logging.INFO)
     with SparkSession.builder.appName(f"larder {options.command}").getOrCreate() as spark:
+        # At Spark's usual level its own lines would bury the job's reports.
+        spark.sparkContext.setLogLevel((options.log_level or "WARN").removesuffix("ING"))
         try:
             _execute(spark, options)
         except MartError as error:

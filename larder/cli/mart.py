@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from larder.cli.commands import MODEL, Command, Option, staged_model
 from larder.errors import MartError
 from larder.jobs import cycle, prepare, publish, score, upkeep
+from larder.jobs.incremental import ServingTable
 from larder.operators.history import histogram
 from larder.plans import available_plans
 from larder.settings import MartSettings
@@ -68,6 +69,24 @@ def _compact(spark: SparkSession, settings: MartSettings, _: Namespace) -> None:
     print(*history.superseded(), sep="\n")
 
 
+def _retire(spark: SparkSession, settings: MartSettings, _: Namespace) -> None:
+    """Move the unused loads of the history and the serving table out, and list where they went."""
+    for table in (ParquetHistory(spark, settings.history), ServingTable(spark, settings.serving)):
+        for folder in table.retire_superseded():
+            print(folder)
+
+
+def _serve(spark: SparkSession, settings: MartSettings, _: Namespace) -> None:
+    """Build the serving table of each product's latest published cluster from the history."""
+    ServingTable(spark, settings.serving).start_from(publish.open_history(spark, settings).read())
+
+
+def _retract(spark: SparkSession, settings: MartSettings, options: Namespace) -> None:
+    """Move bad runs of a history kept in files to the quarantine, and undo them in serving."""
+    live, serving = _history_in_files(spark, settings), ServingTable(spark, settings.serving)
+    upkeep.retract_runs(live, serving, ParquetHistory(spark, settings.retracted), options.runs)
+
+
 def _backfill(spark: SparkSession, settings: MartSettings, options: Namespace) -> None:
     """Restate past runs under today's model, apart from the real history."""
     runs = options.runs or upkeep.run_times(publish.open_history(spark, settings).read())
@@ -93,6 +112,7 @@ def _history_in_files(spark: SparkSession, settings: MartSettings) -> ParquetHis
 
 
 _AT = Option("--at", "the run's time in UTC; repeat it to resume", type=datetime.fromisoformat)
+_BAD_RUNS = Option("--runs", "their times", type=datetime.fromisoformat, nargs="+", required=True)
 _CHANGES_ONLY = Option("--changes-only", "skip unchanged assignments", action="store_true")
 _DATA = Option("--data", "folder of the tables", required=True)
 _EDITS = Option("--edits", "the edit log", required=True)
@@ -113,6 +133,9 @@ COMMANDS = (
     Command("check", _check),
     Command("archive", _archive, [_KEEP_DAYS]),
     Command("compact", _compact),
+    Command("retire", _retire),
+    Command("serve", _serve),
+    Command("retract", _retract, [_BAD_RUNS]),
     Command("backfill", _backfill, [_EDITS, _RUNS, MODEL]),
     Command("plan", _plan, [_PLAN, _DATA, _OUTPUT]),
 )

@@ -5,7 +5,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from larder.cli.commands import MODEL, Command, Option, chosen_model, staged_model
-from larder.jobs import train
+from larder.jobs import promotion, train
 from larder.jobs.publish import open_history
 from larder.models.centroid import CentroidModel
 from larder.models.mllib import to_mllib
@@ -25,6 +25,11 @@ def _train(spark: SparkSession, settings: MartSettings, options: Namespace) -> N
     train.save_and_reload(spark, model, path)
 
 
+def _retrain(spark: SparkSession, settings: MartSettings, _: Namespace) -> None:
+    """Train a rival to the model in service, promote it if it is better, and score."""
+    promotion.retrain_and_promote(spark, settings)
+
+
 def _sweep(spark: SparkSession, settings: MartSettings, options: Namespace) -> None:
     """Train one model per number of clusters and record the best separated."""
     train.sweep(read_snapshot(spark, settings.features), settings.artifacts, options.clusters)
@@ -67,6 +72,7 @@ _OUTPUT = Option("--output", "folder for the new model", required=True)
 
 COMMANDS = (
     Command("train", _train, [_COUNT, _FAST]),
+    Command("retrain", _retrain),
     Command("sweep", _sweep, [_COUNTS]),
     Command("refit", _refit, [MODEL, _OUTPUT]),
     Command("align", _align, [MODEL, _OUTPUT]),

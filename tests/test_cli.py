@@ -1,11 +1,13 @@
 """Settings and the command line."""
 
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 
 from larder import cli
 from larder.errors import ModelMismatchError, StorageError
+from larder.jobs.incremental import ServingTable
 from larder.jobs.publish import open_history
 from larder.jobs.upkeep import read_backfill
 from larder.models.store import load_model, save_model
@@ -72,6 +74,25 @@ def test_a_mart_is_run_from_nothing_by_commands(spark, mart, tmp_path, capsys):
     assert rows_of(runs) == [(utc("06-01"), 6), (utc("07-01"), 6)]
     assert " 12|" in capsys.readouterr().out
 
+    for command in ("serve", "retract --runs 2025-07-01", "retire", "retrain"):
+        cli.run(spark, [*command.split(), "--root", str(tmp_path)])
+    served = ServingTable(spark, mart.serving).read().groupBy("processed_at").count()
+    assert rows_of(served) == [(utc("06-01"), 6)]
+    assert spark.read.parquet(f"{mart.history}/load-*").count() == 6
+    assert len(list(Path(mart.candidates).iterdir())) == 1
+
+
+@pytest.mark.parametrize(
+    ("flags", "level"), [([], "WARN"), (["--log-level=warning"], "WARN"), (["--log-level=info"], "INFO")]
+)
+def test_a_command_in_its_own_session_sets_sparks_log_level(monkeypatch, flags, level):
+    sessions = MagicMock()
+    monkeypatch.setattr(cli, "SparkSession", sessions)
+    monkeypatch.setattr(cli, "logging", MagicMock())
+    assert cli.main(["extract", *flags]) == 1
+    session = sessions.builder.appName().getOrCreate().__enter__()
+    session.sparkContext.setLogLevel.assert_called_once_with(level)
+
 
 def test_model_commands_leave_models_that_score(spark, mart, tmp_path):
     write_table(mart.features, "product_features", [features(1, fat=10), features(2, fat=90)])
