@@ -12,6 +12,7 @@ TABLE_SCHEMAS = {
     "product_vectors": schema.VECTOR_SCHEMA,
     "pending_predictions": schema.PENDING_SCHEMA,
     "prediction_history": schema.HISTORY_SCHEMA,
+    "recent_history": schema.HISTORY_SCHEMA,
     "saved_models": schema.MODEL_TABLE_SCHEMA,
 }
 

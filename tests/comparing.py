@@ -1,6 +1,7 @@
 """Comparing a Spark result with the same result stated in DuckDB's SQL."""
 
 import math
+from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
@@ -10,10 +11,10 @@ from pyspark.sql import DataFrame
 from larder.sources.catalog import TABLE_SCHEMAS, table_path
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = TABLE_SCHEMAS) -> pa.Table:
     """The result of a statement over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         return pa.table(connection.sql(sql))
 

@@ -12,6 +12,13 @@ from tests import tables
 pytest.register_assert_rewrite("tests.comparing")
 
 
+def table_folder(name: str) -> str:
+    """One of the folders of realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A local session, in a time zone far from UTC so that any dependence on it shows."""
@@ -32,13 +39,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A few hundred products with realistic values."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return table_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
     """A few thousand products."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return table_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

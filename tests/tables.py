@@ -25,6 +25,7 @@ SCHEMAS = {
     "product_vectors": {"id": "int64", "features": pa.list_(pa.float64())},
     "pending_predictions": {"id": "int64", "prediction": "int32"},
     "prediction_history": {"id": "int64", "cluster": "int32", "processed_at": _TIME},
+    "recent_history": {"id": "int64", "cluster": "int32", "processed_at": _TIME},
     "saved_models": {
         **dict.fromkeys(("model_name", "kind", "metric"), "string"),
         "inputs": pa.list_(_INPUT),
@@ -177,4 +178,10 @@ AWKWARD = {
         (40, -3, utc("03-09 10:30")),
         (_HUGE, 2, utc("03-01")),
     ],
+    "recent_history": [
+        (1, 5, utc("07-01")),
+        (6, 2, utc("07-01")),
+        (7, 3, utc("07-01 00:00:01")),
+        (50, 0, utc("07-01")),
+    ],
 }
