@@ -30,6 +30,11 @@ from larder.llm.intake.html_lines import (
 )
 from larder.llm.support.columns import map_texts
 
+# Text counts several times over in a block that has the page's title in it or just above it.
+_TITLED_WEIGHT = 4
+_LINES_UNDER_TITLE = 2
+_BOX_CHARS = 200
+
 
 def extract_main_text(pages: DataFrame, *, sigma: float = 1.0) -> DataFrame:
     """Add `text`, the article in each whole `html`, and `n_chars`, its code points.
@@ -61,7 +66,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     smoothed = smooth(np.log1p(ratios), sigma)
     threshold = min(two_means_threshold(smoothed), smoothed[ratios > 0].max())
     dense = np.flatnonzero((smoothed >= threshold) & (ratios > 0)).tolist()
-    return " ".join(lines[place].text for place in _region(lines, dense) if eligible[place])
+    return " ".join(line.text for line in _region(lines, eligible, dense))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -113,19 +118,28 @@ def _eligible(lines: Sequence[Line], blocks: Sequence[Block]) -> np.ndarray:
     return eligible & declared if (eligible & declared).any() else eligible
 
 
-def _region(lines: Sequence[Line], dense: Sequence[int]) -> Iterator[int]:
-    """The places of the lines in the block that holds most of the dense text, and in its like."""
+def _region(lines: Sequence[Line], eligible: np.ndarray, dense: Sequence[int]) -> list[Line]:
+    """The lines of the block that holds most of the dense text, and of the blocks like it."""
     holders = {place: _holder(lines[place].block) for place in dense}
+    titles = [0, *accumulate(line.block.tag == "h1" and ok for line, ok in zip(lines, 1 * eligible))]
     votes = Counter()
     for place, holder in holders.items():
-        votes[holder] += lines[place].prose_chars
+        is_titled = titles[place + 1] > titles[max(holder.start - _LINES_UNDER_TITLE, 0)]
+        votes[holder] += lines[place].prose_chars * (_TITLED_WEIGHT if is_titled else 1)
     best = max(votes, key=votes.get)
     article = next((block for block in _lineage(best) if block.tag == "article"), None)
-    if article:
-        start, stop = article.start, article.stop
-    else:
-        start, stop = _grown(lines, holders, best)
-    return (place for place in range(start, stop) if not _is_link_list(lines[place]))
+    start, stop = (article.start, article.stop) if article else _grown(lines, holders, best)
+    region = [line for line, ok in zip(lines[start:stop], eligible[start:stop]) if ok]
+    in_paragraphs = sum(len(line.text) * (1 if line.block.tag == "p" else -1) for line in region) > 0
+
+    def is_insert(line: Line) -> bool:
+        """A list of links, or a small box amid paragraphs."""
+        if line.block.tag == "p" or line.block.tag in HEADINGS:
+            return False
+        is_box = line.block.tag == "div" and line.block is not best and len(line.text) < _BOX_CHARS
+        return 4 * line.prose_chars < len(line.text) or in_paragraphs and is_box
+
+    return [line for line in region if not is_insert(line)]
 
 
 def _grown(lines: Sequence[Line], holders: dict[int, Block], best: Block) -> tuple[int, int]:
@@ -170,14 +184,14 @@ def _is_page(block: Block) -> bool:
 
 def _are_alike(one: Block, other: Block) -> bool:
     """Whether two blocks are siblings or cousins of the same kind, like the parts of one article."""
+    if not other.classes and other.tag != "section":
+        # Nameless blocks all look the same. They belong together only if they serve as paragraphs.
+        is_paragraph = other.tag == "div" and other.stop - other.start == 1
+        if not is_paragraph or one.parent is not other.parent or _is_page(other.parent):
+            return False
     for ours, theirs in zip(_lineage(one), _lineage(other)):
         if ours is theirs:
             return True
         if (ours.tag, ours.classes) != (theirs.tag, theirs.classes):
             break
     return False
-
-
-def _is_link_list(line: Line) -> bool:
-    is_running_text = line.block.tag == "p" or line.block.tag in HEADINGS
-    return not is_running_text and 4 * line.prose_chars < len(line.text)
