@@ -25,9 +25,9 @@ _STEM_LENGTHS = range(4, 9)
 # A term or exception needs this many documents to speak for it.
 _MIN_DOCUMENTS = 3
 # A term must be this many times as common among toxic documents as among clean ones.
-_MIN_LIFT = 5
-_L1_PENALTY = 0.08
-_L2_PENALTY = 0.002
+_MIN_LIFT = 3
+_L1_PENALTY = 0.125
+_L2_PENALTY = 0.02
 _STEPS = 400
 
 
@@ -122,7 +122,7 @@ def _weigh(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -
 
     def features(scan: Scan) -> list[tuple[int, float]]:
         counts = Counter(numbers[term] for _, _, term in scan.hits)
-        return [(number, count / scan.length_norm) for number, count in counts.items()]
+        return [(number, count / scan.length) for number, count in counts.items()]
 
     unweighted = Lexicon(dict.fromkeys(terms, 0.0), exceptions=exceptions)
     result = pa.list_(pa.struct({"term": pa.int32(), "value": pa.float64()}))
@@ -146,7 +146,7 @@ def _fit(
         errors = sigmoid(bias + np.bincount(rows, weights[columns] * values, len(labels))) - labels
         gradient = np.bincount(columns, errors[rows] * values, width)
         pace = 1 - step / _STEPS
-        weight_descent.step([gradient + _L1_PENALTY + _L2_PENALTY * weights], 2 * pace)
+        weight_descent.step([gradient + _L1_PENALTY + _L2_PENALTY * weights], 0.3 * pace)
         bias_descent.step([errors.sum()], 0.1 * pace)
         np.maximum(weights, 0, out=weights)
     return weights, float(bias[0])

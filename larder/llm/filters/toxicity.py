@@ -1,6 +1,5 @@
 """Toxicity scores from a weighted lexicon, matched in one pass by an Aho-Corasick automaton."""
 
-import math
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -31,10 +30,10 @@ class Lexicon(NamedTuple):
 
 
 class Scan(NamedTuple):
-    """A folded text, what its hits are divided by, and the start, stop and term of each hit."""
+    """A folded text, its length in hundreds of words, and each hit's start, stop and term."""
 
     folded: str
-    length_norm: float
+    length: float
     hits: list[tuple[int, int, str]]
 
 
@@ -67,7 +66,7 @@ class Matcher:
                 excused_until = max(excused_until, stop)
             elif stop > excused_until:
                 hits.append((start, stop, term))
-        return Scan(folded, math.sqrt(len(words) + _EXTRA_WORDS), hits)
+        return Scan(folded, (len(words) + _EXTRA_WORDS) / 100, hits)
 
     def _matches(self, folded: str):
         """Terms and exceptions, each from its first letter to the end of its last word."""
@@ -82,8 +81,8 @@ class Matcher:
 def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add `toxicity`, from 0 to 1, and `toxic_terms`, the sorted terms found in the whole `text`.
 
-    The log odds are the lexicon's bias plus the weights of all hits over the square root of the
-    length in words. Texts and terms are folded alike (see `Folder`). There is no shuffle.
+    The log odds are the lexicon's bias plus the weight of the hits per hundred words.
+    Texts and terms are folded alike (see `Folder`). There is no shuffle.
 
     A null or empty text scores the bias alone. Every row is kept and scored by its text alone, and
     input columns with the added names are replaced.
@@ -92,7 +91,7 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     def score(scan: Scan) -> tuple[float, list[str]]:
         counts = Counter(term for _, _, term in scan.hits)
         weight = sum(lexicon.weights[term] * count for term, count in counts.items())
-        return float(sigmoid(lexicon.bias + weight / scan.length_norm)), sorted(counts)
+        return float(sigmoid(lexicon.bias + weight / scan.length)), sorted(counts)
 
     result = pa.struct({"toxicity": pa.float64(), "toxic_terms": pa.list_(pa.string())})
     return with_fields(documents, map_scans(documents.sparkSession, lexicon, score, result))
