@@ -6,6 +6,7 @@ chunks give one probability.
 """
 
 from collections.abc import Sequence
+from string import ascii_letters, ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -105,13 +106,19 @@ def fit_network(
     filters: int = 32,
     taps: int = 4,
     hidden: int = 16,
-    steps: int = 300,
-    batch: int = 24,
+    steps: int = 800,
+    batch: int = 32,
     rate: float = 0.02,
     decay: float = 0.1,
+    augment: float = 0.5,
     seed: int = 0,
 ) -> ByteNetwork:
-    """Learn all weights by stochastic gradient descent. Without texts, every probability is 0.5."""
+    """Learn all weights by stochastic gradient descent. Without texts, every probability is 0.5.
+
+    `augment` is the chance that a drawn text has its letters swapped, and that it is cut to an
+    excerpt. Both keep the filters from memorising a few examples. An excerpt may lack what earned its
+    label, so the second half of the steps sees only whole texts.
+    """
     random = np.random.default_rng(seed)
     prior = (labels.sum() + 1) / (len(labels) + 2)
     network = ByteNetwork(
@@ -130,8 +137,22 @@ def fit_network(
     descent = Adam(network[:-1])
     for step in range(steps):
         rows = random.integers(len(labels), size=batch)
+        examples = [texts[row] for row in rows]
+        for vary in (_excerpt, _swap_letters) if 2 * step < steps else (_swap_letters,):
+            examples = [vary(text, random) if random.random() < augment else text for text in examples]
         step_rate = rate * (1 - step / steps)
-        descent.step(network.gradients([texts[row] for row in rows], labels[rows]), step_rate)
+        descent.step(network.gradients(examples, labels[rows]), step_rate)
         for weights in (network.hidden, network.output):
             weights *= 1 - decay * step_rate
     return network
+
+
+def _excerpt(text: bytes, random: np.random.Generator) -> bytes:
+    length = min(len(text), int(CHUNK_BYTES * 2 ** random.uniform(-2, 3)))
+    start = random.integers(len(text) - length + 1)
+    return text[start : start + length]
+
+
+def _swap_letters(text: bytes, random: np.random.Generator) -> bytes:
+    letters = random.permutation(np.frombuffer(ascii_lowercase.encode(), np.uint8)).tobytes()
+    return text.translate(bytes.maketrans(ascii_letters.encode(), letters + letters.upper()))
