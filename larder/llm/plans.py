@@ -19,9 +19,10 @@ from larder.llm.filters.toxicity import score_toxicity
 from larder.llm.intake.licences import scan_licences
 from larder.llm.intake.main_text import extract_main_text
 from larder.llm.intake.warc import read_warc_chunks, summarise_records, write_warc
+from larder.llm.sequences.encoder import TokenFormat
 from larder.llm.sequences.packing import pack_pieces
 from larder.llm.sequences.shards import read_index, read_shards, write_shards
-from larder.llm.sequences.tokens import TokenFormat, concatenate_documents, cut_pieces
+from larder.llm.sequences.tokens import concatenate_documents, cut_pieces
 from larder.llm.support.labels import in_first_fold
 from larder.llm.support.staging import keep
 from larder.sources.catalog import table_path

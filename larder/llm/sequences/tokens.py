@@ -1,94 +1,16 @@
 """Token ids as little-endian binary, which Spark can cut, join and checksum by itself."""
 
-import os
-from collections.abc import Iterator, Sequence
-from itertools import batched, pairwise
-from typing import NamedTuple
+from collections.abc import Iterator
+from itertools import batched
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import AddedToken, Tokenizer
 
+from larder.llm.sequences.encoder import Encoder, TokenFormat
 from larder.llm.support.columns import SLICE_BYTES, as_text, map_texts, share, text_slices
-from larder.llm.support.words import split_words
-
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
-# A token for the encoder's own use that parts words. It is white space, so no word contains it.
-_WORD_BREAK = "\x0b"
-_SPACING_PROBE = " It's 12\tRed,  apples\n\ńé . x\r\n\x0b\x0cend "
-
-
-class TokenFormat(NamedTuple):
-    """A `tokenizers` file, the id that closes every document, and the bytes per id: 2 or 4."""
-
-    tokenizer_file: str
-    end_id: int
-    id_bytes: int = 4
-
-
-class Encoder:
-    """Turns texts into ids.
-
-    If the tokenizer drops white space, a text's ids are those of its words one after another. Each
-    distinct word is then encoded once and remembered, which is several times as fast.
-    """
-
-    def __init__(self, form: TokenFormat):
-        self._tokenizer = Tokenizer.from_file(form.tokenizer_file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        if form.id_bytes not in (2, 4) or self._tokenizer.get_vocab_size() > 256**form.id_bytes:
-            raise ValueError(f"the tokenizer's ids cannot be stored in {form.id_bytes} bytes")
-        self._dtype = np.dtype(f"<u{form.id_bytes}")
-        self._end = np.array([form.end_id], self._dtype).tobytes()
-        self._known: dict[str, bytes] = {}
-        by_word = [number for word in _SPACING_PROBE.split() for number in self._ids(word)]
-        self._break_id = None
-        if by_word == self._ids(_SPACING_PROBE):
-            self._tokenizer.add_tokens([AddedToken(_WORD_BREAK, normalized=False)])
-            self._break_id = self._tokenizer.token_to_id(_WORD_BREAK)
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each whole text, followed by the closing id."""
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if self._break_id is None:
-            whole = [np.array(self._ids(text), self._dtype).tobytes() for text in texts.to_pylist()]
-            ids = pa.array(whole, pa.binary())
-        else:
-            words = split_words(texts)
-            by_word = self._look_up(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-            lists = pa.ListArray.from_arrays(words.offsets.astype(np.int32), by_word.take(words.ids))
-            ids = pc.binary_join(lists, b"")
-        return pc.binary_join_element_wise(ids, self._end, b"")
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _look_up(self, words: Sequence[str]) -> pa.Array:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for places in batched(missing, _WORDS_PER_CALL):
-            new = [words[place] for place in places]
-            encoded = self._encode_words(new)
-            for place, ids in zip(places, encoded, strict=True):
-                found[place] = ids
-            # Frequent words come early, so a full memory has little to gain from newcomers.
-            if len(self._known) < _REMEMBERED_WORDS:
-                self._known.update(pair for pair in zip(new, encoded) if len(pair[0]) <= 32)
-        return pa.array(found, pa.binary())
-
-    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
-        ids = np.array(self._ids(_WORD_BREAK.join(words)), np.uint32)
-        data, size = ids.astype(self._dtype).tobytes(), self._dtype.itemsize
-        breaks = [-size, *(np.flatnonzero(ids == self._break_id) * size).tolist(), len(data)]
-        return [data[start + size : stop] for start, stop in pairwise(breaks)]
 
 
 def cut_pieces(documents: DataFrame, form: TokenFormat, max_tokens: int) -> DataFrame:
