@@ -12,12 +12,12 @@ from larder.frames import cached, small_frame
 from larder.functions.times import from_micros, instant, run_time, to_micros, utc_month
 from larder.jobs.incremental import ServingTable
 from larder.models.centroid import CentroidModel
-from larder.operators.edits import restate_runs, valid_product_edits
+from larder.operators.edits import edit_assignments, restate_runs
 from larder.operators.history import intervals
 from larder.schema import HISTORY_SCHEMA
 from larder.sources.files import read_snapshot, replace_snapshot
 from larder.sources.history import ParquetHistory
-from larder.sources.storage import Storage, join, unique_name
+from larder.sources.storage import Storage, join, temporary_folder, unique_name
 from larder.sources.tables import LOAD_OF_ROW
 
 log = logging.getLogger(__name__)
@@ -84,9 +84,10 @@ def retract_runs(
         if any(load.may_start_before(at + 1) and at <= load.newest for at in times)
     ]
     rows = history.read_loads(touched)
-    if moved := rows.where(in_runs).count():
+    leaving = rows.where(in_runs)
+    if moved := leaving.count():
         kept_already = quarantine.read().where(in_runs)
-        quarantine.append(rows.where(in_runs).join(kept_already, ["id", "processed_at"], "left_anti"))
+        quarantine.append(leaving.join(kept_already, ["id", "processed_at"], "left_anti"))
         untouched = [load for load in loads if load not in touched]
         history.replace(rows.where(f"NOT {in_runs}"), based_on=version, keeping=untouched)
     if serving.version():
@@ -131,15 +132,21 @@ def run_times(history: DataFrame) -> Iterator[datetime]:
 def backfill(edits: DataFrame, model: CentroidModel, runs: Iterable[datetime], path: str) -> None:
     """Restate runs under `model` from the edits received by their times, one folder for each run.
 
-    Only the folders of the given runs are replaced. Each pass over the edits serves many runs.
+    Only the folders of the given runs are replaced. Each pass serves many runs, and the edits are
+    parsed and scored once however many passes there are.
     """
-    for some_runs in batched(runs, RUNS_PER_PASS):
-        times = sorted(set(map(run_time, some_runs)))
-        _empty_runs_before_first_edit(edits, times, path)
-        restated = restate_runs(edits, model, times)
-        writer = restated.selectExpr("*", "unix_micros(processed_at) AS run").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "run")
-        log.info("restated %d runs in %s", len(times), path)
+    passes = list(batched(sorted(set(map(run_time, runs))), RUNS_PER_PASS))
+    spark, assignments = edits.sparkSession, edit_assignments(edits, model, "received_at")
+    with temporary_folder(spark, "backfill") as folder:
+        if len(passes) > 1:
+            assignments.write.parquet(folder)
+            assignments = spark.read.parquet(folder)
+        for times in passes:
+            _empty_runs_before_first_edit(assignments, times, path)
+            restated = restate_runs(assignments, times)
+            writer = restated.selectExpr("*", "unix_micros(processed_at) AS run").write
+            writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "run")
+            log.info("restated %d runs in %s", len(times), path)
 
 
 def read_backfill(spark: SparkSession, path: str) -> DataFrame:
@@ -154,7 +161,7 @@ def _empty_runs_before_first_edit(edits: DataFrame, times: Sequence[datetime], p
     redone = [at for at in times if storage.exists(folders[at])]
     if not redone:
         return
-    (first,) = valid_product_edits(edits).selectExpr("unix_micros(min(received_at))").first()
+    (first,) = edits.selectExpr("unix_micros(min(received_at))").first()
     for at in redone:
         if first is None or to_micros(at) < first:
             replace_snapshot(small_frame(spark, [], HISTORY_SCHEMA), folders[at])

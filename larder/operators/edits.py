@@ -65,14 +65,14 @@ def category_totals(edits: DataFrame, model: CentroidModel) -> DataFrame:
     return totals.select("grain", "category", "cluster", "products")
 
 
-def restate_runs(edits: DataFrame, model: CentroidModel, runs: Sequence[datetime]) -> DataFrame:
+def restate_runs(assignments: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     """History rows for ascending run times, each from the latest valid edit received by then.
 
-    Edits are never paired with runs. Each is filed under the first run that knew it, which leaves
-    at most one candidate per product and run, and a winner lasts until the next candidate.
+    `assignments` are the `edit_assignments` with their `received_at`. Edits are never paired with
+    runs. Each is filed under the first run that knew it, which leaves at most one candidate per
+    product and run, and a winner lasts until the next candidate.
     """
-    received = edits.where(f"received_at <= {instant(runs[-1])}")
-    known = edit_assignments(received, model, "received_at")
+    known = assignments.where(f"received_at <= {instant(runs[-1])}")
     filed = known.withColumn("first_run", F.expr(count_earlier("received_at", runs)))
     candidates = latest_per_key(filed.drop("received_at"), ["id", "first_run"], EDIT_ORDER)
     in_order = "OVER (PARTITION BY id ORDER BY first_run)"

@@ -60,12 +60,16 @@ def unpublishable(predictions: DataFrame, ranges: DataFrame, conflicts: int) ->
 
     `conflicts` is the number of such ids in `ranges`; it decides whether they are broadcast.
     """
-    with_null = predictions.where("id IS NULL OR cluster IS NULL").selectExpr(
-        "*", "if(id IS NULL, 'null_id', 'null_label') AS problem"
-    )
-    disputed = broadcast_if_small(ranges.where("lowest < highest").select("id"), conflicts)
-    conflicting = predictions.dropna().join(disputed, "id", "left_semi")
-    return with_null.unionByName(conflicting.selectExpr("*", "'conflict' AS problem"))
+    disputed = ranges.where("lowest < highest").selectExpr("id AS key", "true AS is_disputed")
+    # Null ids join under their partition's number, so that a shuffle does not gather them.
+    keyed = predictions.selectExpr("*", "coalesce(id, spark_partition_id()) AS key")
+    marked = keyed.join(broadcast_if_small(disputed, conflicts), "key", "left")
+    return marked.selectExpr(
+        *predictions.columns,
+        """CASE WHEN id IS NULL THEN 'null_id'
+                WHEN cluster IS NULL THEN 'null_label'
+                WHEN is_disputed THEN 'conflict' END AS problem""",
+    ).where("problem IS NOT NULL")
 
 
 def constraint_problems(snapshot: DataFrame) -> DataFrame:
