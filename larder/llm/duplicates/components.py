@@ -12,7 +12,7 @@ from larder.llm.support.staging import Store
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
-    """For links between `node` and `other`, each linked `node` and the smallest `root` it reaches."""
+    """For links of `node` and `other`, each linked `node` and the smallest `root` it reaches."""
     pointing_down = links.where("node != other").select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root")
     )

@@ -4,8 +4,8 @@
 2. Similar sets share most of their sketches, so a node is entered only into the inverted lists of
    its rarest retained values. That keeps it out of the long lists that common passages make.
 3. Each node is paired with the leader of each of its lists. The sketch of the union estimates their
-   similarity, and the pairs that may reach the threshold are verified on the full sets. This settles
-   a group of close copies, however large, with a few pairs per member.
+   similarity, and the pairs that may reach the threshold are verified on the full sets. This
+   settles a group of close copies, however large, with a few pairs per member.
 4. Lists whose members are not all connected by then are searched exactly, in `tiles`.
 """
 
@@ -145,7 +145,7 @@ def _enter_lists(nodes: DataFrame, percent: int, least_overlap: int, store: Stor
 
 
 def _pair_with_leaders(entries: DataFrame, store: Store) -> DataFrame:
-    """Each `node` with the leader, `other`, of each list that it shares, and that leader's `rank`."""
+    """Each `node` with the leader, `other`, of each list it shares, and the leader's `rank`."""
     postings = entries.select("node", "rank", F.explode("lists").alias("value"))
     lists = postings.groupBy("value").agg(F.max("rank").alias("rank"), F.count("*").alias("length"))
     leaders = store(lists.where("length > 1").drop("length"))
@@ -158,8 +158,8 @@ def _full_sets(
 ) -> DataFrame:
     """The `shingles` of each paired `node`. Shingling these again costs less than storing all."""
     wanted = store(nodes.select("node", "row_key").join(pairs, "node", "semi"))
-    found = join_lookup(texts, wanted, "row_key").select("node", shingle_set(width).alias("shingles"))
-    return found.dropDuplicates(["node"])
+    found = join_lookup(texts, wanted, "row_key")
+    return found.select("node", shingle_set(width).alias("shingles")).dropDuplicates(["node"])
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:

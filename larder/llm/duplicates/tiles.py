@@ -66,10 +66,10 @@ def _with_reach(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_blocks(members: DataFrame, block_sets: int, store: Store) -> DataFrame:
-    """Add `block`. Nodes that are connected with their home are kept apart from those that are not."""
+    """Add `block`. Nodes that are connected with their home are kept apart from the others."""
     grouped = members.withColumn("group", F.xxhash64("home", F.col("anchor") == F.col("home")))
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT)))
-    counts = grouped.groupBy("group").agg(F.ceil(weight / _LEAST_WEIGHT / block_sets).alias("parts"))
+    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / _LEAST_WEIGHT
+    counts = grouped.groupBy("group").agg(F.ceil(weight / block_sets).alias("parts"))
     block = F.xxhash64("group", F.pmod(F.xxhash64("node"), F.col("parts")))
     return join_lookup(grouped, store(counts), "group").withColumn("block", block)
 

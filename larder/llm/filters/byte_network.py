@@ -22,7 +22,7 @@ _CHUNKS_PER_STEP = 32
 
 
 class Chunks(NamedTuple):
-    """Text `i` is covered by the rows `data[offsets[i]:offsets[i + 1]]`, of which there is one at least."""
+    """Text `i` is covered by one or more rows, `data[offsets[i]:offsets[i + 1]]`."""
 
     data: np.ndarray
     offsets: np.ndarray
@@ -82,7 +82,7 @@ class ByteNetwork(NamedTuple):
         return [by_filter, by_hidden, by_unit.sum(axis=0), by_logit @ pooled, by_logit.sum()]
 
     def _responses(self, chunks: Chunks):
-        """Arrays by place, chunk and filter, for a few chunks at a time so that they stay in cache."""
+        """Arrays by place, chunk and filter, for few enough chunks at a time to stay in cache."""
         places = CHUNK_BYTES - len(self.filters) + 1
         for start in range(0, len(chunks.data), _CHUNKS_PER_STEP):
             data = chunks.data[start : start + _CHUNKS_PER_STEP].T.astype(np.intp, order="C")
@@ -111,13 +111,15 @@ def fit_network(
     rate: float = 0.02,
     decay: float = 0.1,
     augment: float = 0.5,
+    step_bytes: int = 16_384,
     seed: int = 0,
 ) -> ByteNetwork:
     """Learn all weights by stochastic gradient descent. Without texts, every probability is 0.5.
 
     `augment` is the chance that a drawn text has its letters swapped, and that it is cut to an
-    excerpt. Both keep the filters from memorising a few examples. An excerpt may lack what earned its
-    label, so the second half of the steps sees only whole texts.
+    excerpt. Both keep the filters from memorising a few examples. An excerpt may lack what earned
+    its label, so the second half of the steps does without them. Of a text longer than
+    `step_bytes`, each draw uses another stretch of that size, which bounds the work of a step.
     """
     random = np.random.default_rng(seed)
     prior = (labels.sum() + 1) / (len(labels) + 2)
@@ -137,9 +139,9 @@ def fit_network(
     descent = Adam(network[:-1])
     for step in range(steps):
         rows = random.integers(len(labels), size=batch)
-        examples = [texts[row] for row in rows]
+        examples = [_stretch(texts[row], step_bytes, random) for row in rows]
         for vary in (_excerpt, _swap_letters) if 2 * step < steps else (_swap_letters,):
-            examples = [vary(text, random) if random.random() < augment else text for text in examples]
+            examples = [vary(e, random) if random.random() < augment else e for e in examples]
         step_rate = rate * (1 - step / steps)
         descent.step(network.gradients(examples, labels[rows]), step_rate)
         for weights in (network.hidden, network.output):
@@ -147,12 +149,15 @@ def fit_network(
     return network
 
 
-def _excerpt(text: bytes, random: np.random.Generator) -> bytes:
-    length = min(len(text), int(CHUNK_BYTES * 2 ** random.uniform(-2, 3)))
-    start = random.integers(len(text) - length + 1)
+def _stretch(text: bytes, length: int, random: np.random.Generator) -> bytes:
+    start = random.integers(max(len(text) - length, 0) + 1)
     return text[start : start + length]
 
 
+def _excerpt(text: bytes, random: np.random.Generator) -> bytes:
+    return _stretch(text, int(CHUNK_BYTES * 2 ** random.uniform(-2, 3)), random)
+
+
 def _swap_letters(text: bytes, random: np.random.Generator) -> bytes:
     letters = random.permutation(np.frombuffer(ascii_lowercase.encode(), np.uint8)).tobytes()
     return text.translate(bytes.maketrans(ascii_letters.encode(), letters + letters.upper()))

@@ -56,9 +56,10 @@ def find_benchmark_passages(
     The benchmark is measured and broadcast in parts of about `index_bytes` of text, and the corpus
     is scanned once for each part.
 
-    Every row is kept and judged by its own text. Null texts have no words, and items without words
-    match nothing. Items that share an id count as one, and a null `item_id` is reported as null.
-    Input columns with the added names are replaced.
+    Every row, repeated or not, is kept and judged by its own whole text. Null texts have no words,
+    and items without words match nothing. Items that share an id count as one, and a null `item_id`
+    is reported as null. Input columns with the added names are replaced. An empty benchmark matches
+    nothing, and an empty table gives an empty result.
     """
     if not 1 <= gram_words <= min_words:
         raise ValueError("gram_words must be between 1 and min_words")
@@ -139,7 +140,7 @@ class BenchmarkIndex:
         known = pc.index_in(words.vocabulary, self._words.vocabulary).fill_null(-1).to_numpy()
         words = words._replace(vocabulary=self._words.vocabulary, ids=known[words.ids])
         stride = len(words.ids) + 1
-        # Each item's passages lie in a number range of their own, so they merge only among themselves.
+        # Each item gets a range of numbers to itself, so that only its own passages merge.
         ranges = np.empty((2, 0), np.int64)
         for span in self._tables:
             for here, there in self._seeds(words, span):

@@ -22,6 +22,7 @@ from larder.llm.support.labels import labelled_sample
 from larder.llm.support.staging import staging
 
 _STEM_LENGTHS = range(4, 9)
+_LONGEST_ENTRY = 64
 # A term or exception needs this many documents to speak for it.
 _MIN_DOCUMENTS = 3
 # A term must be this many times as common among toxic documents as among clean ones.
@@ -88,6 +89,7 @@ def _count_by_label(sample: DataFrame, entries) -> DataFrame:
     listed = sample.select("label", entries.alias("entries"))
     return (
         listed.select("label", F.explode("entries").alias("entry"))
+        .where(F.length("entry") <= _LONGEST_ENTRY)
         .groupBy("entry")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     )

@@ -1,6 +1,5 @@
 """A quality classifier that reads raw bytes, and so needs no tokenizer and no language."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +43,8 @@ def train_quality_model(
 def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
     """Add `quality_score`: the probability that the whole `text` is good. There is no shuffle.
 
-    A null text scores like an empty one. Every row is kept and scored by its text alone, and an
-    input column of that name is replaced.
+    A null text scores like an empty one. Every row, repeated or not, is kept and scored by its text
+    alone, and an input column of that name is replaced. An empty table gives an empty result.
     """
 
     def score(texts: pa.Array) -> pa.Array:

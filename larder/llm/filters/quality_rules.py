@@ -44,7 +44,8 @@ class Calibration(NamedTuple):
     """The limits of the rules that help, and what the holdout showed for each stratum.
 
     `strata` has `stratum`, `good` (good holdout documents), `allowed` (the most of them whose loss
-    the bound tolerates), and `slack` with the number `rejected` at it, both null if no slack is safe.
+    the bound tolerates), and `slack` with the number `rejected` at it, both null if no slack is
+    safe.
     """
 
     stratum_column: str
@@ -91,8 +92,9 @@ def apply_rules(counted: DataFrame, calibration: Calibration) -> DataFrame:
     """Add `base_failed`, `broken_rules` and `kept` to the rows of `with_text_counts`.
 
     A rule is broken above its limit times the stratum's slack; a tie passes. In a stratum without
-    cutoffs only `BASE_RULE` rejects, as it does for null and empty texts. Every row is kept in the
-    frame, and input columns with the added names are replaced.
+    cutoffs only `BASE_RULE` rejects, as it does for null and empty texts. Every row stays in the
+    frame, repeated or not, and input columns with the added names are replaced. An empty table
+    gives an empty result.
     """
     key, slack = (free_name(name, counted) for name in ("stratum_key", "slack"))
     slacks = calibration.strata.select(

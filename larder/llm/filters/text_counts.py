@@ -30,7 +30,8 @@ def with_text_counts(documents: DataFrame) -> DataFrame:
     - `n_repeat_words`: the words inside any run of `REPEAT_WINDOW` words that occurs twice or more.
     - `n_upper_words`: the words of two or more characters that are in capitals.
 
-    A null or empty text has zeros. Every row is kept, and input columns of these names are replaced.
+    A null or empty text has zeros. Every row is kept, and input columns of these names are
+    replaced.
     """
     result = ", ".join(f"{name} long" for name in COUNT_COLUMNS)
     return with_fields(documents, map_texts(_count, "text", result))

@@ -84,8 +84,9 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     The log odds are the lexicon's bias plus the weight of the hits per hundred words.
     Texts and terms are folded alike (see `Folder`). There is no shuffle.
 
-    A null or empty text scores the bias alone. Every row is kept and scored by its text alone, and
-    input columns with the added names are replaced.
+    A null or empty text scores the bias alone. Every row, repeated or not, is kept and scored by
+    its text alone, and input columns with the added names are replaced. An empty table gives an
+    empty result.
     """
 
     def score(scan: Scan) -> tuple[float, list[str]]:

@@ -48,9 +48,10 @@ _HINTS = {
     ),
     HEADER: frozenset("header masthead topbar".split()),
 }
-# Class names such as has-sidebar or comments-open describe the article's surroundings, not the block.
+# Class names such as has-sidebar or comments-open describe what lies around a block.
 _DESCRIPTIVE_CLASS = re.compile(
-    r"(has|with|no|tag|category)[-_].*|.*[-_](with|open|closed|enabled|free)([-_].*)?", re.IGNORECASE
+    r"(has|with|no|tag|category)[-_].*|.*[-_](with|open|closed|enabled|free)([-_].*)?",
+    re.IGNORECASE,
 )
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -112,7 +113,7 @@ class _LineReader(HTMLParser):
             self._link_owner = self._block
         is_main = "main" in (tag, named.get("role"))
         hint = None if is_main or tag in ("html", "body") else _hint(tag, named)
-        # An inline tag is followed only if it is marked, or could be taken for the end of one that is.
+        # An inline tag matters only if it is marked, or if its end could close one that is.
         if tag in _BLOCKS or hint or self._open[tag]:
             self._end_line()
             classes, start = named.get("class", ""), len(self.lines)

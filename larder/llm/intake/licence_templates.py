@@ -112,7 +112,7 @@ _MPL_GRANT = "This Source Code Form is subject to the terms of the Mozilla Publi
 _MPL_TERMS = """If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
-# The opening of each longer text is a template too, since it often stands as a paragraph of its own.
+# The opening of each longer text is a template too, since it is often a paragraph of its own.
 _GRANTS_AND_TERMS = {
     "Apache-2.0": (_APACHE_GRANT, _APACHE_TERMS),
     "BSD-2-Clause": (_BSD_GRANT, _BSD_TERMS),
@@ -127,7 +127,9 @@ _GRANTS_AND_TERMS = {
 
 TEMPLATES = (
     Template("All-Rights-Reserved", "All rights reserved."),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "Unlicense", "This is free and unencumbered software released into the public domain."
+    ),
     *(
         Template(licence, f"{opening} {name}.")
         for licence, names in _NOTICE_NAMES.items()

@@ -37,7 +37,8 @@ def scan_licences(
     - `licence` and `dice`: those of the best match, or null.
 
     Null and empty texts match nothing, as do templates of fewer than two words. Every row is kept,
-    and input columns with the added names are replaced.
+    repeated or not, and input columns with the added names are replaced. An empty table gives an
+    empty result.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -76,7 +77,8 @@ def _words(text: Column) -> Column:
 
 
 def _passage_bigrams(text: Column) -> Column:
-    passages = F.concat(F.split(text, SENTENCE_BREAK), F.split(text, PARAGRAPH_BREAK), F.array(text))
+    sentences, paragraphs = F.split(text, SENTENCE_BREAK), F.split(text, PARAGRAPH_BREAK)
+    passages = F.concat(sentences, paragraphs, F.array(text))
     return F.transform(F.transform(F.array_distinct(passages), _words), _bigrams)
 
 

@@ -9,6 +9,7 @@ article, count as having no text. And the content lines select the block that en
 region, so that its headings and short paragraphs are kept too.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
@@ -29,11 +30,13 @@ from larder.llm.intake.html_lines import (
     read_lines,
 )
 from larder.llm.support.columns import map_texts
+from larder.llm.support.words import offsets_of
 
 # Text counts several times over in a block that has the page's title in it or just above it.
 _TITLED_WEIGHT = 4
 _LINES_UNDER_TITLE = 2
 _BOX_CHARS = 200
+_ARTICLE_CLASS = re.compile(r"\b(article|entry|post|story)(\b|_)")
 
 
 def extract_main_text(pages: DataFrame, *, sigma: float = 1.0) -> DataFrame:
@@ -43,7 +46,8 @@ def extract_main_text(pages: DataFrame, *, sigma: float = 1.0) -> DataFrame:
     page order by one space. `sigma` is the width of the smoothing, in lines. There is no shuffle.
 
     A null or empty page, or one without an article, gives an empty text, and broken markup is read
-    as far as it makes sense. Every row is kept, and input columns with the added names are replaced.
+    as far as it makes sense. Of equally good blocks the first wins. Every row is kept, repeated or
+    not, and input columns with the added names are replaced. An empty table gives an empty result.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")
@@ -103,7 +107,8 @@ def _eligible(lines: Sequence[Line], blocks: Sequence[Block]) -> np.ndarray:
         is_wrapper = block.hint == FURNITURE and block in around_article and is_most
         own, inherited = None if is_wrapper else block.hint, hints[block.parent]
         hints[block] = (own or inherited) if inherited in (None, HEADER) else inherited
-        in_article[block] = in_article[block.parent] or block.is_main or block.tag == "article"
+        is_article = block.is_main or block.tag == "article" or _ARTICLE_CLASS.search(block.classes)
+        in_article[block] = in_article[block.parent] or bool(is_article) and not _is_page(block)
 
     def is_open(block: Block) -> bool:
         is_title = hints[block] == HEADER and block.tag in HEADINGS and in_article[block]
@@ -121,7 +126,7 @@ def _eligible(lines: Sequence[Line], blocks: Sequence[Block]) -> np.ndarray:
 def _region(lines: Sequence[Line], eligible: np.ndarray, dense: Sequence[int]) -> list[Line]:
     """The lines of the block that holds most of the dense text, and of the blocks like it."""
     holders = {place: _holder(lines[place].block) for place in dense}
-    titles = [0, *accumulate(line.block.tag == "h1" and ok for line, ok in zip(lines, 1 * eligible))]
+    titles = offsets_of(eligible & [line.block.tag == "h1" for line in lines])
     votes = Counter()
     for place, holder in holders.items():
         is_titled = titles[place + 1] > titles[max(holder.start - _LINES_UNDER_TITLE, 0)]
@@ -130,7 +135,8 @@ def _region(lines: Sequence[Line], eligible: np.ndarray, dense: Sequence[int]) -
     article = next((block for block in _lineage(best) if block.tag == "article"), None)
     start, stop = (article.start, article.stop) if article else _grown(lines, holders, best)
     region = [line for line, ok in zip(lines[start:stop], eligible[start:stop]) if ok]
-    in_paragraphs = sum(len(line.text) * (1 if line.block.tag == "p" else -1) for line in region) > 0
+    paragraph_chars = sum(len(line.text) for line in region if line.block.tag == "p")
+    in_paragraphs = 2 * paragraph_chars > sum(len(line.text) for line in region)
 
     def is_insert(line: Line) -> bool:
         """A list of links, or a small box amid paragraphs."""
@@ -143,7 +149,7 @@ def _region(lines: Sequence[Line], eligible: np.ndarray, dense: Sequence[int]) -
 
 
 def _grown(lines: Sequence[Line], holders: dict[int, Block], best: Block) -> tuple[int, int]:
-    """From the first to the last dense line of `best` and its like, and on over their thin lines."""
+    """The span of the dense lines of `best` and its like, extended over their thin lines."""
 
     def belongs(holder: Block) -> bool:
         return holder is best or _are_alike(holder, best)
@@ -183,7 +189,7 @@ def _is_page(block: Block) -> bool:
 
 
 def _are_alike(one: Block, other: Block) -> bool:
-    """Whether two blocks are siblings or cousins of the same kind, like the parts of one article."""
+    """Whether two blocks are siblings or cousins of one kind, like the parts of an article."""
     if not other.classes and other.tag != "section":
         # Nameless blocks all look the same. They belong together only if they serve as paragraphs.
         is_paragraph = other.tag == "div" and other.stop - other.start == 1

@@ -48,13 +48,13 @@ def write_warc(
 ) -> DataFrame:
     """Write a record for every row of `page_id`, `url` and `html` to a new folder.
 
-    Among equal payloads of at least `min_revisit_bytes`, the row with the greatest `page_id` becomes
-    a response and the others revisit it. A task starts a new file after `file_bytes`. Returns the
-    manifest: `file`, `records` and `bytes`.
+    Among equal payloads of at least `min_revisit_bytes`, the row with the greatest `page_id`
+    becomes a response and the others revisit it. A task starts a new file after `file_bytes`.
+    Returns the manifest: `file`, `records` and `bytes`.
 
     A null `html` is an empty payload and a null `url` is `about:blank`. A null `page_id` counts as
-    the least. Repeated rows each get a record of their own, and one of them is the response. Without
-    rows there are no files. Other columns are ignored.
+    the least. Repeated rows each get a record of their own, and one of them is the response.
+    Without rows there are no files. Other columns are ignored.
     """
     spark = pages.sparkSession
     storage = Storage(spark)
@@ -69,12 +69,15 @@ def write_warc(
     return spark.read.parquet(join(folder, _MANIFEST))
 
 
-def read_warc_chunks(spark: SparkSession, path: str, *, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def read_warc_chunks(
+    spark: SparkSession, path: str, *, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Stream plain or gzipped archives into rows of at most `chunk_bytes` of payload.
 
     The columns are `record_id`, `chunk_no`, `is_last`, `data`, `bytes_so_far` and `digest_so_far`,
-    and the record's `record_type`, `page_id`, `url`, `refers_to` and `stated_digest`. A record without
-    a payload has one empty chunk. A damaged archive fails the job, and an unfinished folder is refused.
+    and the record's `record_type`, `page_id`, `url`, `refers_to` and `stated_digest`. A record
+    without a payload has one empty chunk. A damaged archive fails the job, and an unfinished folder
+    is refused.
     """
     schema = StructType.fromDDL(warc_format.CHUNK_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
@@ -93,8 +96,8 @@ def summarise_records(chunks: DataFrame) -> DataFrame:
 
     The columns are `record_id`, `record_type`, `page_id`, `url`, `payload_bytes` and
     `payload_digest` (as computed from the stored bytes), `original_page_id` for revisits, and
-    `digest_ok`, which is null if the record states no SHA-1. A revisit of a record that is not in the
-    table has nulls.
+    `digest_ok`, which is null if the record states no SHA-1. A revisit of a record that is not in
+    the table has nulls.
     """
     records = keep(chunks.where("is_last").drop("data", "chunk_no", "is_last"), "warc-records")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
@@ -128,10 +131,9 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int, store: Store) -> Dat
             "unhex(sha1(payload)) AS digest",
         )
     )
-    groups = (
-        records.where(F.col("size") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.expr("max(struct(page_id, record)).record AS original"), F.count("*").alias("copies"))
+    large = records.where(F.col("size") >= min_revisit_bytes)
+    groups = large.groupBy("digest").agg(
+        F.expr("max(struct(page_id, record)).record AS original"), F.expr("count(*) AS copies")
     )
     repeated = store(groups.where("copies > 1").drop("copies"))
     planned = join_lookup(records, repeated, "digest", "left")

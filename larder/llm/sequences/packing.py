@@ -1,9 +1,9 @@
 """Packing pieces of documents into as few training sequences as possible.
 
 The pieces are dealt into pools of bounded size, which are separate problems with the same mix of
-lengths. Several islands breed packings of each pool in tasks of their own. Between epochs, a shuffle
-carries each island's best packing to the next island of the ring. Only lengths take part in this;
-token ids stay on disk until the pieces have their places.
+lengths. Several islands breed packings of each pool in tasks of their own. Between epochs, a
+shuffle carries each island's best packing to the next island of the ring. Only lengths take part in
+this; token ids stay on disk until the pieces have their places.
 """
 
 from typing import NamedTuple
@@ -41,7 +41,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
     Sequence ids are unique but not consecutive.
 
     Every row is one piece, repeated or not. A row whose length is null, or not between 1 and
-    `capacity`, gets nulls. Input columns with the added names are replaced.
+    `capacity`, gets nulls. Pieces of equal length are interchangeable, and their order in the input
+    decides their places. Input columns with the added names are replaced. An empty table gives an
+    empty result.
     """
     row = free_name("row", pieces)
     unplaced = pieces.drop("sequence_id", "offset")
@@ -60,8 +62,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed `cut_pieces`: `sequence_id`, `doc_ids` and `token_ids`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
-    grouped = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(parts.alias("parts"))
-    return grouped.selectExpr(
+    grouped = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id")
+    return grouped.agg(parts.alias("parts")).selectExpr(
         "sequence_id",
         "parts.doc_id AS doc_ids",
         "aggregate(parts, X'', (ids, part) -> concat(ids, part.token_ids)) AS token_ids",

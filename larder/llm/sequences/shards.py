@@ -72,9 +72,10 @@ def write_shards(
     The order is a function of the key and of the order of the input. The shards are written in
     `waves`, each of which rereads the sequences but needs shuffle space only for its own part.
 
-    Every row gets a slot, repeated or not; null ids give a slot of padding. A sequence that does not
-    fit a slot is refused before anything is written. Without rows the folder has no shards. All other
-    columns go into the index, where `slot`, `shard`, `byte_offset` and `n_tokens` are replaced.
+    Every row gets a slot, repeated or not; null ids give a slot of padding. A sequence that does
+    not fit a slot is refused before anything is written. Without rows the folder has no shards. All
+    other columns go into the index, where `slot`, `shard`, `byte_offset` and `n_tokens` are
+    replaced.
     """
     if min(length, id_bytes, shard_sequences, waves) < 1:
         raise ValueError("length, id_bytes, shard_sequences and waves must be positive")
@@ -153,7 +154,7 @@ def _shard_path(folder: str, shard: int) -> str:
 
 
 def _with_slots(numbered: DataFrame, layout: Layout) -> DataFrame:
-    """Close the gaps between the row numbers of partitions, then permute them. Nothing is sorted."""
+    """Close the gaps between the partitions' row numbers, then permute them. Nothing is sorted."""
     part, shift = (free_name(name, numbered) for name in ("part", "shift"))
     parted = numbered.withColumn(part, F.shiftright("slot", _ROW_BITS))
     shifts, seen = [], 0
