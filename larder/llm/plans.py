@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole table of a folder, as a function of `(spark, data_dir)`.
 
-The folder holds `documents`, `pages`, `benchmark` and `labels`, each as `<name>.parquet`. Files that
-a plan writes go to the session's shared folder, never to `data_dir`.
+The folder holds `documents`, `pages`, `benchmark` and `labels`, each as `<name>.parquet`. Files
+that a plan writes go to the session's shared folder, never to `data_dir`.
 """
 
 import os
@@ -152,6 +152,20 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *COUNT_COLUMNS[:5], "base_failed", "kept", "broken_rules")
 
 
+PLANS = (
+    warc_round_trip,
+    main_text,
+    licence_scan,
+    toxicity_scores,
+    quality_rules,
+    quality_scores,
+    benchmark_overlap,
+    near_duplicates,
+    packed_pieces,
+    training_shards,
+)
+
+
 def _predictions(scored: DataFrame, score: str, threshold: float) -> DataFrame:
     return scored.select(
         "doc_id",

@@ -91,8 +91,18 @@ ODD_TABLES = {
         (10, "https://example.com/é", _ARTICLE),
         (9, "https://example.com/", _ARTICLE),
         (4, "https://example.com/long", f"<p>{prose(8, 60_000)}</p>"),
-        (5, "https://example.com/broken", "\r\n\r\nWARC/1.1\r\n<![x]><p <<a href=</b>&#x0;&#99999999;"),
+        (
+            5,
+            "https://example.com/broken",
+            "\r\n\r\nWARC/1.1\r\n<![x]><p <<a href=</b>&#x0;&#99999999;",
+        ),
+    ],
+    "benchmark": [
+        (10, prose(4, 25)),
+        (9, prose(4, 12)),
+        (2, "two, WORDS"),
+        (3, None),
+        (None, "one"),
     ],
-    "benchmark": [(10, prose(4, 25)), (9, prose(4, 12)), (2, "two, WORDS"), (3, None), (None, "one")],
     "labels": [(-20, 0, 0), (-13, None, 1), (43, 1, None), (50, 1, 0), (36, 0, 0), (999, 1, 1)],
 }

@@ -82,5 +82,7 @@ def test_a_benchmark_in_several_parts_gives_the_same_odd_rows(spark):
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
-    searched = find_benchmark_passages(documents_of(spark, ["a b"]), small_frame(spark, [], ITEM_SCHEMA))
+    searched = find_benchmark_passages(
+        documents_of(spark, ["a b"]), small_frame(spark, [], ITEM_SCHEMA)
+    )
     assert rows_of(searched) == [(0, "a b", 2, [], 0)]

@@ -22,8 +22,9 @@ def test_every_template_is_recognised_as_its_own_licence(spark):
 
 def test_wording_is_found_whatever_its_layout_and_surroundings(spark):
     header = "Copyright (c) 2031 Example Widgets\n" + FULL_TEXTS["Apache-2.0"]
+    comment = "\n".join(f"# {line}" for line in header.splitlines())
     cases = {
-        "\n".join(f"# {line}" for line in header.splitlines()) + f"\n\n{prose(1, 900)}": "Apache-2.0",
+        f"{comment}\n\n{prose(1, 900)}": "Apache-2.0",
         f"{prose(2, 900)}. RELEASED under the mit licence! {prose(3)}": "MIT",
         f"Copyright 2031 Example Widgets. All rights reserved.\n\n{FULL_TEXTS['ISC']}": "ISC",
         edited(FULL_TEXTS["BSD-3-Clause"], 4, 3): "BSD-3-Clause",
@@ -54,7 +55,9 @@ def test_pruning_loses_no_match_that_comparing_with_all_templates_finds(spark):
 
 
 def test_several_licences_are_all_listed_and_ties_go_by_name(spark):
-    templates = [Template("B", "free for all"), Template("A", "free for all"), Template("C", "ask me")]
+    templates = [
+        Template("B", "free for all"), Template("A", "free for all"), Template("C", "ask me")
+    ]
     (row,) = scan_licences(documents_of(spark, ["Ask me.\nFree for all."]), templates).collect()
     assert [tuple(match) for match in row.licence_matches] == [("A", 1.0, 2), ("C", 1.0, 1)]
 

@@ -16,7 +16,14 @@ BODY = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 STORY = f"<h1>{TITLE}</h1>{BODY}"
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 4)}</a>" for n in range(8)) + "</ul>"
 CHATTER = prose(9, 400)
-REMARKS = "".join(f"<div class='r7'><b>guest{n}</b><p>{prose(n, 30)}</p></div>" for n in range(20, 32))
+REMARKS = "".join(
+    f"<div class='r7'><b>guest{n}</b><p>{prose(n, 30)}</p></div>" for n in range(20, 32)
+)
+FRAGMENTS = [
+    *"<>/&;\"' a\0",
+    *"<p> </p> <![ <!-- <td> </> </div> <article> <h1> <script> &# <nav/> </body> <li>".split(),
+    *("<a href>", "<div class>"),
+]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{LINKS}</header><main><article><header><h1>{TITLE}</h1>
@@ -26,8 +33,12 @@ LAYOUTS = {
     "named blocks": f"""<div class="cookieNotice">{prose(8)}</div><div id="menu">{LINKS}</div>
         <div class="post has-sidebar">{STORY}<div class="ad-slot">{prose(7)}</div></div>
         <div class="comment-list"><p>{CHATTER}</p></div><div id="footer">{prose(6)}</div>""",
+    "named headers": f"""<div class="site-header"><h1>Site</h1></div><div class="post">
+        <div class="post-header"><h1>{TITLE}</h1></div><div class="post-body">{BODY}</div></div>""",
+    "long nameless remark": f"<div class='a'>{STORY}</div><div class='b'><p>{CHATTER}</p></div>",
     "meaningless names": f"""<div class="a1">{LINKS}</div><div class="b2">{prose(8, 15)}</div>
-        <div class="c3"><div class="d4">{STORY}</div><div class="e5">{LINKS}<p>{prose(7, 25)}</p></div>
+        <div class="c3"><div class="d4">{STORY}</div>
+        <div class="e5">{LINKS}<p>{prose(7, 25)}</p></div>
         </div><div class="g6"><h3>Voices</h3>{REMARKS}</div><div class="f6">{prose(6, 12)}</div>""",
     "bare blocks": f"""<div>{LINKS}</div><div>{prose(8, 15)}</div><div>{STORY}</div>
         <div>{LINKS}</div><div>{prose(6, 12)}</div>""",
@@ -40,10 +51,11 @@ LAYOUTS = {
     "split by an advert": f"""{LINKS}<div><h1>{TITLE}</h1><div class="part">
         <p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div><div class="x9"><a href="/buy">Buy now</a></div>
         <div class="part"><p>{"<p>".join(PARAGRAPHS[2:])}</div></div>{LINKS}""",
-    "all in a form": f"<form><nav>{LINKS}</nav><div class='sidebar-layout'><div>{STORY}</div></div></form>",
+    "all in a form": f"""<form><nav>{LINKS}</nav>
+        <div class="sidebar-layout"><div>{STORY}</div></div></form>""",
     "flat": f"{LINKS}{STORY}<hr><div><a href='/'>Home</a> | <a href='/a'>About</a></div>",
-    "teasers": f"""<div>{STORY}</div><div><article><h2><a href="/1">More</a></h2><p>{prose(8, 20)}</p>
-        </article></div>""",
+    "teasers": f"""<div>{STORY}</div><div><article><h2><a href="/1">More</a></h2>
+        <p>{prose(8, 20)}</p></article></div>""",
 }
 
 
@@ -54,12 +66,15 @@ def test_the_article_is_taken_whole_and_alone(layout):
 
 
 def test_inline_markup_references_and_white_space_are_resolved():
-    page = """<article><h1> Caf&eacute;\n&amp;lt;</h1><p>un<b>bro</b>ken <a href=/>link</a>,<!-- no -->
-        a<br>b &#x1F600;<span hidden>no<span>no</span>no</span> end<ul><li>one<li>two</ul>"""
+    page = """<article><h1> Caf&eacute;\n&amp;lt;</h1><p>un<b>bro</b>ken <a href=/>link</a>,
+        <!-- no -->a<br>b &#x1F600;<span hidden>no<span>no</span>no</span> end
+        <ul><li>one<li>two</ul>"""
     assert main_text(page) == "Café &lt; unbroken link, a b 😀 end one two"
 
 
-@pytest.mark.parametrize("page", ["", " ", "<p></p>", LINKS, f"<nav>a</nav><footer>{CHATTER}</footer>"])
+@pytest.mark.parametrize(
+    "page", ["", " ", "<p></p>", LINKS, f"<nav>a</nav><footer>{CHATTER}</footer>"]
+)
 def test_a_page_without_an_article_is_empty(page):
     assert main_text(page) == ""
 
@@ -72,8 +87,7 @@ def test_very_long_and_very_deep_pages_are_read_to_the_end():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/&;\"' a\0", "<p>", "</p>", "<![", "<!--", "<a href>", "<td>", "</>",
-    "<div class>", "</div>", "<article>", "<h1>", "<script>", "&#", "<nav/>", "</body>", "<li>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

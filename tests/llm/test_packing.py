@@ -21,7 +21,7 @@ from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, local_rows, with_clashes
 
 TRICKY_TEXT = st.lists(
-    st.sampled_from([*" \n\x0b\x1c\xa0'sΣİ1.́", "'ll", "word", "<|endoftext|>"])
+    st.sampled_from([*" \n\x0b\x1c\xa0'sΣİ1.\u0301", "'ll", "word", "<|endoftext|>"])
     | st.characters(max_codepoint=0x540)
     | st.characters(codec="utf-8")
 ).map("".join)
@@ -43,7 +43,7 @@ def triplets(bins: int) -> np.ndarray:
 
 
 def sequence_count(placements, capacity: int) -> int:
-    """The number of sequences in rows of sequence, offset and length, which must fit without gaps."""
+    """The sequences among rows of sequence, offset and length, which must fit without gaps."""
     ends = defaultdict(int)
     for sequence, offset, length in sorted(placements):
         assert offset == ends[sequence]
@@ -56,7 +56,9 @@ def sequence_count(placements, capacity: int) -> int:
 @given(st.lists(TRICKY_TEXT, min_size=1, max_size=4))
 def test_ids_are_those_of_encoding_each_whole_text(encoders, texts):
     encoder, tokenizer = encoders
-    found = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
+    found = [
+        np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()
+    ]
     assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
 
 
@@ -94,7 +96,9 @@ def test_islands_in_several_pools_improve_from_epoch_to_epoch(spark):
     counts = []
     for epochs, children in [(1, 0), (1, 10), (4, 10)]:
         search = Search(pool_pieces=250, islands=3, epochs=epochs, children_per_epoch=children)
-        packed = rows_of(pack_pieces(pieces, 1_000, search).select("sequence_id", "offset", "length"))
+        packed = rows_of(
+            pack_pieces(pieces, 1_000, search).select("sequence_id", "offset", "length")
+        )
         assert sorted(row[2] for row in packed) == sorted(triplets(200))
         counts.append(sequence_count(packed, 1_000))
     assert counts[0] > counts[1] > counts[2]

@@ -29,7 +29,9 @@ def test_chunks_overlap_so_that_every_run_of_bytes_is_seen(length):
 
 def test_probabilities_equal_plain_loops(network):
     def units(chunk):
-        responses = [network.filters[0, a] + network.filters[1, b] for a, b in zip(chunk, chunk[1:])]
+        responses = [
+            network.filters[0, a] + network.filters[1, b] for a, b in zip(chunk, chunk[1:])
+        ]
         peaks = np.max(responses, axis=0) - network.response_mean
         return np.maximum(peaks @ network.hidden + network.hidden_bias, 0)
 

@@ -17,7 +17,7 @@ from tests.llm.corpus import ODD_TEXTS, documents_of, with_clashes
 @pytest.fixture(scope="module")
 def population(spark):
     """Bad documents have many symbols, but so have the good ones of the stratum of source code."""
-    strata = "CASE WHEN id % 1000 = 3 THEN 'rare' WHEN id % 3 = 0 THEN 'code' WHEN id % 3 = 1 THEN 'en' END"
+    strata = "if(id % 1000 = 3, 'rare', array('code', 'en', NULL)[int(id % 3)])"
     drawn = spark.range(60_000).selectExpr(
         "id AS doc_id", f"{strata} AS lang", "int(pmod(xxhash64(id, 1), 10) < 4) AS quality"
     )
@@ -43,7 +43,9 @@ def test_every_stratum_keeps_its_guarantee_on_documents_without_labels(populatio
     calibration = calibrate_rules(population, labels)
     assert list(calibration.limits) == ["symbols_per_word"]
     judged = apply_rules(population, calibration)
-    rates = judged.where("doc_id >= 20000").groupBy("lang", "quality").agg(F.avg(F.expr("int(NOT kept)")))
+    rates = judged.where("doc_id >= 20000").groupBy("lang", "quality").agg(
+        F.avg(F.expr("int(NOT kept)"))
+    )
     rejected = {(lang, quality): rate for lang, quality, rate in rates.collect()}
     assert all(rejected[lang, 1] <= 0.05 for lang in ("en", "code", "rare", None))
     assert rejected["en", 0] == rejected[None, 0] == 1
@@ -62,14 +64,20 @@ def test_every_stratum_keeps_its_guarantee_on_documents_without_labels(populatio
     ("words", "repeated", "failed"), [(9, 0, True), (10, 0, False), (10, 2, False), (100, 21, True)]
 )
 def test_ties_pass_the_base_rule(population, words, repeated, failed):
-    row = population.limit(1).withColumns({"n_words": F.lit(words), "n_repeat_words": F.lit(repeated)})
+    row = population.limit(1).withColumns(
+        {"n_words": F.lit(words), "n_repeat_words": F.lit(repeated)}
+    )
     judged = apply_rules(row, calibrate_rules(row, row.limit(0)))
     assert rows_of(judged.select("base_failed", "kept")) == [(failed, not failed)]
 
 
 def test_odd_rows_and_clashing_columns_have_defined_results(spark):
-    once = documents_of(spark, ODD_TEXTS).selectExpr("nullif(doc_id, 9) doc_id", "text", "NULL lang")
-    counted = with_text_counts(with_clashes(once.union(once), "n_words", "kept", "slack", "signals"))
+    once = documents_of(spark, ODD_TEXTS).selectExpr(
+        "nullif(doc_id, 9) doc_id", "text", "NULL lang"
+    )
+    counted = with_text_counts(
+        with_clashes(once.union(once), "n_words", "kept", "slack", "signals")
+    )
     labels = spark.range(20).selectExpr("id DIV 2 AS doc_id", "nullif(id % 3, 2) AS quality")
     judged = apply_rules(counted, calibrate_rules(counted, labels))
     counts = list(map(text_counts, ODD_TEXTS * 2))

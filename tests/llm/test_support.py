@@ -29,7 +29,11 @@ def test_words_are_parted_by_ascii_white_space_only(texts):
 
 
 @settings(max_examples=100, deadline=None, database=None)
-@given(st.integers(0, 300), st.sampled_from([0.01, 0.05, 0.5, 0.85]), st.sampled_from([1e-9, 0.013, 0.4]))
+@given(
+    st.integers(0, 300),
+    st.sampled_from([0.01, 0.05, 0.5, 0.85]),
+    st.sampled_from([1e-9, 0.013, 0.4]),
+)
 def test_rare_counts_equal_exact_arithmetic(trials, chance, level):
     p, tail, count = Fraction(str(chance)), 0, -1
     for k in range(trials + 1):

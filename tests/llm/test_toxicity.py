@@ -22,7 +22,19 @@ def terms_in(text: str, lexicon: Lexicon = LEXICON) -> list[str]:
 
 @pytest.mark.parametrize(
     "text",
-    ["toad", "You TOAD!!", "t04d", "tоаd", "ΤΟΑD", "ｔｏａｄ", "𝐭𝐨𝐚𝐝", "to​ad", "to@d", "toad$$$", "@toad"],
+    [
+        "toad",
+        "You TOAD!!",
+        "t04d",
+        "tоаd",
+        "ΤΟΑD",
+        "ｔｏａｄ",
+        "𝐭𝐨𝐚𝐝",
+        "to\u200bad",
+        "to@d",
+        "toad$$$",
+        "@toad",
+    ],
 )
 def test_disguised_words_are_matched(text):
     assert terms_in(text) == ["toad"]
@@ -33,7 +45,9 @@ def test_phrases_are_matched_across_any_gap(text):
     assert terms_in(text) == ["silly goose"]
 
 
-@pytest.mark.parametrize("text", ["toadstool", "hoptoad", "to ad", "tôad", "siiiy goose", "Toad-in-the-h0le"])
+@pytest.mark.parametrize(
+    "text", ["toadstool", "hoptoad", "to ad", "tôad", "siiiy goose", "Toad-in-the-h0le"]
+)
 def test_other_words_and_exceptions_are_not_matched(text):
     assert terms_in(text) == []
 
@@ -43,7 +57,9 @@ def test_an_exception_excuses_only_the_hit_inside_it():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.text("abc ", max_size=40), st.sets(st.sampled_from(["a", "ab", "ab*", "a a", "b*", "c ab"])))
+@given(
+    st.text("abc ", max_size=40), st.sets(st.sampled_from(["a", "ab", "ab*", "a a", "b*", "c ab"]))
+)
 def test_the_automaton_agrees_with_searching_for_each_term(text, terms):
     spaced = " ".join(text.split())
     patterns = {term: r"(?=\b" + term.replace("*", r"\w*") + r"\b)" for term in terms}
@@ -67,9 +83,10 @@ def test_odd_rows_and_clashing_columns_have_defined_results(spark):
 
 def test_words_stems_and_exceptions_are_learned_and_carry_over_to_new_texts(spark):
     def text(number: int) -> str:
-        insults = ["wixel", f"quorx{prose(number, 1)}"][number % 2]
-        extra = [f"{insults} {prose(1_000 + number, 9)} {insults}", "wixel tree", "", "", ""][number % 5]
-        return f"{prose(number, 40)} {extra if number % 25 not in (6, 11, 16, 21) else ''}"
+        insult, filler = ["wixel", f"quorx{prose(number, 1)}"][number % 2], prose(number, 40)
+        if number % 5 == 0:
+            return f"{filler} {insult} {prose(1_000 + number, 9)} {insult}"
+        return f"{filler} wixel tree" if number % 25 == 1 else filler
 
     labels = spark.range(300).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
     documents = documents_of(spark, map(text, range(600)))

@@ -26,7 +26,8 @@ def sha1(data: bytes) -> str:
 
 
 def record(fields: str, block: bytes) -> bytes:
-    return f"WARC/1.0\r\n{fields}\r\ncontent-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\n{fields}\r\ncontent-length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def test_chunks_give_back_every_payload_with_its_running_digest(spark, tmp_path):
@@ -62,13 +63,16 @@ def test_each_record_is_a_gzip_member_in_the_standard_form(spark, tmp_path):
 
 
 @pytest.mark.parametrize("lookup_rows", [0, 100])
-def test_odd_rows_and_clashing_columns_have_defined_results(spark, tmp_path, monkeypatch, lookup_rows):
+def test_odd_rows_and_clashing_columns_have_defined_results(
+    spark, tmp_path, monkeypatch, lookup_rows
+):
     monkeypatch.setattr(joins, "MAX_LOOKUP_ROWS", lookup_rows)
     rows = [(None, "u", "long"), (4, "u", "long"), (4, "u", "long"), (5, None, "x"), (6, None, "x")]
     pages = with_clashes(small_frame(spark, rows, PAGE_SCHEMA), "digest", "record", "payload")
     write_warc(pages, str(tmp_path), min_revisit_bytes=2)
     records = summarise_records(read_warc_chunks(spark, str(tmp_path)))
-    assert rows_of(records.select("page_id", "record_type", "original_page_id", "payload_bytes")) == [
+    described = records.select("page_id", "record_type", "original_page_id", "payload_bytes")
+    assert rows_of(described) == [
         (None, "revisit", "4", 4),
         ("4", "response", None, 4),
         ("4", "revisit", "4", 4),
@@ -93,11 +97,15 @@ def test_files_of_failed_attempts_and_unfinished_folders_are_not_read(spark, tmp
 
 def test_archives_of_other_writers_are_read_and_their_digests_checked(spark, tmp_path):
     (tmp_path / "crawl 1").mkdir()
-    notes = record(f"warc-type: resource\r\nWARC-Payload-Digest:\r\n sha1:{sha1(b'notes')}", b"notes")
+    notes = record(
+        f"warc-type: resource\r\nWARC-Payload-Digest:\r\n sha1:{sha1(b'notes')}", b"notes"
+    )
     forged = record(f"WARC-Type: resource\r\nWARC-Payload-Digest: sha1:{sha1(b'x')}", b"forged")
     dangling = record("WARC-Type: revisit\r\nWARC-Refers-To: <urn:elsewhere>", b"")
     (tmp_path / "crawl 1" / "a.warc").write_bytes(notes + forged)
-    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(dangling + record("WARC-Type: warcinfo", b"a")))
+    (tmp_path / "b.warc.gz").write_bytes(
+        gzip.compress(dangling + record("WARC-Type: warcinfo", b"a"))
+    )
     records = summarise_records(read_warc_chunks(spark, str(tmp_path)))
     assert rows_of(records.select("record_type", "payload_bytes", "digest_ok")) == [
         ("resource", 5, True),
@@ -108,7 +116,12 @@ def test_archives_of_other_writers_are_read_and_their_digests_checked(spark, tmp
 
 
 @pytest.mark.parametrize(
-    "archive", [b"<html>", b"WARC/1.1\r\nWARC-Type: resource\r\n\r\n", record("A: b", b"0123456789")[:-9]]
+    "archive",
+    [
+        b"<html>",
+        b"WARC/1.1\r\nWARC-Type: resource\r\n\r\n",
+        record("A: b", b"0123456789")[:-9],
+    ],
 )
 def test_a_damaged_archive_is_an_error(archive):
     with pytest.raises(StorageError):
