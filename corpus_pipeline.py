@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences.
 
-Every stage takes the session, the documents that the stage before it kept, and the folder that holds
-the `labels` and `benchmark` tables. All but the last return the rows they keep, unchanged.
+Every stage takes the session, the documents that the stage before it kept, and the folder that
+holds the `labels` and `benchmark` tables. All but the last return the rows they keep, unchanged.
+
+Texts are judged whole, however long. Extra columns pass through whatever their names, a null in any
+column but `text` rejects nothing, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,37 +19,54 @@ from larder.llm.filters.text_counts import with_text_counts
 from larder.llm.filters.toxicity import score_toxicity
 from larder.llm.sequences.packing import pack_pieces
 from larder.llm.sequences.tokens import cut_pieces
-from larder.sources.files import materialize
+from larder.llm.support.staging import keep, staging
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from the labels finds toxic. Null texts stay."""
+    """Drop the documents that a lexicon learned from the labels finds toxic.
+
+    A score of exactly `TOXIC_FROM` is toxic. Null and empty texts have no toxic terms, and repeated
+    rows share their fate.
+    """
     lexicon = learn_lexicon(docs, plans.training_labels(spark, sf_dir))
     scored = score_toxicity(_boxed(docs, "text"), lexicon)
     return scored.where(F.col("toxicity") < plans.TOXIC_FROM).select("document.*")
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule of their language, null texts among them."""
+    """Drop the documents that break a quality rule of their language.
+
+    A value exactly on a cutoff passes. Null and empty texts go, and repeated rows share their fate.
+    """
     counted = with_text_counts(_boxed(docs, "doc_id", "lang", "text"))
     calibration = calibrate_rules(counted, plans.read_table(spark, sf_dir, "labels"))
     return apply_rules(counted, calibration).where("kept").select("document.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80 percent of their five-word shingles."""
+    """Keep one of each group of documents that share 80 percent of their five-word shingles.
+
+    The smallest id stays, as does one of several repeated rows. Null and empty texts are in no
+    group.
+    """
     return drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark passage. Null texts stay."""
+    """Drop the documents that hold a benchmark passage.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     benchmark = plans.read_table(spark, sf_dir, "benchmark")
     searched = find_benchmark_passages(_boxed(docs, "text"), benchmark)
     return searched.where("n_hit = 0").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    A null or empty text is one piece with only the closing id, and repeated rows are each packed.
+    """
     pieces = cut_pieces(docs, plans.token_format(), plans.SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")), plans.SEQUENCE_TOKENS)
 
@@ -61,13 +81,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, writing each result to the shared folder."""
+    """Apply the stages to the folder's `documents`.
+
+    Each result is written to the session's shared folder as Parquet, and the next stage reads that.
+    """
     docs = plans.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with staging(spark, "pipeline") as store:
+        for _, stage in filters:
+            docs = store(stage(spark, docs, sf_dir))
+        return keep(last_stage(spark, docs, sf_dir), last_name)
 
 
 def _boxed(docs: DataFrame, *inputs: str) -> DataFrame:
-    """An operator's inputs beside the whole row as `document`, where no result can replace a column."""
+    """An operator's inputs, and the whole row as `document`, safe from clashing result names."""
     return docs.select(*inputs, F.struct("*").alias("document"))
