@@ -17,8 +17,8 @@ _UNUSUAL_CHARACTER = "[^,-9]"
 def parse_decimal(text: str) -> str:
     """Hand-typed text as a double, with commas read as decimal marks; null if it is no number.
 
-    Java's spellings, such as `2f` and `0x1p3`, count as numbers. Spark's cast alone would also ignore
-    control characters, so the full pattern runs on the few values with an unusual character.
+    Java's spellings, such as `2f` and `0x1p3`, count as numbers. Spark's cast alone would also
+    ignore control characters, so the full pattern runs on the few values with an unusual character.
     """
     return (
         f"CASE WHEN NOT {text} RLIKE r'{_UNUSUAL_CHARACTER}' OR {text} RLIKE r'{_NUMBER}' "

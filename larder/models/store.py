@@ -31,7 +31,7 @@ def model_revisions(spark: SparkSession, path: str) -> int:
 
 
 def load_model(spark: SparkSession, path: str, revision: int | None = None) -> Model:
-    """Load a folder written by `save_model`, by default its last revision, or one written by MLlib."""
+    """Load a folder written by MLlib or by `save_model`, by default in its last revision."""
     storage = Storage(spark)
     if not storage.is_folder(path):
         raise ModelNotFoundError(f"no model folder at {path}")

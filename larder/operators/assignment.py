@@ -107,12 +107,13 @@ def assign_each(rows: DataFrame, models: Mapping[str, CentroidModel]) -> DataFra
 def with_gaps(
     points: DataFrame, model: CentroidModel, extras: Sequence[float] | None = None
 ) -> DataFrame:
-    """Add `gaps`, the squared distance to each centre plus its entry of `extras`, and the `best`."""
+    """Add `gaps`, the squared distance to each centre plus its entry of `extras`, and `best`."""
     point, extras = axes(model.dimensions), extras or [0.0] * model.k
     if fits_inline(model):
+        distances = (geometry.squared_distance(point, centre) for centre in model.centres)
         gaps = [
-            geometry.squared_distance(point, centre) + (f" + {double_literal(extra)}" if extra else "")
-            for centre, extra in zip(model.centres, extras, strict=True)
+            f"{distance} + {double_literal(extra)}" if extra else distance
+            for distance, extra in zip(distances, extras, strict=True)
         ]
         return points.selectExpr("*", *geometry.listed_and_least(gaps, "gaps", "best"))
     centres = np.array(model.centres)

@@ -49,9 +49,10 @@ class Database:
     ) -> DataFrame:
         """Every row of a table, or of a SQL `selection` from it, with the database's own schema.
 
-        The read is divided into parts of similar size at values of `key`, which should be an indexed
-        column of whole numbers. For any other key, pass `predicates`: conditions in the database's
-        SQL of which every row meets exactly one. Without either, one connection reads all rows.
+        The read is divided into parts of similar size at values of `key`, which should be an
+        indexed column of whole numbers. For any other key, pass `predicates`: conditions in the
+        database's SQL of which every row meets exactly one. Without either, one connection reads
+        all rows.
 
         Column names in capitals, to which many databases fold unquoted names, come in lower case.
         """

@@ -47,8 +47,9 @@ def read_as_typed(spark: SparkSession, path: str) -> DataFrame:
 def replace_snapshot(rows: DataFrame, path: str) -> int:
     """Store `rows` in place of the dataset at `path` and return their number.
 
-    The rows are written beside the path and take its place only when they are complete, so a failure
-    leaves the earlier snapshot as it was. On success that one moves to the `_replaced` folder.
+    The rows are written beside the path and take its place only when they are complete, so a
+    failure leaves the earlier snapshot as it was. On success that one moves to the `_replaced`
+    folder.
 
     The rows are counted as they are written, so the source is read once. No rows give a readable
     dataset with the full schema. A path that holds anything but an earlier snapshot is refused, and

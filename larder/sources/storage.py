@@ -114,7 +114,7 @@ class Storage:
             raise StorageError(f"cannot create {target}: another writer may have been there first")
 
     def set_aside(self, path: str, beside: str) -> str:
-        """Move a file or folder into the `_replaced` folder next to `beside`; returns its new path."""
+        """Move a file or folder into the `_replaced` folder next to `beside`; returns where."""
         parent, name = posixpath.split(self.qualified(beside))
         target = join(parent, REPLACED_FOLDER, name, unique_name(""))
         self.move(path, target)

@@ -103,7 +103,7 @@ class StoredTable:
         return [join(self.path, entry.name) for entry in entries if entry.name not in live]
 
     def retire_superseded(self) -> list[str]:
-        """Move the `superseded` loads to the `_replaced` folder beside the table, and list them there.
+        """Move the `superseded` loads to the `_replaced` folder beside the table; returns where.
 
         The table's folder then holds only its current rows. No other job may be using the table.
         """

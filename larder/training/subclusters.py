@@ -13,7 +13,7 @@ from larder.models.centroid import CentroidModel
 from larder.operators.assignment import axes, locate
 from larder.training.kmeans import Fit, fit_together
 
-# Each term looks its centre up by cluster. More of them outgrow what the JVM compiles as one method.
+# Each term looks its centre up by cluster. More of them outgrow the methods that the JVM compiles.
 _MAX_INLINE_TERMS = 32
 
 

@@ -126,7 +126,8 @@ def test_whole_and_decimal_measures_are_cast_without_parsing(spark, tmp_path):
 
 def test_typed_text_in_csv_gives_the_same_snapshot_as_in_parquet(spark, mart, tmp_path):
     rows = [(1, 'two\n"lines"', "12,5"), (2, "plain", "n/a"), (3, None, "101")]
-    small_frame(spark, rows, "id long, name string, fat_100g string").write.parquet(mart.raw_products)
+    source = small_frame(spark, rows, "id long, name string, fat_100g string")
+    source.write.parquet(mart.raw_products)
     prepare(spark, mart)
     expected = rows_of(spark.read.parquet(mart.features))
     twin = tmp_path / "raw.csv"

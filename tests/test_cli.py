@@ -83,7 +83,8 @@ def test_a_mart_is_run_from_nothing_by_commands(spark, mart, tmp_path, capsys):
 
 
 @pytest.mark.parametrize(
-    ("flags", "level"), [([], "WARN"), (["--log-level=warning"], "WARN"), (["--log-level=info"], "INFO")]
+    ("flags", "level"),
+    [([], "WARN"), (["--log-level=warning"], "WARN"), (["--log-level=info"], "INFO")],
 )
 def test_a_command_in_its_own_session_sets_sparks_log_level(monkeypatch, flags, level):
     sessions = MagicMock()

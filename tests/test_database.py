@@ -145,7 +145,9 @@ def test_mysql_is_used_in_utc_and_in_pages_unless_told_otherwise():
     usual = properties("jdbc:mysql://db.example.com/food")
     assert usual["driver"] == "com.mysql.cj.jdbc.Driver"
     assert (usual["connectionTimeZone"], usual["useCursorFetch"]) == ("UTC", "true")
-    other = properties("jdbc:mysql://db.example.com/food?connectionTimeZone=CET", useCursorFetch="no")
+    other = properties(
+        "jdbc:mysql://db.example.com/food?connectionTimeZone=CET", useCursorFetch="no"
+    )
     assert ("connectionTimeZone" in other, other["useCursorFetch"]) == (False, "no")
     assert "driver" not in properties("jdbc:postgresql://db.example.com/food")
 

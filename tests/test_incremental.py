@@ -105,7 +105,9 @@ def test_archiving_rewrites_only_the_loads_that_lose_rows(spark, mart):
 
 @pytest.mark.parametrize("failing", ["quarantine", "history", "serving"])
 def test_runs_are_retracted_once_in_any_order_wherever_the_job_stops(spark, mart, failing):
-    history = publish_runs(spark, mart, ("01-01", range(2)), ("02-01", range(3)), ("03-01", range(1)))
+    history = publish_runs(
+        spark, mart, ("01-01", range(2)), ("02-01", range(3)), ("03-01", range(1))
+    )
     serving, quarantine = ServingTable(spark, mart.serving), ParquetHistory(spark, mart.retracted)
     serving.start_from(history.read())
     everything, first_load = rows_of(history.read()), history.loads()[0]

@@ -54,7 +54,8 @@ def test_only_a_better_candidate_serves_and_the_decision_is_kept(spark, mart, fa
     stock(spark, mart, fats)
     decision = retrain_and_promote(spark, mart)
     record = json.loads(Path(decision.candidate, DECISION_FILE).read_text())
-    assert (record["promoted"], record["old_cost"] > 0, record["new_cost"]) == (promoted, promoted, 0)
+    assert record["promoted"] == (record["old_cost"] > 0) == promoted
+    assert record["new_cost"] == 0
     winner = load_model(spark, decision.candidate) if promoted else FAT_MODEL
     assert load_model(spark, mart.full_model) == winner
     assert load_model(spark, mart.full_model, decision.previous_revision) == FAT_MODEL

@@ -135,13 +135,16 @@ def save_dropping_model(spark, path: str, measure: str, *preparation) -> None:
 
 def test_rows_that_a_stage_drops_are_counted_and_quarantined(spark, mart):
     dropped = [features(None), features(1), features(2, salt=1), features(2, salt=1)]
-    write_table(mart.features, "product_features", [features(1, fat=8), features(None, fat=1), *dropped])
+    write_table(
+        mart.features, "product_features", [features(1, fat=8), features(None, fat=1), *dropped]
+    )
     save_dropping_model(spark, mart.full_model, "fat_100g")
     report = score(spark, mart)
     assert (report.scored, report.set_aside) == (2, 4)
     assert rows_of(spark.read.parquet(f"{mart.quarantine}/unscored")) == dropped
     write_table(mart.features, "product_features", [features(1, fat=8)])
-    assert score(spark, mart).set_aside == spark.read.parquet(f"{mart.quarantine}/unscored").count() == 0
+    assert score(spark, mart).set_aside == 0
+    assert spark.read.parquet(f"{mart.quarantine}/unscored").count() == 0
 
 
 def test_dropped_rows_are_found_by_id_if_a_stage_narrows_the_columns(spark, mart):
