@@ -1,26 +1,39 @@
 """Runs a corpus plan: `python -m larder.llm PLAN --data FOLDER --output FOLDER`."""
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from larder.llm.plans import PLANS
 from larder.sources.files import replace_snapshot, require_apart
 
+_BY_NAME = {plan.__name__: plan for plan in PLANS}
 
-def main() -> None:
-    """Apply the chosen plan to a folder of tables and store its result as Parquet."""
-    by_name = {plan.__name__: plan for plan in PLANS}
-    parser = argparse.ArgumentParser(prog="larder.llm", description=main.__doc__)
-    parser.add_argument("plan", choices=by_name)
+
+def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
+    """The options of a command line."""
+    parser = argparse.ArgumentParser(prog="larder.llm", description=run.__doc__)
+    parser.add_argument("plan", choices=_BY_NAME)
     parser.add_argument("--data", required=True, help="folder of the tables")
     parser.add_argument("--output", required=True, help="folder to replace with the result")
-    options = parser.parse_args()
-    with SparkSession.builder.appName(f"larder {options.plan}").getOrCreate() as spark:
-        require_apart(spark, options.data, options.output)
-        rows = replace_snapshot(by_name[options.plan](spark, options.data), options.output)
+    return parser.parse_args(arguments)
+
+
+def run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply a plan to a folder of tables and store its result as Parquet."""
+    require_apart(spark, options.data, options.output)
+    rows = replace_snapshot(_BY_NAME[options.plan](spark, options.data), options.output)
     print(f"wrote {rows} rows to {options.output}")
 
 
+def main() -> None:
+    """Run the command line in a session of its own."""
+    options = parse()
+    with SparkSession.builder.appName(f"larder {options.plan}").getOrCreate() as spark:
+        spark.sparkContext.setLogLevel("WARN")
+        run(spark, options)
+
+
 if __name__ == "__main__":
     main()

@@ -11,6 +11,8 @@ _HOMOGLYPHS = {
 }
 # Digits that stand in for letters. A 1 may be an i or an l, so it is settled while matching.
 _DIGITS = dict(zip("0345789", "oeastbg", strict=True))
+# Combining marks that are left over once accented letters are composed, as in struck-out words.
+_STRAY_MARKS = range(0x300, 0x370)
 _SIGNS = str.maketrans("$@!", "sai")
 # Signs are letters only where they cannot be punctuation: $ or $$ beside a letter, @ and ! inside.
 _SIGNS_AS_LETTERS = re.compile(
@@ -34,7 +36,7 @@ class Folder(dict):
     def __missing__(self, code: int) -> str | None:
         character = chr(code)
         category = unicodedata.category(character)
-        if category == "Cf":
+        if category == "Cf" or code in _STRAY_MARKS:
             folded = None
         elif category[0] in "LNM":
             lower = _HOMOGLYPHS.get(character, character.lower()[0])

@@ -6,11 +6,15 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from larder.llm import __main__ as command
 from larder.llm import plans, plans_sql
+from larder.llm.sequences import shards
 from tests.comparing import assert_same_table, run_sql
 from tests.helpers import plan_of, rows_of
 from tests.llm.corpus import SCHEMAS, local_rows
+from tests.test_lost_work import lose_work_before
 
 
 @pytest.mark.parametrize(
@@ -89,3 +93,17 @@ def test_row_wise_plans_are_one_pruned_scan_through_one_kernel(spark, odd_corpus
     text = plan_of(plan(spark, odd_corpus).dropna(), "simple")
     assert text.count("ArrowEvalPython") == 1
     assert not re.search("Exchange|Join|BatchEvalPython|lang", text)
+
+
+@pytest.mark.parametrize("plan", [plans.training_shards, plans.warc_round_trip])
+def test_written_files_are_the_same_after_lost_work(spark, sample_dir, monkeypatch, plan):
+    undisturbed = rows_of(plan(spark, sample_dir))
+    lose_work_before(monkeypatch, spark, DataFrameWriter, "parquet")
+    lose_work_before(monkeypatch, spark, shards, "_write_wave")
+    assert rows_of(plan(spark, sample_dir)) == undisturbed
+
+
+def test_a_plan_is_run_by_name(spark, odd_corpus, tmp_path):
+    output = str(tmp_path / "texts")
+    command.run(spark, command.parse(["main_text", "--data", odd_corpus, "--output", output]))
+    assert rows_of(spark.read.parquet(output)) == rows_of(plans.main_text(spark, odd_corpus))

@@ -31,6 +31,7 @@ def terms_in(text: str, lexicon: Lexicon = LEXICON) -> list[str]:
         "ｔｏａｄ",
         "𝐭𝐨𝐚𝐝",
         "to\u200bad",
+        "t\u0336o\u0336a\u0336d\u0336",
         "to@d",
         "toad$$$",
         "@toad",
