@@ -7,9 +7,10 @@ returns a spanning forest instead of its pairs.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.draws import random_share
 from larder.llm.support.joins import join_lookup, join_salted
 from larder.llm.support.staging import Store
 
@@ -29,7 +30,7 @@ def link_unsettled(
     `anchor` with which it is known to be connected. `sets` has the `shingles` of each `node`.
     """
     members = store(join_lookup(sets, members.select("node"), "node").join(members, "node"))
-    reachable = store(_with_reach(members, percent))
+    reachable = store(_with_reach(members, percent, store))
     blocked = store(_with_blocks(reachable, block_sets, store))
     sides = store(_tiles(blocked, store)).select(
         "first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("block")
@@ -42,36 +43,40 @@ def link_unsettled(
     )
 
 
-def _with_reach(members: DataFrame, percent: int) -> DataFrame:
-    """Add the size of the largest set that each could be linked with, and drop the hopeless.
+def _with_reach(members: DataFrame, percent: int, store: Store) -> DataFrame:
+    """Add the size of the largest set that each could be newly linked with; drop the hopeless.
 
-    Shingles that no other member has are in no intersection, which rules out most links between
-    texts that only share a template.
+    A new link joins different anchors, so only shingles that occur under several anchors can count
+    towards it. That rules out texts that only share a template, even if each has copies of its own.
     """
-    holders = members.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    private = (
-        holders.agg(F.min("node").alias("node"), F.max("node").alias("last"))
-        .where("node = last")
-        .groupBy("node")
-        .agg(F.count("*").alias("private"))
-    )
+    postings = members.select("node", "anchor", F.explode("shingles").alias("shingle"))
+    holders = postings.groupBy("shingle").agg(F.expr("min(anchor) < max(anchor) AS is_shared"))
+    shared = store(holders.where("is_shared").select("shingle"))
+    counts = join_salted(postings.drop("anchor"), shared, "shingle").groupBy("node").count()
     sized = members.withColumn("size", F.size("shingles").cast("long")).drop("shingles")
-    shared = F.col("size") - F.coalesce("private", F.lit(0))
     return (
-        sized.join(private, "node", "left")
-        .where(100 * shared >= percent * F.col("size"))
-        .withColumn("reach", F.floor(shared * (100 + percent) / percent) - F.col("size"))
-        .drop("private")
+        sized.join(counts, "node")
+        .where(f"100 * count >= {percent} * size")
+        .withColumn("reach", F.expr(f"count * {100 + percent} DIV {percent} - size"))
     )
 
 
 def _with_blocks(members: DataFrame, block_sets: int, store: Store) -> DataFrame:
-    """Add `block`. Nodes that are connected with their home are kept apart from the others."""
-    grouped = members.withColumn("group", F.xxhash64("home", F.col("anchor") == F.col("home")))
-    weight = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / _LEAST_WEIGHT
-    counts = grouped.groupBy("group").agg(F.ceil(weight / block_sets).alias("parts"))
-    block = F.xxhash64("group", F.pmod(F.xxhash64("node"), F.col("parts")))
-    return join_lookup(grouped, store(counts), "group").withColumn("block", block)
+    """Add `block`, so that whole blocks are out of each other's reach as often as possible.
+
+    Nodes that are connected with their home are lined up by size, and the others by reach. The line
+    is cut from a histogram, so no task sorts a home.
+    """
+    is_settled = F.col("anchor") == F.col("home")
+    line, place = F.xxhash64("home", is_settled), F.expr("if(anchor = home, size, reach)")
+    placed = members.withColumns({"line": line, "place": place, "cell": F.xxhash64(line, place)})
+    blocks = F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / _LEAST_WEIGHT / block_sets
+    cells = placed.groupBy("line", "place", "cell").agg(blocks.alias("width"))
+    start = F.sum("width").over(Window.partitionBy("line").orderBy("place")) - F.col("width")
+    spans = store(cells.select("cell", "width", start.alias("start")))
+    position = F.col("start") + F.col("width") * F.expr(random_share("node", "blocks", 0))
+    block = F.xxhash64("line", F.floor(position))
+    return join_lookup(placed, spans, "cell").withColumn("block", block)
 
 
 def _tiles(blocked: DataFrame, store: Store) -> DataFrame:

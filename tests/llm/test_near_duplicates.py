@@ -1,6 +1,7 @@
 """Near-duplicate groups against comparing all pairs."""
 
 import random
+from itertools import accumulate
 
 import pytest
 
@@ -59,11 +60,18 @@ def test_huge_groups_of_copies_and_templates_need_no_tiles(spark, monkeypatch):
         return planned
 
     monkeypatch.setattr(tiles, "_tiles", counted)
-    copies = [prose(1)] * 2_000
-    close = [f"{prose(2, 200)} own{n}" for n in range(2_000)]
-    templated = [prose(3, 100) + "".join(f" own{n}x{k}" for k in range(16)) for n in range(2_000)]
-    found = find_near_duplicates(documents_of(spark, [*copies, *close, *templated]))
-    expected = [0] * 2_000 + [2_000] * 2_000 + [*range(4_000, 6_000)]
+    def with_own_words(text: str, owner: int, count: int) -> str:
+        return text + "".join(f" own{owner}x{word}" for word in range(count))
+
+    groups = [
+        [prose(1)] * 2_000,
+        [with_own_words(prose(2, 200), n, 1) for n in range(2_000)],
+        *([with_own_words(prose(3, 100), n, 16)] for n in range(2_000)),
+        *([with_own_words(prose(4, 100), -n, count) for count in (40, 41)] for n in range(1, 999)),
+    ]
+    found = find_near_duplicates(documents_of(spark, [text for group in groups for text in group]))
+    firsts = accumulate(map(len, groups), initial=0)
+    expected = [first for first, group in zip(firsts, groups) for _ in group]
     assert [row[2] for row in rows_of(found)] == expected
     assert counts == [0]
 
