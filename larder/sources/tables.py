@@ -19,6 +19,7 @@ from larder.sources.storage import Storage, join, unique_name
 
 # The folder of the load that a row comes from, as SQL over a frame of `read_loads`.
 LOAD_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+MAX_LOADS = 256
 _MAX_LISTED_KEYS = 10_000
 _MAX_KEY_RANGES = 64
 
@@ -68,13 +69,16 @@ class StoredTable:
         return self._storage.count_numbered(self._version_file)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
-        """Add rows and return their number. A stream's `batch` that is stored already adds none."""
+        """Add rows and return their number. A stream's `batch` that is stored already adds none.
+
+        Beyond `MAX_LOADS`, the smaller half of the loads is merged, which bounds the version files.
+        """
         version, loads = self._current()
         if batch is not None and any(load.batch == batch for load in loads):
             return 0
         load = self._write(rows, batch)
         if load.rows:
-            self._commit(version + 1, [*loads, load])
+            self._commit(version + 1, [*self._thinned(loads), load])
         return load.rows
 
     def replace(
@@ -93,8 +97,7 @@ class StoredTable:
     def compact(self) -> None:
         """Merge all loads into one, which remembers the last stream batch among them."""
         version, loads = self._current()
-        batch = max((load.batch for load in loads if load.batch is not None), default=None)
-        self._commit(version + 1, [self._write(self.read(), batch)])
+        self._commit(version + 1, [self._merged(loads)])
 
     def superseded(self) -> list[str]:
         """Folders of replaced or failed loads."""
@@ -109,6 +112,16 @@ class StoredTable:
         """
         return [self._storage.set_aside(load, beside=self.path) for load in self.superseded()]
 
+    def _thinned(self, loads: Sequence[Load]) -> Sequence[Load]:
+        if len(loads) < MAX_LOADS:
+            return loads
+        small = sorted(loads, key=lambda load: load.rows)[: len(loads) // 2 + 1]
+        return [*(load for load in loads if load not in small), self._merged(small)]
+
+    def _merged(self, loads: Sequence[Load]) -> Load:
+        batch = max((load.batch for load in loads if load.batch is not None), default=None)
+        return self._write(self.read_loads(loads), batch)
+
     def _version_file(self, version: int) -> str:
         return join(self.path, "_versions", f"{version:010d}.json")
 
@@ -164,8 +177,7 @@ class LatestTable(StoredTable):
             if len(changes) == 1 or 2 * sum(load.rows for load in changes) >= base.rows:
                 self.compact()
             else:
-                merged = self._write(self._winners(self.read_loads(changes)))
-                self._commit(version + 1, [base, merged])
+                self._commit(version + 1, [base, self._merged(changes)])
         return offered
 
     def read(self) -> DataFrame:
@@ -205,6 +217,9 @@ class LatestTable(StoredTable):
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, [self._key], self._order)
 
+    def _merged(self, loads: Sequence[Load]) -> Load:
+        return self._write(self._winners(self.read_loads(loads)))
+
     def _write(self, rows: DataFrame, batch: int | None = None) -> Load:
         return super()._write(rows.orderBy(self._key), batch)
 

@@ -184,6 +184,18 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     assert [load.rows for load in table.loads()] == [2]
 
 
+def test_frequent_appends_merge_small_loads_and_leave_large_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("larder.sources.tables.MAX_LOADS", 4)
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(100))
+    (large,) = table.loads()
+    for batch in range(8):
+        table.append(spark.range(100 + batch, 101 + batch), batch)
+        assert len(table.loads()) <= 4
+    assert table.append(spark.range(1), batch=7) == 0
+    assert (table.loads()[0], rows_of(table.read())) == (large, list(zip(range(108))))
+
+
 @pytest.mark.parametrize("max_loads", [1, 2, 16])
 def test_the_newest_row_wins_however_loads_are_merged(spark, tmp_path, max_loads):
     schema = "id int, at int, value string"
