@@ -7,6 +7,7 @@ keep toxic company. Word pairs in which a term is only ever harmless become exce
 
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,20 @@ _MIN_LIFT = 3
 _L1_PENALTY = 0.125
 _L2_PENALTY = 0.02
 _STEPS = 400
+# The first power is taken whose cross-validated error is within this factor of the best.
+_LENGTH_POWERS = (1.0, 2 / 3, 1 / 3)
+_ERROR_TOLERANCE = 1.25
+_FOLDS = 3
+
+
+class _Hits(NamedTuple):
+    """A sparse matrix of how often each term occurs in each document, and the labels."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+    labels: np.ndarray
 
 
 def learn_lexicon(
@@ -119,36 +134,47 @@ def _surroundings(scan: Scan) -> list[str]:
 
 
 def _weigh(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> Lexicon:
-    """Fit the weights to the very hits that scoring will see."""
+    """Fit the weights, and the power of the length, to the very hits that scoring will see."""
     numbers = {term: number for number, term in enumerate(terms)}
 
-    def features(scan: Scan) -> list[tuple[int, float]]:
+    def features(scan: Scan) -> list[tuple[int, int, float]]:
         counts = Counter(numbers[term] for _, _, term in scan.hits)
-        return [(number, count / scan.length) for number, count in counts.items()]
+        return [(number, count, scan.length) for number, count in counts.items()]
 
     unweighted = Lexicon(dict.fromkeys(terms, 0.0), exceptions=exceptions)
-    result = pa.list_(pa.struct({"term": pa.int32(), "value": pa.float64()}))
-    hits = map_scans(sample.sparkSession, unweighted, features, result)
-    table = sample.select("draw", "label", hits.alias("hits")).toArrow().sort_by("draw")
-    cells = table["hits"].combine_chunks()
-    columns, values = (field.to_numpy() for field in cells.flatten().flatten())
-    rows = cells.value_parent_indices().to_numpy()
-    weights, bias = _fit(rows, columns, values, table["label"].to_numpy(), len(terms))
-    kept = {term: float(weight) for term, weight in zip(terms, weights, strict=True) if weight > 0}
-    return Lexicon(kept, bias, tuple(exceptions))
-
-
-def _fit(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray, width: int
-) -> tuple[np.ndarray, float]:
-    """Elastic-net logistic regression on a sparse matrix, with no weight below zero."""
-    weights, bias = np.zeros(width), np.array([-2.0])
+    result = pa.list_(pa.struct({"term": "int32", "count": "int32", "length": "float32"}))
+    found = map_scans(sample.sparkSession, unweighted, features, result)
+    table = sample.select("draw", "label", found.alias("cells")).toArrow().sort_by("draw")
+    cells = table["cells"].combine_chunks()
+    columns = (cells.value_parent_indices(), *cells.flatten().flatten(), table["label"])
+    hits = _Hits(*(column.to_numpy() for column in columns))
+    errors = {power: _cross_validated_error(hits, power) for power in _LENGTH_POWERS}
+    power = next(each for each in errors if errors[each] <= _ERROR_TOLERANCE * min(errors.values()))
+    weights, bias, _ = _fit(hits, power, used=np.ones(len(table), bool))
+    kept = {terms[number]: float(weights[number]) for number in np.flatnonzero(weights)}
+    return Lexicon(kept, bias, tuple(exceptions), power)
+
+
+def _cross_validated_error(hits: _Hits, power: float) -> float:
+    folds = np.arange(len(hits.labels)) % _FOLDS
+    unseen = (_fit(hits, power, used=folds != fold)[2][folds == fold] for fold in range(_FOLDS))
+    return sum(errors @ errors for errors in unseen)
+
+
+def _fit(hits: _Hits, power: float, used: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+    """Elastic-net logistic regression on the `used` documents, with no weight below zero.
+
+    Returns the weights, the bias, and the error of every document's probability.
+    """
+    values = hits.counts / hits.lengths**power
+    weights, bias = np.zeros(hits.terms.max(initial=0) + 1), np.array([-2.0])
     weight_descent, bias_descent = Adam([weights]), Adam([bias])
     for step in range(_STEPS):
-        errors = sigmoid(bias + np.bincount(rows, weights[columns] * values, len(labels))) - labels
-        gradient = np.bincount(columns, errors[rows] * values, width)
+        log_odds = bias + np.bincount(hits.rows, weights[hits.terms] * values, len(used))
+        errors = sigmoid(log_odds) - hits.labels
+        gradient = np.bincount(hits.terms, (errors * used)[hits.rows] * values, len(weights))
         pace = 1 - step / _STEPS
         weight_descent.step([gradient + _L1_PENALTY + _L2_PENALTY * weights], 0.3 * pace)
-        bias_descent.step([errors.sum()], 0.1 * pace)
+        bias_descent.step([errors @ used], 0.1 * pace)
         np.maximum(weights, 0, out=weights)
-    return weights, float(bias[0])
+    return weights, float(bias[0]), errors

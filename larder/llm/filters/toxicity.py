@@ -22,11 +22,15 @@ class Lexicon(NamedTuple):
 
     A term or exception is a word or phrase, and matches whole words. One that ends in `*` matches
     whatever ending its last word has. A term does not count where it lies inside an exception.
+
+    The weight of a text's hits is divided by its length in hundreds of words to `length_power`. At
+    1 only their density counts; lower powers make it harder to hide abuse in a long text.
     """
 
     weights: Mapping[str, float]
     bias: float = -4.0
     exceptions: Sequence[str] = ()
+    length_power: float = 1.0
 
 
 class Scan(NamedTuple):
@@ -81,7 +85,7 @@ class Matcher:
 def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add `toxicity`, from 0 to 1, and `toxic_terms`, the sorted terms found in the whole `text`.
 
-    The log odds are the lexicon's bias plus the weight of the hits per hundred words.
+    The log odds are the lexicon's bias plus the weight of the hits, normalised by length.
     Texts and terms are folded alike (see `Folder`). There is no shuffle.
 
     A null or empty text scores the bias alone. Every row, repeated or not, is kept and scored by
@@ -92,7 +96,8 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     def score(scan: Scan) -> tuple[float, list[str]]:
         counts = Counter(term for _, _, term in scan.hits)
         weight = sum(lexicon.weights[term] * count for term, count in counts.items())
-        return float(sigmoid(lexicon.bias + weight / scan.length)), sorted(counts)
+        log_odds = lexicon.bias + weight / scan.length**lexicon.length_power
+        return float(sigmoid(log_odds)), sorted(counts)
 
     result = pa.struct({"toxicity": pa.float64(), "toxic_terms": pa.list_(pa.string())})
     return with_fields(documents, map_scans(documents.sparkSession, lexicon, score, result))

@@ -98,6 +98,12 @@ def test_words_stems_and_exceptions_are_learned_and_carry_over_to_new_texts(spar
     assert rows_of(flagged.select("doc_id")) == list(zip(range(300, 600, 5)))
 
 
+def test_length_excuses_less_if_the_labels_show_abuse_hidden_in_long_texts(spark):
+    texts = [prose(n, [30, 3_000][n % 2]) + " wixel" * [3, 0, 0, 0, 1][n % 5] for n in range(150)]
+    labels = spark.range(150).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
+    assert learn_lexicon(documents_of(spark, texts), labels).length_power < 1
+
+
 @pytest.mark.parametrize("votes", [[], [(0, 0), (3, 0)], [(0, 1), (None, 1), (1, None)]])
 def test_too_few_toxic_examples_give_an_empty_lexicon(spark, votes):
     labels = small_frame(spark, votes, "doc_id bigint, toxic int")
