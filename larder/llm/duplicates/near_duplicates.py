@@ -129,7 +129,7 @@ def _enter_lists(nodes: DataFrame, percent: int, least_overlap: int, store: Stor
     postings = nodes.select("node", "n_shingles", F.explode("sketch").alias("value"))
     lengths = store(postings.groupBy("value").agg(F.count("*").alias("length")).where("length > 1"))
     shared = (
-        join_lookup(postings, lengths, "value")
+        join_salted(postings, lengths, "value")
         .groupBy("node", "n_shingles")
         .agg(
             F.sort_array(F.collect_list(F.struct("length", "value")))["value"].alias("values"),
