@@ -1,7 +1,6 @@
 """Running a `tokenizers` tokenizer over many texts without encoding any word twice."""
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -11,8 +10,7 @@ from tokenizers import Tokenizer
 
 from larder.llm.support.words import split_words
 
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED_WORD = 32
+_MEMORY_BYTES = 32 << 20
 # The Latin, Greek and Cyrillic letters, none of which normalises differently beside another.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 _CLOSING_MARKS = ".,;:!?"
@@ -42,7 +40,7 @@ class Encoder:
             raise ValueError(f"the tokenizer's ids cannot be stored in {form.id_bytes} bytes")
         self._dtype = np.dtype(f"<u{form.id_bytes}")
         self._end = np.array([form.end_id], self._dtype).tobytes()
-        # A shortcut is taken only if it gives the tokenizer's own ids for a text full of edge cases.
+        # A shortcut is taken only if it gives the tokenizer's own ids for a tricky text.
         shortcuts = (
             _WordIds(self._tokenizer, self._dtype, self._ids, letters)
             for letters in (_letter_forms(self._tokenizer), {})
@@ -52,53 +50,81 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The little-endian ids of each whole text, followed by the closing id."""
         if self._word_ids is None:
-            ids = pa.array(map(self._ids, texts.to_pylist()), pa.binary())
+            ids = _packed(map(self._ids, texts.to_pylist()), self._dtype)
         else:
-            words = split_words(texts)
-            spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-            by_word = pa.array(list(map(self._word_ids.__getitem__, spellings)), pa.binary())
-            offsets = words.offsets.astype(np.int32)
-            ids = pc.binary_join(pa.ListArray.from_arrays(offsets, by_word.take(words.ids)), b"")
+            ids = self._word_ids.encode(texts)
         return pc.binary_join_element_wise(ids, self._end, b"")
 
-    def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, self._dtype).tobytes()
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _agrees_with(self, word_ids: "_WordIds") -> bool:
-        return b"".join(word_ids[word] for word in _PROBE.split()) == self._ids(_PROBE)
+        return word_ids.encode(pa.array([_PROBE])) == _packed([self._ids(_PROBE)], self._dtype)
 
 
-class _WordIds(dict):
-    """The ids of words. Frequent words come early, so a full memory takes no newcomers.
+class _WordIds:
+    """Encodes texts word by word. Frequent words come early, so a full memory takes no newcomers.
 
-    Normalising and splitting cost more than merging. A word of plain `letters`, perhaps with a
-    closing mark, needs neither and goes straight to the tokenizer's model.
+    Normalising and splitting cost more than merging. A word of plain `letters`, once any closing
+    mark is taken off, needs neither and goes straight to the tokenizer's model.
     """
 
     def __init__(
         self,
         tokenizer: Tokenizer,
         dtype: np.dtype,
-        encode: Callable[[str], bytes],
+        encode: Callable[[str], list[int]],
         letters: dict[int, str],
     ):
         self._model, self._dtype, self._encode = tokenizer.model, dtype, encode
-        self._letters = letters
-        plain = f"[{''.join(map(chr, letters))}]+" if letters else "(?!)"
-        self._plain_word = re.compile(f"{plain}[{_CLOSING_MARKS}]?")
-
-    def __missing__(self, word: str) -> bytes:
-        if not self._plain_word.fullmatch(word):
-            ids = self._encode(word)
-        elif word[-1] in _CLOSING_MARKS:
-            return self[word[:-1]] + self[word[-1]]
-        else:
-            tokens = self._model.tokenize(word.translate(self._letters))
-            ids = np.array([token.id for token in tokens], self._dtype).tobytes()
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
+        self._letters, self._alphabet = letters, frozenset(map(chr, letters))
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        vocabulary, numbers, offsets = split_words(texts)
+        parts = pc.dictionary_encode(pa.concat_arrays(self._without_marks(vocabulary)))
+        by_part = self._look_up(parts.dictionary).take(parts.indices)
+        stems, marks = by_part[: len(vocabulary)], by_part[len(vocabulary) :]
+        by_word = pc.binary_join_element_wise(stems, marks, b"").take(numbers)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), by_word), b"")
+
+    def _without_marks(self, words: pa.Array) -> list[pa.Array]:
+        """The words, and apart from them the closing marks of the plain ones."""
+        # No word has a space; it only keeps the class valid when there are no letters.
+        pattern = f"^[ {''.join(sorted(self._alphabet))}]+[{_CLOSING_MARKS}]$"
+        has_mark = pc.match_substring_regex(words, pattern)
+        return [
+            pc.if_else(has_mark, pc.ascii_rtrim(words, _CLOSING_MARKS), words),
+            pc.if_else(has_mark, pc.utf8_slice_codeunits(words, -1), ""),
+        ]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The memory probes them, as theirs is the smaller table."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        new_ids = _packed(map(self._new_ids, new.to_pylist()), self._dtype)
+        ids = pa.concat_arrays([self._ids, new_ids])
+        if self._words.nbytes + self._ids.nbytes < _MEMORY_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(rows)
+
+    def _new_ids(self, word: str) -> list[int]:
+        if word and self._alphabet.issuperset(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._letters))]
+        return self._encode(word)
+
+
+def _packed(lists: Iterable[list[int]], dtype: np.dtype) -> pa.Array:
+    """Each list of ids as one binary value."""
+    ids, offsets = [], [0]
+    for each in lists:
+        ids += each
+        offsets.append(len(ids) * dtype.itemsize)
+    buffers = map(pa.py_buffer, (np.array(offsets, np.int32), np.array(ids, dtype)))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
 
 
 def _letter_forms(tokenizer: Tokenizer) -> dict[int, str]:
