@@ -56,7 +56,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
         pools = store(_deal(lengths.where(F.col("length").between(1, capacity - 1)), search))
         best = _breed(pools, capacity, search)
         places = keep(_places(pools.join(best, "pool")).unionByName(full), "places")
-    return numbered.join(places.withColumnRenamed("row", row), row, "left").drop(row)
+    # The places grow with the corpus, so they are never broadcast.
+    return numbered.join(places.withColumnRenamed("row", row).hint("merge"), row, "left").drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
