@@ -106,16 +106,22 @@ class _LineReader(HTMLParser):
                 self._end_block()
         self._tags += 1
         if tag in _VOID:
-            self._parts.append(" " if tag == "br" else "")
+            self.handle_data(" " if tag == "br" else "")
             return
         named = {name: value or "" for name, value in attrs}
         if tag == "a" and "href" in named:
             self._link_owner = self._block
         is_main = "main" in (tag, named.get("role"))
-        hint = None if is_main or tag in ("html", "body") else _hint(tag, named)
+        if self._block.hint == HIDDEN or _is_hidden(tag, named):
+            hint = HIDDEN
+        elif is_main or tag in ("html", "body") or self._open["pre"]:
+            hint = None
+        else:
+            hint = _hint(tag, named)
         # An inline tag matters only if it is marked, or if its end could close one that is.
         if tag in _BLOCKS or hint or self._open[tag]:
-            self._end_line()
+            if hint != HIDDEN:
+                self._end_line()
             classes, start = named.get("class", ""), len(self.lines)
             self._block = Block(tag, classes, hint, self._block, start, is_main=is_main)
             self.blocks.append(self._block)
@@ -132,6 +138,8 @@ class _LineReader(HTMLParser):
             self._end_block()
 
     def handle_data(self, data):
+        if self._block.hint == HIDDEN:
+            return
         self._parts.append(data)
         if self._link_owner:
             self._link_chars += len(data.strip())
@@ -154,7 +162,8 @@ class _LineReader(HTMLParser):
             self._link_owner = None
 
     def _end_line(self):
-        if not self._parts:
+        # What is hidden does not interrupt the line around it.
+        if not self._parts or self._block.hint == HIDDEN:
             return
         if text := " ".join("".join(self._parts).split()):
             prose_chars = max(len(text) - self._link_chars, 0)
@@ -163,11 +172,16 @@ class _LineReader(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
-def _hint(tag: str, attributes: dict[str, str]) -> str | None:
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
+    """A whole page is hidden only until its scripts have loaded, so that does not count."""
+    if tag in ("html", "body"):
+        return False
     if tag in _UNSEEN or "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return HIDDEN
-    if "style" in attributes and _HIDING_STYLE.search(attributes["style"]):
-        return HIDDEN
+        return True
+    return "style" in attributes and bool(_HIDING_STYLE.search(attributes["style"]))
+
+
+def _hint(tag: str, attributes: dict[str, str]) -> str | None:
     names = attributes.get("class", "").split()
     # The id of a heading or section is usually made from its title.
     if "id" in attributes and tag not in HEADINGS and attributes["id"].count("-") < 2:

@@ -7,15 +7,7 @@ from itertools import accumulate
 
 import numpy as np
 
-from larder.llm.intake.html_lines import (
-    FURNITURE,
-    HEADER,
-    HEADINGS,
-    HIDDEN,
-    TEXT_BLOCKS,
-    Block,
-    Line,
-)
+from larder.llm.intake.html_lines import FURNITURE, HEADER, HEADINGS, TEXT_BLOCKS, Block, Line
 from larder.llm.support.words import offsets_of
 
 # Text counts several times over in a block that has the page's title in it or just above it.
@@ -76,7 +68,7 @@ def select_region(lines: Sequence[Line], eligible: np.ndarray, dense: Sequence[i
 
 def _inherited_hints(lines: Sequence[Line], blocks: Sequence[Block]) -> dict:
     """The hint that applies to each block, its own or that of a block around it."""
-    prose = [0, *accumulate(line.prose_chars * (line.block.hint != HIDDEN) for line in lines)]
+    prose = [0, *accumulate(line.prose_chars for line in lines)]
     around_article, hints = set(), {None: None}
     for block in reversed(blocks):
         if block.is_main or block.tag in ("article", "h1") or block in around_article:

@@ -72,6 +72,11 @@ def test_inline_markup_references_and_white_space_are_resolved():
     assert main_text(page) == "Café &lt; unbroken link, a b 😀 end one two"
 
 
+def test_hidden_parts_leave_no_gap_and_highlighted_code_is_kept():
+    page = "<p>un<script>no</script>broken<pre>x <span class='comment'># kept</span></pre>"
+    assert main_text(f"<body style='display:none'>{page}") == "unbroken x # kept"
+
+
 @pytest.mark.parametrize(
     "page", ["", " ", "<p></p>", LINKS, f"<nav>a</nav><footer>{CHATTER}</footer>"]
 )
