@@ -132,20 +132,32 @@ def _grid_step(value: Column, lowest: int) -> Column:
 
 
 def _propose_limits(labelled: DataFrame, names: list[str]) -> dict[str, float]:
-    """For each rule that can do more good than harm, the middle one of its best limits."""
+    """Take up the most useful rule, then the one that adds most to it, while any does some good.
+
+    A rule that only repeats others would lose good documents for nothing. Each rule gets the middle
+    one of its equally good limits.
+    """
+    limits = {}
+    while names := [name for name in names if name not in limits]:
+        gains = _gains_by_limit(labelled, names)
+        if gains.max() <= 0:
+            break
+        rule = gains.max(axis=1).argmax()
+        best = np.flatnonzero(gains[rule] == gains.max()) - _MAX_STEP
+        limits[names[rule]] = limit = 2.0 ** (int(best[len(best) // 2]) / _STEPS_PER_DOUBLING)
+        labelled = labelled.where(F.col("signals")[names[rule]] <= limit)
+    return limits
+
+
+def _gains_by_limit(labelled: DataFrame, names: list[str]) -> np.ndarray:
+    """For each rule and limit, the bad documents above it less the cost of the good ones."""
     steps = F.array(*(_grid_step(F.col("signals")[name], -_MAX_STEP) for name in names))
     gain = F.when(F.col("label") == 0, 1).otherwise(-_LOSS_COST)
     histogram = labelled.select(gain.alias("gain"), F.posexplode(steps).alias("rule", "step"))
     gains = np.zeros((len(names), 2 * _MAX_STEP + 2), np.int64)
     for rule, step, total in histogram.groupBy("rule", "step").sum("gain").collect():
         gains[rule, step + _MAX_STEP] = total
-    limits = {}
-    for name, by_step in zip(names, gains, strict=True):
-        above = by_step.sum() - np.cumsum(by_step)
-        if above.max() > 0:
-            best = np.flatnonzero(above == above.max())
-            limits[name] = 2.0 ** (int(best[len(best) // 2] - _MAX_STEP) / _STEPS_PER_DOUBLING)
-    return limits
+    return gains.sum(axis=1, keepdims=True) - gains.cumsum(axis=1)
 
 
 def _certify(

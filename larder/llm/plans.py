@@ -145,7 +145,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts and its verdict under cutoffs calibrated for each language."""
+    """Each document's counts and whether it passes the cutoffs calibrated for each language."""
     counted = with_text_counts(read_table(spark, data_dir, "documents"))
     counts = keep(counted.select("doc_id", "lang", *COUNT_COLUMNS), "text-counts")
     judged = apply_rules(counts, calibrate_rules(counts, read_table(spark, data_dir, "labels")))
