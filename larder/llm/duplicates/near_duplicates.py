@@ -62,11 +62,12 @@ def drop_near_duplicates(
     """
     key, kept = (free_name(name, documents) for name in ("row_key", "kept"))
     classes = _classify(documents, shingle_words, percent, sketch_size, block_sets)
-    verdicts = classes.groupBy("row_key", "kept").count().where("NOT kept OR count > 1")
-    verdicts = keep(verdicts.drop("count").toDF(key, kept), "duplicates")
-    judged = join_lookup(documents.withColumn(key, F.expr(_ROW_KEY)), verdicts, key, "left")
+    exceptions = classes.groupBy("row_key", "kept").count().where("NOT kept OR count > 1")
+    exceptions = keep(exceptions.drop("count").toDF(key, kept), "duplicates")
+    keyed = documents.withColumn(key, F.expr(_ROW_KEY))
+    judged = join_lookup(keyed, exceptions, key, "left", census=classes.select("row_key").toDF(key))
     survivors = judged.where(F.col(kept).isNull())
-    if not verdicts.where(kept).isEmpty():
+    if not exceptions.where(kept).isEmpty():
         survivors = survivors.union(judged.where(kept).dropDuplicates([key]))
     return survivors.drop(key, kept)
 
@@ -87,7 +88,9 @@ def _classify(
         nodes = store(_distinct_sets(rows))
         entries = store(_enter_lists(nodes, percent, least_overlap, store))
         pairs = store(_pair_with_leaders(entries, store))
-        sets = store(_full_sets(texts, nodes, pairs, width, store))
+        # Shingling the paired nodes again costs less than storing the full sets of all.
+        wanted = store(nodes.select("node", "row_key").join(pairs, "node", "semi"))
+        sets = store(_full_sets(join_lookup(texts, wanted, "row_key", census=rows), width))
         likely = store(_estimate(pairs, nodes, percent, sketch_size, least_overlap, store))
         links = store(_verify(likely, sets, percent))
         unsettled = store(_unsettled(entries, pairs, links, store))
@@ -153,13 +156,8 @@ def _pair_with_leaders(entries: DataFrame, store: Store) -> DataFrame:
     return paired.select("node", F.col("rank.node").alias("other"), "rank").distinct()
 
 
-def _full_sets(
-    texts: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, store: Store
-) -> DataFrame:
-    """The `shingles` of each paired `node`. Shingling these again costs less than storing all."""
-    wanted = store(nodes.select("node", "row_key").join(pairs, "node", "semi"))
-    found = join_lookup(texts, wanted, "row_key")
-    return found.select("node", shingle_set(width).alias("shingles")).dropDuplicates(["node"])
+def _full_sets(texts: DataFrame, width: int) -> DataFrame:
+    return texts.select("node", shingle_set(width).alias("shingles")).dropDuplicates(["node"])
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:

@@ -10,11 +10,17 @@ from larder.operators.keyed import ROWS_PER_SLICE, hot_key_slices
 MAX_LOOKUP_ROWS = 200_000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    census: DataFrame | None = None,
+) -> DataFrame:
     """Join a stored table of fixed-width rows: by broadcast if it is small, otherwise salted."""
     if lookup.count() <= MAX_LOOKUP_ROWS:
         return rows.join(F.broadcast(lookup), key, how)
-    return join_salted(rows, lookup, key, how)
+    return join_salted(rows, lookup, key, how, census=census)
 
 
 def join_salted(
@@ -23,9 +29,13 @@ def join_salted(
     key: str,
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
+    census: DataFrame | None = None,
 ) -> DataFrame:
-    """Join by shuffle. Hot keys of `rows` are cut into slices, and `lookup` is copied to each."""
-    hot_keys = hot_key_slices(rows, key, rows_per_slice)
+    """Join by shuffle. Hot keys of `rows` are cut into slices, and `lookup` is copied to each.
+
+    If `rows` is costly to read, `census` may be a narrow table with the same keys to count instead.
+    """
+    hot_keys = hot_key_slices(rows if census is None else census, key, rows_per_slice)
     if not hot_keys:
         return rows.join(lookup.hint("merge"), key, how)
     slices, salt = (free_name(name, rows, lookup) for name in ("slices", "salt"))
