@@ -70,6 +70,10 @@ class Block:
     stop: int = 0
     is_main: bool = False
 
+    def __post_init__(self):
+        # The nearest enclosing block that is more than a part of running text.
+        self.holder = self.parent.holder if self.tag in TEXT_BLOCKS else self
+
 
 class Line(NamedTuple):
     """Text with single spaces, how much of it is not link text, and the tags that led up to it."""

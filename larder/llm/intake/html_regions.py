@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 
@@ -14,6 +14,7 @@ from larder.llm.support.words import offsets_of
 _TITLED_WEIGHT = 4
 _LINES_UNDER_TITLE = 2
 _BOX_CHARS = 200
+_GENERATIONS = 5
 _ARTICLE_CLASS = re.compile(r"\b(article|entry|post|story)(\b|_)")
 
 
@@ -43,7 +44,7 @@ def eligible_lines(lines: Sequence[Line], blocks: Sequence[Block]) -> np.ndarray
 
 def select_region(lines: Sequence[Line], eligible: np.ndarray, dense: Sequence[int]) -> list[Line]:
     """The lines of the block that holds most of the dense text, and of the blocks like it."""
-    holders = {place: _holder(lines[place].block) for place in dense}
+    holders = {place: lines[place].block.holder for place in dense}
     titles = offsets_of(eligible & [line.block.tag == "h1" for line in lines])
     votes = Counter()
     for place, holder in holders.items():
@@ -89,8 +90,7 @@ def _grown(lines: Sequence[Line], holders: dict[int, Block], best: Block) -> tup
         return holder is best or _are_alike(holder, best)
 
     def continues(place: int) -> bool:
-        block = lines[place].block
-        holder = _holder(block)
+        block, holder = lines[place].block, lines[place].block.holder
         if block.tag in TEXT_BLOCKS:
             return belongs(holder) or holder is best.parent and not _is_page(holder)
         is_inside = best.start <= place < best.stop and not _is_page(best)
@@ -113,11 +113,6 @@ def _lineage(block: Block | None) -> Iterator[Block]:
         block = block.parent
 
 
-def _holder(block: Block) -> Block:
-    """The nearest enclosing block that is more than a part of running text."""
-    return next(outer for outer in _lineage(block) if outer.tag not in TEXT_BLOCKS)
-
-
 def _is_page(block: Block) -> bool:
     return block.tag in ("", "body")
 
@@ -129,7 +124,7 @@ def _are_alike(one: Block, other: Block) -> bool:
         is_paragraph = other.tag == "div" and other.stop - other.start == 1
         if not is_paragraph or one.parent is not other.parent or _is_page(other.parent):
             return False
-    for ours, theirs in zip(_lineage(one), _lineage(other)):
+    for ours, theirs in islice(zip(_lineage(one), _lineage(other)), _GENERATIONS):
         if ours is theirs:
             return True
         if (ours.tag, ours.classes) != (theirs.tag, theirs.classes):

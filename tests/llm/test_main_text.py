@@ -89,6 +89,7 @@ def test_very_long_and_very_deep_pages_are_read_to_the_end():
     page = "".join(f"<p>{text}amp;</p>" for text in paragraphs)
     assert main_text(page) == " ".join(paragraphs)
     assert main_text("<div>" * 20_000 + CHATTER) == CHATTER
+    assert main_text("<ul><li>nested item" * 20_000).count("nested item") == 20_000
 
 
 @settings(max_examples=300, deadline=None, database=None)
