@@ -8,7 +8,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.frames import cached, small_frame
+from larder.frames import cached, small_frame, union_all
 from larder.functions.times import from_micros, instant, run_time, to_micros, utc_month
 from larder.jobs.incremental import ServingTable
 from larder.models.centroid import CentroidModel
@@ -18,7 +18,6 @@ from larder.schema import HISTORY_SCHEMA
 from larder.sources.files import read_snapshot, replace_snapshot
 from larder.sources.history import ParquetHistory
 from larder.sources.storage import Storage, join, temporary_folder, unique_name
-from larder.sources.tables import LOAD_OF_ROW
 
 log = logging.getLogger(__name__)
 
@@ -43,23 +42,26 @@ def archive_old_rows(history: ParquetHistory, archive: str, keep: timedelta = KE
         return 0
     is_old = f"processed_at < {instant(cutoff)}"
     latest = history.read_loads(loads).groupBy("id").agg(F.max("processed_at").alias("latest"))
-    old = history.read_loads(aged).selectExpr("*", f"{LOAD_OF_ROW} AS folder").where(is_old)
+    old = union_all(
+        history.read_loads([load]).selectExpr("*", f"{number} AS source")
+        for number, load in enumerate(aged)
+    ).where(is_old)
     month = f"if(processed_at < latest, {utc_month('processed_at')}, NULL) AS month_start"
     with cached(old.join(latest, "id").selectExpr(*old.columns, month)) as marked:
         leaving = marked.where("month_start IS NOT NULL")
-        figures = ("count(*)", "collect_set(month_start)", "collect_set(folder)")
-        moved, months, folders = leaving.selectExpr(*figures).first()
-        if not moved:
+        groups = leaving.groupBy("month_start", "source").count().collect()
+        if not groups:
             return 0
+        months, sources, counts = map(list, zip(*groups, strict=True))
         archived = read_archive(spark, archive).where(F.col("month_start").isin(months))
         _add_to_archive(leaving.join(archived, ["id", "processed_at"], "left_anti"), archive)
-        staying = marked.where(F.col("month_start").isNull() & F.col("folder").isin(folders))
-        recent = history.read_loads([load for load in aged if load.folder in folders])
-        rest = recent.where(f"NOT {is_old}").union(staying.select(recent.columns).hint("rebalance"))
-        untouched = [load for load in loads if load.folder not in folders]
-        history.replace(rest, based_on=version, keeping=untouched)
-    log.info("moved %d rows from before %s to %s", moved, cutoff, archive)
-    return moved
+        touched = [aged[number] for number in set(sources)]
+        recent = history.read_loads(touched).where(f"NOT {is_old}")
+        staying = marked.where(F.col("month_start").isNull() & F.col("source").isin(sources))
+        rest = recent.union(staying.select(recent.columns).hint("rebalance"))
+        history.replace(rest, version, keeping=[load for load in loads if load not in touched])
+    log.info("moved %d rows from before %s to %s", sum(counts), cutoff, archive)
+    return sum(counts)
 
 
 def retract_runs(

@@ -17,8 +17,6 @@ from larder.frames import small_frame
 from larder.operators.keyed import fits_broadcast, latest_per_key
 from larder.sources.storage import Storage, join, unique_name
 
-# The folder of the load that a row comes from, as SQL over a frame of `read_loads`.
-LOAD_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
 MAX_LOADS = 256
 _MAX_LISTED_KEYS = 10_000
 _MAX_KEY_RANGES = 64
@@ -203,10 +201,11 @@ class LatestTable(StoredTable):
         if fits_broadcast(sum(load.rows for load in loads)):
             return self.read()
         keys = rows.select(self._key).dropna()
-        count, *ends = keys.agg(F.count("*"), F.min(self._key), F.max(self._key)).first()
-        if count <= _MAX_LISTED_KEYS:
-            ranges = _covering_ranges(sorted({key for (key,) in keys.collect()}))
+        listed = keys.take(_MAX_LISTED_KEYS + 1)
+        if len(listed) <= _MAX_LISTED_KEYS:
+            count, ranges = len(listed), _covering_ranges(sorted({key for (key,) in listed}))
         else:
+            count, *ends = keys.agg(F.count("*"), F.min(self._key), F.max(self._key)).first()
             ranges = [ends]
         within = (f"{self._key} >= {low} AND {self._key} <= {high}" for low, high in ranges)
         stored = self.read_loads(loads).where(" OR ".join(within) or "false")
