@@ -1,13 +1,13 @@
 """Reading arriving files and starting queries that can be stopped and resumed."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from larder.errors import StorageError
+from larder.session import temporary_settings, unless_chosen
 from larder.sources.storage import Storage, join, unique_name
 
 # State that grows with the data belongs on the executors' disks rather than in their heaps.
@@ -70,11 +70,11 @@ class Schedule:
         """Start one of the job's queries. Large state goes to RocksDB unless the session chose."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", join(self.checkpoint, name)).trigger(**trigger)
-        defaults = _STATE_ON_DISK if large_state else {}
-        settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
+        settings = unless_chosen(spark, _STATE_ON_DISK if large_state else {})
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
-        with _temporarily(spark, settings):
+        # A query copies the settings as it starts.
+        with temporary_settings(spark, settings):
             return writer.start()
 
 
@@ -87,19 +87,3 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for just as long as a starting query takes to copy them."""
-    usual = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in usual.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
