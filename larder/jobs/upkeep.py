@@ -15,7 +15,7 @@ from larder.models.centroid import CentroidModel
 from larder.operators.edits import edit_assignments, restate_runs
 from larder.operators.history import intervals
 from larder.schema import HISTORY_SCHEMA
-from larder.sources.files import read_snapshot, replace_snapshot
+from larder.sources.files import read_snapshot, replace_snapshot, swap_in
 from larder.sources.history import ParquetHistory
 from larder.sources.storage import Storage, join, temporary_folder, unique_name
 
@@ -134,8 +134,8 @@ def run_times(history: DataFrame) -> Iterator[datetime]:
 def backfill(edits: DataFrame, model: CentroidModel, runs: Iterable[datetime], path: str) -> None:
     """Restate runs under `model` from the edits received by their times, one folder for each run.
 
-    Only the folders of the given runs are replaced. Each pass serves many runs, and the edits are
-    parsed and scored once however many passes there are.
+    Only the folders of the given runs are replaced, and their earlier rows move to `_replaced`.
+    Each pass serves many runs, and the edits are parsed and scored once for all passes.
     """
     passes = list(batched(sorted(set(map(run_time, runs))), RUNS_PER_PASS))
     spark, assignments = edits.sparkSession, edit_assignments(edits, model, "received_at")
@@ -144,10 +144,7 @@ def backfill(edits: DataFrame, model: CentroidModel, runs: Iterable[datetime], p
             assignments.write.parquet(folder)
             assignments = spark.read.parquet(folder)
         for times in passes:
-            _empty_runs_before_first_edit(assignments, times, path)
-            restated = restate_runs(assignments, times)
-            writer = restated.selectExpr("*", "unix_micros(processed_at) AS run").write
-            writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", "run")
+            _replace_runs(restate_runs(assignments, times), times, path)
             log.info("restated %d runs in %s", len(times), path)
 
 
@@ -156,17 +153,18 @@ def read_backfill(spark: SparkSession, path: str) -> DataFrame:
     return _read_partitioned(spark, path, "run", "bigint").drop("run")
 
 
-def _empty_runs_before_first_edit(edits: DataFrame, times: Sequence[datetime], path: str) -> None:
-    """Spark replaces only the folders that it has rows for, so a redone run could keep old ones."""
-    spark = edits.sparkSession
-    storage, folders = Storage(spark), {at: join(path, f"run={to_micros(at)}") for at in times}
-    redone = [at for at in times if storage.exists(folders[at])]
-    if not redone:
-        return
-    (first,) = edits.selectExpr("unix_micros(min(received_at))").first()
-    for at in redone:
-        if first is None or to_micros(at) < first:
-            replace_snapshot(small_frame(spark, [], HISTORY_SCHEMA), folders[at])
+def _replace_runs(rows: DataFrame, times: Sequence[datetime], path: str) -> None:
+    """Write beside the runs' folders, then swap each in. A run without rows loses its folder."""
+    storage = Storage(rows.sparkSession)
+    with storage.new_folder(path, "_incoming-") as incoming:
+        numbered = rows.selectExpr("*", "unix_micros(processed_at) AS run")
+        numbered.write.parquet(incoming, partitionBy="run")
+        for at in times:
+            fresh, folder = (join(parent, f"run={to_micros(at)}") for parent in (incoming, path))
+            if storage.exists(fresh):
+                swap_in(storage, fresh, folder)
+            elif storage.exists(folder):
+                storage.set_aside(folder, beside=folder)
 
 
 def _add_to_archive(rows: DataFrame, archive: str) -> None:

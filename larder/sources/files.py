@@ -63,7 +63,7 @@ def replace_snapshot(rows: DataFrame, path: str) -> int:
             writer.csv(incoming, **_CSV)
         else:
             writer.parquet(incoming)
-        _swap_in(storage, incoming, path)
+        swap_in(storage, incoming, path)
     return written.get["rows"]
 
 
@@ -83,7 +83,8 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise StorageError(f"the output {target} overlaps the input {source}")
 
 
-def _swap_in(storage: Storage, incoming: str, path: str) -> None:
+def swap_in(storage: Storage, incoming: str, path: str) -> None:
+    """Move a finished folder to `path`, and what was there to the `_replaced` folder."""
     earlier = storage.set_aside(path, beside=path) if storage.exists(path) else None
     try:
         storage.move(incoming, path)

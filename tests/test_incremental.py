@@ -131,6 +131,8 @@ def test_redoing_one_run_replaces_only_that_run(spark, tmp_path):
     assert rows_of(upkeep.read_backfill(spark, path)) == expected
     upkeep.backfill(edits.limit(0), FAT_MODEL, [first], path)
     assert rows_of(upkeep.read_backfill(spark, path)) == [(1, 0, second)]
+    replaced = spark.read.parquet(*map(str, Path(path).glob("_replaced/*/*/*.parquet")))
+    assert rows_of(replaced) == [(1, 1, first), (1, 1, second), (2, 0, first), (2, 0, second)]
 
 
 def test_many_runs_are_restated_in_several_passes(spark, sample_dir, tmp_path, monkeypatch):
