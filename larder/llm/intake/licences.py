@@ -1,7 +1,8 @@
 """Recognising licences by the Dice coefficient between sets of word bigrams.
 
-Every sentence, every paragraph and the whole of a text is compared with the templates. The scan is
-one expression of built-in functions: it runs no Python and needs no join or shuffle.
+Every sentence, every paragraph and the whole of a text is compared with the templates, and so are
+its licence-like passages taken together. The scan is one expression of built-in functions: it runs
+no Python and needs no join or shuffle.
 """
 
 from collections.abc import Sequence
@@ -33,7 +34,8 @@ def scan_licences(
     matches its most similar template if their Dice coefficient is at least `min_dice`. Ties go to
     the template with more shared bigrams, then to the first licence by name. The added columns are:
 
-    - `licence_matches`: structs of `licence`, `dice` and `shared_bigrams`, the best first.
+    - `licence_matches`: structs of `licence`, `dice` and `shared_bigrams`, one for each licence
+      found, the best first.
     - `licence` and `dice`: those of the best match, or null.
 
     Null and empty texts match nothing, as do templates of fewer than two words. Every row is kept,
@@ -50,7 +52,8 @@ def scan_licences(
         _normalised("text"),
         _passage_bigrams(F.col(draft)),
         _promising(draft, known, min_dice),
-        _best_matches(F.col(draft), _constant(prepared), min_dice),
+        _best_matches(_with_union(F.col(draft)), _constant(prepared), min_dice),
+        _first_of_each_licence(F.col(draft)),
     )
     scanned = documents
     for step in steps:
@@ -90,6 +93,12 @@ def _promising(passages: str, known: Sequence[str], min_dice: float) -> Column:
     return F.expr(f"filter({passages}, bigrams -> {count} > {share!r}D * size(bigrams))")
 
 
+def _with_union(passages: Column) -> Column:
+    """Add all passages as one, which finds a licence of several paragraphs amid other text."""
+    union = F.array_distinct(F.flatten(passages))
+    return F.when(F.size(passages) > 1, F.array_append(passages, union)).otherwise(passages)
+
+
 def _best_matches(passages: Column, templates: Column, min_dice: float) -> Column:
     def dice(shared: Column, ours: Column, theirs: Column) -> Column:
         return 2 * shared / (F.size(ours) + F.size(theirs))
@@ -120,6 +129,13 @@ def _best_matches(passages: Column, templates: Column, min_dice: float) -> Colum
     )
 
 
+def _first_of_each_licence(matches: Column) -> Column:
+    def is_first(match: Column, place: Column) -> Column:
+        return F.array_position(matches["licence"], match.licence) == place + 1
+
+    return F.filter(matches, is_first)
+
+
 def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> list:
     """The licence and bigrams of each template, by the same expressions that texts go through."""
     table = small_frame(spark, templates, "licence string, text string")

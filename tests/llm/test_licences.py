@@ -34,6 +34,15 @@ def test_wording_is_found_whatever_its_layout_and_surroundings(spark):
     assert licences_of(spark, cases) == list(cases.values())
 
 
+def test_a_licence_of_several_paragraphs_is_found_once_amid_other_text(spark):
+    names = ["BSD-2-Clause", "BSD-3-Clause"]
+    headers = [re.sub(r"\s(?=\d\. )", "\n\n", FULL_TEXTS[name]) for name in names]
+    texts = [f"{prose(1, 900)}\n\n{header}\n\n{prose(2, 900)}" for header in headers]
+    scanned = scan_licences(documents_of(spark, [*texts, FULL_TEXTS["MIT"]]))
+    found = rows_of(scanned.select("doc_id", "licence_matches.licence"))
+    assert found == [(0, ["BSD-2-Clause"]), (1, ["BSD-3-Clause"]), (2, ["MIT"])]
+
+
 def test_pruning_loses_no_match_that_comparing_with_all_templates_finds(spark):
     bases = [prose(seed, words) for seed, words in enumerate([3, 8, 20, 21, 60])]
     templates = [Template(f"L{n}", edited(bases[n % 5], n, n // 5)) for n in range(15)]
