@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from larder.llm.plans import PLANS
+from larder.llm.support.staging import small_batches
 from larder.sources.files import replace_snapshot, require_apart
 
 _BY_NAME = {plan.__name__: plan for plan in PLANS}
@@ -23,7 +24,8 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply a plan to a folder of tables and store its result as Parquet."""
     require_apart(spark, options.data, options.output)
-    rows = replace_snapshot(_BY_NAME[options.plan](spark, options.data), options.output)
+    with small_batches(spark):
+        rows = replace_snapshot(_BY_NAME[options.plan](spark, options.data), options.output)
     print(f"wrote {rows} rows to {options.output}")
 
 

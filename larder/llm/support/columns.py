@@ -21,8 +21,9 @@ def as_text(column: Column | str) -> Column:
 
 
 def slice_bounds(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Cut items into consecutive runs that weigh less than `limit` plus their first item."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(weights, dtype=np.int64) // limit)) + 1
+    """Cut items into consecutive runs that weigh less than `limit` plus their last item."""
+    before = np.cumsum(weights, dtype=np.int64) - weights
+    cuts = np.flatnonzero(np.diff(before // limit)) + 1
     return pairwise([0, *cuts.tolist(), len(weights)])
 
 
@@ -43,6 +44,9 @@ def map_texts(kernel: Callable[[pa.Array], pa.Array], text: Column | str, result
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, text_slices(batch))
+        # The worker lives on, idle, through the stages in which the JVM needs the most memory.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, result).asNondeterministic()(as_text(text))
 

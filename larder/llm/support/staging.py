@@ -4,14 +4,31 @@ A written table cuts the lineage, fixes generated row numbers for good and outli
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.llm.support.columns import SLICE_BYTES
+from larder.session import temporary_settings, unless_chosen
 from larder.sources.storage import join, scratch_folder, temporary_folder, unique_name
 
 Store = Callable[[DataFrame], DataFrame]
 
+# Spark's batches are sized for narrow rows. With documents they grow to tens of megabytes, which a
+# task holds several times over: in its reader, in Arrow's buffers, on the socket and in Python.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+# Ids and hashes hardly repeat, so Parquet would build its dictionaries only to discard them. A row
+# group is held in memory whole, by its writer and by its reader.
+_PARQUET = {"parquet.enable.dictionary": False, "parquet.block.size": 16 << 20}
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have jobs in a `with` block move few documents at a time, unless the session chose sizes."""
+    return temporary_settings(spark, unless_chosen(spark, _SMALL_BATCHES))
+
 
 def keep(rows: DataFrame, purpose: str) -> DataFrame:
     """Write and reread rows that a returned frame goes on to use."""
@@ -26,6 +43,6 @@ def staging(spark: SparkSession, purpose: str) -> Iterator[Store]:
 
 
 def _rewritten(rows: DataFrame, path: str) -> DataFrame:
-    # Ids and hashes hardly repeat, so Parquet would build its dictionaries only to discard them.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="zstd")
+    with small_batches(rows.sparkSession):
+        rows.write.options(**_PARQUET).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -14,6 +14,7 @@ from larder.frames import small_frame
 from larder.llm.support import columns, joins
 from larder.llm.support.binomial import rare_count
 from larder.llm.support.labels import labelled_sample
+from larder.llm.support.staging import keep
 from larder.llm.support.words import split_words
 from tests.helpers import plan_of, rows_of
 from tests.llm.corpus import documents_of, with_clashes
@@ -56,6 +57,19 @@ def test_kernels_see_small_slices_of_valid_text(spark, monkeypatch):
     assert max(rows_of(sizes)) <= (130,)
 
 
+def test_a_staged_step_sends_python_small_batches_and_leaves_the_session_alone(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    texts = spark.range(0, 2_000, 1, 1).selectExpr("rpad(id, 10000, 'x') AS text")
+    before = spark.conf.getAll
+    sizes = rows_of(keep(texts.select(batch_bytes("text").alias("size")), "sizes"))
+    assert len(sizes) == 2_000
+    assert max(sizes) < (1.1 * columns.SLICE_BYTES,)
+    assert spark.conf.getAll == before
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, how):
     session = spark.newSession()
