@@ -24,7 +24,7 @@ from larder.llm.support.staging import staging
 
 _STEM_LENGTHS = range(4, 9)
 _LONGEST_ENTRY = 64
-# A term or exception needs this many documents to speak for it.
+# A term or exception needs this many different texts to speak for it.
 _MIN_DOCUMENTS = 3
 # A term must be this many times as common among toxic documents as among clean ones.
 _MIN_LIFT = 3
@@ -54,36 +54,36 @@ def learn_lexicon(
     label: str = "toxic",
     exceptions: Sequence[str] = (),
     max_rows: int = 10_000,
-    max_terms: int = 10_000,
 ) -> Lexicon:
     """Learn terms, weights and exceptions from labelled documents; label 1 marks a toxic one.
 
-    The fit uses the whole texts of a random sample of at most `max_rows` documents, and gives at
-    most `max_terms` terms and as many exceptions besides the given ones.
+    The fit uses the whole texts of a random sample of at most `max_rows` documents. Copies of a
+    text with the same label count once. Every word or stem that leans toxic in the sample is
+    weighed, and every harmless phrase is added to the given exceptions.
 
     Rows without an id, without a label or with both labels are left out, and a null text is an
     empty one. Without toxic examples the lexicon is empty and calls every text clean.
     """
     with staging(documents.sparkSession, "toxicity-sample") as store:
         sample = labelled_sample(documents, labels, label, max_rows)
+        sample = sample.groupBy("label", "text").agg(F.min("draw").alias("draw"))
         parts = documents.sparkSession.sparkContext.defaultParallelism
         sample = store(sample.repartition(parts, "draw"))
-        terms = _nominate_terms(sample, max_terms)
+        terms = _nominate_terms(sample)
         if not terms:
             return Lexicon({}, exceptions=tuple(exceptions))
         draft = _weigh(sample, terms, exceptions)
-        learned = _harmless_phrases(sample, draft, max_terms)
+        learned = _harmless_phrases(sample, draft)
         return _weigh(sample, list(draft.weights), [*exceptions, *learned]) if learned else draft
 
 
-def _nominate_terms(sample: DataFrame, limit: int) -> list[str]:
+def _nominate_terms(sample: DataFrame) -> list[str]:
     """Words and stems that lean toxic, without the stems that add little to a longer term."""
     totals = Counter(dict(sample.groupBy("label").count().collect()))
     counts = _count_by_label(sample, map_texts(_words_and_stems, "text", "array<string>"))
     lift = (F.col("toxic") / (totals[1] + 1)) / ((F.col("clean") + 0.5) / (totals[0] + 1))
     leaning = counts.where((F.col("toxic") >= _MIN_DOCUMENTS) & (lift >= _MIN_LIFT))
-    ranked = leaning.orderBy(F.desc(F.col("toxic") * F.log(lift)), "entry").limit(limit)
-    support = dict(ranked.select("entry", "toxic").collect())
+    support = dict(leaning.select("entry", "toxic").collect())
     idle = {
         stem
         for term, toxic in support.items()
@@ -93,10 +93,10 @@ def _nominate_terms(sample: DataFrame, limit: int) -> list[str]:
     return sorted(support.keys() - idle)
 
 
-def _harmless_phrases(sample: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
+def _harmless_phrases(sample: DataFrame, lexicon: Lexicon) -> list[str]:
     phrases = map_scans(sample.sparkSession, lexicon, _surroundings, pa.list_(pa.string()))
     harmless = _count_by_label(sample, phrases).where(f"toxic = 0 AND clean >= {_MIN_DOCUMENTS}")
-    return [row.entry for row in harmless.orderBy(F.desc("clean"), "entry").limit(limit).collect()]
+    return sorted(row.entry for row in harmless.select("entry").collect())
 
 
 def _count_by_label(sample: DataFrame, entries) -> DataFrame:

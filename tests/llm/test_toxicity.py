@@ -1,7 +1,9 @@
 """Matching and learning a lexicon. The insults and their disguises are made up for the tests."""
 
 import math
+import random
 import re
+import string
 
 import pytest
 from hypothesis import given, settings
@@ -104,6 +106,36 @@ def test_length_excuses_less_if_the_labels_show_abuse_hidden_in_long_texts(spark
     assert learn_lexicon(documents_of(spark, texts), labels).length_power < 1
 
 
+def rare_words(seed: int, count: int) -> str:
+    draws = random.Random(seed)
+    return " ".join("".join(draws.choices(string.ascii_lowercase, k=9)) for _ in range(count))
+
+
+def lexicon_of(spark, toxic: list[str], clean: list[str]) -> Lexicon:
+    votes = [(number, int(number < len(toxic))) for number in range(len(toxic) + len(clean))]
+    labels = small_frame(spark, votes, "doc_id bigint, toxic int")
+    return learn_lexicon(documents_of(spark, toxic + clean), labels)
+
+
+@pytest.mark.parametrize("are_exact", [True, False])
+def test_copies_of_long_toxic_texts_do_not_crowd_out_other_insults(spark, are_exact):
+    rants = [rare_words(seed, 1_000) + " quorx" * 20 for seed in range(2)]
+    copies = [f"{rant} {'' if are_exact else prose(n, 3)}" for rant in rants for n in range(30)]
+    insults = [f"{prose(n, 20)} wixel {prose(500 + n, 20)} wixel" for n in range(20)]
+    lexicon = lexicon_of(spark, copies + insults, [prose(n, 40) for n in range(100, 300)])
+    assert "wixel" in lexicon.weights
+    unseen = documents_of(spark, [f"wixel {prose(900, 40)} wixel", prose(901, 40)])
+    flagged = score_toxicity(unseen, lexicon).where("toxicity >= 0.5")
+    assert rows_of(flagged.select("doc_id")) == [(0,)]
+
+
+def test_copies_of_one_text_do_not_make_its_words_toxic(spark):
+    copies = [f"{rare_words(1, 5)} wixel"] * 40
+    insults = [f"{prose(n, 20)} wixel {prose(500 + n, 20)} wixel" for n in range(20)]
+    lexicon = lexicon_of(spark, copies + insults, [prose(n, 40) for n in range(100, 300)])
+    assert terms_in(copies[0], lexicon) == ["wixel"]
+
+
 @pytest.mark.parametrize("votes", [[], [(0, 0), (3, 0)], [(0, 1), (None, 1), (1, None)]])
 def test_too_few_toxic_examples_give_an_empty_lexicon(spark, votes):
     labels = small_frame(spark, votes, "doc_id bigint, toxic int")
