@@ -1,11 +1,11 @@
 """Recognising licences by the Dice coefficient between sets of word bigrams.
 
-Every sentence, every paragraph and the whole of a text is compared with the templates, and so are
-its licence-like passages taken together. The scan is one expression of built-in functions: it runs
-no Python and needs no join or shuffle.
+Every sentence, every paragraph and the whole of a text is compared with the templates, and so is
+every run of consecutive licence-like sentences. The scan is one expression of built-in functions:
+it runs no Python and needs no join or shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*\n"
 COPYRIGHT_HOLDER = r"copyright ?(?:\(c\)|©|\d{4})[^.\n]*"
 
 _TEMPLATE_TYPE = "array<struct<licence string, bigrams array<string>>>"
+_RUNS_TYPE = "array<struct<start int, bigrams array<string>>>"
+_SPANS_TYPE = (
+    "array<struct<by_weight double, length int, start int, "
+    "match struct<by_dice double, by_shared int, licence string>>>"
+)
 
 
 def scan_licences(
@@ -32,7 +37,9 @@ def scan_licences(
 
     Case, punctuation, copyright holders and the spelling of "licence" are ignored. A passage
     matches its most similar template if their Dice coefficient is at least `min_dice`. Ties go to
-    the template with more shared bigrams, then to the first licence by name. The added columns are:
+    the template with more shared bigrams, then to the first licence by name. Of overlapping runs
+    of sentences, the one with the greatest product of shared bigrams and Dice coefficient counts,
+    so that a part of one licence is not taken for another. The added columns are:
 
     - `licence_matches`: structs of `licence`, `dice` and `shared_bigrams`, one for each licence
       found, the best first.
@@ -50,9 +57,10 @@ def scan_licences(
     # Each step is handed on through a generator of one row, so that Catalyst evaluates it once.
     steps = (
         _normalised("text"),
+        _passage_words(F.col(draft)),
         _passage_bigrams(F.col(draft)),
         _promising(draft, known, min_dice),
-        _best_matches(_with_union(F.col(draft)), _constant(prepared), min_dice),
+        _best_matches(F.col(draft), prepared, min_dice),
         _first_of_each_licence(F.col(draft)),
     )
     scanned = documents
@@ -79,27 +87,54 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def _passage_bigrams(text: Column) -> Column:
-    sentences, paragraphs = F.split(text, SENTENCE_BREAK), F.split(text, PARAGRAPH_BREAK)
-    passages = F.concat(sentences, paragraphs, F.array(text))
-    return F.transform(F.transform(F.array_distinct(passages), _words), _bigrams)
+def _passage_words(text: Column) -> Column:
+    """The words of each sentence or line in order, then those of the longer passages."""
+
+    def split(sentences: Column) -> Column:
+        longer = F.array_except(F.array_append(F.split(text, PARAGRAPH_BREAK), text), sentences)
+        return F.transform(
+            F.concat(sentences, longer),
+            lambda passage, place: F.struct(
+                _words(passage).alias("words"), (place < F.size(sentences)).alias("is_sentence")
+            ),
+        )
+
+    passages = _once(F.split(text, SENTENCE_BREAK), split)
+    return F.filter(passages, lambda passage: F.size(passage.words) > 0)
+
+
+def _passage_bigrams(passages: Column) -> Column:
+    """The bigrams of each passage and, as `link`, the one that joins a sentence to the last."""
+
+    def described(passage: Column, place: Column) -> Column:
+        before = F.element_at(F.get(passages, place - 1).words, -1)
+        link = F.when(passage.is_sentence, F.concat(before, F.lit(" "), passage.words[0]))
+        return F.struct(
+            _bigrams(passage.words).alias("bigrams"),
+            link.alias("link"),
+            passage.is_sentence.alias("is_sentence"),
+        )
+
+    return F.transform(passages, described)
+
+
+def _least_share(min_dice: float) -> float:
+    """Just under the share of its bigrams that a passage has in common with a matching template."""
+    return min_dice / (2 - min_dice) - 1e-9
 
 
 def _promising(passages: str, known: Sequence[str], min_dice: float) -> Column:
     """The passages that would match if one template held all their known bigrams and no others."""
     listed = ", ".join(map(string_literal, known)) or "NULL"
-    count = f"size(filter(bigrams, bigram -> bigram IN ({listed})))"
-    share = min_dice / (2 - min_dice) - 1e-9
-    return F.expr(f"filter({passages}, bigrams -> {count} > {share!r}D * size(bigrams))")
+    count = f"size(filter(array_append(one.bigrams, one.link), bigram -> bigram IN ({listed})))"
+    share = _least_share(min_dice)
+    return F.expr(f"filter({passages}, one -> {count} > {share!r}D * size(one.bigrams))")
 
 
-def _with_union(passages: Column) -> Column:
-    """Add all passages as one, which finds a licence of several paragraphs amid other text."""
-    union = F.array_distinct(F.flatten(passages))
-    return F.when(F.size(passages) > 1, F.array_append(passages, union)).otherwise(passages)
+def _best_matches(passages: Column, prepared: Sequence, min_dice: float) -> Column:
+    templates = _constant(prepared)
+    largest = max((len(bigrams) for _, bigrams in prepared), default=0)
 
-
-def _best_matches(passages: Column, templates: Column, min_dice: float) -> Column:
     def dice(shared: Column, ours: Column, theirs: Column) -> Column:
         return 2 * shared / (F.size(ours) + F.size(theirs))
 
@@ -116,11 +151,17 @@ def _best_matches(passages: Column, templates: Column, min_dice: float) -> Colum
                 template.licence.alias("licence"),
             )
 
-        return F.array_min(F.transform(F.filter(templates, could_match), ranked))
+        ranks = F.transform(F.filter(templates, could_match), ranked)
+        return F.array_min(F.filter(ranks, lambda match: -match.by_dice >= min_dice))
+
+    def fits(bigrams: Column) -> Column:
+        return F.size(bigrams) * _least_share(min_dice) <= largest
 
-    matches = F.filter(F.transform(passages, best), lambda match: -match.by_dice >= min_dice)
+    sentences = F.filter(passages, lambda passage: passage.is_sentence)
+    in_runs = _without_overlaps(_matching_runs(sentences, best, fits))["match"]
+    alone = F.transform(passages, lambda passage: best(passage.bigrams))
     return F.transform(
-        F.sort_array(F.array_distinct(matches)),
+        F.sort_array(F.array_union(F.filter(alone, lambda match: match.isNotNull()), in_runs)),
         lambda match: F.struct(
             match.licence.alias("licence"),
             (-match.by_dice).alias("dice"),
@@ -129,6 +170,64 @@ def _best_matches(passages: Column, templates: Column, min_dice: float) -> Colum
     )
 
 
+def _matching_runs(sentences: Column, best: Callable, fits: Callable) -> Column:
+    """The span and match of each run of sentences that has one.
+
+    A run starts at every sentence and grows for as long as its size `fits` some template.
+    """
+
+    def advance(state: Column, sentence: Column) -> Column:
+        def run_of(start: Column, bigrams: Column) -> Column:
+            return F.struct(start.alias("start"), bigrams.alias("bigrams"))
+
+        def grown(run: Column) -> Column:
+            added = F.array_append(sentence.bigrams, sentence.link)
+            return run_of(run.start, F.array_union(run.bigrams, added))
+
+        def useful(runs: Column) -> Column:
+            # Each run holds the one before it, so if it is no larger it has the same bigrams.
+            def is_new(run: Column, place: Column) -> Column:
+                return (place == 0) | (F.size(run.bigrams) > F.size(F.get(runs, place - 1).bigrams))
+
+            return F.filter(runs, lambda run, place: fits(run.bigrams) & is_new(run, place))
+
+        def span_of(run: Column, match: Column) -> Column:
+            return F.struct(
+                (-match.by_dice * match.by_shared).alias("by_weight"),
+                (state.place - run.start + 1).alias("length"),
+                run.start.alias("start"),
+                match.alias("match"),
+            )
+
+        def next_state(runs: Column) -> Column:
+            spans = F.zip_with(runs, F.transform(runs, lambda run: best(run.bigrams)), span_of)
+            found = F.concat(state.spans, F.filter(spans, lambda span: span.match.isNotNull()))
+            return F.struct(state.place + 1, runs, found)
+
+        started = F.array(run_of(state.place, sentence.bigrams))
+        return _once(_once(F.concat(started, F.transform(state.runs, grown)), useful), next_state)
+
+    state_type = f"struct<place int, runs {_RUNS_TYPE}, spans {_SPANS_TYPE}>"
+    first = F.struct(F.lit(0), F.array(), F.array()).cast(state_type)
+    return F.aggregate(sentences, first, advance, lambda state: state.spans)
+
+
+def _without_overlaps(spans: Column) -> Column:
+    def add_if_free(kept: Column, span: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            stop = F.least(span.start + span.length, other.start + other.length)
+            return F.greatest(span.start, other.start) < stop
+
+        return F.when(F.exists(kept, overlaps), kept).otherwise(F.array_append(kept, span))
+
+    return F.aggregate(F.sort_array(spans), F.array().cast(_SPANS_TYPE), add_if_free)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What `use` makes of a value, which is evaluated once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _first_of_each_licence(matches: Column) -> Column:
     def is_first(match: Column, place: Column) -> Column:
         return F.array_position(matches["licence"], match.licence) == place + 1

@@ -1,6 +1,7 @@
 """Licence scans against all templates. The copyright holders are made up."""
 
 import re
+import textwrap
 
 from larder.llm.intake.licence_templates import TEMPLATES, Template
 from larder.llm.intake.licences import scan_licences
@@ -43,6 +44,26 @@ def test_a_licence_of_several_paragraphs_is_found_once_amid_other_text(spark):
     assert found == [(0, ["BSD-2-Clause"]), (1, ["BSD-3-Clause"]), (2, ["MIT"])]
 
 
+def test_wrapped_licences_without_blank_lines_are_each_found(spark):
+    groups = [["MIT", "BSD-2-Clause"], ["BSD-3-Clause", "ISC", "Apache-2.0"], ["GPL-3.0", "MIT"]]
+    cases = {}
+    for names in groups:
+        for width, gap in [(30, "\n"), (72, "\n"), (72, f"\n{prose(3, 12)}\n")]:
+            wrapped = gap.join(textwrap.fill(FULL_TEXTS[name], width) for name in names)
+            cases[f"{prose(1, 900)}\n{wrapped}\n{prose(2, 900)}"] = sorted(names)
+    scanned = scan_licences(documents_of(spark, cases))
+    found = rows_of(scanned.select("doc_id", "licence_matches.licence"))
+    assert [sorted(names) for _, names in found] == list(cases.values())
+
+
+def test_a_reworded_or_interrupted_licence_is_not_taken_for_a_shorter_one(spark):
+    reworded = FULL_TEXTS["BSD-3-Clause"].replace("the copyright holder", "Example Widgets")
+    lines = textwrap.wrap(reworded, 72)
+    text = "\n".join([prose(1, 900), *lines[:9], prose(2, 200), *lines[9:]])
+    (row,) = scan_licences(documents_of(spark, [text])).collect()
+    assert [match.licence for match in row.licence_matches] == ["BSD-3-Clause"]
+
+
 def test_pruning_loses_no_match_that_comparing_with_all_templates_finds(spark):
     bases = [prose(seed, words) for seed, words in enumerate([3, 8, 20, 21, 60])]
     templates = [Template(f"L{n}", edited(bases[n % 5], n, n // 5)) for n in range(15)]
