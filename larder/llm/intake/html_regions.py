@@ -13,7 +13,6 @@ from larder.llm.support.words import offsets_of
 # Text counts several times over in a block that has the page's title in it or just above it.
 _TITLED_WEIGHT = 4
 _LINES_UNDER_TITLE = 2
-_BOX_CHARS = 200
 _GENERATIONS = 5
 _ARTICLE_CLASS = re.compile(r"\b(article|entry|post|story)(\b|_)")
 
@@ -54,17 +53,12 @@ def select_region(lines: Sequence[Line], eligible: np.ndarray, dense: Sequence[i
     article = next((block for block in _lineage(best) if block.tag == "article"), None)
     start, stop = (article.start, article.stop) if article else _grown(lines, holders, best)
     region = [line for line, ok in zip(lines[start:stop], eligible[start:stop]) if ok]
-    paragraph_chars = sum(len(line.text) for line in region if line.block.tag == "p")
-    in_paragraphs = 2 * paragraph_chars > sum(len(line.text) for line in region)
+    return [line for line in region if not _is_link_list(line)]
 
-    def is_insert(line: Line) -> bool:
-        """A list of links, or a small box amid paragraphs."""
-        if line.block.tag == "p" or line.block.tag in HEADINGS:
-            return False
-        is_box = line.block.tag == "div" and line.block is not best and len(line.text) < _BOX_CHARS
-        return 4 * line.prose_chars < len(line.text) or in_paragraphs and is_box
 
-    return [line for line in region if not is_insert(line)]
+def _is_link_list(line: Line) -> bool:
+    is_running_text = line.block.tag == "p" or line.block.tag in HEADINGS
+    return not is_running_text and 4 * line.prose_chars < len(line.text)
 
 
 def _inherited_hints(lines: Sequence[Line], blocks: Sequence[Block]) -> dict:
@@ -85,6 +79,7 @@ def _inherited_hints(lines: Sequence[Line], blocks: Sequence[Block]) -> dict:
 
 def _grown(lines: Sequence[Line], holders: dict[int, Block], best: Block) -> tuple[int, int]:
     """The span of the dense lines of `best` and its like, extended over their thin lines."""
+    is_article = best.is_main or bool(_ARTICLE_CLASS.search(best.classes))
 
     def belongs(holder: Block) -> bool:
         return holder is best or _are_alike(holder, best)
@@ -94,7 +89,8 @@ def _grown(lines: Sequence[Line], holders: dict[int, Block], best: Block) -> tup
         if block.tag in TEXT_BLOCKS:
             return belongs(holder) or holder is best.parent and not _is_page(holder)
         is_inside = best.start <= place < best.stop and not _is_page(best)
-        return is_inside and block.tag != "div" or belongs(holder) and bool(holder.classes)
+        is_content = is_article or block.tag != "div" or place in holders
+        return is_inside and is_content or belongs(holder) and bool(holder.classes)
 
     own = [place for place, holder in holders.items() if belongs(holder)]
     start, stop = own[0], own[-1] + 1

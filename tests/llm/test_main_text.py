@@ -65,6 +65,20 @@ def test_the_article_is_taken_whole_and_alone(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize("tag", ["article", "div class='post'", "div"])
+def test_short_blocks_amid_paragraphs_are_kept_unless_marked(tag):
+    short = ["A caption.", prose(4, 12), *(f"x = {n}" for n in range(12))]
+    blocks = "".join(f"<div>{text}</div>" for text in short) + "<div class='ad'>Buy now</div>"
+    page = f"{LINKS}<{tag}>{STORY}{blocks}{BODY}</{tag.split()[0]}>{LINKS}"
+    assert main_text(page) == " ".join([ARTICLE, *short, *PARAGRAPHS])
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div class='post'"])
+def test_short_blocks_that_end_an_article_are_kept(tag):
+    page = f"{LINKS}<{tag}>{STORY}<div>x = 1</div><div>y = 2</div></{tag.split()[0]}>"
+    assert main_text(f"{page}<div>Imprint</div>") == f"{ARTICLE} x = 1 y = 2"
+
+
 def test_inline_markup_references_and_white_space_are_resolved():
     page = """<article><h1> Caf&eacute;\n&amp;lt;</h1><p>un<b>bro</b>ken <a href=/>link</a>,
         <!-- no -->a<br>b &#x1F600;<span hidden>no<span>no</span>no</span> end
